@@ -30,14 +30,18 @@ def load_numeric(
 
 
 def load_whole_files(
-    lines: DataFrame, files: DataFrame, output_path: str, layout: Layout = CREDIT_LAYOUT
+    lines: DataFrame,
+    output_path: str,
+    expected: DataFrame | None = None,
+    layout: Layout = CREDIT_LAYOUT,
 ) -> DataFrame:
     """Load only the files that have no bad line, and return a verdict on each file.
 
-    `n_loaded` is counted from the written table, so it checks the load as well.
+    Files in the `expected` list get a verdict even without lines. `n_loaded` is counted from the
+    written table, so it checks the load as well.
     """
     classified = numeric_csv.classify_lines(lines, layout)
-    verdicts = checkpoint(numeric_csv.file_verdicts(classified, files))
+    verdicts = checkpoint(numeric_csv.file_verdicts(classified, expected))
     clean_files = lookup_table(verdicts.where(F.col("status") == "loaded").select("file_id"))
     clean_lines = lines.join(clean_files, "file_id", "left_semi")
     accepted = numeric_csv.records(numeric_csv.classify_lines(clean_lines, layout))

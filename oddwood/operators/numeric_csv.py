@@ -109,21 +109,19 @@ def feature_columns(names: Sequence[str]) -> list[Column]:
     return [F.get("features", position).alias(name) for position, name in enumerate(names)]
 
 
-def file_verdicts(classified: DataFrame, files: DataFrame) -> DataFrame:
+def file_verdicts(classified: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """A status for each file: 'empty', 'refused' for any bad line, or else 'loaded'.
 
-    `files` lists expected `file_id`s, so that a file without lines gets a verdict too.
+    `expected` lists further `file_id`s, so that a file without lines gets a status too.
     """
+    kinds = classified.select("file_id", "line_no", "kind")
+    if expected is not None:
+        kinds = kinds.unionByName(expected.select("file_id"), allowMissingColumns=True)
     bad = F.col("kind") == BAD
-    counts = (
-        classified.select("file_id", "line_no", "kind")
-        .unionByName(files.select("file_id"), allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.col("kind").isin(RECORD, BAD)).alias("n_data"),
-            F.count_if(bad).alias("n_bad"),
-            F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
-        )
+    counts = kinds.groupBy("file_id").agg(
+        F.count_if(F.col("kind").isin(RECORD, BAD)).alias("n_data"),
+        F.count_if(bad).alias("n_bad"),
+        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
     )
     status = F.when(F.col("n_data") == 0, "empty").when(F.col("n_bad") > 0, "refused")
     return counts.select(

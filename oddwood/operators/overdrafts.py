@@ -60,9 +60,11 @@ def decline_overdrafts(
 
 def _with_openings(postings: DataFrame, openings: list[_Opening], key: str, how: str) -> DataFrame:
     """Join on the openings of split ledgers. There are at most two per segment."""
-    schema = postings.select(key, SEGMENT, F.lit(0).cast("bigint").alias("opening")).schema
-    table = postings.sparkSession.createDataFrame([opening[:3] for opening in openings], schema)
-    return postings.join(F.broadcast(table), [key, SEGMENT], how)
+    piece = F.struct(key, SEGMENT)
+    schema = postings.select(piece.alias("_piece")).schema.add("opening", "long")
+    rows = [((opening.key, opening.segment), opening.balance) for opening in openings]
+    table = postings.sparkSession.createDataFrame(rows, schema)
+    return postings.join(F.broadcast(table), piece == F.col("_piece"), how).drop("_piece")
 
 
 def _replay(postings: DataFrame, segments: Segments, amount: str) -> DataFrame:
@@ -97,7 +99,7 @@ def _settle_openings(ledgers: DataFrame, segments: Segments, amount: str) -> lis
     (key,) = segments.keys
     outcomes = defaultdict(lambda: defaultdict(list))
     new_outcomes = _outcomes_without_declines(ledgers, segments, amount)
-    while True:
+    for _ in range(segments.count):
         for ledger, segment, net, low, high in new_outcomes.collect():
             outcomes[ledger][segment].append(_Outcome(net, low, math.inf if high is None else high))
         chains = [list(_chain(ledger, pieces)) for ledger, pieces in outcomes.items()]
@@ -108,6 +110,7 @@ def _settle_openings(ledgers: DataFrame, segments: Segments, amount: str) -> lis
         needed = ledgers.where(F.col(SEGMENT).isin({trial.segment for trial in trials}))
         replayed = _replay(_with_openings(needed, trials, key, "inner"), segments, amount)
         new_outcomes = _replayed_outcomes(replayed, key, amount)
+    raise RuntimeError("the opening balances did not settle within one job per segment")
 
 
 def _chain(ledger: object, pieces: dict[int, list[_Outcome]]) -> Iterator[_Opening]:

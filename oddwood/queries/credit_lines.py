@@ -135,8 +135,8 @@ def load_numeric_csv_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Load each file wholly or not at all, and give the verdict on every file."""
     return ingest.load_whole_files(
         read_table(spark, folder, "credit_lines"),
-        read_table(spark, folder, "credit_files"),
         scratch_path(spark, "records"),
+        expected=read_table(spark, folder, "credit_files"),
     )
 
 

@@ -19,11 +19,13 @@ class CsvIngest(StreamJob):
         self._layout = layout
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/records")
+        numbers = ", ".join(f"`{name}` DOUBLE" for name in ("label", *self._layout.feature_names))
+        return self._read_appended("records", f"file_id BIGINT, row_ref STRING, {numbers}")
 
     def read_quarantine(self) -> DataFrame:
         """The bad lines so far, with their reasons."""
-        return self._spark.read.parquet(f"{self._folder}/quarantine")
+        schema = "file_id BIGINT, line STRING, n_fields INT, reason STRING, bad_position INT"
+        return self._read_appended("quarantine", schema)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         classified = numeric_csv.classify_lines(stream, self._layout)

@@ -29,7 +29,8 @@ class MessageScores(StreamJob):
         self._forest = forest
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/scores")
+        schema = "message_id BIGINT, app_id BIGINT, sent_at TIMESTAMP_NTZ, score DOUBLE"
+        return self._read_appended("scores", schema)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         score = self._forest.score().alias("score")

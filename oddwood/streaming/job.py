@@ -60,6 +60,9 @@ class StreamJob(ABC):
         """Spark's Parquet sink logs the files it commits, which makes it exactly-once."""
         return rows.writeStream.format("parquet").option("path", f"{self._folder}/{name}")
 
+    def _read_appended(self, name: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
+
 
 @contextmanager
 def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
