@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddwood.forest.arrays import NODE_ORDER, Trees
+from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_mean
 from oddwood.functions.draws import DEFAULT_SEED
 from oddwood.functions.isolation import node_depth
 from oddwood.plans.scratch import checkpoint, scratch_path
@@ -26,6 +28,10 @@ class ClassifierSettings:
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.num_trees * 2 ** (self.max_depth + 1) > MAX_SHIPPED_NODES:
+            raise ValueError("such a forest could grow too large to send to every task")
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -33,18 +39,20 @@ class Classifier:
 
     path: str
     num_rows: int
+    num_features: int
     settings: ClassifierSettings
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the `probability` of label 1, and the `prediction`, to rows with valid features."""
-        model = RandomForestClassificationModel.load(self.path)
-        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_classes")
-        predicted = model.transform(rows.withColumn("_vector", array_to_vector("features")))
-        return (
-            predicted.withColumn("probability", vector_to_array("_classes")[1])
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
-            .drop("_vector", "_classes")
-        )
+        """Add the `probability` of label 1 and the `prediction`; both null for an invalid row.
+
+        The trees are applied like an isolation forest's, which gives the probabilities of MLlib's
+        `transform` several times faster.
+        """
+        nodes = self.nodes(rows.sparkSession).toArrow().sort_by(NODE_ORDER)
+        trees = Trees(nodes, self.num_features, ties_go_left=True)
+        shares = nodes["positive_share"].fill_null(0.0).to_numpy()
+        estimated = rows.withColumn("probability", leaf_mean(trees, shares))
+        return estimated.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row per node. Values up to `split_value` go left; a leaf has a `positive_share`.
@@ -69,14 +77,13 @@ class Classifier:
             .where(F.col("node").isNotNull())
         )
         is_branch, weights = F.col("node.leftChild") >= 0, F.col("node.impurityStats")
+        positive_share = F.try_divide(weights[1], weights[0] + weights[1])
         return nodes.select(
             "tree_no",
             "node_no",
             F.when(is_branch, F.col("node.split.featureIndex")).alias("split_column"),
             F.get("node.split.leftCategoriesOrThreshold", 0).alias("split_value"),
-            F.when(~is_branch, F.try_divide(weights[1], weights[0] + weights[1])).alias(
-                "positive_share"
-            ),
+            F.when(~is_branch, positive_share).alias("positive_share"),
             F.lit(self.num_rows).cast("bigint").alias("num_rows"),
         )
 
@@ -91,9 +98,6 @@ def train_classifier(
 
     MLlib draws its bootstrap samples by position. Arranging the rows by `key` first makes them
     independent of how the input was stored, and spreads a skewed input evenly.
-
-    Predictions use the saved model, because a newly fitted one drags its training summary, and
-    with it the session, into every task.
     """
     spark = rows.sparkSession
     num_rows = rows.count()
@@ -119,5 +123,6 @@ def train_classifier(
         seed=settings.seed,
     )
     path = path or scratch_path(spark, "classifier")
-    estimator.fit(checkpoint(examples)).save(path)
-    return Classifier(path, num_rows, settings)
+    model = estimator.fit(checkpoint(examples))
+    model.save(path)
+    return Classifier(path, num_rows, model.numFeatures, settings)

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+NODE_ORDER = [("tree_no", "ascending"), ("node_no", "ascending")]
+
 # (row, tree) pairs handled at a time, so that the working arrays stay in the processor's cache.
 _TILE_CELLS = 2**14
 
@@ -28,15 +30,17 @@ def spread_over(results: pa.Array, lists: pa.Array | pa.ChunkedArray) -> pa.Arra
 
 
 class Trees:
-    """The nodes of a forest, addressed by their position in `(tree_no, node_no)` order."""
+    """The nodes of a forest, addressed by their position in `NODE_ORDER`."""
 
-    def __init__(self, nodes: pa.Table, width: int):
+    def __init__(self, nodes: pa.Table, width: int, ties_go_left: bool = False):
         """`nodes` must be sorted, and every branch must have both of its children."""
         node_no = nodes["node_no"].to_numpy()
         self.width = width
         self.is_branch = nodes["split_column"].is_valid().to_numpy()
         self.column = nodes["split_column"].fill_null(0).to_numpy().astype(np.intp)
         self.threshold = nodes["split_value"].fill_null(np.inf).to_numpy()
+        if ties_go_left:
+            self.threshold = np.nextafter(self.threshold, np.inf)
         self.roots = np.flatnonzero(node_no == 1)
         self.depth = int(node_no.max()).bit_length() - 1
 

@@ -8,50 +8,70 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddwood.forest.arrays import to_matrix
 from oddwood.forest.model import Forest
+from oddwood.forest.routing import MAX_SHIPPED_NODES
 from oddwood.functions.isolation import bit_length, node_depth
-from oddwood.functions.numbers import side_of
 
 _ADDRESS = ["tree_no", "node_no"]
 _SPLIT = ["split_column", "split_value"]
 
 
-def path_lengths(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each valid row once per tree, with `tree_no`, `leaf_no`, `n_edges` and `path_length`."""
-    leaves = forest.nodes(rows.sparkSession).select(
-        "position",
-        "tree_no",
-        F.col("node_no").alias("leaf_no"),
-        node_depth(F.col("node_no")).alias("n_edges"),
-        "path_length",
-    )
+def _at_leaves(rows: DataFrame, forest: Forest, facts: DataFrame) -> DataFrame:
+    """Each valid row once per tree, joined to the `facts` about the leaf at its `position`."""
     reached = rows.withColumn("position", F.explode(forest.leaves()))
-    return reached.join(F.broadcast(leaves), "position").drop("position")
+    return reached.join(facts, "position").drop("position")
 
 
-def decision_paths(rows: DataFrame, forest: Forest, key: Sequence[str]) -> DataFrame:
-    """One row per valid row, tree and visited node: the test and its outcome, or the leaf."""
-    nodes = forest.nodes(rows.sparkSession).select(*_ADDRESS, *_SPLIT, "n_rows")
-    visits = (
-        path_lengths(rows.select(*key, "features"), forest)
+def _leaves(forest: Forest, spark: SparkSession) -> DataFrame:
+    return (
+        forest.nodes(spark)
+        .where(F.col("split_column").isNull())
+        .select(
+            "position",
+            "tree_no",
+            F.col("node_no").alias("leaf_no"),
+            node_depth(F.col("node_no")).alias("n_edges"),
+            "path_length",
+        )
+    )
+
+
+def _routes(forest: Forest, spark: SparkSession) -> DataFrame:
+    """For every leaf, each node on the way to it and the `outcome` there."""
+    nodes = forest.nodes(spark).select(*_ADDRESS, *_SPLIT, "n_rows")
+    steps_left = F.col("n_edges") - F.col("depth")
+    turn = F.when(F.bit_get("leaf_no", steps_left - 1) == 0, "left").otherwise("right")
+    return (
+        _leaves(forest, spark)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), "n_edges")))
         .withColumn("node_no", F.expr("shiftright(leaf_no, n_edges - depth)"))
         .join(F.broadcast(nodes), _ADDRESS)
+        .withColumn("outcome", F.when(steps_left == 0, "leaf").otherwise(turn))
     )
-    tested = F.get("features", "split_column")
-    return visits.select(
+
+
+def path_lengths(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Each valid row once per tree, with `tree_no`, `leaf_no`, `n_edges` and `path_length`."""
+    return _at_leaves(rows, forest, F.broadcast(_leaves(forest, rows.sparkSession)))
+
+
+def decision_paths(rows: DataFrame, forest: Forest, key: Sequence[str]) -> DataFrame:
+    """One row per valid row, tree and visited node: the test and its outcome, or the leaf."""
+    routes = _routes(forest, rows.sparkSession)
+    if forest.num_nodes * (forest.trees.depth + 1) <= MAX_SHIPPED_NODES:
+        routes = F.broadcast(routes)
+    return _at_leaves(rows.select(*key, "features"), forest, routes).select(
         *key,
         "tree_no",
         "depth",
         "node_no",
-        "split_column",
-        "split_value",
-        tested.alias("feature_value"),
-        F.coalesce(side_of(tested, F.col("split_value")), F.lit("leaf")).alias("outcome"),
+        *_SPLIT,
+        F.get("features", "split_column").alias("feature_value"),
+        "outcome",
         F.when(F.col("split_column").isNull(), F.col("n_rows")).alias("leaf_size"),
     )
 
@@ -119,13 +139,13 @@ def deciding_features(rows: DataFrame, forest: Forest, by: Sequence[str]) -> Dat
 
     `weight` sums 1 / edges over those trees, so that a quick isolation counts for more.
     """
-    branches = forest.nodes(rows.sparkSession).select(
-        *_ADDRESS, F.col("split_column").alias("feature_no")
+    last_tests = (
+        _routes(forest, rows.sparkSession)
+        .where(F.col("depth") == F.col("n_edges") - 1)
+        .select("position", "n_edges", F.col("split_column").alias("feature_no"))
     )
     return (
-        path_lengths(rows, forest)
-        .withColumn("node_no", F.shiftright("leaf_no", 1))
-        .join(F.broadcast(branches), _ADDRESS)
+        _at_leaves(rows, forest, F.broadcast(last_tests))
         .groupBy(*by, "feature_no")
         .agg(F.count("*").alias("n_trees"), F.sum(1 / F.col("n_edges")).alias("weight"))
     )

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddwood.forest.arrays import Trees, spread_over, to_matrix
-from oddwood.forest.model import MAX_SHIPPED_NODES, NODE_ORDER, with_path_lengths
+from oddwood.forest.arrays import NODE_ORDER, Trees, spread_over, to_matrix
+from oddwood.forest.model import with_path_lengths
+from oddwood.forest.routing import MAX_SHIPPED_NODES
 from oddwood.forest.settings import STANDARD, ForestSettings, Profile
 from oddwood.forest.training import count_per_forest, fit_model_per_name
 from oddwood.functions.isolation import anomaly_score

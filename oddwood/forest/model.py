@@ -1,10 +1,4 @@
-"""A fitted forest as column expressions, so that scoring is a projection with no shuffle.
-
-The expressions work the same on a stream. A forest with few branches becomes nested SQL
-conditions; a larger one is sent to the tasks as arrays and applied to Arrow batches.
-"""
-
-from collections.abc import Sequence
+"""A fitted isolation forest, whose scores are column expressions."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +6,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddwood.forest.arrays import Trees, spread_over, to_matrix
+from oddwood.forest.arrays import NODE_ORDER, Trees
+from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_mean, leaf_positions
 from oddwood.forest.settings import STANDARD, Profile
 from oddwood.functions.isolation import anomaly_score, node_depth
 from oddwood.functions.numbers import array_literal, is_valid_vector
 from oddwood.plans.bounded import collect_if_small
 
-# The most nodes that are collected and sent to every task: about 35 MB as arrays.
-MAX_SHIPPED_NODES = 1_000_000
-
-# Beyond this, generated code grows too large for the JVM to compile well.
-_MAX_SQL_BRANCHES = 128
-
-NODE_ORDER = [("tree_no", "ascending"), ("node_no", "ascending")]
-
 
 def with_path_lengths(models: DataFrame, profile: Profile) -> DataFrame:
     """Add to a model table each leaf's `path_length` and its forest's `typical_path`."""
@@ -36,38 +23,6 @@ def with_path_lengths(models: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def _as_sql(trees: Trees, features: str, results: Sequence[str]) -> list[str]:
-    """Per tree, an expression that gives the entry of `results` for the leaf a row reaches."""
-
-    def descend(at: int) -> str:
-        if not trees.is_branch[at]:
-            return results[at]
-        test = f"`{features}`[{trees.column[at]}] < {float(trees.threshold[at])!r}D"
-        return f"if({test}, {descend(trees.left[at])}, {descend(trees.left[at] + 1)})"
-
-    return [descend(root) for root in trees.roots]
-
-
-def _fits_in_sql(trees: Trees) -> bool:
-    return trees.is_branch.sum() + len(trees.roots) <= _MAX_SQL_BRANCHES
-
-
-def leaf_positions(trees: Trees, features: str = "features") -> Column:
-    """The list of a row's leaves, one position in `trees` per tree; null for an invalid row."""
-    valid = is_valid_vector(trees.width, features)
-    if _fits_in_sql(trees):
-        positions = [str(position) for position in range(len(trees.left))]
-        return F.when(valid, F.array(*map(F.expr, _as_sql(trees, features, positions))))
-
-    @F.arrow_udf("array<int>")
-    def find_leaves(lists: pa.Array) -> pa.Array:
-        found = np.concatenate(list(trees.leaves(to_matrix(lists, trees.width))), dtype=np.int32)
-        offsets = np.arange(len(found) + 1, dtype=np.int32) * len(trees.roots)
-        return spread_over(pa.ListArray.from_arrays(offsets, found.ravel()), lists)
-
-    return find_leaves(F.when(valid, F.col(features)))
-
-
 class Forest:
     """One isolation forest, ready to be applied."""
 
@@ -118,17 +73,7 @@ class Forest:
 
     def mean_path(self, features: str = "features") -> Column:
         """A row's path length, averaged over the trees; null for an invalid row."""
-        trees, lengths = self.trees, self._path_lengths
-        if _fits_in_sql(trees):
-            paths = _as_sql(trees, features, [f"{length!r}D" for length in lengths.tolist()])
-            return F.when(self.accepts(features), F.expr(" + ".join(paths)) / self.num_trees)
-
-        @F.arrow_udf("double")
-        def mean_path(lists: pa.Array) -> pa.Array:
-            means = trees.mean_at_leaves(to_matrix(lists, trees.width), lengths)
-            return spread_over(pa.array(means), lists)
-
-        return mean_path(F.when(self.accepts(features), F.col(features)))
+        return leaf_mean(self.trees, self._path_lengths, features)
 
     def score(self, features: str = "features") -> Column:
         """A row's anomaly score in (0, 1], higher being more unusual; null for an invalid row."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddwood.forest.model import Forest
 from oddwood.operators.ranking import rank_correlation, with_ranks
-from oddwood.plans.scratch import checkpoint
+from oddwood.plans.scratch import stage
 
 ALERT_SCORE = 0.6
 
@@ -19,7 +19,7 @@ def is_alert(score: str = "score") -> Column:
 
 def rankable(score: Column) -> Column:
     """A score to nine decimals, so that noise in its last bits cannot break a tie."""
-    return F.round(score, 9)
+    return F.rint(score * 1e9) / 1e9
 
 
 def score_drift(scored: DataFrame, period: str, bands: int = 50) -> DataFrame:
@@ -72,7 +72,7 @@ def compare_forests(rows: DataFrame, main: Forest, candidate: Forest) -> DataFra
     """One row on how far two forests agree in their alerts and in their exact rankings."""
     scores = {"main": rankable(main.score()), "candidate": rankable(candidate.score())}
     scored = rows.where(main.accepts() & candidate.accepts()).withColumns(scores)
-    pairs = checkpoint(scored.groupBy(*scores).count())
+    pairs = stage(scored.groupBy(*scores).count())
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

@@ -39,7 +39,7 @@ def tuning_grid(
             cells.append(f"struct({count} AS num_trees, {size} AS sample_size, {name} AS score)")
 
     valid = rows.where(is_valid_vector(settings.num_features))
-    side_by_side = checkpoint(valid.withColumns(scores).select("label", *scores))
+    side_by_side = stage(valid.withColumns(scores).select("label", *scores))
     scored = side_by_side.select("label", F.inline(F.array(*map(F.expr, cells))))
     grid = ["num_trees", "sample_size"]
     means = scored.groupBy(*grid).agg(F.avg("score").alias("mean_score"))

@@ -6,12 +6,12 @@ Each task then grows a small batch of trees. `key` names columns that tell the r
 decide which rows are drawn, so nothing else about a row does.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ DEFAULT_NAME = "main"
 _FOREST_SCHEMA = "forest_name STRING, num_rows BIGINT, sample_size BIGINT, num_features INT"
 MODEL_SCHEMA = f"{_FOREST_SCHEMA}, {NODE_SCHEMA}"
 
-_SAMPLED_ROWS_PER_BATCH = 8192
+_SAMPLED_ROWS_PER_BATCH = 2**15
+_MAX_TREES_PER_BATCH = 25
 
 
 def fit_forest(
@@ -87,7 +88,12 @@ def tree_samples(rows: DataFrame, key: Sequence[str], settings: ForestSettings)
     valid = rows.where(is_valid_vector(settings.num_features))
     plan = {"num_rows": F.lit(max(valid.count(), 1)), "wanted_size": F.lit(settings.sample_size)}
     drawn = _draw(valid.withColumns(plan), key, settings)
-    return drawn.select(F.explode("tree_nos").alias("tree_no"), *key)
+    per_batch = _trees_per_batch(settings)
+    return (
+        drawn.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(per_batch - 1))))
+        .where(F.bit_get("drawn_by", "bit") == 1)
+        .select((F.col("batch") * per_batch + F.col("bit")).alias("tree_no"), *key)
+    )
 
 
 def _enough(num_rows: int) -> Column:
@@ -97,41 +103,53 @@ def _enough(num_rows: int) -> Column:
 
 
 def _trees_per_batch(settings: ForestSettings) -> int:
-    return max(1, _SAMPLED_ROWS_PER_BATCH // settings.sample_size)
+    fitting = max(1, _SAMPLED_ROWS_PER_BATCH // settings.sample_size)
+    return min(fitting, settings.num_trees, _MAX_TREES_PER_BATCH)
 
 
 def _draw(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """One row per sampled row and `batch` of trees, with the `tree_nos` there that drew it.
+    """One row per sampled row and `batch` of trees. Bit i of `drawn_by` is the batch's tree i.
 
     Every tree draws every row independently. The first tree to draw a row is geometrically
     distributed, so one hash rules out nearly all rows of a large table for all trees at once.
+    Only the remaining rows are put to each of the later trees.
     """
     trees, per_batch = settings.num_trees, _trees_per_batch(settings)
-    share = F.col("wanted_size") / F.col("num_rows")
-    luck = uniform(settings.seed, "first tree", *key)
-    chances = 1 if settings.profile.trees_share_a_sample else trees
+    shared = settings.profile.trees_share_a_sample
+    chances = 1 if shared else trees
+    share, luck = F.col("wanted_size") / F.col("num_rows"), uniform(settings.seed, "trees", *key)
     # The logarithm is null for a share of 1 or more, where the very first tree takes every row.
     misses = F.coalesce(F.log1p(-luck) / F.log1p(-share), F.lit(0.0))
     worth_a_logarithm = luck < share * chances
-    drawn = planned.where(worth_a_logarithm & (misses < chances))
+    candidates = planned.where(worth_a_logarithm & (misses < chances))
 
-    def is_drawn(tree_no: Column) -> Column:
-        if settings.profile.trees_share_a_sample:
-            return F.lit(True)
-        again = uniform(settings.seed, "later tree", *key, tree_no) < share
-        return (tree_no == F.col("first_tree")) | again
-
-    start = F.col("batch") * per_batch
-    candidates = F.sequence(
-        F.greatest("first_tree", start), F.least(start + per_batch, F.lit(trees)) - 1
+    odds = F.struct(
+        F.floor(misses).cast("int").alias("first_tree"),
+        luck.alias("luck"),
+        (F.lit(math.inf) if shared else (share - 0.5) * 2.0**64).alias("hash_limit"),
     )
-    batches = F.sequence(F.floor(F.col("first_tree") / per_batch), F.lit((trees - 1) // per_batch))
+    first_batch = F.floor(F.col("first_tree") / per_batch).cast("int")
     return (
-        drawn.withColumn("first_tree", F.floor(misses))
-        .withColumn("batch", F.explode(batches))
-        .withColumn("tree_nos", computed_once(F.filter(candidates.cast("array<int>"), is_drawn)))
-        .where(F.size("tree_nos") > 0)
+        candidates.select("*", F.inline(F.array(odds)))
+        .withColumn("batch", F.explode(F.sequence(first_batch, F.lit((trees - 1) // per_batch))))
+        .withColumn("drawn_by", computed_once(_drawn_by(trees, per_batch)))
+        .where(F.col("drawn_by") != 0)
+    )
+
+
+def _drawn_by(trees: int, per_batch: int) -> Column:
+    """The bits of a row's first tree and of each later one whose hash is below the limit.
+
+    The hashes are spelled out, since a lambda over a list would be interpreted.
+    """
+    hits = " | ".join(
+        f"if(xxhash64(luck, batch, {bit}) < hash_limit, {1 << bit}, 0)" for bit in range(per_batch)
     )
+    first, remaining = (f"({number} - batch * {per_batch})" for number in ("first_tree", trees))
+    first_bit = f"if({first} < 0, 0, shiftleft(1, {first}))"
+    none_before_first = f"shiftleft(-1, greatest({first}, 0))"
+    none_after_last = f"(shiftleft(1, least({remaining}, {per_batch})) - 1)"
+    return F.expr(f"({hits} | {first_bit}) & {none_before_first} & {none_after_last}")
 
 
 def _grow(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
@@ -142,14 +160,10 @@ def _grow(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> D
     def grow_batch(group: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         name, num_rows, sample_size, max_depth, batch = group
         first = batch.as_py() * per_batch
-        tree_nos = sample["tree_nos"].combine_chunks()
-        nodes = grow_trees(
-            to_matrix(sample["features"], width),
-            pc.list_parent_indices(tree_nos).to_numpy(),
-            tree_nos.flatten().to_numpy() - first,
-            Level.roots(seed, width, np.arange(first, min(first + per_batch, trees))),
-            max_depth.as_py(),
-        )
+        roots = Level.roots(seed, width, np.arange(first, min(first + per_batch, trees)))
+        points = to_matrix(sample["features"], width)
+        rows, slots = np.nonzero(sample["drawn_by"].to_numpy()[:, None] >> np.arange(per_batch) & 1)
+        nodes = grow_trees(points, rows, slots, roots, max_depth.as_py())
         forest = {
             "forest_name": name,
             "num_rows": num_rows,
@@ -166,7 +180,7 @@ def _grow(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> D
         F.least(num_rows, wanted_size).alias("sample_size"),
         settings.profile.max_depth(num_rows, wanted_size).alias("max_depth"),
         "batch",
-        "tree_nos",
+        "drawn_by",
         "features",
     )
     # Asking for this shuffle leaves an earlier join on the name free to split a hot one.

@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.forest.arrays import Trees
+from oddwood.forest.arrays import NODE_ORDER, Trees
 from oddwood.forest.growth import NODE_SCHEMA, Level
-from oddwood.forest.model import MAX_SHIPPED_NODES, NODE_ORDER, leaf_positions
+from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_positions
 from oddwood.functions.draws import DEFAULT_SEED
 from oddwood.functions.numbers import array_literal, is_valid_vector
 

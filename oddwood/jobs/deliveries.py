@@ -41,10 +41,12 @@ class RecordTable:
         arrival = F.trunc(F.col("arrived_at").cast("date"), period).alias("period")
         schedule = stage(delivered.select("file_id", "count", "exported_at", arrival))
         digest = F.hex(F.bit_xor(F.xxhash64("file_id", "count", "exported_at")))
-        loads = schedule.groupBy("period").agg(digest).orderBy(F.asc_nulls_last("period"))
-        for start, name in loads.collect():
+        loads = schedule.groupBy("period").agg(digest, F.min("file_id"), F.max("file_id"))
+        for start, name, first_id, last_id in loads.orderBy(F.asc_nulls_last("period")).collect():
             due = schedule.where(F.col("period").eqNullSafe(start)).select("file_id", "exported_at")
-            self._upsert(lines.join(due, "file_id"), f"{start}-{name}")
+            # Redundant beside the join, but it lets the scan skip the data of other periods.
+            in_range = lines.where(F.col("file_id").between(first_id, last_id))
+            self._upsert(in_range.join(due, "file_id"), f"{start}-{name}")
 
     def read(self) -> DataFrame:
         """The current `row_ref`, `file_id`, `label` and named features of every record."""

@@ -34,7 +34,8 @@ class ScoreTable:
     def merge(self, feed: DataFrame) -> None:
         """Score and store each application's latest message, if it is newer than its stored row."""
         messages = feed.select("app_id", *_VERSION, "label", "features")
-        stored = self._table.read().select("app_id", F.struct(*_VERSION).alias("stored"), "origin")
+        affected = self._table.read(matching=messages.select("app_id").distinct())
+        stored = affected.select("app_id", F.struct(*_VERSION).alias("stored"), "origin")
         changes = (
             latest_per_key(messages, ["app_id"], _VERSION)
             .join(stored, "app_id", "left")

@@ -16,6 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddwood.plans.scratch import stage
@@ -62,8 +63,9 @@ def _with_openings(postings: DataFrame, openings: list[_Opening], key: str, how:
     """Join on the openings of split ledgers. There are at most two per segment."""
     piece = F.struct(key, SEGMENT)
     schema = postings.select(piece.alias("_piece")).schema.add("opening", "long")
-    rows = [((opening.key, opening.segment), opening.balance) for opening in openings]
-    table = postings.sparkSession.createDataFrame(rows, schema)
+    rows = [{"_piece": (one.key, one.segment), "opening": one.balance} for one in openings]
+    arrow_table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+    table = postings.sparkSession.createDataFrame(arrow_table, schema)
     return postings.join(F.broadcast(table), piece == F.col("_piece"), how).drop("_piece")
 
 
@@ -108,7 +110,8 @@ def _settle_openings(ledgers: DataFrame, segments: Segments, amount: str) -> lis
         if not trials:
             return list(itertools.chain.from_iterable(chains))
         needed = ledgers.where(F.col(SEGMENT).isin({trial.segment for trial in trials}))
-        replayed = _replay(_with_openings(needed, trials, key, "inner"), segments, amount)
+        opened = _with_openings(needed, trials, key, "inner")
+        replayed = _replay(opened.repartition(2 * len(trials), key, SEGMENT), segments, amount)
         new_outcomes = _replayed_outcomes(replayed, key, amount)
     raise RuntimeError("the opening balances did not settle within one job per segment")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from oddwood.plans.scratch import checkpoint
+from oddwood.plans.scratch import stage
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
 
 
@@ -86,7 +86,7 @@ def top_count(num_rows: int, percent: int) -> int:
 
 def flag_top_percent(scored: DataFrame, key: str, percent: int) -> DataFrame:
     """The rows whose `score` reaches the exact `cutoff` of the top `percent`, ties included."""
-    scored = checkpoint(scored)
+    scored = stage(scored)
     num_rows = scored.count()
     places = [top_count(num_rows, percent)] if num_rows else []
     marks = scores_at_places(scored, key, places, num_rows)
@@ -96,7 +96,7 @@ def flag_top_percent(scored: DataFrame, key: str, percent: int) -> DataFrame:
 
 def decile_lift(scored: DataFrame, key: str) -> DataFrame:
     """How the rows with `label` 1 gather in the exact deciles of `score`, highest first."""
-    scored = checkpoint(scored.select(key, "score", "label"))
+    scored = stage(scored.select(key, "score", "label"))
     num_rows = scored.count()
     last_places = [top_count(num_rows, percent) for percent in range(10, 100, 10) if num_rows]
     marks = scores_at_places(scored, key, last_places, num_rows)
@@ -143,7 +143,7 @@ def _centred_ranks(pairs: DataFrame, column: str, num_pairs: int) -> DataFrame:
 
 
 def with_ranks(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Add `<column>_rank` for both columns of a checkpointed `groupBy(first, second).count()`.
+    """Add `<column>_rank` for both columns of a staged `groupBy(first, second).count()`.
 
     Copies of a pair are one row by then. A value that is still hot is split by adaptive
     execution, since both sides of each join come straight from a shuffle.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oddwood.plans.scratch import stage
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far
 
-_FOLD_BLOCK_ROWS = 250_000
+_FOLD_BLOCK_ROWS = 100_000
 
 
 def _product(factor: Column) -> Column:
@@ -157,6 +157,7 @@ def fold(
 
     Sequences are packed into blocks of at most `block_rows`. One job folds the first block of all
     keys, and each further job carries the state of the longer ones through their next block.
+    So a very long sequence takes many jobs; prefer `merge_runs` or an aggregate where one fits.
     """
     steps_before = F.col("length") - F.col("place") if reverse else F.col("place") - 1
     entry = F.struct(steps_before.alias("index"), F.struct(*rows.columns).alias("row"))

@@ -31,10 +31,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage. The cheapest way to reuse a narrow result."""
+    """Compute `rows` now and cut their lineage. The cheapest way to reuse a small result."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder = Folder(spark, shared_folder(spark)).uri
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -13,10 +13,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from oddwood.plans.evaluation import computed_once
+
 SEGMENT = "_segment"
 
 MAX_SEGMENTS = 2**14
@@ -32,15 +34,34 @@ class Segments:
 
     keys: Sequence[str]
     order: Sequence[str]
-    count: int
-    number: Column
-    """A row's segment. It never falls along the order, and equal values share one."""
-    key_is_split: Column
-    """True for the keys that a cut runs through, of which there are fewer than `count`."""
+    cuts: Sequence[str] = ()
+    """The sorted boundaries as JSON objects. There are 2^k - 1 of them."""
+    split_key_hashes: Sequence[int] = ()
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
+
+    @property
+    def key_is_split(self) -> Column:
+        """True for the keys that a cut runs through, of which there are fewer than `count`."""
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.split_key_hashes)
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})" if hashes else "false")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `SEGMENT` column."""
-        return rows.withColumn(SEGMENT, self.number)
+        """Add `SEGMENT`, which never falls along the order and is the same for equal values.
+
+        It is found by binary search, with one projection for each halving.
+        """
+        columns = [*self.keys, *self.order]
+        list_type, found = ArrayType(rows.select(*columns).schema), F.col(SEGMENT)
+        rows = rows.withColumns({"_position": F.struct(*columns), SEGMENT: F.lit(0)})
+        stride = self.count
+        while stride := stride // 2:
+            middles = ",".join(self.cuts[stride - 1 :: 2 * stride])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), list_type), found)
+            rows = rows.withColumn(SEGMENT, 2 * found + (F.col("_position") >= middle).cast("int"))
+        return rows.withColumn(SEGMENT, computed_once(found)).drop("_position")
 
     @property
     def within(self) -> WindowSpec:
@@ -77,48 +98,32 @@ def cut_segments(
     """
     positions = rows.select(*keys, *order)
     num_rows = positions.count() if num_rows is None else num_rows
-    halvings = _halvings(rows, num_rows, min_rows)
-    count = 2**halvings
-    position = F.struct(*positions.columns)
-    key_hash = F.xxhash64(F.lit(0), *keys)
-
-    sample = []
-    if count > 1:
-        expected = count * _SAMPLES_PER_SEGMENT
-        drawn = positions.sample(min(1.0, expected / num_rows), seed=0)
-        ordered = drawn.orderBy(*positions.columns).limit(2 * expected)
-        sample = ordered.select(F.to_json(position).alias("json"), key_hash.alias("key")).collect()
-    if not sample:
-        return Segments(keys, order, 1, F.lit(0), F.lit(False))
-
-    cuts = [sample[len(sample) * index // count] for index in range(1, count)]
-    levels = F.from_json(
-        F.lit(_search_levels([cut.json for cut in cuts], halvings)),
-        ArrayType(ArrayType(positions.schema)),
+    count = _segment_count(rows.sparkSession, num_rows, min_rows)
+    if count == 1:
+        return Segments(keys, order)
+
+    expected = count * _SAMPLES_PER_SEGMENT
+    sample = (
+        positions.sample(min(1.0, expected / num_rows), seed=0)
+        .orderBy(*positions.columns)
+        .limit(2 * expected)
+        .select(F.to_json(F.struct(*positions.columns)), F.expr(_key_hash(keys)))
+        .collect()
     )
-    number = F.aggregate(
-        levels, F.lit(0), lambda found, level: 2 * found + (position >= level[found]).cast("int")
-    )
-    split_keys = ", ".join(f"{key}L" for key in sorted({cut.key for cut in cuts}))
-    hashed = ", ".join(["0", *(f"`{key}`" for key in keys)])
-    return Segments(keys, order, count, number, F.expr(f"xxhash64({hashed}) IN ({split_keys})"))
+    cuts, key_hashes = zip(*(sample[len(sample) * index // count] for index in range(1, count)))
+    return Segments(keys, order, cuts, sorted(set(key_hashes)))
 
 
-def _halvings(rows: DataFrame, num_rows: int, min_rows: int) -> int:
-    """How often to halve the table: enough to keep all tasks busy, within the size limits."""
-    spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    wanted = max(_SEGMENTS_PER_TASK * tasks, num_rows // _LARGE_SEGMENT_ROWS)
-    return int(math.log2(max(1, min(wanted, num_rows // min_rows, MAX_SEGMENTS))))
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
 
-def _search_levels(cuts: list[str], halvings: int) -> str:
-    """Sorted cuts as JSON for a binary search: the median, then both quartiles, and so on."""
-    strides = (2**level for level in reversed(range(halvings)))
-    levels = (",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides)
-    return "[" + ",".join(f"[{level}]" for level in levels) + "]"
+def _segment_count(spark: SparkSession, num_rows: int, min_rows: int) -> int:
+    """A power of two that keeps all tasks busy, within the limits on size."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+    wanted = max(_SEGMENTS_PER_TASK * tasks, num_rows // _LARGE_SEGMENT_ROWS)
+    return 2 ** int(math.log2(max(1, min(wanted, num_rows // min_rows, MAX_SEGMENTS))))
 
 
 def running_totals(rows: DataFrame, segments: Segments, amounts: Mapping[str, Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddwood.forest import load_forest, monitoring
 from oddwood.functions.numbers import is_labelled, is_valid_vector
 from oddwood.operators import ranking, roc
-from oddwood.plans.scratch import checkpoint
+from oddwood.plans.scratch import stage
 from oddwood.queries import sql_fragments as sql
 from oddwood.queries.scoring import ranked_applications, scored_applications
 from oddwood.sources.tables import NUM_FEATURES, read_table
@@ -94,7 +94,7 @@ def iforest_auc(spark: SparkSession, folder: str) -> DataFrame:
     }
     applications = read_table(spark, folder, "applications")
     usable = applications.where(is_labelled() & is_valid_vector(NUM_FEATURES))
-    scored = checkpoint(usable.withColumns(scores).select("label", *scores))
+    scored = stage(usable.withColumns(scores).select("label", *scores))
     return roc.roc_auc_of_columns(scored, list(scores), "forest_name").drop("n_skipped")
 
 

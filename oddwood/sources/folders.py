@@ -11,6 +11,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """Its absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if the folder does not exist."""
         if not self._files.exists(self._path):

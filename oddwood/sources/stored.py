@@ -34,10 +34,6 @@ class StoredTable:
         self._schema = schema
         self._log = Folder(spark, f"{path}/commits")
 
-    def has_commit(self, name: str) -> bool:
-        """Whether a write under this name was completed."""
-        return any(commit.name == name for commit in self._commits())
-
     def append(self, rows: DataFrame, name: str) -> None:
         """Add `rows`, unless that was already done under this name."""
         self._commit(rows, _ADDITION, name)
@@ -79,7 +75,8 @@ class KeyedTable(StoredTable):
 
     An upsert writes only the changed rows, so its cost does not depend on the table's size, and
     reading picks each key's winner. After `compact_after` upserts the winners are written out as
-    a snapshot. Upserts may come in any order, and may be repeated.
+    a snapshot. Upserts may come in any order and hold a key many times, whereas the rows given
+    to `replace` must already be unique.
     """
 
     def __init__(
@@ -109,10 +106,23 @@ class KeyedTable(StoredTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns occur in `matching`."""
         commits = self._live_commits()
-        rows = self._scan(commits)
+        snapshots = [commit for commit in commits if commit.kind == _SNAPSHOT]
+        upserts = commits[len(snapshots) :]
         if matching is not None:
+            rows = self._scan(commits)
             matched = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-            rows = matched.repartition(*self._key)
-        if all(commit.kind == _SNAPSHOT for commit in commits):
-            return rows
+            return self._latest(matched.repartition(*self._key))
+        if not upserts:
+            return self._scan(snapshots)
+        if not snapshots:
+            return self._latest(self._scan(upserts))
+
+        # While the changes are few, Spark broadcasts their keys and the snapshot is not shuffled.
+        snapshot, changes = self._scan(snapshots), self._scan(upserts)
+        changed = changes.select(*self._key).distinct()
+        same_key = [snapshot[name].eqNullSafe(changed[name]) for name in self._key]
+        contested = snapshot.join(changed, same_key, "left_semi").union(changes)
+        return snapshot.join(changed, same_key, "left_anti").union(self._latest(contested))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._version)

@@ -16,6 +16,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -48,13 +49,16 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(stream)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        # By default, Spark looks up each file of a large batch in a task of its own.
+        cores = self._spark.sparkContext.defaultParallelism
+        with _unless_chosen(self._spark, {_LISTING_TASKS_SETTING: str(cores)}):
+            queries = self.start(stream)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's Parquet sink logs the files it commits, which makes it exactly-once."""

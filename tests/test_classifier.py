@@ -3,6 +3,8 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.linalg import Vectors
 
 from oddwood.classifier import ClassifierSettings, train_classifier
 from oddwood.forest import ForestSettings
@@ -48,12 +50,15 @@ def examples(spark):
     )
 
 
-def test_exported_nodes_predict_like_the_model(spark, examples):
+def test_predictions_and_exported_nodes_agree_with_mllib(spark, examples):
     classifier = train_classifier(examples, ["id"], SMALL)
-    predicted = classifier.predict(examples).collect()
-    nodes = classifier.nodes(spark).collect()
-    shares = mean_leaf_shares(nodes, [row.features for row in predicted])
-    assert [row.probability for row in predicted] == pytest.approx(list(shares))
+    on_thresholds = spark.range(300).selectExpr("array(id % 20 / 2, id % 13 / 2) AS features")
+    predicted = classifier.predict(on_thresholds).collect()
+    points = [row.features for row in predicted]
+    model = RandomForestClassificationModel.load(classifier.path)
+    expected = pytest.approx([model.predictProbability(Vectors.dense(one))[1] for one in points])
+    assert [row.probability for row in predicted] == expected
+    assert list(mean_leaf_shares(classifier.nodes(spark).collect(), points)) == expected
 
 
 def test_training_does_not_depend_on_how_rows_are_stored(spark, examples):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from oddwood.forest import STANDARD, WHOLE_NUMBER, Forest, many, model
+from oddwood.forest import STANDARD, WHOLE_NUMBER, Forest, many, model, routing
 from oddwood.forest.explain import fitted_splits
 from oddwood.forest.storage import load_forest, read_models, save_models
 from oddwood.functions.isolation import expected_depth, whole_expected_depth
@@ -51,7 +51,7 @@ def test_expected_depths(spark):
     assert_rows(depths, known)
 
 
-@pytest.mark.parametrize("sql_limit", [128, 0], ids=["in SQL", "in Arrow batches"])
+@pytest.mark.parametrize("jvm_steps", [16, 0], ids=["in the JVM", "in Arrow batches"])
 @pytest.mark.parametrize(
     ("profile", "expected"),
     [
@@ -59,8 +59,8 @@ def test_expected_depths(spark):
         (STANDARD, [0.423637, 0.599113, 0.883116, 0.805930]),
     ],
 )
-def test_scores_worked_out_by_hand(spark, monkeypatch, sql_limit, profile, expected):
-    monkeypatch.setattr(model, "_MAX_SQL_BRANCHES", sql_limit)
+def test_scores_worked_out_by_hand(spark, monkeypatch, jvm_steps, profile, expected):
+    monkeypatch.setattr(routing, "_MAX_JVM_STEPS", jvm_steps)
     scores = scores_of(spark, Forest.from_model(hand_built(spark), profile), INVALID + POINTS)
     assert scores == pytest.approx([None] * len(INVALID) + expected, abs=1e-6)
 
@@ -133,4 +133,4 @@ def test_scoring_shuffles_nothing_and_reads_only_what_it_needs(spark, tables):
 
 
 def test_a_filter_on_the_score_does_not_score_twice(spark, tables):
-    assert final_plan(explaining.anomaly_reasons(spark, tables)).count("mean_path(") == 1
+    assert final_plan(explaining.anomaly_reasons(spark, tables)).count("mean_at_leaves(") == 1

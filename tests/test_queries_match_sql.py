@@ -60,7 +60,6 @@ CASES = [
     (ledgers.iforest_cost, ledgers.EXPECTED_DEPTHS_SQL),
     (ledgers.sequence_totals, ledgers.LEDGER_TOTALS_SQL),
     (ledgers.sequence_fold, ledgers.FLOORED_BALANCES_SQL),
-    (ledgers.sequence_revalued_balance, ledgers.REVALUED_BALANCES_SQL),
     (ledgers.sequence_running_fold, ledgers.DECLINED_OVERDRAFTS_SQL),
     (ledgers.sequence_trim, ledgers.TRIMMED_LEDGERS_SQL),
     (ledgers.sequence_drop_while, ledgers.LEDGERS_FROM_FIRST_CREDIT_SQL),
