@@ -48,9 +48,9 @@ def test_a_lookup_is_broadcast_or_lets_a_hot_key_be_split(skewed, configure, max
     assert expected in final_plan(joined)
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
-    named = str(tmp_path)
-    configure({"spark.checkpoint.dir": named})
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    named = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert all(named in path for path in scratch.stage(spark.range(3)).inputFiles())
     assert scratch.checkpoint(spark.range(3)).count() == 3
     assert named in spark.sparkContext.getCheckpointDir()
