@@ -7,6 +7,7 @@ same draw on any cluster, in any rerun and in the retry of a lost task.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seed of every sample, split and fit for which none is given.
 DEFAULT_SEED = 1337
 
 

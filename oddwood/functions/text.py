@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oddwood.functions.numbers import is_finite
 
+# How the files write a missing value, and the number that stands for it in a feature list.
 MISSING_TOKEN = "NA"
 MISSING_VALUE = -1.0
 

@@ -1,5 +1,7 @@
 """Fitting and applying forests from end to end. Output paths must not exist yet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddwood.forest import (
@@ -13,37 +15,30 @@ from oddwood.forest import (
 )
 from oddwood.forest.explain import fitted_splits
 from oddwood.jobs import report
+from oddwood.jobs.ingest import RECORD_PLACE, read_records
 from oddwood.operators import numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.plans.scratch import checkpoint, write_table
 from oddwood.sources import csv_files
 
 
-def score_report(rows: DataFrame, key: list[str], num_features: int) -> tuple[Forest, DataFrame]:
+def score_report(rows: DataFrame, key: Sequence[str], width: int) -> tuple[Forest, DataFrame]:
     """A quick first look: fit two whole-number trees, and add `path_0`, `path_1` and `score`."""
-    forest = fit_forest(rows, key, ForestSettings(num_features, num_trees=2, profile=WHOLE_NUMBER))
+    forest = fit_forest(rows, key, ForestSettings(width, num_trees=2, profile=WHOLE_NUMBER))
     return forest, forest.with_paths(rows)
 
 
 def find_anomalies(
     spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT
 ) -> DataFrame:
-    """Load CSV files, fit a two-tree forest, and give every record's score beside its label.
-
-    Records are told apart by file and line, so neither labels nor repeats affect the sample.
-    """
-    lines = csv_files.read_numbered_lines(spark.read, input_path)
-    tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
-    records = checkpoint(numeric_csv.records(tally.lines))
-    tally.report()
-
-    place = ["file_id", "line_no"]
+    """Load CSV files, fit a two-tree forest, and give every record's score beside its label."""
+    records = read_records(spark, input_path, layout)
     names = numeric_csv.header_feature_names(csv_files.read_lines(spark.read, input_path), layout)
-    head = spark.createDataFrame(records.orderBy(*place).limit(100).toArrow(), records.schema)
+    head = spark.createDataFrame(records.orderBy(*RECORD_PLACE).limit(100).toArrow())
     report.note(f"Columns: {', '.join([layout.label_name, *names])}")
     report.show("First records", head.select("label", *numeric_csv.feature_columns(names)), 10)
 
-    forest, scored = score_report(records, place, layout.num_features)
+    forest, scored = score_report(records, RECORD_PLACE, layout.num_features)
     splits = fitted_splits(forest.nodes(spark)).orderBy("tree_no", "node_no")
     report.show("Splits", splits, forest.num_nodes)
     report.show("First scores", head.select("row_ref", forest.score().alias("score"), "label"), 100)
@@ -69,7 +64,7 @@ def score_files(
 
 
 def fit_save_score(
-    rows: DataFrame, key: list[str], settings: ForestSettings, model_path: str, output_path: str
+    rows: DataFrame, key: Sequence[str], settings: ForestSettings, model_path: str, output_path: str
 ) -> DataFrame:
     """Fit and save a forest, then write `rows` with `score` in place of `features`.
 

@@ -1,20 +1,21 @@
 """Measuring the supervised baseline, alone and against the detector, on held-out rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddwood.classifier import ClassifierSettings, train_classifier
 from oddwood.forest import ForestSettings, fit_forest
 from oddwood.functions.numbers import is_labelled, is_valid_vector
-from oddwood.operators import numeric_csv
+from oddwood.jobs.ingest import RECORD_PLACE, read_records
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.operators.roc import confusion, roc_auc_of_columns
 from oddwood.operators.sampling import TEST, TRAIN, subset_of
-from oddwood.plans.scratch import checkpoint
-from oddwood.sources import csv_files
+from oddwood.plans.scratch import stage
 
 
-def _split(rows: DataFrame, key: list[str], seed: int) -> tuple[DataFrame, DataFrame]:
+def _split(rows: DataFrame, key: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
     subset = subset_of(key, seed=seed)
     return rows.where(subset == TRAIN), rows.where(subset == TEST)
 
@@ -26,14 +27,10 @@ def evaluate_classifier(
     settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
     """Train on 80% of the labelled records in CSV files, and count hits and misses on the rest."""
-    lines = csv_files.read_numbered_lines(spark.read, input_path)
-    records = numeric_csv.records(numeric_csv.classify_lines(lines, layout))
-    labelled = checkpoint(records.where(is_labelled()).drop("row_ref"))
+    labelled = read_records(spark, input_path, layout).where(is_labelled())
     n_rows, n_positive = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    place = ["file_id", "line_no"]
-    training, test = _split(labelled, place, settings.seed)
-    classifier = train_classifier(training, place, settings)
+    training, test = _split(labelled, RECORD_PLACE, settings.seed)
+    classifier = train_classifier(training, RECORD_PLACE, settings)
     sizes = {"n_rows": n_rows, "n_positive": n_positive, "n_train": classifier.num_rows}
     return confusion(
         classifier.predict(test),
@@ -43,7 +40,7 @@ def evaluate_classifier(
 
 def predict_all(
     rows: DataFrame,
-    key: list[str],
+    key: Sequence[str],
     num_features: int,
     settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
@@ -55,7 +52,7 @@ def predict_all(
 
 def compare_with_detector(
     rows: DataFrame,
-    key: list[str],
+    key: Sequence[str],
     detector: ForestSettings,
     baseline: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
@@ -66,7 +63,7 @@ def compare_with_detector(
     forest = fit_forest(training, key, detector, classifier.num_rows)
 
     scores = {"isolation_forest": forest.score(), "random_forest": F.col("probability")}
-    scored = checkpoint(classifier.predict(test).withColumns(scores).select("label", *scores))
+    scored = stage(classifier.predict(test).withColumns(scores).select("label", *scores))
     n_test = F.col("n_positive") + F.col("n_negative")
     return roc_auc_of_columns(scored, list(scores), "model_name").select(
         "model_name", (n_test + classifier.num_rows).alias("n_rows"), n_test.alias("n_test"), "auc"

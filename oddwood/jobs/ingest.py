@@ -13,9 +13,24 @@ from oddwood.jobs import report
 from oddwood.operators import headed_csv, numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.plans.bounded import lookup_table
-from oddwood.plans.scratch import checkpoint, stage, write_table
+from oddwood.plans.scratch import checkpoint, write_table
 from oddwood.sources import csv_files
 
+RECORD_PLACE = ("file_id", "record_no")
+
+
+def read_records(spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT) -> DataFrame:
+    """Parse the files once for repeated use, and report the lines that were not accepted.
+
+    Records are told apart by `RECORD_PLACE`, which depends on neither their values nor the way
+    the files are divided among tasks, so it is a sound key for samples and splits.
+    """
+    lines = csv_files.read_line_blocks(spark.read, input_path)
+    tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
+    records = csv_files.number_in_file_order(numeric_csv.records(tally.lines), "record_no")
+    tally.report()
+    return records
+
 
 def load_numeric(
     spark: SparkSession, input_path: str, output_path: str, layout: Layout = CREDIT_LAYOUT
@@ -61,6 +76,6 @@ def read_mixed_layouts(
     spark: SparkSession, input_path: str, wanted: Mapping[str, str | int]
 ) -> DataFrame:
     """Read files whose headers differ into the `wanted` string columns; empty fields are null."""
-    headers = stage(csv_files.read_headers(spark.read, input_path))
+    headers = csv_files.read_headers(spark.read, input_path)
     picked = headed_csv.pick_fields(csv_files.read_lines(spark.read, input_path), headers, wanted)
     return picked.replace("", None, list(wanted))

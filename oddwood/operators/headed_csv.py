@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from oddwood.functions import text
 from oddwood.functions.numbers import all_finite, is_labelled
+from oddwood.plans.bounded import lookup_table
 from oddwood.plans.evaluation import computed_once
 
 
@@ -48,14 +49,19 @@ def pick_fields(lines: DataFrame, headers: DataFrame, wanted: Mapping[str, str |
 
     Blank lines and exact copies of a file's header are not records. A field is null where the
     file lacks the name or the line is too short. Further columns of `headers` are kept.
-
-    There is a header per file, so they are not broadcast on trust. Adaptive execution broadcasts
-    them while they are few, and otherwise splits the lines of an outsized file.
     """
-    positions = F.array(*(_position_of(field) for field in wanted.values()))
-    layouts = headers.withColumn("_names", header_names()).withColumn("_positions", positions)
-    line = F.col("line")
-    records = lines.join(layouts, "file_id").where((line != F.col("header")) & ~text.is_blank(line))
+    header, line = F.col("header"), F.col("line")
+    # However wide a header is, a few bytes per file are enough to read the file by.
+    layout = {
+        "_positions": F.array(*(_position_of(field) for field in wanted.values())),
+        "_header_size": F.octet_length(header),
+        "_header_digest": F.sha2(header, 256),
+    }
+    layouts = headers.withColumn("_names", header_names()).withColumns(layout)
+    same_size = F.octet_length(line) == F.col("_header_size")
+    is_header = same_size & (F.sha2(line, 256) == F.col("_header_digest"))
+    with_layout = lines.join(lookup_table(layouts.drop("header", "_names")), "file_id")
+    records = with_layout.where(~is_header & ~text.is_blank(line))
     picked = {
         name: text.unquote(F.get("_fields", F.get("_positions", index)))
         for index, name in enumerate(wanted)
@@ -63,7 +69,7 @@ def pick_fields(lines: DataFrame, headers: DataFrame, wanted: Mapping[str, str |
     return (
         records.withColumn("_fields", text.split_quoted(line))
         .withColumns(picked)
-        .drop("line", "header", "_names", "_positions", "_fields")
+        .drop("line", "_fields", *layout)
     )
 
 

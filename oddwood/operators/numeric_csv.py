@@ -35,6 +35,7 @@ class Layout:
         return self.num_features + 2
 
 
+# The lenders' files, whose label says whether the borrower fell into arrears.
 CREDIT_LAYOUT = Layout("SeriousDlqin2yrs", FEATURE_NAMES)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from oddwood.plans.scratch import stage
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 2**27
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -15,14 +16,14 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
-def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare a narrow table with one row per key for a join with a large, skewed one.
 
     A small table is broadcast. A larger one is written out, because adaptive execution splits a
     hot key only when both sides of the join come straight from a shuffle, and not when one of
     them ends in an aggregation.
     """
-    small = collect_if_small(rows, max_rows)
-    if small is None:
+    small = collect_if_small(rows, MAX_BROADCAST_ROWS)
+    if small is None or small.nbytes > MAX_BROADCAST_BYTES:
         return stage(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from oddwood.functions import text
+from oddwood.plans.bounded import lookup_table
 from oddwood.plans.scratch import stage
 from oddwood.plans.segments import so_far
 
@@ -36,35 +37,41 @@ def file_id() -> Column:
 
 def read_lines(reader: Reader, path: str) -> DataFrame:
     """`(file_id, line)` for every line under `path`, with no shuffle."""
-    return reader.text(path).select(file_id(), F.col("value").alias("line"))
+    return read_line_blocks(reader, path).drop("block")
 
 
-def read_numbered_lines(reader: DataFrameReader, path: str) -> DataFrame:
-    """`(file_id, line_no, line)` for every line under `path`, numbered from 1 in each file.
+def read_line_blocks(reader: Reader, path: str) -> DataFrame:
+    """The same with each line's `block`: the stretch of its file that one task reads."""
+    block = F.struct(_number_in_name(2).alias("part"), "_metadata.file_block_start")
+    return reader.text(path).select(file_id(), block.alias("block"), F.col("value").alias("line"))
+
 
-    Large files are still read in parallel blocks. Spark's row ids are consecutive within a
-    block, so one offset per block turns them into line numbers. The lines are written out once,
-    since the ids of a second scan might differ.
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Replace `block` by a column that numbers each file's rows from 1.
+
+    `rows` must come from `read_line_blocks` by projections and filters alone. Spark's row ids are
+    then consecutive within a block, so one offset per block turns them into the numbers, and no
+    file has to be sorted. The rows are written out once, since a second scan might give other ids.
     """
-    block = F.struct(_number_in_name(2).alias("part"), "_metadata.file_block_start")
-    lines = stage(
-        reader.text(path).select(
-            file_id(),
-            block.alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
+    rows = stage(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+    blocks = rows.groupBy("file_id", "block").agg(
+        F.count("*").alias("size"), F.max("_row_id").alias("last_id")
     )
-    blocks = lines.groupBy("file_id", "block").agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id")
-    )
-    last_line_no = F.sum("n_lines").over(so_far(Window.partitionBy("file_id").orderBy("block")))
-    offsets = blocks.withColumn("offset", last_line_no - F.col("last_row_id"))
-    return lines.join(offsets, ["file_id", "block"]).select(
-        "file_id", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
+    last_number = F.sum("size").over(so_far(Window.partitionBy("file_id").orderBy("block")))
+    offsets = blocks.select("file_id", "block", (last_number - F.col("last_id")).alias("_offset"))
+    return (
+        rows.join(lookup_table(offsets), ["file_id", "block"])
+        .withColumn(name, F.col("_row_id") + F.col("_offset"))
+        .drop("block", "_row_id", "_offset")
     )
 
 
+def read_numbered_lines(reader: DataFrameReader, path: str) -> DataFrame:
+    """`(file_id, line_no, line)` for every line under `path`."""
+    lines = number_in_file_order(read_line_blocks(reader, path), "line_no")
+    return lines.select("file_id", "line_no", "line")
+
+
 def read_headers(reader: DataFrameReader, path: str) -> DataFrame:
     """`(file_id, header)`: the first line of every file. Only first blocks are aggregated."""
     place = F.struct(_number_in_name(2), F.monotonically_increasing_id())

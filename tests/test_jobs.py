@@ -13,6 +13,7 @@ from oddwood.jobs.deliveries import RecordTable
 from oddwood.jobs.rescoring import ScoreTable
 from oddwood.operators import headed_csv
 from oddwood.operators.numeric_csv import Layout
+from oddwood.plans import bounded
 from oddwood.queries import credit_lines, scoring
 from oddwood.sources.folders import Folder
 from oddwood.sources.tables import read_table
@@ -74,7 +75,8 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
     )
 
 
-def test_the_lines_of_an_outsized_file_are_split_among_tasks(spark, configure):
+def test_the_lines_of_an_outsized_file_are_split_among_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 10)
     configure(TINY_SKEW_LIMITS)
     lines = spark.range(30_000).selectExpr(
         "if(id < 300, id % 30, 0) AS file_id", "id DIV 30 + 1 AS line_no", "md5(string(id)) AS line"

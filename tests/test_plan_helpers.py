@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from oddwood.plans import scratch
+from oddwood.plans import bounded, scratch
 from oddwood.plans.bounded import collect_if_small, lookup_table
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
 from tests.comparison import assert_rows
@@ -41,10 +41,11 @@ def test_a_table_is_collected_whole_or_not_at_all(spark):
 
 
 @pytest.mark.parametrize(("max_rows", "expected"), [(1000, "BroadcastHashJoin"), (10, "skew=true")])
-def test_a_lookup_is_broadcast_or_lets_a_hot_key_be_split(skewed, configure, max_rows, expected):
+def test_a_lookup_copes_with_a_hot_key(skewed, configure, monkeypatch, max_rows, expected):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", max_rows)
     configure(TINY_SKEW_LIMITS)
     rows = skewed.fillna(-1)
-    joined = rows.join(lookup_table(rows.groupBy("key").count(), max_rows), "key")
+    joined = rows.join(lookup_table(rows.groupBy("key").count()), "key")
     assert expected in final_plan(joined)
 
 
