@@ -58,6 +58,14 @@ def fill_token(field: Column, token: str = MISSING_TOKEN, value: float = MISSING
     return F.when(field == token, repr(value)).otherwise(field)
 
 
+def extract_integer(field: Column | str, pattern: str, group: int) -> Column:
+    """The integer in a group of `pattern`, or null where that matches nothing.
+
+    Letting the cast fail instead would cost an exception for every such row.
+    """
+    return F.nullif(F.regexp_extract(field, pattern, group), F.lit("")).try_cast("bigint")
+
+
 def to_number(field: Column) -> Column:
     """Parse a finite ASCII decimal, padding allowed; anything else gives null.
 

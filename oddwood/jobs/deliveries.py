@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from oddwood.operators import numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
-from oddwood.plans.scratch import stage
+from oddwood.plans.bounded import lookup_table
+from oddwood.plans.scratch import checkpoint
 from oddwood.sources.stored import KeyedTable
 
 
@@ -29,7 +30,8 @@ class RecordTable:
 
     def load(self, lines: DataFrame, files: DataFrame) -> None:
         """Upsert the good lines of some files. Loads may overlap, repeat and come in any order."""
-        self._upsert(lines.join(files.select("file_id", "exported_at"), "file_id", "left"))
+        exports = lookup_table(files.select("file_id", "exported_at"))
+        self._upsert(lines.join(exports, "file_id", "left"))
 
     def catch_up(self, lines: DataFrame, files: DataFrame, period: str = "quarter") -> None:
         """Load all files, one calendar `period` of arrivals after another.
@@ -39,14 +41,14 @@ class RecordTable:
         """
         delivered = lines.groupBy("file_id").count().join(files, "file_id", "left")
         arrival = F.trunc(F.col("arrived_at").cast("date"), period).alias("period")
-        schedule = stage(delivered.select("file_id", "count", "exported_at", arrival))
+        schedule = checkpoint(delivered.select("file_id", "count", "exported_at", arrival))
         digest = F.hex(F.bit_xor(F.xxhash64("file_id", "count", "exported_at")))
         loads = schedule.groupBy("period").agg(digest, F.min("file_id"), F.max("file_id"))
         for start, name, first_id, last_id in loads.orderBy(F.asc_nulls_last("period")).collect():
             due = schedule.where(F.col("period").eqNullSafe(start)).select("file_id", "exported_at")
             # Redundant beside the join, but it lets the scan skip the data of other periods.
             in_range = lines.where(F.col("file_id").between(first_id, last_id))
-            self._upsert(in_range.join(due, "file_id"), f"{start}-{name}")
+            self._upsert(in_range.join(lookup_table(due), "file_id"), f"{start}-{name}")
 
     def read(self) -> DataFrame:
         """The current `row_ref`, `file_id`, `label` and named features of every record."""

@@ -61,12 +61,16 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROC_POINTS_SQL = f"""
-    SELECT DISTINCT score AS threshold,
-           count(*) FILTER (label = 1) OVER (ORDER BY score DESC) AS tp,
-           count(*) FILTER (label = 0) OVER (ORDER BY score DESC) AS fp,
-           tp / nullif(count(*) FILTER (label = 1) OVER (), 0) AS tpr,
-           fp / nullif(count(*) FILTER (label = 0) OVER (), 0) AS fpr
-    FROM ({_BUREAU_SCORES})
+    SELECT threshold,
+           (sum(positives) OVER falling)::BIGINT AS tp, (sum(negatives) OVER falling)::BIGINT AS fp,
+           tp / nullif(sum(positives) OVER (), 0) AS tpr,
+           fp / nullif(sum(negatives) OVER (), 0) AS fpr
+    FROM (
+        SELECT score AS threshold, count(*) FILTER (label = 1) AS positives,
+               count(*) FILTER (label = 0) AS negatives
+        FROM ({_BUREAU_SCORES}) GROUP BY score
+    )
+    WINDOW falling AS (ORDER BY threshold DESC ROWS UNBOUNDED PRECEDING)
 """
 
 

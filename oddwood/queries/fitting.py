@@ -8,6 +8,7 @@ from oddwood.forest.many import fit_and_score_by_name
 from oddwood.forest.refinement import trim_and_refit, tuning_grid
 from oddwood.forest.training import tree_samples
 from oddwood.forest.whole_tree import grow_whole_tree
+from oddwood.functions.text import extract_integer
 from oddwood.jobs import anomalies
 from oddwood.plans.scratch import checkpoint, scratch_path
 from oddwood.sources.tables import NUM_FEATURES, read_table
@@ -104,7 +105,7 @@ def order_outliers(spark: SparkSession, folder: str) -> DataFrame:
         "o_orderkey",
         F.col("o_totalprice").cast("double").alias("price"),
         F.datediff(F.col("o_orderdate").cast("date"), F.lit("1995-01-01")).alias("order_day"),
-        F.regexp_extract("o_orderpriority", r"\A[0-9]", 0).try_cast("int").alias("priority"),
+        extract_integer("o_orderpriority", r"\A[0-9]", 0).cast("int").alias("priority"),
     )
     return _score_by_columns(orders, "o_orderkey")
 

@@ -27,7 +27,7 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns
 
 
 def _number_in_name(group: int) -> Column:
-    return F.regexp_extract("_metadata.file_name", _NUMBERED_FILE, group).try_cast("bigint")
+    return text.extract_integer("_metadata.file_name", _NUMBERED_FILE, group)
 
 
 def file_id() -> Column:
