@@ -1,114 +1,124 @@
 """Pools of any size, by self-joins in which every node's reach doubles.
 
-A tree of depth d takes about log2(d) passes. Rows are spread by node, never by pool or root.
-Every pass is written to the shared folder, which keeps plans short, survives the loss of
-executors, and lets adaptive execution split a join on an ancestor with very many descendants.
+A node is *open* until it knows where its way up ends. After k passes, an open node points at the
+ancestor 2^k levels `above` it, so a tree of depth d takes about log2(d) passes, each on the nodes
+that are still open. Rows are spread by node, never by pool or root.
+
+Every pass is written to the shared folder. That keeps plans short, survives the loss of executors,
+and lets adaptive execution split the join on an ancestor with very many descendants.
 """
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddwood.hierarchies.links import CYCLE, NODE, OK, ORPHAN, PARENT, POOL
 from oddwood.plans.scratch import stage
 
+_IS_OPEN = "status IS NULL"
+
 
 def locate(nodes: DataFrame) -> DataFrame:
     """Add `status`, `root_id`, `level_no` and `is_leaf`."""
-    is_root, is_open = F.col(PARENT).isNull(), F.col("status").isNull()
+    *earlier, last = _climb(nodes.withColumn("sign", F.lit(1)), values=())
+    final = _union([last, *(table.where(f"NOT {_IS_OPEN}") for table in earlier)])
+    rooted = F.col("status") == OK
+    return _with_is_leaf(final, nodes).select(
+        *nodes.columns,
+        F.coalesce("status", F.lit(CYCLE)).alias("status"),
+        F.when(rooted, F.col("above")).alias("root_id"),
+        F.when(rooted, F.col("steps") + 1).cast("int").alias("level_no"),
+        "is_leaf",
+    )
+
+
+def sum_upward(nodes: DataFrame, values: Sequence[str], later_sign: int) -> DataFrame:
+    """Replace each of `values` by its signed sum over the leaves at or below the node.
+
+    After k passes an open node holds the sum of the leaves fewer than 2^k levels below it, and
+    hands that to the node above. A node's result is its own value plus all it was ever handed.
+    """
+    signed = nodes.withColumn("sign", F.lit(1))
+    if later_sign != 1:
+        first_children = signed.groupBy(POOL, PARENT, "sign").agg(F.min(NODE).alias(NODE))
+        signed = nodes.join(first_children.drop(PARENT), [POOL, NODE], "left")
+        signed = signed.fillna(later_sign, ["sign"])
+    at_leaves = {name: F.when(F.col("is_leaf"), F.col(name)).otherwise(0) for name in values}
+    passes = _climb(_with_is_leaf(signed, nodes).withColumns(at_leaves), values)
+
+    own = passes[0].select(POOL, NODE, *values)
+    handed = _handed_up(_union(passes).where(_IS_OPEN), values)
+    rooted = _union(passes).where(F.col("status") == OK).select(POOL, NODE, "status")
+    return (
+        _union([own, handed, rooted])
+        .groupBy(NODE, POOL)
+        .agg(F.count("status").alias("rooted"), *_sums(values))
+        .where(F.col("rooted") > 0)
+        .drop("rooted")
+    )
+
+
+def _climb(nodes: DataFrame, values: Sequence[str]) -> list[DataFrame]:
+    """All nodes at the start, then the nodes that each pass worked on, as it left them."""
+    is_root = F.col(PARENT).isNull()
     start = {
         "above": F.coalesce(PARENT, NODE),
         "steps": (~is_root).cast("bigint"),
         "status": F.when(is_root, OK),
     }
-    latest = stage(nodes.withColumns(start))
-    settled = latest.where(~is_open)
+    passes = [stage(nodes.withColumns(start))]
 
     # While any open node has an end above it, a pass settles the open ones nearest to that end.
     # So what is left after a pass that settles nothing lies on or below a loop.
-    open_before, open_now = None, latest.where(is_open).count()
-    while open_now not in (0, open_before):
-        climbing = latest.where(is_open)
-        latest = stage(_jump(climbing, climbing.unionByName(settled)))
-        settled = settled.unionByName(latest.where(~is_open))
-        open_before, open_now = open_now, latest.where(is_open).count()
-
-    rooted = F.col("status") == OK
-    branches = nodes.select(POOL, F.col(PARENT).alias(NODE)).distinct()
-    return (
-        settled.unionByName(latest.where(is_open))
-        .join(branches.withColumn("is_branch", F.lit(True)), [POOL, NODE], "left")
-        .select(
-            *nodes.columns,
-            F.coalesce("status", F.lit(CYCLE)).alias("status"),
-            F.when(rooted, F.col("above")).alias("root_id"),
-            F.when(rooted, F.col("steps") + 1).cast("int").alias("level_no"),
-            F.col("is_branch").isNull().alias("is_leaf"),
-        )
-    )
+    open_before = None
+    while (open_now := passes[-1].where(_IS_OPEN).count()) not in (0, open_before):
+        climbing = passes[-1].where(_IS_OPEN)
+        everything = _union([climbing, _union(passes).where(f"NOT {_IS_OPEN}")])
+        passes.append(stage(_jump(_receive(climbing, values), everything)))
+        open_before = open_now
+    return passes
 
 
 def _jump(climbing: DataFrame, everything: DataFrame) -> DataFrame:
     """Point each open node at whatever the node above it points at."""
-    onward = everything.select(
-        POOL, F.col(NODE).alias("above"), F.struct("above", "steps", "status").alias("onward")
-    )
-    status = F.when(F.col("onward").isNull(), ORPHAN).otherwise(F.col("onward.status"))
+    way_on = F.struct("above", "steps", "sign", "status").alias("onward")
+    onward = everything.select(POOL, F.col(NODE).alias("above"), way_on)
     jumped = {
         "above": F.col("onward.above"),
         "steps": F.col("steps") + F.col("onward.steps"),
-        "status": status,
+        "sign": F.col("sign") * F.col("onward.sign"),
+        "status": F.when(F.col("onward").isNull(), ORPHAN).otherwise(F.col("onward.status")),
     }
     return climbing.join(onward, [POOL, "above"], "left").withColumns(jumped).drop("onward")
 
 
-def sum_upward(nodes: DataFrame, values: Sequence[str], later_sign: int) -> DataFrame:
-    """Replace each of `values` by its signed sum over the leaves at or below the node.
-
-    After k passes a node holds the leaves fewer than 2^k levels below it, and knows the ancestor
-    exactly 2^k levels above, to which it hands its sum in the next pass.
-    """
-    rooted = locate(nodes).where(F.col("status") == OK)
-    depth = rooted.agg(F.max("level_no")).first()[0] or 1
-    first_children = (
-        nodes.groupBy(POOL, PARENT)
-        .agg(F.min(NODE).alias(NODE))
-        .select(POOL, NODE, F.lit(1).alias("sign"))
-    )
-    if later_sign == 1:
-        signed = rooted.withColumn("sign", F.lit(1))
-    else:
-        signed = rooted.join(first_children, [POOL, NODE], "left").fillna(later_sign, ["sign"])
-
-    at_leaves = (F.when(F.col("is_leaf"), F.col(name)).otherwise(0).alias(name) for name in values)
-    state = signed.select(POOL, NODE, F.col(PARENT).alias("above"), "sign", *at_leaves)
-    for _ in range((depth - 1).bit_length()):
-        state = _hand_up(stage(state), values)
-    return state.select(NODE, POOL, *values)
-
-
-def _hand_up(state: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Add every node's sums to the node above it, then double its reach."""
-    rising = state.where(F.col("above").isNotNull())
-    onward = rising.select(
-        POOL, F.col(NODE).alias("above"), F.struct("above", "sign").alias("onward")
-    )
-    jumped = (
-        rising.join(onward, [POOL, "above"], "left")
-        .withColumns({"above": F.col("onward.above"), "sign": F.col("sign") * F.col("onward.sign")})
-        .drop("onward")
-    )
+def _handed_up(climbing: DataFrame, values: Sequence[str]) -> DataFrame:
     shares = ((F.col("sign") * F.col(name)).alias(name) for name in values)
-    handed = rising.select(POOL, F.col("above").alias(NODE), *shares)
-    return (
-        state.where(F.col("above").isNull())
-        .unionByName(jumped)
-        .unionByName(handed, allowMissingColumns=True)
-        .groupBy(POOL, NODE)
-        .agg(
-            F.max("above").alias("above"),
-            F.max("sign").alias("sign"),
-            *(F.sum(name).alias(name) for name in values),
-        )
-    )
+    return climbing.select(POOL, F.col("above").alias(NODE), *shares)
+
+
+def _receive(climbing: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add to each open node what the open nodes that point at it hand up."""
+    if not values:
+        return climbing
+    sums = F.struct(*_sums(values)).alias("received")
+    received = _handed_up(climbing, values).groupBy(POOL, NODE).agg(sums)
+    added = {name: F.try_add(name, F.coalesce(f"received.{name}", F.lit(0))) for name in values}
+    return climbing.join(received, [POOL, NODE], "left").withColumns(added).drop("received")
+
+
+def _sums(values: Sequence[str]) -> list[Column]:
+    """Sums that go around a loop can overflow. They are dropped in the end, and must not fail."""
+    return [F.try_sum(name).alias(name) for name in values]
+
+
+def _with_is_leaf(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    branches = nodes.select(POOL, F.col(PARENT).alias(NODE)).distinct()
+    marked = rows.join(branches.withColumn("is_leaf", F.lit(False)), [POOL, NODE], "left")
+    return marked.fillna(True, ["is_leaf"])
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -68,6 +68,7 @@ def sum_upward(
     """Total whole-number `leaf_values` at every node under a root. Null counts as 0.
 
     With `subtract_later_children`, a branch is its first child minus all its other children.
+    The absolute values in a tree must add up to less than 2^63.
     """
     filled = (
         F.coalesce(value.cast("bigint"), F.lit(0)).alias(name)

@@ -4,15 +4,16 @@ Each decision depends on all earlier ones, so no running sum gives the balance.
 in a stretch of a ledger stay the same over a whole range of opening balances. A long ledger is
 therefore cut into pieces, each described by its net change and the openings for which that
 holds. The descriptions are chained, and only pieces whose opening falls outside the known ranges
-are replayed. Once all openings are known, all pieces are replayed side by side.
+are tried again. Once all openings are known, all pieces are replayed side by side.
 """
 
 import itertools
-import math
+import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddwood.plans.scratch import stage
-from oddwood.plans.segments import SEGMENT, Segments, cut_segments, so_far
+from oddwood.plans.segments import SEGMENT, Segments, cut_segments
 
-_MIN_PIECE_ROWS = 100_000
+_MIN_PIECE_ROWS = 50_000
+_AMOUNTS_PER_PACK = 2048
 
 # Pieces of one ledger that are tried per job: the first for certain, the others on a guess.
 _LOOKAHEAD = 16
@@ -31,7 +33,7 @@ _LOOKAHEAD = 16
 class _Outcome(NamedTuple):
     net: int
     min_opening: int
-    max_opening: float
+    max_opening: int
 
 
 class _Opening(NamedTuple):
@@ -50,40 +52,32 @@ def decline_overdrafts(
     """
     segments = cut_segments(rows, [key], [order], min_rows=piece_rows)
     postings = segments.assign(rows.select(key, order, amount).distinct())
+    postings = postings.withColumn("change", F.coalesce(amount, F.lit(0)).cast("bigint"))
     if segments.count == 1:
         opened = postings.withColumn("opening", F.lit(0))
     else:
-        long_ledgers = stage(postings.where(segments.key_is_split).repartition(SEGMENT), SEGMENT)
-        openings = _settle_openings(long_ledgers, segments, amount)
+        long_ledgers = _pack(postings.where(segments.key_is_split), segments)
+        openings = _settle_openings(long_ledgers, segments)
         opened = _with_openings(postings, openings, key, "left").fillna(0, ["opening"])
-    return _replay(opened, segments, amount).select(key, order, amount, "declined", "balance")
+    return _replay(opened, segments).select(key, order, amount, "declined", "balance")
 
 
-def _with_openings(postings: DataFrame, openings: list[_Opening], key: str, how: str) -> DataFrame:
-    """Join on the openings of split ledgers. There are at most two per segment."""
-    piece = F.struct(key, SEGMENT)
-    schema = postings.select(piece.alias("_piece")).schema.add("opening", "long")
-    rows = [{"_piece": (one.key, one.segment), "opening": one.balance} for one in openings]
-    arrow_table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-    table = postings.sparkSession.createDataFrame(arrow_table, schema)
-    return postings.join(F.broadcast(table), piece == F.col("_piece"), how).drop("_piece")
+def _post(balance: int, change: int) -> int:
+    return balance + change if balance + change >= 0 else balance
 
 
-def _replay(postings: DataFrame, segments: Segments, amount: str) -> DataFrame:
+def _replay(postings: DataFrame, segments: Segments) -> DataFrame:
     """Apply the rule to each piece from its `opening`, one Arrow batch at a time."""
 
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         balance = 0
         for batch in batches:
             declined, balances = [], []
-            restarts = batch["restart"].to_numpy().tolist()
-            for restart, change in zip(restarts, batch[amount].fill_null(0).to_numpy().tolist()):
-                if restart >= 0:
-                    balance = restart
-                overdraws = balance + change < 0
-                if not overdraws:
-                    balance += change
-                declined.append(overdraws)
+            restarts, changes = (batch[name].to_numpy().tolist() for name in ("restart", "change"))
+            for restart, change in zip(restarts, changes):
+                before = balance if restart < 0 else restart
+                balance = _post(before, change)
+                declined.append(balance != before + change)
                 balances.append(balance)
             batch = batch.append_column("declined", pa.array(declined, pa.bool_()))
             yield batch.append_column("balance", pa.array(balances, pa.int64()))
@@ -96,23 +90,39 @@ def _replay(postings: DataFrame, segments: Segments, amount: str) -> DataFrame:
     return ordered.mapInArrow(apply_rule, schema)
 
 
-def _settle_openings(ledgers: DataFrame, segments: Segments, amount: str) -> list[_Opening]:
+def _with_openings(rows: DataFrame, openings: list[_Opening], key: str, how: str) -> DataFrame:
+    """Join on the openings of split ledgers. There are at most two per segment."""
+    piece = F.struct(key, SEGMENT)
+    schema = rows.select(piece.alias("_piece")).schema.add("opening", "long")
+    entries = [{"_piece": (one.key, one.segment), "opening": one.balance} for one in openings]
+    arrow_table = pa.Table.from_pylist(entries, to_arrow_schema(schema))
+    table = rows.sparkSession.createDataFrame(arrow_table, schema)
+    return rows.join(F.broadcast(table), piece == F.col("_piece"), how).drop("_piece")
+
+
+def _pack(postings: DataFrame, segments: Segments) -> DataFrame:
+    """Store each piece's changes as short ordered lists, so that a trial has little to sort."""
+    pack_no = F.floor(F.row_number().over(segments.within) / _AMOUNTS_PER_PACK)
+    changes = F.sort_array(F.collect_list(F.struct(*segments.order, "change")))["change"]
+    packs = postings.withColumn("pack_no", pack_no).groupBy(*segments.keys, SEGMENT, "pack_no")
+    return stage(packs.agg(changes.alias("changes")), SEGMENT)
+
+
+def _settle_openings(packs: DataFrame, segments: Segments) -> list[_Opening]:
     """The true opening of every piece. Each job settles at least one more piece per ledger."""
     (key,) = segments.keys
     outcomes = defaultdict(lambda: defaultdict(list))
-    new_outcomes = _outcomes_without_declines(ledgers, segments, amount)
+    to_try, tasks = packs.withColumn("opening", F.lit(None).cast("bigint")), segments.count
     for _ in range(segments.count):
-        for ledger, segment, net, low, high in new_outcomes.collect():
-            outcomes[ledger][segment].append(_Outcome(net, low, math.inf if high is None else high))
+        for ledger, segment, outcome in _try_pieces(to_try, key, tasks).collect():
+            outcomes[ledger][segment].append(_Outcome(*outcome))
         chains = [list(_chain(ledger, pieces)) for ledger, pieces in outcomes.items()]
         unknown = ([link for link in chain if not link.outcome_known] for chain in chains)
         trials = [link for links in unknown for link in links[:_LOOKAHEAD]]
         if not trials:
             return list(itertools.chain.from_iterable(chains))
-        needed = ledgers.where(F.col(SEGMENT).isin({trial.segment for trial in trials}))
-        opened = _with_openings(needed, trials, key, "inner")
-        replayed = _replay(opened.repartition(2 * len(trials), key, SEGMENT), segments, amount)
-        new_outcomes = _replayed_outcomes(replayed, key, amount)
+        needed = packs.where(F.col(SEGMENT).isin({trial.segment for trial in trials}))
+        to_try, tasks = _with_openings(needed, trials, key, "inner"), len(trials)
     raise RuntimeError("the opening balances did not settle within one job per segment")
 
 
@@ -128,22 +138,34 @@ def _chain(ledger: object, pieces: dict[int, list[_Outcome]]) -> Iterator[_Openi
     yield _Opening(ledger, last, balance, True)
 
 
-def _outcomes_without_declines(ledgers: DataFrame, segments: Segments, amount: str) -> DataFrame:
-    """Nothing is declined if the opening covers the lowest point of the running sum."""
-    change = F.coalesce(amount, F.lit(0))
-    return (
-        ledgers.withColumn("running", F.sum(change).over(so_far(segments.within)))
-        .groupBy(*segments.keys, SEGMENT)
-        .agg(F.sum(change), -F.min("running"), F.lit(None).cast("bigint"))
-    )
+def _try_pieces(packs: DataFrame, key: str, tasks: int) -> DataFrame:
+    """The `outcome` of each piece from its `opening`. A task holds one batch of packs at a time."""
+    schema = packs.select(key, SEGMENT, F.lit(None).cast("array<bigint>").alias("outcome")).schema
+    arrow_schema = to_arrow_schema(schema)
 
+    def try_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = itertools.chain.from_iterable(zip(*batch.columns) for batch in batches)
+        pieces = itertools.groupby(rows, lambda row: [field.as_py() for field in row[:3]])
+        for (ledger, segment, opening), piece in pieces:
+            outcome = _outcome((changes.values.to_numpy() for *_, changes in piece), opening)
+            yield pa.record_batch([[ledger], [segment], [list(outcome)]], schema=arrow_schema)
 
-def _replayed_outcomes(replayed: DataFrame, key: str, amount: str) -> DataFrame:
-    """A replay holds until an accepted debit would overdraw or a declined one would fit."""
-    declined, change, opening = F.col("declined"), F.coalesce(amount, F.lit(0)), F.col("opening")
-    gained = F.col("balance") - opening
-    return replayed.groupBy(key, SEGMENT).agg(
-        F.sum(F.when(declined, 0).otherwise(change)),
-        -F.min(gained),
-        -F.max(F.when(declined, gained + change)) - 1,
-    )
+    ordered = packs.repartition(tasks, key, SEGMENT).sortWithinPartitions(key, SEGMENT, "pack_no")
+    return ordered.select(key, SEGMENT, "opening", "changes").mapInArrow(try_each, schema)
+
+
+def _outcome(packs: Iterable[np.ndarray], opening: int | None) -> _Outcome:
+    """What a piece does from `opening`, where None stands for unlimited funds.
+
+    That holds for other openings until an accepted debit would overdraw or a declined one fit.
+    """
+    net, min_opening, max_opening = 0, 0, sys.maxsize
+    for changes in packs:
+        gains = np.cumsum(np.append(net, changes))
+        if opening is not None and opening + gains.min() < 0:
+            balances = itertools.accumulate(changes.tolist(), _post, initial=opening + net)
+            gains = np.fromiter(balances, np.int64) - opening
+            wanted = gains[:-1] + changes
+            max_opening = min(max_opening, -int(wanted[wanted != gains[1:]].max()) - 1)
+        net, min_opening = int(gains[-1]), max(min_opening, -int(gains.min()))
+    return _Outcome(net, min_opening, max_opening)

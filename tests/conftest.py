@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any result which depends on the time zone shows it.

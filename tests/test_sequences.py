@@ -115,7 +115,8 @@ def test_fold_carries_any_rule_across_blocks(table, ledgers, reverse):
     [range(-5, 50), [None, *range(-60, 50)], [-(2**40), *range(-100, 101)], [-1, 1]],
     ids=["well funded", "always short", "rare huge debits", "often exactly zero"],
 )
-def test_overdrafts_are_declined_as_in_a_plain_replay(spark, amounts):
+def test_overdrafts_are_declined_as_in_a_plain_replay(spark, monkeypatch, amounts):
+    monkeypatch.setattr("oddwood.operators.overdrafts._AMOUNTS_PER_PACK", 64)
     ledgers, expected = random_ledgers(amounts), []
     for key, entries in ledgers.items():
         balance = 0
