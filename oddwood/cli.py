@@ -1,15 +1,16 @@
 """Run the batch jobs, streaming jobs and ready-made queries from the command line."""
 
 import argparse
-import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddwood import queries
 from oddwood.forest import ForestSettings, load_forest
 from oddwood.forest.training import DEFAULT_NAME
 from oddwood.jobs import anomalies, baseline, ingest, sql
+from oddwood.plans.bounded import lookup_table
 from oddwood.session import build_session
 from oddwood.sources import csv_files
 from oddwood.sources.tables import NUM_FEATURES, read_table
@@ -46,12 +47,17 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.whole_files:
         return ingest.load_numeric(spark, args.files, args.table)
     lines = csv_files.read_numbered_lines(spark.read, args.files)
-    return ingest.load_whole_files(lines, args.table)
+    return _with_paths(ingest.load_whole_files(lines, args.table), args.files)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the lines of CSV files that cannot be loaded, with their reasons."""
-    return ingest.quarantine(csv_files.read_numbered_lines(spark.read, args.files), args.table)
+    lines = csv_files.read_numbered_lines(spark.read, args.files)
+    return ingest.quarantine(_with_paths(lines, args.files), args.table)
+
+
+def _with_paths(rows: DataFrame, files: str) -> DataFrame:
+    return rows.join(lookup_table(csv_files.list_files(rows.sparkSession.read, files)), "file_id")
 
 
 def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,8 +73,8 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query, such as ledgers.sequence_fold, on a folder of tables."""
-    return pkgutil.resolve_name(f"oddwood.queries.{args.name}")(spark, args.tables)
+    """Run a ready-made query on a folder of tables; `query --help` lists them."""
+    return queries.by_name()[args.name](spark, args.tables)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,7 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--sample-size", type=int, default=ForestSettings.sample_size)
     fit.add_argument("--seed", type=int, default=ForestSettings.seed)
     command(_score, "files", "model", "table").add_argument("--forest", default=DEFAULT_NAME)
-    command(_query, "name", "tables")
+
+    query, known = command(_query), queries.by_name()
+    query.add_argument("name", choices=known, metavar="name")
+    query.add_argument("tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {known[name].__doc__.splitlines()[0]}" for name in known)
 
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAMS)

@@ -56,4 +56,7 @@ def load_forest(
 ) -> Forest:
     """One saved forest, ready to score with the arithmetic of `profile`."""
     model = read_models(spark, folder).where(F.col("forest_name") == name)
-    return Forest.from_model(model, profile)
+    try:
+        return Forest.from_model(model, profile)
+    except LookupError as error:
+        raise LookupError(f"{folder} holds no forest named {name!r}") from error

@@ -103,15 +103,16 @@ def cut_segments(
         return Segments(keys, order)
 
     expected = count * _SAMPLES_PER_SEGMENT
+    as_json = F.to_json(F.struct(*positions.columns))
     sample = (
         positions.sample(min(1.0, expected / num_rows), seed=0)
         .orderBy(*positions.columns)
         .limit(2 * expected)
-        .select(F.to_json(F.struct(*positions.columns)), F.expr(_key_hash(keys)))
-        .collect()
+        .select(as_json.alias("position"), F.expr(_key_hash(keys)).alias("key_hash"))
+        .toArrow()
     )
-    cuts, key_hashes = zip(*(sample[len(sample) * index // count] for index in range(1, count)))
-    return Segments(keys, order, cuts, sorted(set(key_hashes)))
+    cuts = sample.take([len(sample) * index // count for index in range(1, count)])
+    return Segments(keys, order, cuts["position"].to_pylist(), cuts["key_hash"].unique().tolist())
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -3,3 +3,23 @@
 Each takes `(spark, folder)` and returns a DataFrame. Where plain SQL can state the result, a
 `*_SQL` constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.name
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "folder"]
+    }

@@ -23,7 +23,7 @@ def scored_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_applications(spark: SparkSession, folder: str) -> DataFrame:
-    """The same with scores to nine decimals, for results that depend on their order."""
+    """The valid applications with that score to nine decimals, for ranking them."""
     return scored_applications(spark, folder).withColumn("score", rankable(F.col("score")))
 
 

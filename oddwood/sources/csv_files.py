@@ -35,6 +35,12 @@ def file_id() -> Column:
     return F.coalesce(_number_in_name(1), F.xxhash64("_metadata.file_path")).alias("file_id")
 
 
+def list_files(reader: DataFrameReader, path: str) -> DataFrame:
+    """`(file_id, file_path)` of the non-empty files, to trace an id back. No content is read."""
+    parts = reader.format("binaryFile").load(path).select(file_id(), "path")
+    return parts.groupBy("file_id").agg(F.min("path").alias("file_path"))
+
+
 def read_lines(reader: Reader, path: str) -> DataFrame:
     """`(file_id, line)` for every line under `path`, with no shuffle."""
     return read_line_blocks(reader, path).drop("block")

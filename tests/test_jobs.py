@@ -175,6 +175,7 @@ def test_the_command_line(spark, odd_folder, tmp_path, capsys):
     assert "first" in capsys.readouterr().out
     cli.main(["load", folder, f"{tmp_path}/loaded", "--whole-files", "--output", f"{tmp_path}/log"])
     verdicts = spark.read.parquet(f"{tmp_path}/log")
-    assert_rows(verdicts, [(1, "loaded", 1, 0, None, 1), (2, "refused", 1, 1, 2, 0)])
-    cli.main(["query", "evaluation.hard_class_auc", odd_folder])
+    expected = [(1, "loaded", 1, 0, None, 1), (2, "refused", 1, 1, 2, 0)]
+    assert_rows(verdicts, [(*row, f"file:{folder}/{row[0]}.csv") for row in expected])
+    cli.main(["query", "hard_class_auc", odd_folder])
     assert "auc" in capsys.readouterr().out
