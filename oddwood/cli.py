@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddwood import queries
 from oddwood.forest import ForestSettings, load_forest
-from oddwood.forest.training import DEFAULT_NAME
+from oddwood.forest.settings import DEFAULT_NAME
 from oddwood.jobs import anomalies, baseline, ingest, sql
 from oddwood.plans.bounded import lookup_table
 from oddwood.session import build_session

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from oddwood.forest.training import count_per_forest, fit_model_per_name
 from oddwood.functions.isolation import anomaly_score
 from oddwood.functions.numbers import is_valid_vector
 from oddwood.plans.bounded import collect_if_small, lookup_table
+from oddwood.plans.evaluation import parallel_tasks
 
 _VALUES_PER_SHARD = 1_000_000
 
@@ -129,7 +130,11 @@ def _score_in_shards(
     copies = nodes.join(shard_counts, same_name).select(
         *nodes.columns, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
     )
-    shard_key = ["forest_name", "_shard"]
-    paired = shards.groupBy(*shard_key).cogroup(copies.groupBy(*shard_key))
+
+    def grouped(side: DataFrame) -> GroupedData:
+        spread = side.repartition(parallel_tasks(side.sparkSession), "forest_name", "_shard")
+        return spread.groupBy("forest_name", "_shard")
+
+    paired = grouped(shards).cogroup(grouped(copies))
     scored = paired.applyInArrow(score_shard, StructType(list(kept)).add("relative_path", "double"))
     return scored.select(*kept.names, anomaly_score(F.col("relative_path"), 1.0).alias("score"))

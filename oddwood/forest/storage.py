@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddwood.forest.model import Forest
-from oddwood.forest.settings import STANDARD, Profile
-from oddwood.forest.training import DEFAULT_NAME
+from oddwood.forest.settings import DEFAULT_NAME, STANDARD, Profile
 from oddwood.sources.tables import NUM_FEATURES, read_table, table_path
 
 

@@ -2,13 +2,14 @@
 
 The first scan counts the valid rows. The second draws the samples of all trees, and only those
 are shuffled: about `num_trees * sample_size` rows per forest, however large or skewed the table.
-Each task then grows a small batch of trees. `key` names columns that tell the rows apart; they
-decide which rows are drawn, so nothing else about a row does.
+Each task then grows a small batch of trees.
+
+`key` names columns that are unique together. They alone decide which rows are drawn.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,22 @@ from pyspark.sql import functions as F
 from oddwood.forest.arrays import to_matrix
 from oddwood.forest.growth import NODE_SCHEMA, Level, grow_trees
 from oddwood.forest.model import Forest
-from oddwood.forest.settings import MIN_TRAINING_ROWS, ForestSettings
-from oddwood.functions.draws import uniform
+from oddwood.forest.samples import BATCH, DRAWN_BY, count_batches, draw, trees_per_batch
+from oddwood.forest.settings import DEFAULT_NAME, MIN_TRAINING_ROWS, ForestSettings
 from oddwood.functions.numbers import is_valid_vector
-from oddwood.plans.evaluation import computed_once
+from oddwood.plans.evaluation import parallel_tasks
+
+MODEL_SCHEMA = (
+    f"forest_name STRING, num_rows BIGINT, sample_size BIGINT, num_features INT, {NODE_SCHEMA}"
+)
 
-DEFAULT_NAME = "main"
 
-_FOREST_SCHEMA = "forest_name STRING, num_rows BIGINT, sample_size BIGINT, num_features INT"
-MODEL_SCHEMA = f"{_FOREST_SCHEMA}, {NODE_SCHEMA}"
+class _Target(NamedTuple):
+    """The forest that a row is offered to."""
 
-_SAMPLED_ROWS_PER_BATCH = 2**15
-_MAX_TREES_PER_BATCH = 25
+    name: Column
+    num_rows: Column
+    wanted_size: Column
 
 
 def fit_forest(
@@ -48,12 +53,9 @@ def fit_model(
 ) -> DataFrame:
     """Fit a forest, as a model table. Giving the number of valid rows saves the first scan."""
     valid = rows.where(is_valid_vector(settings.num_features))
-    plan = {
-        "forest_name": F.lit(name),
-        "num_rows": _enough(valid.count() if num_rows is None else num_rows),
-        "wanted_size": F.lit(settings.sample_size),
-    }
-    return _grow(valid.withColumns(plan), key, settings)
+    counted = _enough(valid.count() if num_rows is None else num_rows)
+    target = _Target(F.lit(name), counted, F.lit(settings.sample_size))
+    return _grow(valid, key, target, settings, count_batches(settings))
 
 
 def fit_model_per_sample_size(
@@ -61,10 +63,10 @@ def fit_model_per_sample_size(
 ) -> DataFrame:
     """Fit one forest for each sample size, named by that size, in the same two scans."""
     valid = rows.where(is_valid_vector(settings.num_features))
-    planned = valid.withColumn("wanted_size", F.explode(F.lit(list(sample_sizes)))).withColumns(
-        {"forest_name": F.col("wanted_size").cast("string"), "num_rows": _enough(valid.count())}
-    )
-    return _grow(planned, key, replace(settings, sample_size=max(sample_sizes)))
+    offered = valid.withColumn("_size", F.explode(F.lit(list(sample_sizes))))
+    target = _Target(F.col("_size").cast("string"), _enough(valid.count()), F.col("_size"))
+    largest = replace(settings, sample_size=max(sample_sizes))
+    return _grow(offered, key, target, largest, len(sample_sizes) * count_batches(largest))
 
 
 def count_per_forest(rows: DataFrame, num_features: int) -> DataFrame:
@@ -78,22 +80,11 @@ def fit_model_per_name(
     rows: DataFrame, counts: DataFrame, key: Sequence[str], settings: ForestSettings
 ) -> DataFrame:
     """Fit a forest for each `forest_name` in `counts` that has enough rows, on its own rows."""
-    sizes = counts.where(F.col("num_rows") >= MIN_TRAINING_ROWS).select("forest_name", "num_rows")
-    planned = rows.where(is_valid_vector(settings.num_features)).join(sizes, "forest_name")
-    return _grow(planned.withColumn("wanted_size", F.lit(settings.sample_size)), key, settings)
-
-
-def tree_samples(rows: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """`tree_no` and `key` of exactly the rows that `fit_model` grows each tree on."""
-    valid = rows.where(is_valid_vector(settings.num_features))
-    plan = {"num_rows": F.lit(max(valid.count(), 1)), "wanted_size": F.lit(settings.sample_size)}
-    drawn = _draw(valid.withColumns(plan), key, settings)
-    per_batch = _trees_per_batch(settings)
-    return (
-        drawn.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(per_batch - 1))))
-        .where(F.bit_get("drawn_by", "bit") == 1)
-        .select((F.col("batch") * per_batch + F.col("bit")).alias("tree_no"), *key)
-    )
+    enough = counts.where(F.col("num_rows") >= MIN_TRAINING_ROWS)
+    sizes = enough.select("forest_name", F.col("num_rows").alias("_num_rows"))
+    offered = rows.where(is_valid_vector(settings.num_features)).join(sizes, "forest_name")
+    target = _Target(F.col("forest_name"), F.col("_num_rows"), F.lit(settings.sample_size))
+    return _grow(offered, key, target, settings, parallel_tasks(rows.sparkSession))
 
 
 def _enough(num_rows: int) -> Column:
@@ -102,68 +93,19 @@ def _enough(num_rows: int) -> Column:
     return F.lit(num_rows).cast("bigint")
 
 
-def _trees_per_batch(settings: ForestSettings) -> int:
-    fitting = max(1, _SAMPLED_ROWS_PER_BATCH // settings.sample_size)
-    return min(fitting, settings.num_trees, _MAX_TREES_PER_BATCH)
-
-
-def _draw(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """One row per sampled row and `batch` of trees. Bit i of `drawn_by` is the batch's tree i.
-
-    Every tree draws every row independently. The first tree to draw a row is geometrically
-    distributed, so one hash rules out nearly all rows of a large table for all trees at once.
-    Only the remaining rows are put to each of the later trees.
-    """
-    trees, per_batch = settings.num_trees, _trees_per_batch(settings)
-    shared = settings.profile.trees_share_a_sample
-    chances = 1 if shared else trees
-    share, luck = F.col("wanted_size") / F.col("num_rows"), uniform(settings.seed, "trees", *key)
-    # The logarithm is null for a share of 1 or more, where the very first tree takes every row.
-    misses = F.coalesce(F.log1p(-luck) / F.log1p(-share), F.lit(0.0))
-    worth_a_logarithm = luck < share * chances
-    candidates = planned.where(worth_a_logarithm & (misses < chances))
-
-    odds = F.struct(
-        F.floor(misses).cast("int").alias("first_tree"),
-        luck.alias("luck"),
-        (F.lit(math.inf) if shared else (share - 0.5) * 2.0**64).alias("hash_limit"),
-    )
-    first_batch = F.floor(F.col("first_tree") / per_batch).cast("int")
-    return (
-        candidates.select("*", F.inline(F.array(odds)))
-        .withColumn("batch", F.explode(F.sequence(first_batch, F.lit((trees - 1) // per_batch))))
-        .withColumn("drawn_by", computed_once(_drawn_by(trees, per_batch)))
-        .where(F.col("drawn_by") != 0)
-    )
-
-
-def _drawn_by(trees: int, per_batch: int) -> Column:
-    """The bits of a row's first tree and of each later one whose hash is below the limit.
-
-    The hashes are spelled out, since a lambda over a list would be interpreted.
-    """
-    hits = " | ".join(
-        f"if(xxhash64(luck, batch, {bit}) < hash_limit, {1 << bit}, 0)" for bit in range(per_batch)
-    )
-    first, remaining = (f"({number} - batch * {per_batch})" for number in ("first_tree", trees))
-    first_bit = f"if({first} < 0, 0, shiftleft(1, {first}))"
-    none_before_first = f"shiftleft(-1, greatest({first}, 0))"
-    none_after_last = f"(shiftleft(1, least({remaining}, {per_batch})) - 1)"
-    return F.expr(f"({hits} | {first_bit}) & {none_before_first} & {none_after_last}")
-
-
-def _grow(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """Sample and grow, given each row's `forest_name`, `num_rows` and `wanted_size`."""
+def _grow(
+    rows: DataFrame, key: Sequence[str], target: _Target, settings: ForestSettings, tasks: int
+) -> DataFrame:
     width, seed, trees = settings.num_features, settings.seed, settings.num_trees
-    per_batch = _trees_per_batch(settings)
+    per_batch = trees_per_batch(settings)
 
     def grow_batch(group: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         name, num_rows, sample_size, max_depth, batch = group
         first = batch.as_py() * per_batch
         roots = Level.roots(seed, width, np.arange(first, min(first + per_batch, trees)))
         points = to_matrix(sample["features"], width)
-        rows, slots = np.nonzero(sample["drawn_by"].to_numpy()[:, None] >> np.arange(per_batch) & 1)
-        nodes = grow_trees(points, rows, slots, roots, max_depth.as_py())
+        is_drawn = (sample[DRAWN_BY].to_numpy()[:, None] >> np.arange(per_batch)) & 1
+        nodes = grow_trees(points, *np.nonzero(is_drawn), roots, max_depth.as_py())
         forest = {
             "forest_name": name,
             "num_rows": num_rows,
@@ -173,19 +115,19 @@ def _grow(planned: DataFrame, key: Sequence[str], settings: ForestSettings) -> D
         repeated = {column: pa.repeat(value, nodes.num_rows) for column, value in forest.items()}
         return pa.table(repeated | dict(zip(nodes.column_names, nodes.columns)))
 
-    num_rows, wanted_size = F.col("num_rows"), F.col("wanted_size")
-    samples = _draw(planned, key, settings).select(
-        "forest_name",
-        "num_rows",
-        F.least(num_rows, wanted_size).alias("sample_size"),
-        settings.profile.max_depth(num_rows, wanted_size).alias("max_depth"),
-        "batch",
-        "drawn_by",
+    samples = draw(rows, key, target.wanted_size / target.num_rows, settings).select(
+        target.name.alias("forest_name"),
+        target.num_rows.alias("num_rows"),
+        F.least(target.num_rows, target.wanted_size).alias("sample_size"),
+        settings.profile.max_depth(target.num_rows, target.wanted_size).alias("max_depth"),
+        BATCH,
+        DRAWN_BY,
         "features",
     )
-    # Asking for this shuffle leaves an earlier join on the name free to split a hot one.
+    # Samples are few bytes but much work, so Spark must not merge their partitions. Asking for
+    # the shuffle also leaves an earlier join on the name free to split a hot one.
     return (
-        samples.repartition("forest_name", "batch")
-        .groupBy("forest_name", "num_rows", "sample_size", "max_depth", "batch")
+        samples.repartition(tasks, "forest_name", BATCH)
+        .groupBy("forest_name", "num_rows", "sample_size", "max_depth", BATCH)
         .applyInArrow(grow_batch, MODEL_SCHEMA)
     )

@@ -54,7 +54,10 @@ def score_files(
     layout: Layout = CREDIT_LAYOUT,
 ) -> DataFrame:
     """Score the records of CSV files with a saved forest, in one pass and with no shuffle."""
-    score = load_forest(spark, model_path, forest_name).score().alias("score")
+    forest = load_forest(spark, model_path, forest_name)
+    if forest.num_features != layout.num_features:
+        raise ValueError(f"the files do not have the forest's {forest.num_features} features")
+    score = forest.score().alias("score")
     lines = csv_files.read_lines(spark.read, input_path)
     tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
     scores = numeric_csv.records(tally.lines).select("file_id", "row_ref", "label", score)

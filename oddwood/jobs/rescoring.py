@@ -25,7 +25,7 @@ class ScoreTable:
         )
 
     def initialise(self, applications: DataFrame) -> None:
-        """Score the applications on file, one row per id. Once that is done, this does nothing."""
+        """Score the applications on file, before any merge. A second call does nothing."""
         scores = applications.select(
             "app_id", F.lit("kept").alias("origin"), "label", self._forest.score().alias("score")
         )

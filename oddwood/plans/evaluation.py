@@ -1,6 +1,6 @@
-"""Keeping the optimiser from evaluating a costly expression twice."""
+"""Steering how often, and in how many tasks, Spark evaluates something."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,9 @@ def computed_once(value: Column) -> Column:
     mention. It cannot be pushed below a generator, here one that yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """A number of partitions that occupies every core and is no less than the session asks for."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)

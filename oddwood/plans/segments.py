@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from oddwood.plans.evaluation import computed_once
+from oddwood.plans.evaluation import computed_once, parallel_tasks
 
 SEGMENT = "_segment"
 
@@ -102,6 +102,7 @@ def cut_segments(
     if count == 1:
         return Segments(keys, order)
 
+    # The limit is far above the sample's expected size. It only makes the bound on it certain.
     expected = count * _SAMPLES_PER_SEGMENT
     as_json = F.to_json(F.struct(*positions.columns))
     sample = (
@@ -121,9 +122,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 def _segment_count(spark: SparkSession, num_rows: int, min_rows: int) -> int:
     """A power of two that keeps all tasks busy, within the limits on size."""
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks)
-    wanted = max(_SEGMENTS_PER_TASK * tasks, num_rows // _LARGE_SEGMENT_ROWS)
+    wanted = max(_SEGMENTS_PER_TASK * parallel_tasks(spark), num_rows // _LARGE_SEGMENT_ROWS)
     return 2 ** int(math.log2(max(1, min(wanted, num_rows // min_rows, MAX_SEGMENTS))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddwood.forest import WHOLE_NUMBER, ForestSettings, fit_forest, fit_model
 from oddwood.forest.many import fit_and_score_by_name
 from oddwood.forest.refinement import trim_and_refit, tuning_grid
-from oddwood.forest.training import tree_samples
+from oddwood.forest.samples import tree_samples
 from oddwood.forest.whole_tree import grow_whole_tree
 from oddwood.functions.text import extract_integer
 from oddwood.jobs import anomalies

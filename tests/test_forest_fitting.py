@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddwood.forest import WHOLE_NUMBER, ForestSettings, fit_forest, fit_model
 from oddwood.forest.growth import NODE_SCHEMA
 from oddwood.forest.refinement import trim_and_refit
-from oddwood.forest.training import tree_samples
+from oddwood.forest.samples import tree_samples
 from oddwood.forest.whole_tree import grow_whole_tree
 from oddwood.queries import fitting
 from oddwood.sources.tables import read_table

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddwood.forest import ForestSettings
-from oddwood.forest.training import tree_samples
+from oddwood.forest.samples import tree_samples
 from oddwood.operators.sampling import bernoulli_sample, subset_of
 from oddwood.queries import applications, fitting
 from oddwood.sources.tables import read_table
