@@ -23,6 +23,7 @@ from oddwood.plans.bounded import collect_if_small, lookup_table
 from oddwood.plans.evaluation import parallel_tasks
 
 _VALUES_PER_SHARD = 1_000_000
+_COPIES_PER_STEP = 256
 
 
 def score_by_name(
@@ -127,9 +128,8 @@ def _score_in_shards(
         F.when(is_valid_vector(width), F.col("features")).alias("features"),
         F.pmod(F.xxhash64(*key), F.col("_shards")).alias("_shard"),
     )
-    copies = nodes.join(shard_counts, same_name).select(
-        *nodes.columns, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
-    )
+    most_shards = shard_counts.agg(F.max("_shards")).first()[0] or 1
+    copies = _copy_per_shard(nodes.join(shard_counts, same_name).drop("_name"), most_shards)
 
     def grouped(side: DataFrame) -> GroupedData:
         spread = side.repartition(parallel_tasks(side.sparkSession), "forest_name", "_shard")
@@ -138,3 +138,22 @@ def _score_in_shards(
     paired = grouped(shards).cogroup(grouped(copies))
     scored = paired.applyInArrow(score_shard, StructType(list(kept)).add("relative_path", "double"))
     return scored.select(*kept.names, anomaly_score(F.col("relative_path"), 1.0).alias("score"))
+
+
+def _copy_per_shard(nodes: DataFrame, most_shards: int) -> DataFrame:
+    """Repeat each node for every `_shard` below `_shards`.
+
+    The few tasks that hold a hot forest must not write all of its copies. So copying fans out in
+    steps, with a shuffle in between.
+    """
+    stride = 1
+    while stride * _COPIES_PER_STEP < most_shards:
+        stride *= _COPIES_PER_STEP
+    copies = nodes.withColumn("_shard", F.lit(0).cast("bigint"))
+    while stride:
+        last = F.least(F.col("_shard") + stride * _COPIES_PER_STEP, "_shards") - 1
+        copies = copies.withColumn("_shard", F.explode(F.sequence("_shard", last, F.lit(stride))))
+        stride //= _COPIES_PER_STEP
+        if stride:
+            copies = copies.repartition(parallel_tasks(nodes.sparkSession), "forest_name", "_shard")
+    return copies.drop("_shards")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oddwood.functions.numbers import is_valid_vector
 from oddwood.functions.text import MISSING_VALUE
+from oddwood.plans.evaluation import for_sketching
 
 
 def table_shape(rows: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +59,7 @@ def feature_bins(rows: DataFrame, width: int, bins: int = 32, accuracy: int = 20
     """Cut points of equally filled bins, each within `1 / accuracy` of its true rank."""
     shares = [cut_no / bins for cut_no in range(1, bins)]
     return (
-        _cells(rows, width)
+        for_sketching(_cells(rows, width))
         .groupBy("feature_no")
         .agg(
             F.percentile_approx("feature_value", shares, accuracy).alias("cuts"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddwood.functions.numbers import is_finite, is_labelled
+from oddwood.plans.evaluation import for_sketching
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far
 
 
@@ -95,7 +96,7 @@ def approx_roc_auc(rows: DataFrame, by: Sequence[str], max_error: float = 0.004)
     points = round(2 / max_error)
     shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
     classes = (
-        rows.where(is_usable())
+        for_sketching(rows.where(is_usable()))
         .groupBy(*by, "label")
         .agg(
             F.percentile_approx("score", shares, 2 * points).alias("quantiles"),

@@ -1,6 +1,6 @@
 """Steering how often, and in how many tasks, Spark evaluates something."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,11 @@ def parallel_tasks(spark: SparkSession) -> int:
     """A number of partitions that occupies every core and is no less than the session asks for."""
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge input partitions, without a shuffle, until there are only a few per core.
+
+    One task has to merge all of a group's sketches, and every partition yields one.
+    """
+    return rows.coalesce(4 * parallel_tasks(rows.sparkSession))

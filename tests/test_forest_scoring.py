@@ -112,6 +112,7 @@ def test_fitted_splits_give_both_child_sizes(spark):
 
 def test_too_many_models_to_ship_give_the_same_scores(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(many, "_VALUES_PER_SHARD", 100)
+    monkeypatch.setattr(many, "_COPIES_PER_STEP", 2)
     names = F.lit(["main", "own_01", "main", "unknown", None])[F.pmod("app_id", 5).cast("int")]
     applications = read_table(spark, odd_folder, "applications")
     rows = applications.select("app_id", names.alias("forest_name"), "features")
