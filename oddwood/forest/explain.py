@@ -22,8 +22,10 @@ _SPLIT = ["split_column", "split_value"]
 
 def _at_leaves(rows: DataFrame, forest: Forest, facts: DataFrame) -> DataFrame:
     """Each valid row once per tree, joined to the `facts` about the leaf at its `position`."""
-    reached = rows.withColumn("position", F.explode(forest.leaves()))
-    return reached.join(facts, "position").drop("position")
+    # A plain `explode` would add a filter on the list, and with it a second walk.
+    routed = rows.withColumn("_leaves", forest.leaves())
+    reached = routed.withColumn("position", F.explode_outer("_leaves"))
+    return reached.join(facts, "position").drop("position", "_leaves")
 
 
 def _leaves(forest: Forest, spark: SparkSession) -> DataFrame:

@@ -16,11 +16,10 @@ class Folder:
         """Its absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of its entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match; none if the folder does not exist."""
+        entries = self._files.globStatus(self._to_path(self._path, pattern))
+        return sorted(entry.getPath().getName() for entry in entries or ())
 
     def add_marker(self, name: str) -> None:
         """Create an empty file. With no content to write, it appears whole or not at all."""

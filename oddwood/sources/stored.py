@@ -33,6 +33,7 @@ class StoredTable:
         self._path = path
         self._schema = schema
         self._log = Folder(spark, f"{path}/commits")
+        self._seen: list[_Commit] = []
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add `rows`, unless that was already done under this name."""
@@ -47,7 +48,13 @@ class StoredTable:
         return self._scan(self._live_commits())
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.split(".")) for marker in self._log.names()]
+        """The log. A stream makes it long, so markers that were seen are not fetched again."""
+        while markers := self._log.names(f"{self._next_number()}.*" if self._seen else "*"):
+            self._seen += [_Commit(*marker.split(".")) for marker in markers]
+        return self._seen
+
+    def _next_number(self) -> str:
+        return f"{int(self._seen[-1].number) + 1 if self._seen else 0:010d}"
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -61,11 +68,9 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, name: str) -> None:
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a commit name holds only letters, digits, _ and -, not {name!r}")
-        earlier = self._commits()
-        if any(commit.name == name for commit in earlier):
+        if any(commit.name == name for commit in self._commits()):
             return
-        number = int(earlier[-1].number) + 1 if earlier else 0
-        commit = _Commit(f"{number:010d}", kind, name, uuid.uuid4().hex)
+        commit = _Commit(self._next_number(), kind, name, uuid.uuid4().hex)
         rows.write.parquet(f"{self._path}/data/{commit.data}")
         self._log.add_marker(".".join(commit))
 

@@ -1,51 +1,51 @@
 """Following drift: each week's messages are scored by a forest fitted on the week before."""
 
-import datetime
+import functools
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddwood.forest import ForestSettings
 from oddwood.forest.many import score_by_name
-from oddwood.forest.training import MODEL_SCHEMA, count_per_forest, fit_model_per_name
-from oddwood.plans.bounded import lookup_table
-from oddwood.sources.stored import StoredTable
+from oddwood.forest.settings import MIN_TRAINING_ROWS, ForestSettings
+from oddwood.forest.training import MODEL_SCHEMA, fit_model_per_name
+from oddwood.functions.numbers import is_valid_vector
+from oddwood.sources.stored import KeyedTable, StoredTable
 from oddwood.streaming.job import StreamJob, drop_replays
 
-_WEEK = datetime.timedelta(days=7)
+_WEEK = timedelta(days=7)
+_MESSAGE_SCHEMA = "message_id BIGINT, week_start DATE, features ARRAY<DOUBLE>"
 
 
 class WeeklyRefit(StreamJob):
-    """Scores a feed that arrives in order of `received_at`, replays aside.
+    """Scores a feed that arrives in order of `received_at`, or nearly so.
 
-    A week is finished once a message of a later week arrives. Its forest is then fitted and
-    saved under the date of its Monday, and never changes, so all of the next week's messages
-    meet the same model. A straggler from a finished week is still scored.
+    A week is finished once a message of a later week arrives. Its forest is then fitted, and
+    saved under the date of its Monday. Should a straggler add to a finished week, that week is
+    fitted again and the next one rescored, so the result never depends on how batches were cut.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: ForestSettings):
         super().__init__(spark, folder)
         self._settings = settings
-        self._messages = StoredTable(
-            spark,
-            f"{folder}/messages",
-            "message_id BIGINT, week_start DATE, features ARRAY<DOUBLE>",
-        )
-        # Besides its nodes, a week has one row without a tree, even if it was too small to fit on.
+        self._messages: dict[date, StoredTable] = {}
+        self._sizes = StoredTable(spark, f"{folder}/sizes", "week_start DATE, num_rows BIGINT")
         self._models = StoredTable(spark, f"{folder}/models", MODEL_SCHEMA)
-        self._scores = StoredTable(
+        self._scores = KeyedTable(
             spark,
             f"{folder}/scores",
             "message_id BIGINT, week_start DATE, n_train BIGINT, score DOUBLE",
+            key=["message_id"],
+            version=["n_train"],
         )
 
     def read(self) -> DataFrame:
         return self._scores.read()
 
     def read_models(self) -> DataFrame:
-        """The forests of all finished weeks, as a model table."""
-        return self._models.read().where(F.col("tree_no").isNotNull())
+        """The current forest of every finished week, as a model table."""
+        return self._models.read().join(self._named_sizes(), ["forest_name", "num_rows"])
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         week_start = F.trunc(F.col("received_at").cast("date"), "week").alias("week_start")
@@ -56,45 +56,67 @@ class WeeklyRefit(StreamJob):
         commit = f"batch-{batch_id}"
         batch.persist()
         try:
-            weeks = [week for (week,) in batch.select("week_start").distinct().collect()]
+            weeks = self._store(batch, commit)
             if weeks:
-                self._messages.append(batch, commit)
-                sizes = self._finish_weeks_before(max(weeks), commit)
-                self._scores.append(self._score(batch, weeks, sizes), commit)
+                self._fit_finished_weeks(commit)
+                self._scores.upsert(self._score(batch, weeks), commit)
         finally:
             batch.unpersist()
 
-    def _finish_weeks_before(self, current: datetime.date, commit: str) -> dict[str, int]:
-        """Fit and save the forests that are due. Returns every finished week's valid messages."""
-        finished = self._models.read().where(F.col("tree_no").isNull())
-        sizes = dict(finished.select("forest_name", "num_rows").collect())
-        if str(current - _WEEK) in sizes:
-            return sizes
-
-        due = self._messages.read().where(F.col("week_start") < current)
-        if sizes:
-            due = due.where(F.col("week_start") > datetime.date.fromisoformat(max(sizes)))
-        due = due.withColumn("forest_name", F.col("week_start").cast("string"))
-        counts = lookup_table(count_per_forest(due, self._settings.num_features).drop("num_all"))
-        new_sizes = dict(counts.collect())
-        if new_sizes:
-            models = fit_model_per_name(due, counts, ["message_id"], self._settings)
-            self._models.append(models.unionByName(counts, allowMissingColumns=True), commit)
-        return sizes | new_sizes
-
-    def _score(
-        self, batch: DataFrame, weeks: list[datetime.date], sizes: dict[str, int]
-    ) -> DataFrame:
-        names = [str(week - _WEEK) for week in weeks]
-        models = self.read_models().where(F.col("forest_name").isin(names))
-        rows = batch.withColumn("forest_name", F.date_sub("week_start", _WEEK.days).cast("string"))
+    def _store(self, batch: DataFrame, commit: str) -> list[date]:
+        """Keep the messages, add the valid ones to their weeks' sizes, and name those weeks."""
+        valid = F.count_if(is_valid_vector(self._settings.num_features)).alias("num_rows")
+        added = batch.groupBy("week_start").agg(valid).toArrow()
+        sizes = self._sizes.read().unionByName(self._spark.createDataFrame(added))
+        totals = sizes.groupBy("week_start").agg(F.sum("num_rows").alias("num_rows"))
+        weeks = added["week_start"].to_pylist()
+        for week in weeks:
+            self._messages_of(week).append(batch.where(F.col("week_start") == week), commit)
+        self._sizes.replace(totals, commit)
+        return weeks
+
+    def _fit_finished_weeks(self, commit: str) -> None:
+        """Save a forest for each finished week that has none for its present size."""
+        *finished, _ = sorted(self._sizes.read().collect())
+        first_roots = self._models.read().where("tree_no = 0 AND node_no = 1")
+        saved = set(first_roots.select(F.to_date("forest_name"), "num_rows").collect())
+        due = [week for week, size in set(finished) - saved if size >= MIN_TRAINING_ROWS]
+        if due:
+            rows = self._stored(due).withColumn("forest_name", _name(F.col("week_start")))
+            models = fit_model_per_name(rows, self._named_sizes(), ["message_id"], self._settings)
+            self._models.append(models, commit)
+
+    def _score(self, batch: DataFrame, weeks: list[date]) -> DataFrame:
+        """Score the batch, and all messages of the weeks whose forests it has changed."""
+        affected = [week + _WEEK for week in weeks]
+        rows = batch.where(~F.col("week_start").isin(affected)).unionByName(self._stored(affected))
+        named = rows.withColumn("forest_name", _name(F.date_sub("week_start", _WEEK.days)))
+        needed = F.col("forest_name").isin([str(week - _WEEK) for week in weeks + affected])
         scored = score_by_name(
-            rows, models, ["message_id"], self._settings.num_features, self._settings.profile
-        )
-        n_train = F.map_from_arrays(F.lit(names), F.lit([sizes.get(name, 0) for name in names]))
-        return scored.select(
-            "message_id",
-            "week_start",
-            n_train[F.col("forest_name")].cast("bigint").alias("n_train"),
-            "score",
+            named.join(self._named_sizes(), "forest_name", "left"),
+            self.read_models().where(needed),
+            ["message_id"],
+            self._settings.num_features,
+            self._settings.profile,
         )
+        n_train = F.coalesce("num_rows", F.lit(0)).alias("n_train")
+        return scored.select("message_id", "week_start", n_train, "score")
+
+    def _messages_of(self, week: date) -> StoredTable:
+        """Each week has its own table, so that no batch has to look through older ones."""
+        if week not in self._messages:
+            path = f"{self._folder}/messages/{week}"
+            self._messages[week] = StoredTable(self._spark, path, _MESSAGE_SCHEMA)
+        return self._messages[week]
+
+    def _stored(self, weeks: list[date]) -> DataFrame:
+        return functools.reduce(DataFrame.union, (self._messages_of(week).read() for week in weeks))
+
+    def _named_sizes(self) -> DataFrame:
+        """One row per calendar week, which is few enough to broadcast."""
+        name = _name(F.col("week_start")).alias("forest_name")
+        return F.broadcast(self._sizes.read().select(name, "num_rows"))
+
+
+def _name(week_start: Column) -> Column:
+    return week_start.cast("string")

@@ -20,6 +20,15 @@ def test_a_commit_counts_once(spark, tmp_path):
     assert_rows(StoredTable(spark, str(tmp_path), "id BIGINT").read(), [(5,)])
 
 
+def test_a_reader_sees_later_commits_of_a_writer(spark, tmp_path):
+    reader, writer = (StoredTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+    writer.append(spark.range(1), "first")
+    assert reader.read().count() == 1
+    writer.append(spark.range(2), "second")
+    writer.append(spark.range(4), "third")
+    assert reader.read().count() == 7
+
+
 def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id BIGINT")
     failing = spark.range(4).where(F.assert_true(F.col("id") < 3).isNull())

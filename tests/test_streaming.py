@@ -144,10 +144,11 @@ def test_late_postings_take_their_place(spark, folder, replay):
     assert_rows(replay(Balances(spark, folder), "postings", crash_after=1), expected)
 
 
-def test_each_week_is_scored_by_the_week_before(spark, folder, replay, messages):
+@pytest.mark.parametrize("order_by", ["received_at", None], ids=["in order", "with stragglers"])
+def test_each_week_is_scored_by_the_week_before(spark, folder, replay, messages, order_by):
     settings = ForestSettings(10, num_trees=20)
     job = WeeklyRefit(spark, folder, settings)
-    scores = replay(job, "application_feed", crash_after=2, order_by="received_at")
+    scores = replay(job, "application_feed", crash_after=3, order_by=order_by)
 
     weeks, sizes, expected = defaultdict(list), Counter(), []
     for row in messages.collect():
