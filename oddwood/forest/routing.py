@@ -1,29 +1,31 @@
 """Sending rows down trees, as column expressions: no shuffle, and the same on a stream.
 
-A very small forest is walked inside the JVM. A larger one goes to the tasks as arrays and is
-applied to Arrow batches. Either way, a row that is not valid gives null.
+A very small forest becomes nested conditions inside the JVM. A larger one goes to the tasks as
+arrays and is applied to Arrow batches. Either way, a row that is not valid gives null.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddwood.forest.arrays import Trees, spread_over, to_matrix
-from oddwood.functions.numbers import array_literal, is_valid_vector
+from oddwood.functions.numbers import is_finite, is_valid_vector
 
 # The most nodes that are collected and sent to every task: about 35 MB as arrays.
 MAX_SHIPPED_NODES = 1_000_000
 
-# Up to this many steps per row, walking in the JVM is cheaper than the trip to Python.
-_MAX_JVM_STEPS = 16
+# Conditions take time to plan and compile for every node, so they are kept to a few trees.
+_MAX_JVM_NODES = 256
 
 
 def leaf_positions(trees: Trees, features: str = "features") -> Column:
     """The list of a row's leaves, as one position in `trees` per tree."""
-    valid = is_valid_vector(trees.width, features)
-    if _is_small(trees):
-        return F.when(valid, F.array(*_walks(trees, features)))
+    if len(trees.left) <= _MAX_JVM_NODES:
+        positions = [str(position) for position in range(len(trees.left))]
+        return _if_valid(trees, features, F.array(*_conditions(trees, features, positions)))
 
     @F.arrow_udf("array<int>")
     def find_leaves(lists: pa.Array) -> pa.Array:
@@ -31,41 +33,40 @@ def leaf_positions(trees: Trees, features: str = "features") -> Column:
         offsets = np.arange(len(found) + 1, dtype=np.int32) * len(trees.roots)
         return spread_over(pa.ListArray.from_arrays(offsets, found.ravel()), lists)
 
-    return find_leaves(F.when(valid, F.col(features)))
+    return find_leaves(F.when(is_valid_vector(trees.width, features), F.col(features)))
 
 
 def leaf_mean(trees: Trees, values: np.ndarray, features: str = "features") -> Column:
     """The mean, over the trees, of the entry of `values` for the leaf that a row reaches."""
-    valid = is_valid_vector(trees.width, features)
-    if _is_small(trees):
-        value_at = array_literal(values.tolist(), "double")
-        total = sum(value_at[leaf] for leaf in _walks(trees, features))
-        return F.when(valid, total / len(trees.roots))
+    if len(trees.left) <= _MAX_JVM_NODES:
+        literals = [f"{value!r}D" for value in values.tolist()]
+        total = sum(_conditions(trees, features, literals))
+        return _if_valid(trees, features, total / len(trees.roots))
 
     @F.arrow_udf("double")
     def mean_at_leaves(lists: pa.Array) -> pa.Array:
         means = trees.mean_at_leaves(to_matrix(lists, trees.width), values)
         return spread_over(pa.array(means), lists)
 
-    return mean_at_leaves(F.when(valid, F.col(features)))
+    return mean_at_leaves(F.when(is_valid_vector(trees.width, features), F.col(features)))
 
 
-def _is_small(trees: Trees) -> bool:
-    return len(trees.roots) * max(trees.depth, 1) <= _MAX_JVM_STEPS
+def _conditions(trees: Trees, features: str, results: Sequence[str]) -> list[Column]:
+    """Per tree, the entry of `results` for the leaf that a valid row reaches."""
 
+    def descend(at: int) -> str:
+        if not trees.is_branch[at]:
+            return results[at]
+        test = f"`{features}`[{trees.column[at]}] < {float(trees.threshold[at])!r}D"
+        return f"if({test}, {descend(trees.left[at])}, {descend(trees.left[at] + 1)})"
 
-def _walks(trees: Trees, features: str) -> list[Column]:
-    """Per tree, the position of the leaf that a valid row reaches.
+    return [F.expr(descend(root)) for root in trees.roots]
 
-    The nodes are looked up in constant lists. Nested conditions would be several times slower,
-    because they make the generated code too long for the JVM to compile.
-    """
-    left = array_literal(trees.left.tolist(), "int")
-    column = array_literal(trees.column.tolist(), "int")
-    threshold = array_literal(trees.threshold.tolist(), "double")
 
-    def step(at: Column, _: Column) -> Column:
-        return left[at] + F.when(F.col(features)[column[at]] < threshold[at], 0).otherwise(1)
+def _if_valid(trees: Trees, features: str, result: Column) -> Column:
+    """`result` for valid rows, checked with `forall` on purpose.
 
-    levels = array_literal(list(range(trees.depth)), "int")
-    return [F.aggregate(levels, F.lit(root), step) for root in trees.roots.tolist()]
+    That keeps the projection out of whole-stage code generation, which would put all conditions
+    into one method, too long for the JVM to compile and several times slower.
+    """
+    return F.when((F.size(features) == trees.width) & F.forall(features, is_finite), result)

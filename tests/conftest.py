@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             # Two attempts per task, so that tests can make the first one fail.
             "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any result which depends on the time zone shows it.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -51,7 +51,7 @@ def test_expected_depths(spark):
     assert_rows(depths, known)
 
 
-@pytest.mark.parametrize("jvm_steps", [16, 0], ids=["in the JVM", "in Arrow batches"])
+@pytest.mark.parametrize("jvm_nodes", [256, 0], ids=["in the JVM", "in Arrow batches"])
 @pytest.mark.parametrize(
     ("profile", "expected"),
     [
@@ -59,8 +59,8 @@ def test_expected_depths(spark):
         (STANDARD, [0.423637, 0.599113, 0.883116, 0.805930]),
     ],
 )
-def test_scores_worked_out_by_hand(spark, monkeypatch, jvm_steps, profile, expected):
-    monkeypatch.setattr(routing, "_MAX_JVM_STEPS", jvm_steps)
+def test_scores_worked_out_by_hand(spark, monkeypatch, jvm_nodes, profile, expected):
+    monkeypatch.setattr(routing, "_MAX_JVM_NODES", jvm_nodes)
     scores = scores_of(spark, Forest.from_model(hand_built(spark), profile), INVALID + POINTS)
     assert scores == pytest.approx([None] * len(INVALID) + expected, abs=1e-6)
 
