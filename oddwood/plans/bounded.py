@@ -1,29 +1,44 @@
 """Size checks for the places where a table is collected or broadcast."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from oddwood.plans.scratch import stage
+from oddwood.plans.scratch import Workspace
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 2**27
+MAX_BROADCAST_BYTES = 2**25
+
+_FIELD_BYTES = 8
+_ROW_BYTES = 24
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All of `rows` if there are at most `max_rows`, else None. Never a part of them."""
+    """All of `rows` if there are at most `max_rows`, else None. For rows of a known width."""
     head = rows.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows else None
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Prepare a narrow table with one row per key for a join with a large, skewed one.
 
-    A small table is broadcast. A larger one is written out, because adaptive execution splits a
-    hot key only when both sides of the join come straight from a shuffle, and not when one of
-    them ends in an aggregation.
+    The table is computed once, written out, and measured while it is written. If it is small, it
+    is then broadcast. If not, the join shuffles it. Adaptive execution can split a hot key there,
+    which it could not do if this side of the join still ended in an aggregation.
     """
-    small = collect_if_small(rows, MAX_BROADCAST_ROWS)
-    if small is None or small.nbytes > MAX_BROADCAST_BYTES:
-        return stage(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+    workspace = workspace or Workspace(rows.sparkSession)
+    staged, size = workspace.stage_and_sum(rows, _row_bytes(rows))
+    return F.broadcast(staged) if size <= MAX_BROADCAST_BYTES else staged
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes in a hash table."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    for position, field in enumerate(rows.schema):
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(rows[position]))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            # An element takes a field, and no fewer than two characters when it is printed.
+            printed = F.zeroifnull(F.octet_length(rows[position].cast("string")))
+            size += printed.cast("long") * (_FIELD_BYTES // 2)
+    return size

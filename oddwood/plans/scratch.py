@@ -4,9 +4,10 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from oddwood.sources.folders import Folder
+from oddwood.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,11 +24,40 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Workspace:
+    """A new subfolder of the shared folder, for the intermediate tables of one job.
+
+    It is removed at the end of its `with` block, or else when the application ends. What a job
+    returns must therefore not read from a workspace that the job has left.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def path(self, purpose: str) -> str:
+        """An unused path within the workspace."""
+        return f"{self._folder.path}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write `rows` as Parquet: later plans can prune them, and know their true size."""
+        return write_table(rows, self.path("stage"), *partition_by)
+
+    def stage_and_sum(self, rows: DataFrame, amount: Column) -> tuple[DataFrame, int | float]:
+        """Stage `rows`, and add up `amount` over them in the same pass. No rows give 0."""
+        observation = Observation()
+        staged = self.stage(rows.observe(observation, F.sum(amount).alias("total")))
+        return staged, observation.get["total"] or 0
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for data that lasts as long as the application."""
-    parent, name = shared_folder(spark), f"oddwood-{uuid.uuid4().hex}"
-    Folder(spark, parent).create_temporary(name)
-    return f"{parent}/{name}/{purpose}"
+    return Workspace(spark).path(purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -47,4 +77,4 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later plans can prune it, and they know its true size."""
-    return write_table(rows, scratch_path(rows.sparkSession, "stage"), *partition_by)
+    return Workspace(rows.sparkSession).stage(rows, *partition_by)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,10 +27,19 @@ class Folder:
         """Create an empty file. With no content to write, it appears whole or not at all."""
         self._files.create(self._to_path(self._path, name), False).close()
 
-    def create_temporary(self, name: str) -> None:
-        """Create a new subfolder that is removed again when this application ends."""
-        child = self._to_path(self._path, name)
-        if self._files.exists(child):
-            raise FileExistsError(child.toString())
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder of `parent`, removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/oddwood-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        if self._files.exists(self._path):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder and all that was put into it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

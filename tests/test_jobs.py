@@ -76,7 +76,7 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
 
 
 def test_the_lines_of_an_outsized_file_are_split_among_tasks(spark, configure, monkeypatch):
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 400)
     configure(TINY_SKEW_LIMITS)
     lines = spark.range(30_000).selectExpr(
         "if(id < 300, id % 30, 0) AS file_id", "id DIV 30 + 1 AS line_no", "md5(string(id)) AS line"

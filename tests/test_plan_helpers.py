@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -40,15 +42,32 @@ def test_a_table_is_collected_whole_or_not_at_all(spark):
     assert collect_if_small(spark.range(6), 5) is None
 
 
-@pytest.mark.parametrize(("max_rows", "expected"), [(1000, "BroadcastHashJoin"), (10, "skew=true")])
-def test_a_lookup_copes_with_a_hot_key(skewed, configure, monkeypatch, max_rows, expected):
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", max_rows)
+@pytest.mark.parametrize(("limit", "expected"), [(40_000, "BroadcastHashJoin"), (400, "skew=true")])
+def test_a_lookup_copes_with_a_hot_key(skewed, configure, monkeypatch, limit, expected):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", limit)
     configure(TINY_SKEW_LIMITS)
     rows = skewed.fillna(-1)
     joined = rows.join(lookup_table(rows.groupBy("key").count()), "key")
     assert expected in final_plan(joined)
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 50000)", "array_repeat(1L, 10000)"])
+def test_a_few_wide_rows_are_not_broadcast(spark, configure, monkeypatch, wide):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 100_000)
+    configure(TINY_SKEW_LIMITS)
+    lookup = lookup_table(spark.range(3).selectExpr("id", f"{wide} AS value"))
+    assert "Broadcast" not in final_plan(spark.range(100).join(lookup, "id"))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    lasting = scratch.stage(spark.range(3))
+    with scratch.Workspace(spark) as workspace:
+        passing, total = workspace.stage_and_sum(spark.range(5), F.col("id"))
+        files = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert total == 10 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     named = spark.conf.get("spark.checkpoint.dir")
     spark.sparkContext.setCheckpointDir(str(tmp_path))
