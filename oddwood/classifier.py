@@ -17,6 +17,7 @@ from oddwood.plans.scratch import checkpoint, scratch_path
 # MLlib keeps a weight per row and tree, so its partitions are far larger than the input's.
 _MAX_ROWS_PER_TASK = 200_000
 _MIN_ROWS_PER_TASK = 2_000
+_SMALL_TABLE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -96,14 +97,15 @@ def train_classifier(
 ) -> Classifier:
     """Train on all of `rows`, and save the model at `path` or else in the shared folder.
 
-    MLlib draws its bootstrap samples by position. Arranging the rows by `key` first makes them
-    independent of how the input was stored, and spreads a skewed input evenly.
+    MLlib draws its bootstrap samples by partition and position. So the rows are arranged by `key`,
+    in a number of partitions that only their count decides. That gives the same model on any
+    cluster and however the input was stored, and spreads a skewed input evenly.
     """
     spark = rows.sparkSession
     num_rows = rows.count()
     if not num_rows:
         raise ValueError("there are no rows to train a classifier on")
-    busy_tasks = min(spark.sparkContext.defaultParallelism, num_rows // _MIN_ROWS_PER_TASK)
+    busy_tasks = min(_SMALL_TABLE_TASKS, num_rows // _MIN_ROWS_PER_TASK)
     tasks = max(1, busy_tasks, num_rows // _MAX_ROWS_PER_TASK)
 
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -1,12 +1,15 @@
+import subprocess
+import sys
 from collections import Counter
 from math import sqrt
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.linalg import Vectors
 
-from oddwood.classifier import ClassifierSettings, train_classifier
+from oddwood.classifier import Classifier, ClassifierSettings, train_classifier
 from oddwood.forest import ForestSettings
 from oddwood.jobs.baseline import compare_with_detector, predict_all
 from oddwood.queries import baseline
@@ -67,6 +70,32 @@ def test_training_does_not_depend_on_how_rows_are_stored(spark, examples):
     assert set(first.nodes(spark).collect()) == set(second.nodes(spark).collect())
 
 
+TRAIN_ON_TWO_CORES = """
+import sys
+from oddwood.classifier import ClassifierSettings, train_classifier
+from oddwood.session import build_session
+
+folder = sys.argv[1]
+options = {"spark.master": "local[2]", "spark.ui.enabled": "false", "spark.checkpoint.dir": folder}
+rows = build_session(options).read.parquet(f"{folder}/rows")
+train_classifier(rows, ["id"], ClassifierSettings(num_trees=5), f"{folder}/model")
+"""
+
+
+def test_training_does_not_depend_on_the_number_of_cores(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr(
+        "id",
+        "double(hash(id) % 9 + id % 7 > 3) AS label",
+        "array(id % 99 / 1, id % 7 / 1) AS features",
+    )
+    rows.write.parquet(f"{tmp_path}/rows")
+    command = [sys.executable, "-c", TRAIN_ON_TWO_CORES, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=250)
+    on_two = Classifier(f"{tmp_path}/model", 30_000, 2, SMALL)
+    on_eight = train_classifier(rows, ["id"], SMALL)
+    assert set(on_two.nodes(spark).collect()) == set(on_eight.nodes(spark).collect())
+
+
 @pytest.mark.parametrize("label", [0.0, 1.0])
 def test_one_class_is_enough(examples, label):
     classifier = train_classifier(examples.where(f"label = {label}"), ["id"], SMALL)
