@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddwood.forest.arrays import NODE_ORDER, Trees, spread_over, to_matrix
-from oddwood.forest.model import with_path_lengths
+from oddwood.forest.model import ForestTooLarge, with_path_lengths
 from oddwood.forest.routing import MAX_SHIPPED_NODES
 from oddwood.forest.settings import STANDARD, ForestSettings, Profile
+from oddwood.forest.storage import load_forest, read_models
 from oddwood.forest.training import count_per_forest, fit_model_per_name
 from oddwood.functions.isolation import anomaly_score
 from oddwood.functions.numbers import is_valid_vector
 from oddwood.plans.bounded import collect_if_small, lookup_table
 from oddwood.plans.evaluation import parallel_tasks
+from oddwood.plans.scratch import stage
 
+# Sending about 140 MB of forests to each executor still beats shuffling a much larger table.
+_MAX_SHIPPED_FITTED_NODES = 4 * MAX_SHIPPED_NODES
 _VALUES_PER_SHARD = 1_000_000
 _COPIES_PER_STEP = 256
 
@@ -48,16 +52,44 @@ def score_by_name(
     return rows.withColumn("score", score).drop("features")
 
 
+def score_with_saved(
+    rows: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    name: str,
+    num_features: int,
+    profile: Profile = STANDARD,
+) -> DataFrame:
+    """Replace `features` by the `score` under one saved forest, however large that is."""
+    spark = rows.sparkSession
+    try:
+        forest = load_forest(spark, folder, name, profile)
+        width, scored = forest.num_features, rows.withColumn("score", forest.score())
+    except ForestTooLarge:
+        model = read_models(spark, folder).where(F.col("forest_name") == name)
+        named = stage(rows).withColumn("forest_name", F.lit(name))
+        width = model.first().num_features
+        scored = score_by_name(named, model, key, width, profile, max_shipped_nodes=0)
+    if width != num_features:
+        raise ValueError(f"the rows do not have the forest's {width} features")
+    return scored.select(*rows.drop("features", "score").columns, "score")
+
+
 def fit_and_score_by_name(
     rows: DataFrame, key: Sequence[str], settings: ForestSettings
 ) -> DataFrame:
     """Fit a forest per name, and replace each row's `features` by its `score` under its own.
 
-    The models are never collected, so there can be any number of them.
+    There can be any number of forests. They grow with the names and not with the rows, so on a
+    large table they are sent to the tasks if their size allows, and then no row moves.
     """
-    counts = lookup_table(count_per_forest(rows, settings.num_features))
-    nodes = _scoring_nodes(fit_model_per_name(rows, counts, key, settings), settings.profile)
-    return _score_in_shards(rows, nodes, counts, key, settings.num_features)
+    width, profile = settings.num_features, settings.profile
+    counts = lookup_table(count_per_forest(rows, width))
+    models = fit_model_per_name(rows, counts, key, settings)
+    (rows_per_forest,) = counts.agg(F.zeroifnull(F.avg("num_all"))).first()
+    if rows_per_forest * width > settings.num_trees * profile.max_nodes(settings.sample_size):
+        return score_by_name(rows, stage(models), key, width, profile, _MAX_SHIPPED_FITTED_NODES)
+    return _score_in_shards(rows, _scoring_nodes(models, profile), counts, key, width)
 
 
 def _scoring_nodes(models: DataFrame, profile: Profile) -> DataFrame:

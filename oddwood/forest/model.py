@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddwood.forest.arrays import NODE_ORDER, Trees
+from oddwood.forest.arrays import NODE_ORDER, Trees, spread_over, to_matrix
 from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_mean, leaf_positions
 from oddwood.forest.settings import STANDARD, Profile
 from oddwood.functions.isolation import anomaly_score, node_depth
@@ -23,6 +23,10 @@ def with_path_lengths(models: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
+class ForestTooLarge(ValueError):
+    """A forest cannot be sent to every task. `score_by_name` applies forests of any size."""
+
+
 class Forest:
     """One isolation forest, ready to be applied."""
 
@@ -40,7 +44,7 @@ class Forest:
         """Collect a model table that holds one forest, after checking its size."""
         nodes = collect_if_small(with_path_lengths(model, profile), MAX_SHIPPED_NODES)
         if nodes is None:
-            raise ValueError("this forest is too large to collect; apply it with score_by_name")
+            raise ForestTooLarge("this forest is too large to collect; apply it with score_by_name")
         names = nodes["forest_name"].unique()
         if len(names) != 1:
             raise LookupError(f"expected exactly one forest, found {len(names)}")
@@ -75,6 +79,11 @@ class Forest:
         """A row's path length, averaged over the trees; null for an invalid row."""
         return leaf_mean(self.trees, self._path_lengths, features)
 
+    def mean_paths_of(self, lists: pa.Array) -> pa.Array:
+        """`mean_path` for use inside a task, on feature lists that are either valid or null."""
+        means = self.trees.mean_at_leaves(to_matrix(lists, self.num_features), self._path_lengths)
+        return spread_over(pa.array(means), lists)
+
     def score(self, features: str = "features") -> Column:
         """A row's anomaly score in (0, 1], higher being more unusual; null for an invalid row."""
         return anomaly_score(self.mean_path(features), self.typical_path)

@@ -12,7 +12,7 @@ from oddwood.forest.training import fit_forest, fit_model_per_sample_size
 from oddwood.functions.numbers import is_valid_vector
 from oddwood.operators.ranking import ranks_no_lower_than, scores_at_places, top_count
 from oddwood.operators.roc import roc_auc
-from oddwood.plans.scratch import checkpoint, stage
+from oddwood.plans.scratch import Workspace, checkpoint, stage
 
 
 def tuning_grid(
@@ -63,14 +63,15 @@ def trim_and_refit(
         return part.select(key, F.lit(fit_no).cast("int").alias("removed_by"), "score")
 
     removed = outcome(remaining.limit(0), None)
-    for fit_no in range(1, fits + 1):
-        if num_rows < MIN_TRAINING_ROWS:
-            break
-        forest = fit_forest(remaining, [key], settings, num_rows)
-        scored = stage(remaining.withColumn("score", forest.score()))
-        to_remove = top_count(num_rows, percent)
-        (mark,) = scores_at_places(scored, key, [to_remove], num_rows)
-        is_removed = ranks_no_lower_than(mark, key)
-        removed = removed.union(outcome(scored.where(is_removed), fit_no))
-        remaining, num_rows = scored.where(~is_removed), num_rows - to_remove
-    return removed.union(outcome(remaining, None))
+    with Workspace(rows.sparkSession) as workspace:
+        for fit_no in range(1, fits + 1):
+            if num_rows < MIN_TRAINING_ROWS:
+                break
+            forest = fit_forest(remaining, [key], settings, num_rows)
+            scored = workspace.stage(remaining.withColumn("score", forest.score()))
+            to_remove = top_count(num_rows, percent)
+            (mark,) = scores_at_places(scored, key, [to_remove], num_rows)
+            is_removed = ranks_no_lower_than(mark, key)
+            removed = removed.union(outcome(scored.where(is_removed), fit_no))
+            remaining, num_rows = scored.where(~is_removed), num_rows - to_remove
+        return stage(removed.union(outcome(remaining, None)))

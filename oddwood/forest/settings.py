@@ -1,5 +1,6 @@
 """What a forest is fitted with, and the two ways of measuring its paths."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -26,6 +27,10 @@ class Profile(ABC):
     def max_depth(self, num_rows: Column, wanted_size: Column) -> Column:
         """The depth at which growth stops."""
 
+    @abstractmethod
+    def max_nodes(self, wanted_size: int) -> int:
+        """The number of nodes in a tree that is full down to that depth."""
+
     @abstractmethod
     def leaf_credit(self, size: Column) -> Column:
         """What a path gains for the splits that its leaf was spared."""
@@ -44,6 +49,9 @@ class _Standard(Profile):
     def max_depth(self, num_rows: Column, wanted_size: Column) -> Column:
         return bit_length(F.least(num_rows, wanted_size) - 1)
 
+    def max_nodes(self, wanted_size: int) -> int:
+        return 2 ** ((wanted_size - 1).bit_length() + 1) - 1
+
     def leaf_credit(self, size: Column) -> Column:
         return expected_depth(size)
 
@@ -64,6 +72,9 @@ class _WholeNumber(Profile):
     def max_depth(self, num_rows: Column, wanted_size: Column) -> Column:
         return F.ceil(F.ln(wanted_size))
 
+    def max_nodes(self, wanted_size: int) -> int:
+        return 2 ** (math.ceil(math.log(wanted_size)) + 1) - 1
+
     def leaf_credit(self, size: Column) -> Column:
         return F.coalesce(whole_expected_depth(size), F.lit(1))
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from oddwood.forest.arrays import to_matrix
 from oddwood.forest.growth import NODE_SCHEMA, Level, grow_trees
-from oddwood.forest.model import Forest
+from oddwood.forest.model import Forest, ForestTooLarge
+from oddwood.forest.routing import MAX_SHIPPED_NODES
 from oddwood.forest.samples import BATCH, DRAWN_BY, count_batches, draw, trees_per_batch
 from oddwood.forest.settings import DEFAULT_NAME, MIN_TRAINING_ROWS, ForestSettings
 from oddwood.functions.numbers import is_valid_vector
@@ -40,7 +41,13 @@ class _Target(NamedTuple):
 def fit_forest(
     rows: DataFrame, key: Sequence[str], settings: ForestSettings, num_rows: int | None = None
 ) -> Forest:
-    """Fit a forest and make it ready for scoring."""
+    """Fit a forest and make it ready for scoring.
+
+    Settings that could outgrow what a task is sent are refused before any work is done. For those,
+    use `fit_model` and `score_by_name`.
+    """
+    if settings.num_trees * settings.profile.max_nodes(settings.sample_size) > MAX_SHIPPED_NODES:
+        raise ForestTooLarge("such a forest could grow too large to collect; use fit_model")
     return Forest.from_model(fit_model(rows, key, settings, num_rows), settings.profile)
 
 

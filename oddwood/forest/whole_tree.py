@@ -9,7 +9,7 @@ from oddwood.forest.arrays import NODE_ORDER, Trees
 from oddwood.forest.growth import NODE_SCHEMA, Level
 from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_positions
 from oddwood.functions.draws import DEFAULT_SEED
-from oddwood.functions.numbers import array_literal, is_valid_vector
+from oddwood.functions.numbers import array_literal
 
 MAX_DEPTH = MAX_SHIPPED_NODES.bit_length() - 2
 
@@ -25,11 +25,10 @@ def grow_whole_tree(
     """
     if not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth lies between 0 and {MAX_DEPTH}, not at {max_depth}")
-    valid = rows.select("features").where(is_valid_vector(num_features))
     finished = []
     level = Level.roots(seed, num_features, np.zeros(1))
     while len(level.nodes):
-        sizes, low, high = _measure(valid, finished, level)
+        sizes, low, high = _measure(rows.select("features"), finished, level)
         splits = level.splits(sizes, max_depth)
         finished.append(level.to_table(sizes, splits, low, high))
         level = level.children(splits)
@@ -38,7 +37,7 @@ def grow_whole_tree(
 
 
 def _measure(
-    valid: DataFrame, finished: list[pa.Table], level: Level
+    rows: DataFrame, finished: list[pa.Table], level: Level
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row count of each node of `level`, and the range of its feature there."""
     count = len(level.nodes)
@@ -46,13 +45,13 @@ def _measure(
     as_leaves = level.to_table(sizes, np.zeros(count, bool), low, high)
     so_far = pa.concat_tables([*finished, as_leaves]).sort_by(NODE_ORDER)
 
-    # Rows that stopped at an earlier leaf get a negative slot, and so no feature to test.
+    # Invalid rows get a null slot, and those that stopped at an earlier leaf a negative one.
     slot = leaf_positions(Trees(so_far, level.width))[0] - (so_far.num_rows - count)
     columns = array_literal(level.columns.tolist(), "int")
     tested = F.get("features", F.get(columns, F.col("slot")))
-    routed = valid.withColumn("slot", slot).select("slot", tested.alias("tested"))
+    routed = rows.withColumn("slot", slot).select("slot", tested.alias("tested"))
     measured = routed.groupBy("slot").agg(F.count("*"), F.min("tested"), F.max("tested"))
     for index, *figures in measured.collect():
-        if index >= 0:
+        if index is not None and index >= 0:
             sizes[index], low[index], high[index] = figures
     return sizes, low, high

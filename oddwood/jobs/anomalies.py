@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddwood.forest import (
     WHOLE_NUMBER,
@@ -10,35 +11,57 @@ from oddwood.forest import (
     ForestSettings,
     fit_forest,
     fit_model,
-    load_forest,
     save_models,
 )
 from oddwood.forest.explain import fitted_splits
+from oddwood.forest.many import score_with_saved
+from oddwood.forest.settings import DEFAULT_NAME
 from oddwood.jobs import report
-from oddwood.jobs.ingest import RECORD_PLACE, read_records
+from oddwood.jobs.ingest import RECORD_PLACE, read_feature_names, read_layout, read_records
 from oddwood.operators import numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.plans.scratch import checkpoint, write_table
 from oddwood.sources import csv_files
 
 
+def _two_trees(width: int) -> ForestSettings:
+    return ForestSettings(width, num_trees=2, profile=WHOLE_NUMBER)
+
+
 def score_report(rows: DataFrame, key: Sequence[str], width: int) -> tuple[Forest, DataFrame]:
     """A quick first look: fit two whole-number trees, and add `path_0`, `path_1` and `score`."""
-    forest = fit_forest(rows, key, ForestSettings(width, num_trees=2, profile=WHOLE_NUMBER))
+    forest = fit_forest(rows, key, _two_trees(width))
     return forest, forest.with_paths(rows)
 
 
+def find_anomalies_in_any_layout(spark: SparkSession, input_path: str) -> DataFrame:
+    """`find_anomalies` for any numeric CSV of id, label and features, as its header describes it.
+
+    The `label_name` and `n_features` that were found are given with every record.
+    """
+    layout = read_layout(spark, input_path)
+    found = {"label_name": F.lit(layout.label_name), "n_features": F.lit(layout.num_features)}
+    return _score_records(spark, input_path, layout, layout.feature_names).withColumns(found)
+
+
 def find_anomalies(
     spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT
 ) -> DataFrame:
     """Load CSV files, fit a two-tree forest, and give every record's score beside its label."""
+    return _score_records(spark, input_path, layout, read_feature_names(spark, input_path, layout))
+
+
+def _score_records(
+    spark: SparkSession, input_path: str, layout: Layout, names: Sequence[str]
+) -> DataFrame:
     records = read_records(spark, input_path, layout)
-    names = numeric_csv.header_feature_names(csv_files.read_lines(spark.read, input_path), layout)
-    head = spark.createDataFrame(records.orderBy(*RECORD_PLACE).limit(100).toArrow())
+    head = spark.createDataFrame(records.placed.orderBy(*RECORD_PLACE).limit(100).toArrow())
     report.note(f"Columns: {', '.join([layout.label_name, *names])}")
     report.show("First records", head.select("label", *numeric_csv.feature_columns(names)), 10)
 
-    forest, scored = score_report(records, RECORD_PLACE, layout.num_features)
+    settings = _two_trees(layout.num_features)
+    forest = fit_forest(records.placed, RECORD_PLACE, settings, records.num_rows)
+    scored = forest.with_paths(records.rows)
     splits = fitted_splits(forest.nodes(spark)).orderBy("tree_no", "node_no")
     report.show("Splits", splits, forest.num_nodes)
     report.show("First scores", head.select("row_ref", forest.score().alias("score"), "label"), 100)
@@ -53,14 +76,12 @@ def score_files(
     output_path: str,
     layout: Layout = CREDIT_LAYOUT,
 ) -> DataFrame:
-    """Score the records of CSV files with a saved forest, in one pass and with no shuffle."""
-    forest = load_forest(spark, model_path, forest_name)
-    if forest.num_features != layout.num_features:
-        raise ValueError(f"the files do not have the forest's {forest.num_features} features")
-    score = forest.score().alias("score")
+    """Score the records of CSV files with a saved forest, in one pass if it can be shipped."""
     lines = csv_files.read_lines(spark.read, input_path)
     tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
-    scores = numeric_csv.records(tally.lines).select("file_id", "row_ref", "label", score)
+    records = numeric_csv.records(tally.lines)
+    key = ["file_id", "row_ref"]
+    scores = score_with_saved(records, key, model_path, forest_name, layout.num_features)
     written = write_table(scores, output_path)
     tally.report()
     return written
@@ -74,6 +95,7 @@ def fit_save_score(
     The scores come from the saved copy, which proves that it can be used later.
     """
     save_models(checkpoint(fit_model(rows, key, settings)), model_path)
-    forest = load_forest(rows.sparkSession, model_path, profile=settings.profile)
-    report.note(f"Saved {forest.num_trees} trees, fitted on {forest.num_rows} valid rows.")
-    return write_table(rows.withColumn("score", forest.score()).drop("features"), output_path)
+    report.note(f"Saved {settings.num_trees} trees in {model_path}.")
+    width, profile = settings.num_features, settings.profile
+    scores = score_with_saved(rows, key, model_path, DEFAULT_NAME, width, profile)
+    return write_table(scores, output_path)

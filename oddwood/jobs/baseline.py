@@ -27,7 +27,7 @@ def evaluate_classifier(
     settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
     """Train on 80% of the labelled records in CSV files, and count hits and misses on the rest."""
-    labelled = read_records(spark, input_path, layout).where(is_labelled())
+    labelled = read_records(spark, input_path, layout).placed.where(is_labelled())
     n_rows, n_positive = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     training, test = _split(labelled, RECORD_PLACE, settings.seed)
     classifier = train_classifier(training, RECORD_PLACE, settings)

@@ -5,12 +5,13 @@ Output paths must not exist yet. Jobs that take `lines` want `(file_id, line_no,
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddwood.jobs import report
-from oddwood.operators import headed_csv, numeric_csv
+from oddwood.operators import headed_csv, headers, numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.plans.bounded import lookup_table
 from oddwood.plans.scratch import checkpoint, write_table
@@ -19,17 +20,38 @@ from oddwood.sources import csv_files
 RECORD_PLACE = ("file_id", "record_no")
 
 
-def read_records(spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT) -> DataFrame:
-    """Parse the files once for repeated use, and report the lines that were not accepted.
+class Records(NamedTuple):
+    """The accepted lines of a folder, parsed once for repeated use."""
+
+    rows: DataFrame
+    placed: DataFrame
+    """The rows with their `RECORD_PLACE`, which costs a join."""
+    num_rows: int
+
+
+def read_layout(spark: SparkSession, input_path: str) -> Layout:
+    """The label name, feature names and width that the files themselves state."""
+    return headers.infer_layout(csv_files.read_first_lines(spark.read, input_path))
+
+
+def read_feature_names(spark: SparkSession, input_path: str, layout: Layout) -> list[str]:
+    """The feature names of the best full header in the files; the layout's if there is none."""
+    found = headers.plain_headers(csv_files.read_lines(spark.read, input_path), layout)
+    return headers.feature_column_names((report.chosen_header(found) or layout.header)[2:])
+
+
+def read_records(spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT) -> Records:
+    """Parse the files, and report the lines that were not accepted.
 
     Records are told apart by `RECORD_PLACE`, which depends on neither their values nor the way
     the files are divided among tasks, so it is a sound key for samples and splits.
     """
     lines = csv_files.read_line_blocks(spark.read, input_path)
     tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
-    records = csv_files.number_in_file_order(numeric_csv.records(tally.lines), "record_no")
+    rows = csv_files.stage_in_file_order(numeric_csv.records(tally.lines))
     tally.report()
-    return records
+    placed = csv_files.number_in_file_order(rows, "record_no")
+    return Records(rows, placed, tally.counts[numeric_csv.RECORD])
 
 
 def load_numeric(
@@ -37,7 +59,7 @@ def load_numeric(
 ) -> DataFrame:
     """Write the label and features of every good line as a table, named by the header."""
     lines = csv_files.read_lines(spark.read, input_path)
-    features = numeric_csv.feature_columns(numeric_csv.header_feature_names(lines, layout))
+    features = numeric_csv.feature_columns(read_feature_names(spark, input_path, layout))
     tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
     written = write_table(numeric_csv.records(tally.lines).select("label", *features), output_path)
     tally.report()

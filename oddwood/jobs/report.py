@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from oddwood.operators.headers import Header
 from oddwood.operators.numeric_csv import BAD, BLANK, HEADER, KINDS, RECORD
 
 
@@ -26,6 +27,13 @@ def show_schema(title: str, rows: DataFrame) -> None:
     note(f"{title}\n{rows.schema.treeString()}")
 
 
+def chosen_header(found: list[Header]) -> list[str] | None:
+    """The names in the best of the headers, if there is any. Those that differ are reported."""
+    for names, occurrences in found[1:]:
+        note(f"Ignored a different header, found {occurrences} times: {','.join(names)[:500]}")
+    return found[0].names if found else None
+
+
 class LineTally:
     """Counts the kinds of classified lines as they pass by, so the files are read only once."""
 
@@ -34,9 +42,14 @@ class LineTally:
         counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS)
         self.lines = classified.observe(self._observation, *counts)
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """The lines of each kind. Ask only after the first action that reads all of `lines`."""
+        return dict.fromkeys(KINDS, 0) | self._observation.get
+
     def report(self) -> None:
-        """Report the counts. Call this after the first action that reads all of `lines`."""
-        counts = dict.fromkeys(KINDS, 0) | self._observation.get
+        """Report the counts."""
+        counts = self.counts
         note(
             f"Accepted {counts[RECORD]} lines. Not accepted: {counts[BAD]} bad lines, "
             f"{counts[HEADER]} headers and {counts[BLANK]} blank lines."

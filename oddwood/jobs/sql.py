@@ -4,52 +4,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddwood.functions.text import NUMBER_FIELD_PATTERN
 from oddwood.jobs import report
-from oddwood.operators.numeric_csv import CREDIT_LAYOUT
+from oddwood.operators import headers
+from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.sources import csv_files
 
 TABLE_NAME = "credit"
 
+
+def _number(field: str) -> str:
+    """SQL for a text field as a finite decimal, and null for anything else."""
+    value = f"try_cast({field} AS DOUBLE)"
+    is_decimal = f"{field} RLIKE r'{NUMBER_FIELD_PATTERN}'"
+    return f"if({is_decimal} AND abs({value}) < double('Infinity'), {value}, NULL)"
+
+
 LABEL_SUM_STATEMENT = f"""
     SELECT sum(label) AS label_sum, count(label) AS n_summed
-    FROM (
-        SELECT try_cast(IDENTIFIER(:label) AS DOUBLE) AS label
-        FROM {TABLE_NAME}
-        WHERE IDENTIFIER(:label) RLIKE :number
-    )
-    WHERE abs(label) < double('Infinity')
+    FROM (SELECT {_number("IDENTIFIER(:label)")} AS label FROM {TABLE_NAME})
 """
 
+# It names the columns by their position, so that it also works on files that call them otherwise.
 ARREARS_BY_AGE_STATEMENT = f"""
-    SELECT try_cast(age AS INT) DIV 10 * 10 AS age_from,
+    SELECT try_multiply(floor(age / 10), 10) AS age_from,
            count(*) AS n_records,
-           count_if(try_cast({CREDIT_LAYOUT.label_name} AS INT) = 1) AS n_in_arrears
-    FROM {TABLE_NAME}
-    WHERE try_cast({CREDIT_LAYOUT.label_name} AS INT) IN (0, 1)
+           count_if(label = 1) AS n_in_arrears
+    FROM (
+        SELECT {_number("age")} AS age, {_number("label")} AS label
+        FROM {TABLE_NAME} AS records(row_ref, label, {", ".join(CREDIT_LAYOUT.feature_names)})
+    )
+    WHERE label IN (0, 1)
     GROUP BY age_from
 """
 
 
-def register_files(spark: SparkSession, input_path: str, name: str = TABLE_NAME) -> DataFrame:
-    """Make the files a temporary view, with the header's column names. No data is copied."""
-    usual_names = ["_c0", CREDIT_LAYOUT.label_name, *CREDIT_LAYOUT.feature_names]
-    names = csv_files.read_column_names(spark.read, input_path) or usual_names
-    table = csv_files.read_strings(spark.read, input_path, names)
+def register_files(
+    spark: SparkSession, input_path: str, name: str = TABLE_NAME, layout: Layout = CREDIT_LAYOUT
+) -> DataFrame:
+    """Make the files a temporary view with the columns of `layout`. No data is copied.
+
+    The columns are named by the best full header, or by the layout if no file opens with one.
+    """
+    found = headers.quoted_headers(csv_files.read_first_lines(spark.read, input_path), layout)
+    names = headers.distinct_names(report.chosen_header(found) or layout.header)
+    table = csv_files.read_later_lines(spark.read, input_path).transform(csv_files.to_fields, names)
     table.createOrReplaceTempView(name)
     return table
 
 
 def run_statement(
-    spark: SparkSession, input_path: str, statement: str = ARREARS_BY_AGE_STATEMENT
+    spark: SparkSession,
+    input_path: str,
+    statement: str = ARREARS_BY_AGE_STATEMENT,
+    layout: Layout = CREDIT_LAYOUT,
 ) -> DataFrame:
     """Answer any Spark SQL statement on the table `credit`."""
-    register_files(spark, input_path)
+    register_files(spark, input_path, layout=layout)
     return spark.sql(statement)
 
 
-def sum_labels(spark: SparkSession, input_path: str) -> DataFrame:
+def sum_labels(spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT) -> DataFrame:
     """Preview the files, then sum their second column, skipping whatever is not a number."""
-    table = register_files(spark, input_path)
+    table = register_files(spark, input_path, layout=layout)
     report.show(f"Preview of {TABLE_NAME}", table)
     report.show_schema(f"Schema of {TABLE_NAME}", table)
     label = "`" + table.columns[1].replace("`", "``") + "`"
-    return spark.sql(LABEL_SUM_STATEMENT, {"label": label, "number": NUMBER_FIELD_PATTERN})
+    return spark.sql(LABEL_SUM_STATEMENT, {"label": label})

@@ -34,12 +34,18 @@ class Layout:
     def num_fields(self) -> int:
         return self.num_features + 2
 
+    @property
+    def header(self) -> list[str]:
+        """The usual names of the fields. The record number has none."""
+        return ["", self.label_name, *self.feature_names]
+
 
 # The lenders' files, whose label says whether the borrower fell into arrears.
 CREDIT_LAYOUT = Layout("SeriousDlqin2yrs", FEATURE_NAMES)
 
 
-def _is_header(layout: Layout) -> Column:
+def is_header(layout: Layout) -> Column:
+    """Whether `line` has the name of the label as its second field."""
     pad = text.PADDING_PATTERN
     return F.col("line").rlike(rf"\A[^,]*+,{pad}{re.escape(layout.label_name)}{pad}(?:,|\z)")
 
@@ -63,46 +69,47 @@ def classify_lines(lines: DataFrame, layout: Layout = CREDIT_LAYOUT) -> DataFram
     parsed = lines.withColumn("numbers", computed_once(_numbers(layout)))
     kind = (
         F.when(all_finite("numbers"), RECORD)
-        .when(_is_header(layout), HEADER)
+        .when(is_header(layout), HEADER)
         .when(text.is_blank(F.col("line")), BLANK)
         .otherwise(BAD)
     )
     return parsed.withColumn("kind", kind)
 
 
-def records(classified: DataFrame) -> DataFrame:
-    """Keep the records, with `row_ref`, `label` and `features` in place of their text."""
-    fields = {
+def record_fields() -> dict[str, Column]:
+    """The `row_ref`, `label` and `features` of a line that is classified as a record."""
+    return {
         "row_ref": text.trim(F.substring_index("line", ",", 1)),
         "label": F.get("numbers", 0),
         "features": F.slice("numbers", 2, F.size("numbers")),
     }
+
+
+def records(classified: DataFrame) -> DataFrame:
+    """Keep the records, with their `record_fields` in place of their text."""
     accepted = classified.where(F.col("kind") == RECORD)
-    return accepted.withColumns(fields).drop("line", "numbers", "kind")
+    return accepted.withColumns(record_fields()).drop("line", "numbers", "kind")
 
 
-def rejects(classified: DataFrame, layout: Layout = CREDIT_LAYOUT) -> DataFrame:
-    """Keep the bad lines, with `n_fields`, a `reason` and the first `bad_position`."""
+def diagnosis(layout: Layout) -> dict[str, Column]:
+    """What is wrong with a bad line: its `n_fields`, a `reason` and the first `bad_position`."""
     fields = text.split_plain(F.col("line"))
     complete = F.size(fields) == layout.num_fields
     unreadable = F.transform(
         F.slice(fields, 2, layout.num_fields),
         lambda field: text.to_number(field).isNull() & ~text.is_missing(field),
     )
-    diagnosis = {
+    return {
         "n_fields": F.size(fields),
         "reason": F.when(complete, "not_a_number").otherwise("field_count"),
         "bad_position": F.when(complete, F.array_position(unreadable, True)).cast("int"),
     }
-    return classified.where(F.col("kind") == BAD).withColumns(diagnosis).drop("numbers", "kind")
 
 
-def header_feature_names(lines: DataFrame, layout: Layout = CREDIT_LAYOUT) -> list[str]:
-    """The lower-cased feature names of the first full header; the layout's if there is none."""
-    fields = F.transform(text.split_plain(F.col("line")), text.trim)
-    headers = lines.where(_is_header(layout) & (F.size(fields) == layout.num_fields))
-    header = headers.select(fields.alias("fields")).first()
-    return [name.lower() for name in (header.fields[2:] if header else layout.feature_names)]
+def rejects(classified: DataFrame, layout: Layout = CREDIT_LAYOUT) -> DataFrame:
+    """Keep the bad lines, with their `diagnosis`."""
+    bad = classified.where(F.col("kind") == BAD)
+    return bad.withColumns(diagnosis(layout)).drop("numbers", "kind")
 
 
 def feature_columns(names: Sequence[str]) -> list[Column]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from oddwood.plans.evaluation import for_sketching
 from oddwood.plans.scratch import stage
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
 
@@ -127,7 +128,8 @@ def approx_cutoffs(
     cutoffs = F.percentile_approx("score", [number / 100 for number in percentiles], accuracy)
     named = F.map_from_arrays(F.lit(list(percentiles)), cutoffs)
     return (
-        scored.groupBy(*by)
+        for_sketching(scored)
+        .groupBy(*by)
         .agg(named.alias("cutoffs"), F.count("*").alias("n_rows"))
         .select(*by, F.explode("cutoffs").alias("percentile_no", "cutoff"), "n_rows")
     )

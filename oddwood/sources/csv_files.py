@@ -5,16 +5,17 @@ named `<number>.part<k>.csv`, which count as one file in the order of k. Any oth
 identified by a hash of its path.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from oddwood.functions import text
 from oddwood.plans.bounded import lookup_table
+from oddwood.plans.evaluation import computed_once
 from oddwood.plans.scratch import stage
 from oddwood.plans.segments import so_far
 
@@ -22,9 +23,6 @@ Reader = DataFrameReader | DataStreamReader
 
 _NUMBERED_FILE = r"\A(-?[0-9]+)(?:\.part([0-9]+))?\.csv(?:\.\w+)?\z"
 
-# Spark's CSV parser fails the job on a line with more fields than `maxColumns`.
-_CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns": 2**18}
-
 
 def _number_in_name(group: int) -> Column:
     return text.extract_integer("_metadata.file_name", _NUMBERED_FILE, group)
@@ -52,14 +50,20 @@ def read_line_blocks(reader: Reader, path: str) -> DataFrame:
     return reader.text(path).select(file_id(), block.alias("block"), F.col("value").alias("line"))
 
 
-def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Replace `block` by a column that numbers each file's rows from 1.
+def stage_in_file_order(rows: DataFrame) -> DataFrame:
+    """Write `rows` out with the ids that `number_in_file_order` needs.
 
     `rows` must come from `read_line_blocks` by projections and filters alone. Spark's row ids are
-    then consecutive within a block, so one offset per block turns them into the numbers, and no
-    file has to be sorted. The rows are written out once, since a second scan might give other ids.
+    then consecutive within a block. They are stored, since a second scan might give other ones.
+    """
+    return stage(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+
+
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number each file's rows from 1, in a table from `stage_in_file_order`.
+
+    One offset per block turns the row ids into the numbers, so no file has to be sorted.
     """
-    rows = stage(rows.withColumn("_row_id", F.monotonically_increasing_id()))
     blocks = rows.groupBy("file_id", "block").agg(
         F.count("*").alias("size"), F.max("_row_id").alias("last_id")
     )
@@ -74,7 +78,7 @@ def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
 
 def read_numbered_lines(reader: DataFrameReader, path: str) -> DataFrame:
     """`(file_id, line_no, line)` for every line under `path`."""
-    lines = number_in_file_order(read_line_blocks(reader, path), "line_no")
+    lines = number_in_file_order(stage_in_file_order(read_line_blocks(reader, path)), "line_no")
     return lines.select("file_id", "line_no", "line")
 
 
@@ -85,29 +89,47 @@ def read_headers(reader: DataFrameReader, path: str) -> DataFrame:
     return first_blocks.groupBy("file_id").agg(F.min_by("value", "place").alias("header"))
 
 
-def read_column_names(reader: DataFrameReader, path: str) -> list[str]:
-    """The names in the header that the files share; none if there are no lines.
+def read_first_lines(reader: DataFrameReader, path: str) -> DataFrame:
+    """`line`: line 1 of every file, and of every part of one. Only first blocks are read."""
+    return _marked_lines(_first_blocks(reader, path)).where("is_first").select("line")
+
+
+def read_later_lines(reader: Reader, path: str) -> DataFrame:
+    """`(file_id, line)` without line 1 of every file and part, whatever that line holds."""
+    return _marked_lines(reader.text(path)).where("NOT is_first").drop("is_first")
 
-    As in Spark's CSV reader, an empty or repeated name is told apart by its position.
+
+def to_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The quoted fields of each `line` as string columns, by position.
+
+    Empty and missing fields are null. Surplus ones are ignored, however many there are.
     """
-    names = F.transform(text.split_quoted(F.col("value")), text.unquote)
-    (header,) = _first_blocks(reader, path).select(names).first() or [[]]
-    uses = Counter(name.lower() for name in header)
-    return [
-        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
-        for position, name in enumerate(header)
-    ]
+    split = lines.select(computed_once(text.split_quoted(F.col("line"))).alias("fields"))
+    fields = (text.unquote(F.get("fields", position)) for position in range(len(names)))
+    return split.select(*(F.nullif(field, F.lit("")) for field in fields)).toDF(*names)
 
 
 def _first_blocks(reader: DataFrameReader, path: str) -> DataFrame:
     return reader.text(path).where(F.col("_metadata.file_block_start") == 0)
 
 
-def read_strings(reader: Reader, path: str, names: Sequence[str]) -> DataFrame:
-    """Read quoted CSV files of one layout into string columns, without their first lines.
+def _marked_lines(scan: DataFrame) -> DataFrame:
+    """`(file_id, line, is_first)` of a text scan, in the same task and also on a stream.
 
-    Fields are taken by position: missing ones are null and surplus ones ignored. Every part of a
-    delivery must start with the header.
+    A scan has no line numbers, but it reads a block from start to end. So line 1 is where a file's
+    first block begins. Only one integer per line goes to Python to find that out.
     """
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.schema(schema).options(**_CSV_OPTIONS).csv(path)
+
+    @F.arrow_udf("boolean")
+    def begins(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for column in columns:
+            blocks = np.append(previous, column.to_numpy())
+            yield pa.array((blocks[1:] != blocks[:-1]) & (blocks[1:] != 0))
+            previous = blocks[-1]
+
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    first_block = F.when(in_first_block, F.xxhash64("_metadata.file_path")).otherwise(0)
+    # Being non-deterministic keeps Spark from moving a caller's filter in front of the marking.
+    is_first = begins.asNondeterministic()(first_block)
+    return scan.select(file_id(), F.col("value").alias("line"), is_first.alias("is_first"))

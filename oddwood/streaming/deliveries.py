@@ -12,7 +12,11 @@ from oddwood.streaming.job import StreamJob
 
 
 class CsvIngest(StreamJob):
-    """Appends the records of a stream of lines to a table, and the bad lines to a quarantine."""
+    """Appends the records of a stream of lines to a table, and the bad lines to a quarantine.
+
+    The two are partition folders of one sink. So a line is parsed once, and a batch reaches both
+    of them or neither.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = CREDIT_LAYOUT):
         super().__init__(spark, folder)
@@ -20,22 +24,34 @@ class CsvIngest(StreamJob):
 
     def read(self) -> DataFrame:
         numbers = ", ".join(f"`{name}` DOUBLE" for name in ("label", *self._layout.feature_names))
-        return self._read_appended("records", f"file_id BIGINT, row_ref STRING, {numbers}")
+        return self._read_part("records", f"file_id BIGINT, row_ref STRING, {numbers}")
 
     def read_quarantine(self) -> DataFrame:
         """The bad lines so far, with their reasons."""
         schema = "file_id BIGINT, line STRING, n_fields INT, reason STRING, bad_position INT"
-        return self._read_appended("quarantine", schema)
+        return self._read_part("quarantine", schema)
+
+    def _read_part(self, destination: str, schema: str) -> DataFrame:
+        lines = self._read_appended("lines", f"{schema}, destination STRING")
+        return lines.where(F.col("destination") == destination).drop("destination")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        classified = numeric_csv.classify_lines(stream, self._layout)
-        columns = ["file_id", "row_ref", "label"]
-        features = numeric_csv.feature_columns(self._layout.feature_names)
-        outputs = {
-            "records": numeric_csv.records(classified).select(*columns, *features),
-            "quarantine": numeric_csv.rejects(classified, self._layout),
-        }
-        return {name: self._append_to(name, rows) for name, rows in outputs.items()}
+        is_record = F.col("kind") == numeric_csv.RECORD
+        diagnosis = numeric_csv.diagnosis(self._layout) | {"line": F.col("line")}
+        lines = (
+            numeric_csv.classify_lines(stream, self._layout)
+            .where(is_record | (F.col("kind") == numeric_csv.BAD))
+            .withColumns(numeric_csv.record_fields())
+            .select(
+                "file_id",
+                "row_ref",
+                "label",
+                *numeric_csv.feature_columns(self._layout.feature_names),
+                *(F.when(~is_record, value).alias(name) for name, value in diagnosis.items()),
+                F.when(is_record, "records").otherwise("quarantine").alias("destination"),
+            )
+        )
+        return {"lines": self._append_to("lines", lines).partitionBy("destination")}
 
 
 class LabelSums(StreamJob):

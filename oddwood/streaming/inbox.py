@@ -1,8 +1,11 @@
 """Streams of the files that arrive in a folder. A file must be complete when it appears."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from oddwood.functions import text
+from oddwood.plans.evaluation import computed_once
 from oddwood.sources import csv_files
 from oddwood.sources.tables import SCHEMAS
 
@@ -32,5 +35,7 @@ def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 def watch_labels(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """`(file_id, label)` of quoted CSV files, with the label as the text of the second field."""
-    fields = csv_files.read_strings(_reader(spark, files_per_batch), path, ["row_ref", "label"])
-    return fields.select(csv_files.file_id(), "label")
+    lines = csv_files.read_later_lines(_reader(spark, files_per_batch), path)
+    second_field = computed_once(F.get(text.split_quoted(F.col("line")), 1))
+    labelled = lines.select("file_id", second_field.alias("label"))
+    return labelled.withColumn("label", text.unquote(F.col("label")))

@@ -40,11 +40,19 @@ def test_files_of_any_name_get_distinct_ids(spark, tmp_path):
     assert len(set(ids.values())) == 3
 
 
-def test_empty_and_repeated_names_are_told_apart(spark, tmp_path):
+def test_only_line_one_of_each_part_is_set_apart(spark, folder, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    first_lines = csv_files.read_first_lines(spark.read, folder)
+    assert_rows(first_lines, [("line 1",), ("line 1701",), ("b,a",)])
+    later = [(7, line) for line in FILES[7][1:1700] + FILES[7][1701:]] + [(-2, "ヌ,\t")]
+    lines = csv_files.read_later_lines(spark.read, folder)
+    assert_rows(lines, later)
+    assert_rows(lines.where("line = 'line 2'"), [(7, "line 2")])
+
+
+def test_quoted_fields_are_taken_by_position(spark, tmp_path):
     (tmp_path / "1.csv").write_text(',"a,b",x,X\n1,2\n1,"2,""3",4,5,6\n')
-    names = csv_files.read_column_names(spark.read, str(tmp_path))
-    assert names == ["_c0", "a,b", "x2", "X3"]
     assert_rows(
-        csv_files.read_strings(spark.read, str(tmp_path), names),
+        csv_files.to_fields(csv_files.read_later_lines(spark.read, str(tmp_path)), list("abcd")),
         [("1", "2", None, None), ("1", '2,"3', "4", "5")],
     )

@@ -84,5 +84,6 @@ def test_numbering_and_storing_survive_failed_tasks(spark, tmp_path, configure):
     (tmp_path / "1.csv").write_text("".join(f"{n}\n" for n in range(1, 1000)))
     lines = unreliable(csv_files.read_line_blocks(spark.read, str(tmp_path / "1.csv")))
     table = StoredTable(spark, str(tmp_path / "table"), "line STRING, line_no BIGINT")
-    table.append(unreliable(csv_files.number_in_file_order(lines, "line_no")), "load")
+    numbered = csv_files.number_in_file_order(csv_files.stage_in_file_order(lines), "line_no")
+    table.append(unreliable(numbered), "load")
     assert_rows(table.read(), [(str(n), n) for n in range(1, 1000)])
