@@ -86,7 +86,7 @@ def sum_upward(
 def fold_by_level(
     nodes: DataFrame, leaf_value: Column, combine: Callable[[Column], Column]
 ) -> DataFrame:
-    """`folded` for every node under a root, with a rule that need not be a sum.
+    """`folded` for every node under a root, with any rule at all; see also `fold_upward`.
 
     `combine` turns the column of a branch's children's results into an aggregate of the same
     type, and can use `node_id` for their order. This takes one job per level, deepest first,

@@ -1,171 +1,173 @@
 """Replaying ledgers under the rule that a debit is declined if it would overdraw.
 
-Each decision depends on all earlier ones, so no running sum gives the balance. But the decisions
-in a stretch of a ledger stay the same over a whole range of opening balances. A long ledger is
-therefore cut into pieces, each described by its net change and the openings for which that
-holds. The descriptions are chained, and only pieces whose opening falls outside the known ranges
-are tried again. Once all openings are known, all pieces are replayed side by side.
+Each decision depends on all earlier ones, so no running sum gives the balance. Ledgers are cut into
+pieces of bounded size, which are replayed side by side once their opening balances are known.
+
+For a ledger of several pieces the openings are guessed, tried and corrected, for all pieces at
+once. Two things make that converge in a few trials however long the ledger is. With ample funds,
+the decisions in a piece hold for a wide range of openings. Short of funds, the balance soon forgets
+its opening, so even a wrong guess ends at the right closing balance. Where neither helps, a trial
+still settles a long stretch of consecutive pieces.
+
+Postings are handled only in the JVM. Python sees one row per piece of the long ledgers.
 """
 
 import itertools
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from oddwood.plans.scratch import stage
-from oddwood.plans.segments import SEGMENT, Segments, cut_segments
+from oddwood.functions.lists import record, states_before
+from oddwood.plans.bounded import lookup_table
+from oddwood.plans.evaluation import parallel_tasks
+from oddwood.plans.scratch import Workspace, stage
+from oddwood.plans.segments import SEGMENT, cut_segments, whole
 
-_MIN_PIECE_ROWS = 100_000
-_AMOUNTS_PER_PACK = 2048
+PIECE_ROWS = 50_000
 
-# Pieces of one ledger that are tried per job: the first for certain, the others on a guess.
+# How many consecutive pieces a task replays in the first trials. Later ones keep the last number.
+_STRETCH_PIECES = (1, 1, 8, 64)
+# How many stretches of a ledger those later trials replay.
 _LOOKAHEAD = 16
 
-
-class _Outcome(NamedTuple):
-    net: int
-    min_opening: int
-    max_opening: int
-
-
-class _Opening(NamedTuple):
-    key: object
-    segment: int
-    balance: int
-    outcome_known: bool
+# A piece's replay from `opening`. It makes the same decisions from any opening in [low, high].
+_OUTCOME = "struct<opening: bigint, closing: bigint, low: bigint, high: bigint>"
 
 
 def decline_overdrafts(
-    rows: DataFrame, key: str, order: str, amount: str, piece_rows: int = _MIN_PIECE_ROWS
+    rows: DataFrame, key: str, order: str, amount: str, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Every distinct posting, whether it was `declined`, and the `balance` after it.
 
     Amounts are integers, balances start at 0, and a null amount changes nothing.
     """
-    segments = cut_segments(rows, [key], [order], min_rows=piece_rows)
-    postings = segments.assign(rows.select(key, order, amount).distinct())
-    postings = postings.withColumn("change", F.coalesce(amount, F.lit(0)).cast("bigint"))
+    postings = rows.select(key, order, amount).toDF("key", "at", "amount")
+    segments = cut_segments(postings, ["key"], ["at"], min_rows=2 * piece_rows)
+    entries = F.sort_array(F.collect_list(F.struct("at", "amount"))).alias("entries")
     if segments.count == 1:
-        opened = postings.withColumn("opening", F.lit(0))
+        opened = postings.distinct().groupBy("key").agg(entries).withColumn("opening", F.lit(0))
     else:
-        long_ledgers = _pack(postings.where(segments.key_is_split), segments)
-        openings = _settle_openings(long_ledgers, segments)
-        opened = _with_openings(postings, openings, key, "left").fillna(0, ["opening"])
-    return _replay(opened, segments).select(key, order, amount, "declined", "balance")
+        place = {
+            "part": F.floor((F.row_number().over(segments.within) - 1) / piece_rows),
+            "is_long": segments.key_is_split
+            | (F.count("*").over(whole(segments.within)) > piece_rows),
+        }
+        numbered = segments.assign(postings.distinct()).withColumns(place)
+        pieces = stage(numbered.groupBy("key", SEGMENT, *place).agg(entries))
+        pieces = pieces.withColumn("piece", F.struct("key", SEGMENT, "part"))
+        openings = _settle_openings(pieces.where("is_long"))
+        opened = pieces.join(openings, "piece", "left").fillna(0, ["opening"])
+
+    befores = states_before(F.col("entries.amount"), F.col("opening"), _post)
+    before, change = F.col("before"), F.col("entries.amount")
+    return (
+        opened.withColumn("before", befores)
+        .select("key", F.inline(F.arrays_zip("entries", "before")))
+        .select("key", "entries.*", before + F.zeroifnull(change) < 0, _post(before, change))
+        .toDF(key, order, amount, "declined", "balance")
+    )
+
+
+def _post(balance: Column, amount: Column) -> Column:
+    return F.when(balance + amount >= 0, balance + amount).otherwise(balance)
 
 
-def _post(balance: int, change: int) -> int:
-    return balance + change if balance + change >= 0 else balance
+def _settle_openings(pieces: DataFrame) -> DataFrame:
+    """The true `opening` of every `piece`."""
+    pieces = pieces.select("piece", F.col("entries.amount").alias("amounts"))
+    with Workspace(pieces.sparkSession) as workspace:
+        untried = F.lit(None).cast(_OUTCOME).alias("tried")
+        outcomes = pieces.select("piece", _funded(F.col("amounts")).alias("funded"), untried)
+        for trial in itertools.count():
+            links, unknown = workspace.stage_and_sum(_chain(outcomes), F.expr("int(NOT known)"))
+            if not unknown:
+                return lookup_table(links.select("piece", "opening"))
+            due = lookup_table(_due_stretches(links, trial), workspace)
+            retried = links.join(_try_stretches(pieces.join(due, "piece")), "piece", "left")
+            outcomes = retried.select("piece", "funded", F.coalesce("new", "tried").alias("tried"))
 
 
-def _replay(postings: DataFrame, segments: Segments) -> DataFrame:
-    """Apply the rule to each piece from its `opening`, one Arrow batch at a time."""
+def _funded(amounts: Column) -> Column:
+    """The outcome of a piece from the openings at which it declines nothing: a running sum."""
 
-    def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = 0
+    def add(run: Column, amount: Column) -> Column:
+        total = run["total"] + F.coalesce(amount, F.lit(0))
+        return record(total=total, needed=F.greatest(run["needed"], -total))
+
+    def as_outcome(run: Column) -> Column:
+        needed = run["needed"]
+        return F.struct(needed, needed + run["total"], needed, F.lit(sys.maxsize)).cast(_OUTCOME)
+
+    return F.aggregate(amounts, F.expr("struct(0L AS total, 0L AS needed)"), add, as_outcome)
+
+
+def _chain(outcomes: DataFrame) -> DataFrame:
+    """Carry each ledger's balance from piece to piece, guessing past those with no fitting outcome.
+
+    Adds the piece's `opening`, whether its outcome from there is `known`, and its `distance` from
+    the ledger's first unknown piece, which is -1 before that.
+    """
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ledger, balance, distance = object(), 0, -1
         for batch in batches:
-            declined, balances = [], []
-            restarts, changes = (batch[name].to_numpy().tolist() for name in ("restart", "change"))
-            for restart, change in zip(restarts, changes):
-                before = balance if restart < 0 else restart
-                balance = _post(before, change)
-                declined.append(balance != before + change)
-                balances.append(balance)
-            batch = batch.append_column("declined", pa.array(declined, pa.bool_()))
-            yield batch.append_column("balance", pa.array(balances, pa.int64()))
-
-    restart = F.when(F.row_number().over(segments.within) == 1, F.col("opening")).otherwise(-1)
-    ordered = postings.withColumn("restart", restart).sortWithinPartitions(
-        *segments.keys, SEGMENT, *segments.order
+            links = batch.to_pylist()
+            for link in links:
+                if link["piece"]["key"] != ledger:
+                    ledger, balance, distance = link["piece"]["key"], 0, -1
+                seen = [outcome for outcome in (link["funded"], link["tried"]) if outcome]
+                fits = next((one for one in seen if one["low"] <= balance <= one["high"]), None)
+                distance += distance >= 0 or not fits
+                link.update(opening=balance, known=bool(fits), distance=distance)
+                if fits:
+                    balance += fits["closing"] - fits["opening"]
+                else:
+                    balance = seen[-1]["closing"]
+            yield pa.RecordBatch.from_pylist(links, batch.schema)
+
+    blank = outcomes.selectExpr("*", "0L AS opening", "false AS known", "0L AS distance")
+    in_order = blank.repartition("piece.key").sortWithinPartitions("piece")
+    return in_order.mapInArrow(carry, blank.schema)
+
+
+def _due_stretches(links: DataFrame, trial: int) -> DataFrame:
+    """The pieces to try next, each with its `opening` and the number of its `stretch`."""
+    length = _STRETCH_PIECES[min(trial, len(_STRETCH_PIECES) - 1)]
+    due = links.withColumn("stretch", F.floor(F.col("distance") / length))
+    due = due.where("distance >= 0" if length > 1 else "NOT known")
+    if trial > len(_STRETCH_PIECES):
+        due = due.where(F.col("stretch") < _LOOKAHEAD)
+    return due.select("piece", "opening", "stretch")
+
+
+def _try_stretches(pieces: DataFrame) -> DataFrame:
+    """The `new` outcome of each piece, when each stretch is replayed from its first opening."""
+
+    def post(so_far: Column, amount: Column) -> Column:
+        wanted = so_far["closing"] + amount
+        enough = so_far["opening"] - wanted
+        return record(
+            opening=so_far["opening"],
+            closing=F.when(wanted >= 0, wanted).otherwise(so_far["closing"]),
+            low=F.greatest(so_far["low"], F.when(wanted >= 0, enough)),
+            high=F.least(so_far["high"], F.when(wanted < 0, enough - 1)),
+        )
+
+    def replay(done: Column, piece: Column) -> Column:
+        opening = F.coalesce(F.try_element_at(done, F.lit(-1))["closing"], piece["opening"])
+        start = F.struct(opening, opening, F.lit(0), F.lit(sys.maxsize)).cast(_OUTCOME)
+        return F.concat(done, F.array(F.aggregate(piece["amounts"], start, post)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "opening", "amounts")))
+    outcomes = F.aggregate("pieces", F.array().cast(f"array<{_OUTCOME}>"), replay)
+    return (
+        pieces.withColumn("key", F.col("piece.key"))
+        .repartition(parallel_tasks(pieces.sparkSession), "key", "stretch")
+        .groupBy("key", "stretch")
+        .agg(in_order.alias("pieces"))
+        .select("pieces.piece", outcomes.alias("new"))
+        .select(F.inline(F.arrays_zip("piece", "new")))
     )
-    schema = StructType(list(ordered.schema)).add("declined", "boolean").add("balance", "long")
-    return ordered.mapInArrow(apply_rule, schema)
-
-
-def _with_openings(rows: DataFrame, openings: list[_Opening], key: str, how: str) -> DataFrame:
-    """Join on the openings of split ledgers. There are at most two per segment."""
-    piece = F.struct(key, SEGMENT)
-    schema = rows.select(piece.alias("_piece")).schema.add("opening", "long")
-    entries = [{"_piece": (one.key, one.segment), "opening": one.balance} for one in openings]
-    arrow_table = pa.Table.from_pylist(entries, to_arrow_schema(schema))
-    table = rows.sparkSession.createDataFrame(arrow_table, schema)
-    return rows.join(F.broadcast(table), piece == F.col("_piece"), how).drop("_piece")
-
-
-def _pack(postings: DataFrame, segments: Segments) -> DataFrame:
-    """Store each piece's changes as short ordered lists, so that a trial has little to sort."""
-    pack_no = F.floor(F.row_number().over(segments.within) / _AMOUNTS_PER_PACK)
-    changes = F.sort_array(F.collect_list(F.struct(*segments.order, "change")))["change"]
-    packs = postings.withColumn("pack_no", pack_no).groupBy(*segments.keys, SEGMENT, "pack_no")
-    return stage(packs.agg(changes.alias("changes")), SEGMENT)
-
-
-def _settle_openings(packs: DataFrame, segments: Segments) -> list[_Opening]:
-    """The true opening of every piece. Each job settles at least one more piece per ledger."""
-    (key,) = segments.keys
-    outcomes = defaultdict(lambda: defaultdict(list))
-    to_try, tasks = packs.withColumn("opening", F.lit(None).cast("bigint")), segments.count
-    for _ in range(segments.count):
-        for ledger, segment, outcome in _try_pieces(to_try, key, tasks).collect():
-            outcomes[ledger][segment].append(_Outcome(*outcome))
-        chains = [list(_chain(ledger, pieces)) for ledger, pieces in outcomes.items()]
-        unknown = ([link for link in chain if not link.outcome_known] for chain in chains)
-        trials = [link for links in unknown for link in links[:_LOOKAHEAD]]
-        if not trials:
-            return list(itertools.chain.from_iterable(chains))
-        needed = packs.where(F.col(SEGMENT).isin({trial.segment for trial in trials}))
-        to_try, tasks = _with_openings(needed, trials, key, "inner"), len(trials)
-    raise RuntimeError("the opening balances did not settle within one job per segment")
-
-
-def _chain(ledger: object, pieces: dict[int, list[_Outcome]]) -> Iterator[_Opening]:
-    """Carry the balance from piece to piece, guessing past any whose outcome is not known."""
-    balance = 0
-    *earlier, last = sorted(pieces)
-    for segment in earlier:
-        known = pieces[segment]
-        fitting = [one for one in known if one.min_opening <= balance <= one.max_opening]
-        yield _Opening(ledger, segment, balance, bool(fitting))
-        balance = max(0, balance + (fitting or known)[-1].net)
-    yield _Opening(ledger, last, balance, True)
-
-
-def _try_pieces(packs: DataFrame, key: str, tasks: int) -> DataFrame:
-    """The `outcome` of each piece from its `opening`. A task holds one batch of packs at a time."""
-    schema = packs.select(key, SEGMENT, F.lit(None).cast("array<bigint>").alias("outcome")).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def try_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(zip(*batch.columns) for batch in batches)
-        pieces = itertools.groupby(rows, lambda row: [field.as_py() for field in row[:3]])
-        for (ledger, segment, opening), piece in pieces:
-            outcome = _outcome((changes.values.to_numpy() for *_, changes in piece), opening)
-            yield pa.record_batch([[ledger], [segment], [list(outcome)]], schema=arrow_schema)
-
-    ordered = packs.repartition(tasks, key, SEGMENT).sortWithinPartitions(key, SEGMENT, "pack_no")
-    return ordered.select(key, SEGMENT, "opening", "changes").mapInArrow(try_each, schema)
-
-
-def _outcome(packs: Iterable[np.ndarray], opening: int | None) -> _Outcome:
-    """What a piece does from `opening`, where None stands for unlimited funds.
-
-    That holds for other openings until an accepted debit would overdraw or a declined one fit.
-    """
-    net, min_opening, max_opening = 0, 0, sys.maxsize
-    for changes in packs:
-        gains = np.cumsum(np.append(net, changes))
-        if opening is not None and opening + gains.min() < 0:
-            balances = itertools.accumulate(changes.tolist(), _post, initial=opening + net)
-            gains = np.fromiter(balances, np.int64) - opening
-            wanted = gains[:-1] + changes
-            max_opening = min(max_opening, -int(wanted[wanted != gains[1:]].max()) - 1)
-        net, min_opening = int(gains[-1]), max(min_opening, -int(gains.min()))
-    return _Outcome(net, min_opening, max_opening)

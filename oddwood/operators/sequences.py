@@ -8,11 +8,15 @@ no task ever receives a whole long sequence.
 import functools
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from oddwood.functions.lists import Combine, let
+from oddwood.plans.bounded import lookup_table
 from oddwood.plans.scratch import stage
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far
 
@@ -62,9 +66,11 @@ def trim(rows: DataFrame, key: str, order: str, first: int = 0, last: int = 0) -
 
 def drop_while(rows: DataFrame, key: str, order: str, condition: Column) -> DataFrame:
     """Drop each sequence's rows up to the first for which `condition` is false or null."""
-    stop = F.when(condition, 0).otherwise(1)
-    counted = running_totals(rows.distinct(), cut_segments(rows, [key], [order]), {"stops": stop})
-    return counted.where(F.col("stops_so_far") > 0).select(*rows.columns)
+    stops = rows.where(~condition.eqNullSafe(True))
+    firsts = lookup_table(stops.groupBy(key).agg(F.min(order)).toDF("_key", "_first"))
+    reached = F.col(key).eqNullSafe(F.col("_key")) & (F.col(order) >= F.col("_first"))
+    # Asking for this shuffle leaves the join before it free to split a hot key.
+    return rows.join(firsts, reached, "left_semi").repartition(key, order).distinct()
 
 
 def check_order(
@@ -106,7 +112,7 @@ def check_order(
     return checked.drop("head", "tail").withColumn("is_sorted", F.col("n_breaks") == 0)
 
 
-def merge_runs(runs: DataFrame, key: str, levels: Sequence[str]) -> DataFrame:
+def merge_runs(runs: DataFrame, key: Sequence[str], levels: Sequence[str]) -> DataFrame:
     """Join each key's consecutive runs of amounts into one run, and add its floored balances.
 
     A run is described by its `length`, its `last` order value, its `total`, and the `lowest` and
@@ -117,7 +123,7 @@ def merge_runs(runs: DataFrame, key: str, levels: Sequence[str]) -> DataFrame:
     coarser ranges, and runs are joined range by range.
     """
     for index, order in enumerate(levels):
-        group = [key, *levels[index + 1 :]]
+        group = [*key, *levels[index + 1 :]]
         running = F.sum("total").over(so_far(Window.partitionBy(*group).orderBy(order)))
         runs = (
             runs.withColumn("opening", running - F.col("total"))
@@ -141,7 +147,69 @@ def floored_balances(rows: DataFrame, key: str, order: str, amount: str) -> Data
     as_run |= dict.fromkeys(["total", "lowest", "highest"], change)
     segments = cut_segments(rows, [key], [order])
     runs = segments.assign(rows.select(key, order, amount).distinct()).withColumns(as_run)
-    return merge_runs(runs, key, [order, SEGMENT]).select(key, "forward", "reverse")
+    return merge_runs(runs, [key], [order, SEGMENT]).select(key, "forward", "reverse")
+
+
+class Direction(Enum):
+    FORWARD = "forward"
+    REVERSE = "reverse"
+
+
+@dataclass(frozen=True)
+class FoldRule:
+    """An order-dependent rule in which consecutive steps can be merged into one.
+
+    `effect(row)` describes what a row does to the state, `apply(state, effect)` does it, and
+    `then(first, second)` is the one effect, of the same type, of both in that order.
+    """
+
+    effect: Callable[[Column], Column]
+    apply: Combine
+    then: Combine
+
+
+def fold_merging(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    initial: Column,
+    rule: FoldRule,
+    directions: Mapping[str, Direction],
+    block_rows: int = _FOLD_BLOCK_ROWS,
+) -> DataFrame:
+    """Fold each sequence from `initial` by `rule`, into one column for each of `directions`.
+
+    Effects are merged within blocks of rows, then within segments, and only then applied to the
+    state. So the work on a sequence of any length is spread out, and takes the same few stages.
+    """
+
+    def gathered(parts: DataFrame, by: Sequence[str], within: str, reduce: Callable) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(within, *directions))).alias("_parts")
+        effects = {name: F.col("_parts")[name] for name in directions}
+        results = (
+            reduce(F.reverse(effects[name]) if way is Direction.REVERSE else effects[name])
+            for name, way in directions.items()
+        )
+        return parts.groupBy(*by).agg(in_order).select(*by, *results).toDF(*by, *directions)
+
+    def merge(effects: Column) -> Column:
+        def merge_bound(items: Column) -> Column:
+            first, later = items[0].cast(effect_type), F.slice(items, 2, F.size(items))
+            return F.aggregate(later, first, lambda done, item: rule.then(done, item))
+
+        return let(effects, merge_bound)
+
+    def apply(effects: Column) -> Column:
+        return F.aggregate(effects, initial, lambda state, item: rule.apply(state, item))
+
+    segments = cut_segments(rows, [key], [order])
+    effect = rule.effect(F.struct(*rows.columns))
+    effect_type = rows.select(effect).schema[0].dataType.simpleString()
+    block = F.floor(F.row_number().over(segments.within) / block_rows)
+    steps = segments.assign(rows.distinct()).withColumn("_block", block)
+    steps = steps.withColumns(dict.fromkeys(directions, effect))
+    blocks = gathered(steps, [key, SEGMENT, "_block"], order, merge)
+    return gathered(gathered(blocks, [key, SEGMENT], "_block", merge), [key], SEGMENT, apply)
 
 
 def fold(
@@ -157,7 +225,7 @@ def fold(
 
     Sequences are packed into blocks of at most `block_rows`. One job folds the first block of all
     keys, and each further job carries the state of the longer ones through their next block.
-    So a very long sequence takes many jobs; prefer `merge_runs` or an aggregate where one fits.
+    So a very long sequence takes many jobs; prefer `fold_merging` where the rule allows it.
     """
     steps_before = F.col("length") - F.col("place") if reverse else F.col("place") - 1
     entry = F.struct(steps_before.alias("index"), F.struct(*rows.columns).alias("row"))

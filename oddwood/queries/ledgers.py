@@ -1,11 +1,14 @@
 """Account ledgers: each account's postings in order of `seq_no`, with repeats counted once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddwood.functions.isolation import expected_depth, whole_expected_depth
+from oddwood.functions.lists import record
+from oddwood.functions.numbers import is_finite
 from oddwood.operators import sequences
 from oddwood.operators.overdrafts import decline_overdrafts
+from oddwood.operators.sequences import Direction, FoldRule
 from oddwood.queries import sql_fragments as sql
 from oddwood.sources.tables import read_table
 
@@ -69,6 +72,48 @@ FLOORED_BALANCES_SQL = f"""
 """
 
 
+def sequence_fold_custom(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's balance if every posting revalues it and then adds to it, in both directions.
+
+    A null amount counts as 0, and a null or non-finite growth factor as 1.
+    """
+
+    def effect(posting: Column) -> Column:
+        growth = F.when(is_finite(posting["growth"]), posting["growth"]).otherwise(1.0)
+        return record(growth=growth, amount=F.coalesce(posting["amount_cents"], F.lit(0.0)))
+
+    def apply(balance: Column, step: Column) -> Column:
+        return _times(balance, step["growth"]) + step["amount"]
+
+    def then(first: Column, second: Column) -> Column:
+        growth = _times(first["growth"], second["growth"])
+        return record(growth=growth, amount=apply(first["amount"], second))
+
+    postings = _postings(spark, folder, "amount_cents", "growth")
+    both = {"forward_balance": Direction.FORWARD, "reverse_balance": Direction.REVERSE}
+    rule = FoldRule(effect, apply, then)
+    return sequences.fold_merging(postings, *_LEDGER, F.lit(0.0), rule, both)
+
+
+def _times(left: Column, right: Column) -> Column:
+    """A product in which zero wins, also over a factor that has overflowed."""
+    return F.when((left == 0) | (right == 0), 0.0).otherwise(left * right)
+
+
+REVALUED_BALANCES_SQL = f"""
+    SELECT account_id,
+           list_reduce(steps, lambda b, s: [1, b[2] * s[1] + s[2]])[2] AS forward_balance,
+           list_reduce(list_reverse(steps), lambda b, s: [1, b[2] * s[1] + s[2]])[2]
+               AS reverse_balance
+    FROM (
+        SELECT account_id,
+               list([if(isfinite(growth), growth, 1), coalesce(amount_cents, 0)] ORDER BY seq_no)
+                   AS steps
+        FROM {sql.DISTINCT_POSTINGS} GROUP BY account_id
+    )
+"""
+
+
 def sequence_running_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting with the balance after it, when debits that would overdraw are declined."""
     replayed = decline_overdrafts(read_table(spark, folder, "postings"), *_LEDGER, "amount_cents")

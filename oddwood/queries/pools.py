@@ -7,7 +7,7 @@ from oddwood import hierarchies
 from oddwood.sources.tables import read_table
 
 # `descent` holds the nodes below a root or below a lost parent. `lines` pairs every leaf under a
-# root with each node above it, and the sign that it has there.
+# root with each node above it, the sign that it has there, and its height.
 _DESCENT = """
     WITH RECURSIVE nodes AS (
         SELECT *,
@@ -26,10 +26,11 @@ _DESCENT = """
         FROM descent d JOIN nodes n ON n.pool_id = d.pool_id AND n.parent_id = d.node_id
     ),
     lines AS (
-        SELECT node_id, pool_id, coalesce(exposure_cents, 0) AS cents, 1 AS sign
+        SELECT node_id, pool_id, coalesce(exposure_cents, 0) AS cents, 1 AS sign,
+               exposure_cents AS leaf_cents, 1 AS height
         FROM descent WHERE is_leaf AND root_id IS NOT NULL
         UNION ALL
-        SELECT parent_id, pool_id, cents, sign * side
+        SELECT parent_id, pool_id, cents, sign * side, leaf_cents, height + 1
         FROM lines JOIN nodes USING (node_id, pool_id) WHERE parent_id IS NOT NULL
     )
 """
@@ -94,3 +95,19 @@ FIRST_MINUS_LATER_SQL = f"""
     SELECT node_id, pool_id, sum(sign * cents)::BIGINT AS folded_cents
     FROM lines GROUP BY node_id, pool_id
 """
+
+
+def tree_fold_custom(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node's height, counted in nodes, and the largest exposure of the leaves below it."""
+    rules = {
+        "height": hierarchies.TreeRule(F.lit(1), F.max, lambda height, levels: height + levels),
+        "max_leaf_cents": hierarchies.TreeRule(F.col("exposure_cents"), F.max),
+    }
+    return hierarchies.fold_upward(read_table(spark, folder, "pool_nodes"), rules)
+
+
+HEIGHTS_AND_MAXIMA_SQL = f"""
+    {_DESCENT}
+    SELECT node_id, pool_id, max(height) AS height, max(leaf_cents) AS max_leaf_cents
+    FROM lines GROUP BY node_id, pool_id
+"""

@@ -1,6 +1,7 @@
 """Looking at the plan that Spark ran."""
 
 import io
+import uuid
 from contextlib import redirect_stdout
 
 
@@ -12,6 +13,17 @@ def final_plan(rows):
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def count_jobs(spark, action):
+    """How many Spark jobs calling `action` takes."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 # With these limits a test table of a few thousand rows is too large to broadcast, and is skewed.
 TINY_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

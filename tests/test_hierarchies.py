@@ -77,6 +77,27 @@ def test_depth_counts_nodes(spark, max_small_pool):
     assert_rows(stats, [(1, 0, 7, 4, 10, 4), (7, 0, 1, 1, None, 1)])
 
 
+def test_fold_upward_follows_the_callers_rules(spark, nodes):
+    children = children_of(nodes)
+
+    def fold(node, pool, _, value):
+        below = [fold(*child) for child in children[pool, node]]
+        if not below:
+            return 1, value, 1.0
+        heights, largest, shares = zip(*below)
+        known = [one for one in largest if one is not None]
+        return 1 + max(heights), max(known, default=None), sum(shares) / 2
+
+    rules = {
+        "height": hierarchies.TreeRule(F.lit(1), F.max, lambda height, levels: height + levels),
+        "largest": hierarchies.TreeRule(F.col("value"), F.max),
+        "halved": hierarchies.TreeRule(F.lit(1.0), F.sum, lambda part, levels: part / 2.0**levels),
+    }
+    expected = [(*row[:2], *fold(*row)) for row in nodes if climb(nodes, *row[:2])[0] == "ok"]
+    assert max(row[2] for row in expected) >= 70
+    assert_rows(hierarchies.fold_upward(spark.createDataFrame(nodes, SCHEMA), rules), expected)
+
+
 def test_fold_by_level_takes_a_rule_that_is_not_a_sum(spark):
     def bracket(child):
         return F.format_string("(%s, %s)", F.min_by(child, "node_id"), F.max_by(child, "node_id"))

@@ -60,6 +60,7 @@ CASES = [
     (ledgers.iforest_cost, ledgers.EXPECTED_DEPTHS_SQL),
     (ledgers.sequence_totals, ledgers.LEDGER_TOTALS_SQL),
     (ledgers.sequence_fold, ledgers.FLOORED_BALANCES_SQL),
+    (ledgers.sequence_fold_custom, ledgers.REVALUED_BALANCES_SQL),
     (ledgers.sequence_running_fold, ledgers.DECLINED_OVERDRAFTS_SQL),
     (ledgers.sequence_trim, ledgers.TRIMMED_LEDGERS_SQL),
     (ledgers.sequence_drop_while, ledgers.LEDGERS_FROM_FIRST_CREDIT_SQL),
@@ -68,6 +69,7 @@ CASES = [
     (pools.tree_stats, pools.TREE_STATS_SQL),
     (pools.tree_rollup, pools.EXPOSURE_ROLLUP_SQL),
     (pools.tree_fold_ordered, pools.FIRST_MINUS_LATER_SQL),
+    (pools.tree_fold_custom, pools.HEIGHTS_AND_MAXIMA_SQL),
 ]
 each_query = pytest.mark.parametrize(
     ("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES]

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from oddwood.operators import sequences
 from oddwood.operators.overdrafts import decline_overdrafts
+from oddwood.operators.sequences import Direction, FoldRule
+from oddwood.queries.ledgers import sequence_fold_custom
 from tests.comparison import assert_rows
+from tests.plans import count_jobs, final_plan
 
 
 def as_table(spark, ledgers):
@@ -110,26 +113,79 @@ def test_fold_carries_any_rule_across_blocks(table, ledgers, reverse):
     assert_rows(folded, [(key, plain(entries[::direction])) for key, entries in ledgers.items()])
 
 
-@pytest.mark.parametrize(
-    "amounts",
-    [range(-5, 50), [None, *range(-60, 50)], [-(2**40), *range(-100, 101)], [-1, 1]],
-    ids=["well funded", "always short", "rare huge debits", "often exactly zero"],
-)
-def test_overdrafts_are_declined_as_in_a_plain_replay(spark, monkeypatch, amounts):
-    monkeypatch.setattr("oddwood.operators.overdrafts._AMOUNTS_PER_PACK", 64)
-    ledgers, expected = random_ledgers(amounts), []
+def test_a_merging_fold_keeps_the_order_across_blocks_and_segments(table, ledgers):
+    def spelt(entries):
+        return ">" + "".join(f"{value or 0};" for _, value in entries)
+
+    def spell(row):
+        return F.format_string("%d;", F.coalesce(row["value"], F.lit(0)))
+
+    rule = FoldRule(spell, F.concat, F.concat)
+    both = {"forward": Direction.FORWARD, "reverse": Direction.REVERSE}
+    folded = sequences.fold_merging(table, "key", "at", F.lit(">"), rule, both, block_rows=50)
+    assert_rows(folded, [(key, spelt(rows), spelt(rows[::-1])) for key, rows in ledgers.items()])
+
+
+def test_revaluing_a_short_ledger_and_a_hot_one(spark, tmp_path):
+    draw = random.Random(2)
+    hot = [(draw.uniform(0.9, 1.1), draw.randint(1, 500)) for _ in range(20_000)]
+    steps = {1: [(2.0, 100), (0.5, 10), (3.0, -20)], 2: [(nan, 5), (None, None), (-inf, 1)], 3: hot}
+    rows = [(key, at, *step) for key, ledger in steps.items() for at, step in enumerate(ledger)]
+    schema = "account_id BIGINT, seq_no BIGINT, growth DOUBLE, amount_cents BIGINT"
+    spark.createDataFrame(rows + rows[::3], schema).write.parquet(f"{tmp_path}/postings.parquet")
+
+    def plain(ledger):
+        return functools.reduce(lambda balance, step: balance * step[0] + step[1], ledger, 0.0)
+
+    expected = [(1, 160.0, 100.0), (2, 6.0, 6.0), (3, plain(hot), plain(hot[::-1]))]
+    assert_rows(sequence_fold_custom(spark, str(tmp_path)), expected)
+
+
+def plain_replay(ledgers):
     for key, entries in ledgers.items():
         balance = 0
         for at, amount in entries:
             declined = balance + (amount or 0) < 0
             balance += 0 if declined else amount or 0
-            expected.append((key, at, amount, declined, balance))
+            yield key, at, amount, declined, balance
+
+
+@pytest.mark.parametrize(
+    "amounts",
+    [range(-5, 50), [None, *range(-60, 50)], [-(2**40), *range(-100, 101)], [-1, 1]],
+    ids=["well funded", "always short", "rare huge debits", "often exactly zero"],
+)
+def test_overdrafts_are_declined_as_in_a_plain_replay(spark, amounts):
+    ledgers = random_ledgers(amounts)
     replayed = decline_overdrafts(as_table(spark, ledgers), "key", "at", "value", piece_rows=800)
-    assert_rows(replayed, expected)
+    assert_rows(replayed, plain_replay(ledgers))
+
+
+def jobs_to_replay(spark, amounts, piece_rows):
+    ledgers = {"hot": list(enumerate(amounts))}
+    table = as_table(spark, ledgers)
+
+    def replay():
+        replayed = decline_overdrafts(table, "key", "at", "value", piece_rows)
+        assert_rows(replayed, plain_replay(ledgers))
+
+    return count_jobs(spark, replay)
+
+
+def test_jobs_do_not_grow_with_a_ledger_that_is_always_short_of_funds(spark):
+    amounts = random.Random(3).choices(range(-60, 20), k=100_000)
+    assert jobs_to_replay(spark, amounts, 1000) <= jobs_to_replay(spark, amounts[:10_000], 1000) + 2
+
+
+def test_a_ledger_that_never_forgets_its_opening_is_settled_in_stretches(spark):
+    # The first cent stays in the balance for good, and the other amounts are whole hundreds.
+    amounts = [1, *random.Random(4).choices(range(-600_000, 200_000, 100), k=2000)]
+    assert jobs_to_replay(spark, amounts, piece_rows=10) < 100
 
 
-def test_a_balance_is_carried_from_one_arrow_batch_to_the_next(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+def test_a_balance_is_carried_from_one_block_to_the_next(spark, monkeypatch):
+    monkeypatch.setattr("oddwood.functions.lists._SCAN_BLOCK", 2)
     table = as_table(spark, {"a": list(enumerate([5, -6, 1, -6, -1]))})
     replayed = decline_overdrafts(table, "key", "at", "value").select("at", "declined", "balance")
     assert_rows(replayed, [(0, False, 5), (1, True, 5), (2, False, 6), (3, False, 0), (4, True, 0)])
+    assert "Arrow" not in final_plan(replayed)
