@@ -13,6 +13,7 @@ from oddwood.jobs import anomalies, baseline, ingest, sql
 from oddwood.plans.bounded import lookup_table
 from oddwood.session import build_session
 from oddwood.sources import csv_files
+from oddwood.sources.stored import DEFAULT_BUCKETS
 from oddwood.sources.tables import NUM_FEATURES, read_table
 from oddwood.streaming import inbox
 from oddwood.streaming.balances import Balances
@@ -26,8 +27,8 @@ _STREAMS = ("ingest", "label-sums", "balances", "ranges", "refit", *_SCORING_STR
 
 
 def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fit two trees on CSV files and score every record."""
-    return anomalies.find_anomalies(spark, args.files)
+    """Fit two trees on numeric CSV files of any width, and score every record."""
+    return anomalies.find_anomalies_in_any_layout(spark, args.files)
 
 
 def _classify(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,14 +96,16 @@ def _stream_job(spark: SparkSession, args: Namespace) -> tuple[StreamJob, DataFr
         files = read_table(spark, args.tables, "credit_files")
         return LabelSums(spark, args.folder, files), inbox.watch_labels(spark, args.inbox)
     if args.job == "balances":
-        return Balances(spark, args.folder), inbox.watch_table(spark, args.inbox, "postings")
+        postings = inbox.watch_table(spark, args.inbox, "postings")
+        return Balances(spark, args.folder, args.buckets), postings
     feed = inbox.watch_table(spark, args.inbox, "application_feed")
     if args.job == "ranges":
         return FeatureRanges(spark, args.folder, NUM_FEATURES), feed
     if args.job == "refit":
-        return WeeklyRefit(spark, args.folder, ForestSettings(NUM_FEATURES)), feed
+        return WeeklyRefit(spark, args.folder, ForestSettings(NUM_FEATURES), args.buckets), feed
     forest = load_forest(spark, args.tables, args.forest)
-    return _SCORING_STREAMS[args.job](spark, args.folder, forest), feed
+    options = {"buckets": args.buckets} if args.job == "current-scores" else {}
+    return _SCORING_STREAMS[args.job](spark, args.folder, forest, **options), feed
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -144,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("--tables", default=".", help="where the forests and the delivery log are")
     stream.add_argument("--forest", default=DEFAULT_NAME)
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of the stored tables")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
     return parser
 

@@ -7,7 +7,7 @@ from oddwood.operators import numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
 from oddwood.plans.bounded import lookup_table
 from oddwood.plans.scratch import checkpoint
-from oddwood.sources.stored import KeyedTable
+from oddwood.sources.stored import DEFAULT_BUCKETS, KeyedTable
 
 
 class RecordTable:
@@ -17,7 +17,13 @@ class RecordTable:
     `arrived_at`. A file without an export time, or missing from the log, counts as the oldest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = CREDIT_LAYOUT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = CREDIT_LAYOUT,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self._layout = layout
         self._table = KeyedTable(
             spark,
@@ -26,6 +32,7 @@ class RecordTable:
             "label DOUBLE, features ARRAY<DOUBLE>",
             key=["row_ref"],
             version=["exported_at", "file_id", "line_no"],
+            buckets=buckets,
         )
 
     def load(self, lines: DataFrame, files: DataFrame) -> None:

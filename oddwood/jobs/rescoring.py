@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddwood.forest import Forest
 from oddwood.operators.ranking import latest_per_key
-from oddwood.sources.stored import KeyedTable
+from oddwood.sources.stored import DEFAULT_BUCKETS, KeyedTable
 
 _VERSION = ["sent_at", "message_id"]
 
@@ -13,7 +13,9 @@ _VERSION = ["sent_at", "message_id"]
 class ScoreTable:
     """Scores by `app_id`. The message sent last wins, with ties going to the larger id."""
 
-    def __init__(self, spark: SparkSession, path: str, forest: Forest):
+    def __init__(
+        self, spark: SparkSession, path: str, forest: Forest, buckets: int = DEFAULT_BUCKETS
+    ):
         self._forest = forest
         self._table = KeyedTable(
             spark,
@@ -22,10 +24,13 @@ class ScoreTable:
             "label DOUBLE, score DOUBLE",
             key=["app_id"],
             version=_VERSION,
+            buckets=buckets,
         )
 
     def initialise(self, applications: DataFrame) -> None:
-        """Score the applications on file, before any merge. A second call does nothing."""
+        """Score the applications on file. This does nothing once the table has any commit."""
+        if not self._table.is_new():
+            return
         scores = applications.select(
             "app_id", F.lit("kept").alias("origin"), "label", self._forest.score().alias("score")
         )
@@ -45,6 +50,10 @@ class ScoreTable:
         scored = changes.withColumns({"origin": origin, "score": self._forest.score()})
         self._table.upsert(scored.drop("stored", "features"))
 
+    def compact(self) -> None:
+        """Write a snapshot, after which all earlier commits may be expired."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """`app_id`, `label`, `score`, and the `origin`: 'kept', 'updated' or 'inserted'."""
         return self._table.read().drop(*_VERSION)

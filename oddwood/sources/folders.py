@@ -23,6 +23,12 @@ class Folder:
         entries = self._files.globStatus(self._to_path(self._path, pattern))
         return sorted(entry.getPath().getName() for entry in entries or ())
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each entry that matches, by its name."""
+        entries = self._files.globStatus(self._to_path(self._path, pattern))
+        paths = [entry.getPath() for entry in entries or ()]
+        return {path.getName(): self._files.getContentSummary(path).getLength() for path in paths}
+
     def add_marker(self, name: str) -> None:
         """Create an empty file. With no content to write, it appears whole or not at all."""
         self._files.create(self._to_path(self._path, name), False).close()

@@ -2,20 +2,29 @@
 
 Every write goes to a new folder under `data/`, and counts only once an empty marker file under
 `commits/` names it. So readers never see half a write, nothing is overwritten, and a write that
-is repeated under the same name is skipped. A table takes one writer at a time.
+is repeated under the same name is skipped. A table takes one writer at a time, and a second one
+is refused.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oddwood.operators.ranking import latest_per_key
 from oddwood.sources.folders import Folder
 
-_ADDITION, _SNAPSHOT = "add", "snapshot"
+DEFAULT_BUCKETS = 8
+
+_ADDITION, _SNAPSHOT, _MERGE = "add", "snapshot", "merge"
+_BUCKET = "_bucket"
+# Older rows are rewritten only once the newer ones of their bucket reach this share of their size.
+_MERGE_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -25,13 +34,22 @@ class _Commit(NamedTuple):
     data: str
 
 
+class _Run(NamedTuple):
+    """What one commit wrote into one bucket."""
+
+    number: str
+    path: str
+    size: int
+    is_unique: bool
+
+
 class StoredTable:
     """A table with the given DDL schema that changes by named, all-or-nothing commits."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._log = Folder(spark, f"{path}/commits")
         self._seen: list[_Commit] = []
 
@@ -45,7 +63,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The content as of now; later commits do not change the returned DataFrame."""
-        return self._scan(self._live_commits())
+        return self._scan(map(self._data_path, self._live_commits()))
+
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self._commits()
 
     def _commits(self) -> list[_Commit]:
         """The log. A stream makes it long, so markers that were seen are not fetched again."""
@@ -61,27 +83,40 @@ class StoredTable:
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        paths = [f"{self._path}/data/{commit.data}" for commit in commits]
+    def _data_path(self, commit: _Commit) -> str:
+        return f"{self._path}/data/{commit.data}"
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _commit(self, rows: DataFrame, kind: str, name: str) -> None:
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a commit name holds only letters, digits, _ and -, not {name!r}")
         if any(commit.name == name for commit in self._commits()):
             return
         commit = _Commit(self._next_number(), kind, name, uuid.uuid4().hex)
-        rows.write.parquet(f"{self._path}/data/{commit.data}")
-        self._log.add_marker(".".join(commit))
+        self._writer(rows).parquet(self._data_path(commit))
+        marker, same_number = ".".join(commit), f"{commit.number}.*"
+        if not self._log.names(same_number):
+            self._log.add_marker(marker)
+        if self._log.names(same_number) != [marker]:
+            raise RuntimeError(f"another writer has made commit {commit.number} of {self._path}")
 
 
 class KeyedTable(StoredTable):
     """A stored table with one row per key: that with the highest version, null being lowest.
 
-    An upsert writes only the changed rows, so its cost does not depend on the table's size, and
-    reading picks each key's winner. After `compact_after` upserts the winners are written out as
-    a snapshot. Upserts may come in any order and hold a key many times, whereas the rows given
-    to `replace` must already be unique.
+    An upsert writes only the changed rows, and reading picks each key's winner. Rows lie in hash
+    buckets of `bucket_by`, by default the whole key, so that looking up some keys reads only their
+    buckets. A bucket that has gathered `compact_after` writes is compacted on its own, and its
+    older rows are rewritten only when the changes amount to a fair share of them.
+
+    The number of `buckets` is fixed for the life of the table; aim at a gigabyte or so in each.
+    Upserts may come in any order and hold a key many times, whereas the rows given to `replace`
+    must already be unique.
     """
 
     def __init__(
@@ -92,42 +127,89 @@ class KeyedTable(StoredTable):
         key: Sequence[str],
         version: Sequence[str],
         compact_after: int = 24,
+        buckets: int = DEFAULT_BUCKETS,
+        bucket_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self._key = list(key)
         self._version = list(version)
         self._compact_after = compact_after
+        self._buckets = buckets
+        self._bucket_by = list(bucket_by or key)
+        self._sizes: dict[_Commit, dict[str, int]] = {}
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Merge `rows` in. Giving a name lets a rerun skip work that was already done."""
         self.append(rows, name or uuid.uuid4().hex)
-        if sum(commit.kind == _ADDITION for commit in self._live_commits()) >= self._compact_after:
-            self.compact()
+        by_oldest = defaultdict(list)
+        for runs in self._runs().values():
+            if len(runs) >= self._compact_after and (merged := _worth_merging(runs)):
+                by_oldest[merged[0].number] += merged
+        for oldest, runs in by_oldest.items():
+            self._commit(self._latest(self._rows_of(runs)), _MERGE + oldest, uuid.uuid4().hex)
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, which is then read without a shuffle."""
+        """Write all current rows as a snapshot, which is then read without a shuffle."""
         self.replace(self.read(), uuid.uuid4().hex)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns occur in `matching`."""
-        commits = self._live_commits()
-        snapshots = [commit for commit in commits if commit.kind == _SNAPSHOT]
-        upserts = commits[len(snapshots) :]
+        """The current rows, or only those whose `bucket_by` columns occur in `matching`."""
+        by_bucket = self._runs()
         if matching is not None:
-            rows = self._scan(commits)
+            wanted = matching.select(self._bucket()).distinct().collect()
+            rows = self._rows_of(run for (bucket,) in wanted for run in by_bucket[bucket])
             matched = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
             return self._latest(matched.repartition(*self._key))
+
+        settled = {runs[0] for runs in by_bucket.values() if runs[0].is_unique}
+        upserts = [run for runs in by_bucket.values() for run in runs if run not in settled]
+        snapshot, changes = self._rows_of(settled), self._rows_of(upserts)
         if not upserts:
-            return self._scan(snapshots)
-        if not snapshots:
-            return self._latest(self._scan(upserts))
+            return snapshot
+        if not settled:
+            return self._latest(changes)
 
         # While the changes are few, Spark broadcasts their keys and the snapshot is not shuffled.
-        snapshot, changes = self._scan(snapshots), self._scan(upserts)
         changed = changes.select(*self._key).distinct()
         same_key = [snapshot[name].eqNullSafe(changed[name]) for name in self._key]
         contested = snapshot.join(changed, same_key, "left_semi").union(changes)
         return snapshot.join(changed, same_key, "left_anti").union(self._latest(contested))
 
+    def _bucket(self) -> Column:
+        values = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
+        number = F.pmod(F.xxhash64(*values), F.lit(self._buckets))
+        return F.concat(number.cast("string"), F.lit(f"-of-{self._buckets}"))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        bucketed = rows.withColumn(_BUCKET, self._bucket())
+        return bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+
+    def _runs(self) -> dict[str, list[_Run]]:
+        """Each bucket's runs, oldest first. A merge replaces those from the number it names."""
+        runs = defaultdict(list)
+        for commit in self._live_commits():
+            folder = self._data_path(commit)
+            if commit not in self._sizes:
+                self._sizes[commit] = Folder(self._spark, folder).sizes(f"{_BUCKET}=*")
+            for name, size in self._sizes[commit].items():
+                if not name.endswith(f"-of-{self._buckets}"):
+                    raise ValueError(f"{self._path} does not have {self._buckets} buckets: {name}")
+                own = runs[name.removeprefix(f"{_BUCKET}=")]
+                if commit.kind.startswith(_MERGE):
+                    own[:] = [run for run in own if run.number < commit.kind.removeprefix(_MERGE)]
+                own.append(_Run(commit.number, f"{folder}/{name}", size, commit.kind != _ADDITION))
+        return runs
+
+    def _rows_of(self, runs: Iterable[_Run]) -> DataFrame:
+        return self._scan(run.path for run in runs)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._version)
+
+
+def _worth_merging(runs: list[_Run]) -> list[_Run]:
+    """The runs from the oldest one that is not much larger than all later ones together."""
+    for first, run in enumerate(runs):
+        if sum(later.size for later in runs[first + 1 :]) >= _MERGE_SHARE * run.size:
+            return runs[first:]
+    return []

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddwood.operators.sequences import merge_runs
-from oddwood.sources.stored import KeyedTable
+from oddwood.plans.scratch import Workspace
+from oddwood.sources.stored import DEFAULT_BUCKETS, KeyedTable
 from oddwood.streaming.job import StreamJob
 
-# A page spans 2^10 sequence numbers. The other 54 bits are merged in three steps of 18.
+# A page spans 2^10 sequence numbers and a chapter 2^14 pages. The other 40 bits take three steps.
 _PAGE_BITS = 10
-_MERGE_SHIFTS = (0, 18, 36)
+_CHAPTER_BITS = 14
+_MERGE_SHIFTS = (0, 14, 28)
+
+_RUN = "length BIGINT, last BIGINT, total BIGINT, lowest BIGINT, highest BIGINT"
+_CHAPTER = ["account_id", "chapter"]
 
 
 class Balances(StreamJob):
@@ -18,18 +23,29 @@ class Balances(StreamJob):
 
     A late posting changes everything after it, so postings must be remembered. They are held in
     streaming state by page, which bounds a state row however long the ledger is. A batch
-    summarises the pages it touched, and rebuilds their accounts' balances from page summaries.
+    summarises the pages it touched, rebuilds their chapters from page summaries, and their
+    accounts from chapter summaries. It reads only the stored buckets that hold those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self._pages = KeyedTable(
             spark,
             f"{folder}/pages",
-            "account_id BIGINT, page BIGINT, length INT, last BIGINT, total BIGINT, "
-            "lowest BIGINT, highest BIGINT",
-            key=["account_id", "page"],
+            f"account_id BIGINT, chapter BIGINT, page BIGINT, {_RUN}",
+            key=[*_CHAPTER, "page"],
+            version=["length"],
+            buckets=buckets,
+            bucket_by=_CHAPTER,
+        )
+        self._chapters = KeyedTable(
+            spark,
+            f"{folder}/chapters",
+            f"account_id BIGINT, chapter BIGINT, {_RUN}",
+            key=_CHAPTER,
             version=["length"],
+            buckets=buckets,
+            bucket_by=["account_id"],
         )
         self._balances = KeyedTable(
             spark,
@@ -37,6 +53,7 @@ class Balances(StreamJob):
             "account_id BIGINT, n_postings BIGINT, last_seq_no BIGINT, balance_cents BIGINT",
             key=["account_id"],
             version=["n_postings"],
+            buckets=buckets,
         )
 
     def read(self) -> DataFrame:
@@ -48,8 +65,9 @@ class Balances(StreamJob):
         pages = stream.groupBy("account_id", page).agg(F.collect_set(posting).alias("postings"))
         summaries = pages.select(
             "account_id",
+            F.shiftright("page", _CHAPTER_BITS).alias("chapter"),
             "page",
-            F.size("postings").alias("length"),
+            F.size("postings").cast("long").alias("length"),
             F.array_max("postings.seq_no").alias("last"),
             _running_sum_extremes(F.sort_array("postings")["amount"]).alias("run"),
         )
@@ -57,20 +75,21 @@ class Balances(StreamJob):
         return {"balances": changes.foreachBatch(self._update)}
 
     def _update(self, changed_pages: DataFrame, _: int) -> None:
-        changed_pages.persist()
-        try:
+        with Workspace(self._spark) as workspace:
+            changed_pages = workspace.stage(changed_pages)
             self._pages.upsert(changed_pages)
-            pages = self._pages.read(matching=changed_pages.select("account_id"))
-            levels = {f"range_{bits}": F.shiftright("page", bits) for bits in _MERGE_SHIFTS}
-            balances = merge_runs(pages.withColumns(levels), "account_id", list(levels)).select(
+            pages = self._pages.read(matching=changed_pages.select(*_CHAPTER))
+            self._chapters.upsert(merge_runs(pages, _CHAPTER, ["page"]).drop("forward", "reverse"))
+            chapters = self._chapters.read(matching=changed_pages.select("account_id"))
+            levels = {f"range_{bits}": F.shiftright("chapter", bits) for bits in _MERGE_SHIFTS}
+            accounts = merge_runs(chapters.withColumns(levels), ["account_id"], list(levels))
+            balances = accounts.select(
                 "account_id",
                 F.col("length").alias("n_postings"),
                 F.col("last").alias("last_seq_no"),
                 F.col("forward").alias("balance_cents"),
             )
             self._balances.upsert(balances)
-        finally:
-            changed_pages.unpersist()
 
 
 def _running_sum_extremes(amounts: Column) -> Column:

@@ -4,16 +4,20 @@ None uses a watermark, because that would drop late messages. Running counts onl
 they serve as the version of a stored row, and storing a batch twice changes nothing.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddwood.forest import Forest
 from oddwood.forest.monitoring import is_alert
+from oddwood.functions.isolation import anomaly_score
 from oddwood.operators.profiling import feature_ranges
 from oddwood.operators.ranking import latest_per_key
-from oddwood.sources.stored import KeyedTable
-from oddwood.streaming.job import StreamJob, drop_replays
+from oddwood.sources.stored import DEFAULT_BUCKETS, KeyedTable
+from oddwood.streaming.job import StreamJob, drop_replays, thin_out_replays
 
 
 def _upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -21,6 +25,24 @@ def _upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter
     return changes.foreachBatch(lambda batch, _: table.upsert(batch))
 
 
+def _score_once(messages: DataFrame, forest: Forest) -> DataFrame:
+    """`drop_replays`, with `score` in place of `features`. One pass through Python does both."""
+
+    def thin_out_and_measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in thin_out_replays(batches):
+            mean_paths = forest.mean_paths_of(batch["features"])
+            yield batch.drop_columns("features").append_column("mean_path", mean_paths)
+
+    schema = messages.drop("features").withColumn("mean_path", F.lit(None).cast("double")).schema
+    return (
+        messages.withColumn("features", F.when(forest.accepts(), F.col("features")))
+        .mapInArrow(thin_out_and_measure, schema)
+        .withColumn("score", anomaly_score(F.col("mean_path"), forest.typical_path))
+        .drop("mean_path")
+        .dropDuplicates(["message_id"])
+    )
+
+
 class MessageScores(StreamJob):
     """Appends one score per message. A message with broken features scores null."""
 
@@ -33,9 +55,8 @@ class MessageScores(StreamJob):
         return self._read_appended("scores", schema)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        score = self._forest.score().alias("score")
-        scores = stream.select("message_id", "app_id", "sent_at", score)
-        return {"scores": self._append_to("scores", drop_replays(scores))}
+        messages = stream.select("message_id", "app_id", "sent_at", "features")
+        return {"scores": self._append_to("scores", _score_once(messages, self._forest))}
 
 
 class CurrentScores(StreamJob):
@@ -43,7 +64,9 @@ class CurrentScores(StreamJob):
 
     _VERSION = ("sent_at", "message_id")
 
-    def __init__(self, spark: SparkSession, folder: str, forest: Forest):
+    def __init__(
+        self, spark: SparkSession, folder: str, forest: Forest, buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(spark, folder)
         self._forest = forest
         self._scores = KeyedTable(
@@ -52,6 +75,7 @@ class CurrentScores(StreamJob):
             "app_id BIGINT, message_id BIGINT, sent_at TIMESTAMP_NTZ, label DOUBLE, score DOUBLE",
             key=["app_id"],
             version=self._VERSION,
+            buckets=buckets,
         )
 
     def read(self) -> DataFrame:
@@ -80,6 +104,7 @@ class DailyAlerts(StreamJob):
             "n_alerts BIGINT, max_score DOUBLE",
             key=["lender_id", "sent_day"],
             version=["n_messages"],
+            buckets=1,
         )
 
     def read(self) -> DataFrame:
@@ -87,9 +112,9 @@ class DailyAlerts(StreamJob):
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sent_day = F.col("sent_at").cast("date").alias("sent_day")
-        score = self._forest.score().alias("score")
+        messages = stream.select("message_id", "lender_id", sent_day, "features")
         days = (
-            drop_replays(stream.select("message_id", "lender_id", sent_day, score))
+            _score_once(messages, self._forest)
             .groupBy("lender_id", "sent_day")
             .agg(
                 F.count("*").alias("n_messages"),
@@ -114,6 +139,7 @@ class FeatureRanges(StreamJob):
             "col_mean DOUBLE",
             key=["feature_no"],
             version=["n_rows"],
+            buckets=1,
         )
 
     def read(self) -> DataFrame:

@@ -82,15 +82,16 @@ def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 
 
 def drop_replays(messages: DataFrame) -> DataFrame:
-    """Let each `message_id` through once, however late its copies come.
+    """Let each `message_id` through once, however late its copies come."""
+    return messages.mapInArrow(thin_out_replays, messages.schema).dropDuplicates(["message_id"])
 
-    Streaming deduplication has no map-side step. Copies are thinned out within each task first,
-    so that a flood of one message does not all land on the task that holds its state.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+def thin_out_replays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one row per `message_id` of each batch.
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+    Streaming deduplication has no map-side step. Without this one, a flood of one message would
+    all land on the task that holds its state.
+    """
+    for batch in batches:
+        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

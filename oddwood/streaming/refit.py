@@ -11,7 +11,7 @@ from oddwood.forest.many import score_by_name
 from oddwood.forest.settings import MIN_TRAINING_ROWS, ForestSettings
 from oddwood.forest.training import MODEL_SCHEMA, fit_model_per_name
 from oddwood.functions.numbers import is_valid_vector
-from oddwood.sources.stored import KeyedTable, StoredTable
+from oddwood.sources.stored import DEFAULT_BUCKETS, KeyedTable, StoredTable
 from oddwood.streaming.job import StreamJob, drop_replays
 
 _WEEK = timedelta(days=7)
@@ -26,7 +26,13 @@ class WeeklyRefit(StreamJob):
     fitted again and the next one rescored, so the result never depends on how batches were cut.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: ForestSettings):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: ForestSettings,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         super().__init__(spark, folder)
         self._settings = settings
         self._messages: dict[date, StoredTable] = {}
@@ -38,6 +44,7 @@ class WeeklyRefit(StreamJob):
             "message_id BIGINT, week_start DATE, n_train BIGINT, score DOUBLE",
             key=["message_id"],
             version=["n_train"],
+            buckets=buckets,
         )
 
     def read(self) -> DataFrame:

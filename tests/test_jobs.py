@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from oddwood import cli
 from oddwood.classifier import ClassifierSettings
-from oddwood.forest import load_forest
+from oddwood.forest import ForestSettings, fit_forest, load_forest, model
 from oddwood.jobs import anomalies, baseline, ingest, sql
 from oddwood.jobs.deliveries import RecordTable
 from oddwood.jobs.rescoring import ScoreTable
@@ -60,10 +60,10 @@ def test_the_numeric_load(spark, small_folder, tmp_path, capsys):
 
 
 def test_the_label_sum_reads_quotes_and_skips_text(spark, small_folder, capsys):
-    assert_rows(sql.sum_labels(spark, small_folder), [(3.0, 5)])
+    assert_rows(sql.sum_labels(spark, small_folder, SMALL_LAYOUT), [(3.0, 5)])
     assert "DNA: string" in capsys.readouterr().err
     statement = "SELECT sum(try_cast(income AS DOUBLE)) FROM credit"
-    assert_rows(sql.run_statement(spark, small_folder, statement), [(9100.0,)])
+    assert_rows(sql.run_statement(spark, small_folder, statement, SMALL_LAYOUT), [(9100.0,)])
 
 
 def test_files_are_read_by_their_own_headers(spark, tmp_path):
@@ -158,7 +158,7 @@ def test_merges_can_be_split_interrupted_and_repeated(
     table.merge(feed)
 
     def rows_ever_scored():
-        return spark.read.parquet(f"{tmp_path}/data/*").count()
+        return spark.read.parquet(f"{tmp_path}/data", recursiveFileLookup=True).count()
 
     before = rows_ever_scored()
     table.merge(feed)
@@ -166,12 +166,41 @@ def test_merges_can_be_split_interrupted_and_repeated(
     assert_matches_sql(table.read(), scoring.MERGED_SCORES_SQL, odd_folder)
 
 
+def test_initialising_again_after_old_commits_expired_keeps_the_merges(spark, odd_folder, tmp_path):
+    forest, rows = load_forest(spark, odd_folder), read_table(spark, odd_folder, "applications")
+    table = ScoreTable(spark, str(tmp_path), forest)
+    table.initialise(rows)
+    table.merge(read_table(spark, odd_folder, "application_feed"))
+    table.compact()
+    for marker in sorted(tmp_path.glob("commits/[0-9]*"))[:-1]:
+        marker.unlink()
+    reopened = ScoreTable(spark, str(tmp_path), forest)
+    reopened.initialise(rows)
+    assert_matches_sql(reopened.read(), scoring.MERGED_SCORES_SQL, odd_folder)
+
+
+def test_a_forest_too_large_to_ship_is_still_saved_and_applied(
+    spark, odd_folder, tmp_path, monkeypatch
+):
+    rows, settings = read_table(spark, odd_folder, "applications"), ForestSettings(10, num_trees=10)
+
+    def scores(name):
+        paths = f"{tmp_path}/{name}/model", f"{tmp_path}/{name}/scores"
+        return anomalies.fit_save_score(rows, ["app_id"], settings, *paths)
+
+    expected = scores("shipped").collect()
+    monkeypatch.setattr(model, "MAX_SHIPPED_NODES", 20)
+    assert_rows(scores("shuffled"), expected)
+    with pytest.raises(model.ForestTooLarge, match="could grow"):
+        fit_forest(rows, ["app_id"], ForestSettings(10, num_trees=500, sample_size=16_384))
+
+
 def test_the_command_line(spark, odd_folder, tmp_path, capsys):
     folder = write_files(tmp_path / "in", {1: [HEADER, record("first")], 2: [HEADER, "junk"]})
-    model, rows = f"{tmp_path}/model", f"{odd_folder}/applications.parquet"
-    cli.main(["fit", rows, model, f"{tmp_path}/fitted", "--key", "app_id", "--trees", "3"])
-    assert load_forest(spark, model).num_trees == 3
-    cli.main(["score", folder, model, f"{tmp_path}/scores"])
+    saved, rows = f"{tmp_path}/model", f"{odd_folder}/applications.parquet"
+    cli.main(["fit", rows, saved, f"{tmp_path}/fitted", "--key", "app_id", "--trees", "3"])
+    assert load_forest(spark, saved).num_trees == 3
+    cli.main(["score", folder, saved, f"{tmp_path}/scores"])
     assert "first" in capsys.readouterr().out
     cli.main(["load", folder, f"{tmp_path}/loaded", "--whole-files", "--output", f"{tmp_path}/log"])
     verdicts = spark.read.parquet(f"{tmp_path}/log")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -64,3 +66,46 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, tmp_path):
     table.compact()
     assert_rows(table.read(), [(1, 2, "b")])
     assert "Exchange" not in final_plan(table.read())
+
+
+def test_a_second_writer_is_refused(spark, tmp_path, monkeypatch):
+    slow, quick = (StoredTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+
+    def overtaken(rows):
+        quick.append(spark.range(1), "quick")
+        return rows.write
+
+    monkeypatch.setattr(slow, "_writer", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        slow.append(spark.range(5), "slow")
+    assert_rows(slow.read(), [(0,)])
+
+
+def test_small_changes_touch_one_bucket_and_leave_its_old_rows_alone(spark, tmp_path):
+    def rows(count, version):
+        columns = ["int(id) AS key", f"{version} AS version", "md5(string(id)) AS value"]
+        return spark.range(count).selectExpr(*columns)
+
+    def opened(**options):
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], 3, **options)
+
+    def buckets_of(files):
+        return {re.search("_bucket=[^/]+", str(file))[0] for file in files}
+
+    table = opened()
+    table.replace(rows(40_000, 0), "start")
+    old_files = set(tmp_path.rglob("*.parquet"))
+    for version in range(1, 5):
+        table.upsert(rows(1, version))
+    looked_up = table.read(matching=spark.range(1).toDF("key"))
+    assert_rows(looked_up.drop("value"), [(0, 4)])
+    (written,) = buckets_of(set(tmp_path.rglob("*.parquet")) - old_files)
+    assert buckets_of(looked_up.inputFiles()) == {written}
+    assert len(opened().read().inputFiles()) == len(old_files) + 1
+
+    table.upsert(rows(20_000, 2))
+    still_read = "".join(opened().read().inputFiles())
+    assert buckets_of(file for file in old_files if str(file) not in still_read) == {written}
+    assert_rows(opened().read().groupBy("version").count(), [(0, 20_000), (2, 19_999), (4, 1)])
+    with pytest.raises(ValueError, match="3 buckets"):
+        opened(buckets=3).read()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oddwood.forest import ForestSettings, fit_forest, load_forest
 from oddwood.operators import numeric_csv
 from oddwood.operators.profiling import feature_ranges
+from oddwood.sources.stored import StoredTable
 from oddwood.sources.tables import read_table
 from oddwood.streaming import inbox
 from oddwood.streaming.balances import Balances
@@ -144,6 +145,29 @@ def test_late_postings_take_their_place(spark, folder, replay):
     assert_rows(replay(Balances(spark, folder), "postings", crash_after=1), expected)
 
 
+def test_a_batch_of_one_posting_reads_and_writes_one_bucket_of_each_table(
+    spark, folder, arrivals, tmp_path, monkeypatch
+):
+    def deliver(count, seq_no):
+        columns = ["id AS account_id", f"{seq_no}L AS seq_no", "5L AS amount_cents"]
+        spark.range(count).selectExpr(*columns).write.mode("append").parquet(str(arrivals))
+        job.catch_up(inbox.watch_table(spark, str(arrivals), "postings"))
+        return set(tmp_path.glob("job/*/data/*/_bucket=*"))
+
+    def recording(table, paths):
+        paths = list(paths)
+        scanned.update((path.split("/")[-4], path.split("/")[-1]) for path in paths)
+        return scan(table, paths)
+
+    job, scanned, scan = Balances(spark, folder), set(), StoredTable._scan
+    before = deliver(200, seq_no=1)
+    monkeypatch.setattr(StoredTable, "_scan", recording)
+    written = deliver(1, seq_no=2) - before
+    assert sorted(table for table, _ in scanned) == ["chapters", "pages"]
+    assert (len(before), len(written)) == (3 * 8, 3)
+    assert_rows(job.read().where("account_id < 2"), [(0, 2, 2, 10), (1, 1, 1, 5)])
+
+
 @pytest.mark.parametrize("order_by", ["received_at", None], ids=["in order", "with stragglers"])
 def test_each_week_is_scored_by_the_week_before(spark, folder, replay, messages, order_by):
     settings = ForestSettings(10, num_trees=20)
