@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.llm.expressions import let, record, substrings, totals_before
+from oddwood.functions.lists import let, record
+from oddwood.llm.expressions import substrings, totals_before
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 

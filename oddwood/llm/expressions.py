@@ -1,55 +1,21 @@
-"""Column expressions on lists and spans that stay fast for lists of any length."""
+"""Column expressions on spans of text, and a way to carry a caller's columns along."""
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Combine = Callable[[Column, Column], Column]
+from oddwood.functions.lists import Combine, let, states_before
 
 ROW = "row"
 
-_SCAN_BLOCK = 256
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def record(**fields: Column) -> Column:
-    """A struct with the given fields."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def totals_before(values: Column, combine: Combine = operator.add) -> Column:
-    """For each integer of a list, all earlier ones combined, starting from 0.
-
-    `aggregate` copies the list that it builds at every step. Working in blocks keeps those copies
-    short, so `combine` has to be associative.
-    """
-    zero = F.lit(0).cast("long")
-
-    def scan(items: Column, start: Column) -> Column:
-        def extend(done: Column, item: Column) -> Column:
-            return F.concat(done, F.array(combine(F.element_at(done, -1), item)))
-
-        first = F.array(start).cast("array<bigint>")
-        return F.slice(F.aggregate(items, first, extend), 1, F.size(items))
-
-    def total(items: Column) -> Column:
-        return F.aggregate(items, zero, lambda so_far, item: combine(so_far, item))
-
-    def in_blocks(items: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_SCAN_BLOCK))
-        return F.transform(starts, lambda start: F.slice(items, start, _SCAN_BLOCK))
-
-    def scan_blocks(blocks: Column) -> Column:
-        return F.flatten(F.zip_with(blocks, scan(F.transform(blocks, total), zero), scan))
-
-    return let(let(values, in_blocks), scan_blocks)
+    """For each integer of a list, all earlier ones combined, starting from 0."""
+    return states_before(values, F.lit(0), combine)
 
 
 def substrings(text: Column, spans: Column) -> Column:

@@ -19,7 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.llm.expressions import let, record, substrings, totals_before
+from oddwood.functions.lists import let, record
+from oddwood.llm.expressions import substrings, totals_before
 from oddwood.llm.pii_labelers import KINDS, LABELERS, TRAITS, candidates
 from oddwood.plans.evaluation import computed_once
 from oddwood.plans.scratch import checkpoint

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddwood.llm.expressions import let, record, totals_before
+from oddwood.functions.lists import let, record
+from oddwood.llm.expressions import totals_before
 
 CONTEXT_CHARS = 40
 

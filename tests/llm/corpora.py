@@ -36,7 +36,7 @@ def prose(count, seed, **options):
 def documents(spark, rows):
     """A documents table from rows of `(doc_id, text)`, optionally followed by lang and source."""
     padded = [(*row, None, None)[:4] for row in rows]
-    return spark.createDataFrame([(*row, row[1] and len(row[1]) or 0) for row in padded], DOC_SCHEMA)
+    return spark.createDataFrame([(*row, len(row[1] or "")) for row in padded], DOC_SCHEMA)
 
 
 def with_clashing_columns(rows):

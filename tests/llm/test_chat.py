@@ -85,7 +85,8 @@ def test_attachments_become_numbered_placeholders(spark):
         "<|im_start|>assistant<|im_sep|>Not &#60;|image_9|><|document_3|>!<|image_4|><|im_end|>"
         "<|im_start|>user<|im_sep|><|im_end|>"
     )
-    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["Not &#60;|image_9|>", "!"]
+    learnt = [row.formatted[start:end] for start, end in row.loss_spans]
+    assert learnt == ["Not &#60;|image_9|>", "!"]
     assert [(it.number, it.type, it.uri, it.turn, it.tokens) for it in row.attachments] == [
         (1, "image", "a.png", 0, 6),
         (2, "audio", "b.wav", 0, 26),

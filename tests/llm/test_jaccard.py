@@ -71,7 +71,7 @@ def test_components_across_tiny_shards_match_brute_force(spark, monkeypatch, sim
 def test_every_link_between_sets_is_listed_once(spark):
     rows, similarity = drifting_texts(7), Similarity(3, 0.9)
     links, members = jaccard.similar_pairs(documents(spark, rows), similarity, 1000)
-    sets = {set_id: shingle_set(rows[doc_id][1], 3) for doc_id, set_id in members.collect() if set_id}
+    sets = {key: shingle_set(rows[doc_id][1], 3) for doc_id, key in members.collect() if key}
     assert len(set(sets.values())) == len(sets)
     expected = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))

@@ -36,7 +36,8 @@ def test_held_out_documents_are_labelled_well_and_kept(spark, tables):
 def test_odd_texts_get_a_defined_result(spark, examples):
     model = train_language_model(with_clashing_columns(examples), QUICK)
     assert model.languages == ("aa", "bb")
-    mostly_second = " ".join(prose(n, 0, syllables=SYLLABLES[k]) for k, n in (("aa", 5000), ("bb", 10**5)))
+    lengths = {"aa": 5000, "bb": 100_000}
+    mostly_second = " ".join(prose(n, 0, syllables=SYLLABLES[key]) for key, n in lengths.items())
     rows = [(1, None), (2, ""), (3, "12 34 — !"), (4, "日本語の文章です"), (5, mostly_second, "aa")]
     rows += [(None, "Kalo minu kate.")] * 2
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS Score")

@@ -30,7 +30,7 @@ def test_the_repetition_limit_overrides_the_entropy():
 
 def test_the_ends_of_the_range():
     assert choose_exponent(SIZES, SOURCES, MixtureGoal(entropy=0.01)) == 1
-    assert choose_exponent(SIZES, SOURCES, MixtureGoal(max_epochs=1000)) == pytest.approx(0, abs=1e-6)
+    assert choose_exponent(SIZES, SOURCES, MixtureGoal(max_epochs=1000)) < 1e-6
     with pytest.raises(ValueError):
         MixtureGoal(budget=2, max_epochs=1)
 

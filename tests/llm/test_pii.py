@@ -69,7 +69,8 @@ def test_the_sample_matches_plain_patterns_without_python_or_a_shuffle(spark, ta
 
 
 def test_random_mixtures_match_plain_patterns(spark, tmp_path):
-    bits = [*"@..--  ++()_%a0192😀\n", "a@b.c", "255", "256", "0007", "1.2.", "4111111111111111", "5555"]
+    bits = [*"@..--  ++()_%a0192😀\n", "a@b.c", "255", "256", "0007", "1.2."]
+    bits += ["4111111111111111", "5555"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(bits, k=draw.randint(1, 60))) for _ in range(4000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8", "é😀 a@b.c " * 700]
@@ -106,12 +107,12 @@ def test_votes_add_spans_and_leave_harmless_text_alone(spark):
 
 
 def test_very_long_texts_take_neither_the_stack_nor_quadratic_time(spark):
-    texts = ["1" * 300_000, "1 " * 200_000, "a" * 500_000 + "@ 1", "Ab" * 200_000, "+1" + " " * 10**5]
+    texts = ["1" * 300_000, "1 " * 200_000, "a" * 500_000 + "@ 1", "Ab" * 200_000]
+    texts.append("+1" + " " * 100_000)
     rows = list(enumerate([*texts, "a@" + "b." * 100_000 + "c", "é a@b.co " * 30_000]))
     expected = [*texts, "[EMAIL]", "é [EMAIL] " * 30_000]
-    assert dict(redacted(documents(spark, rows)).select("doc_id", "text").collect()) == dict(
-        enumerate(expected)
-    )
+    found = redacted(documents(spark, rows)).select("doc_id", "text").collect()
+    assert [text for _, text in sorted(found)] == expected
 
 
 def test_an_empty_table_leaves_the_prior(spark):

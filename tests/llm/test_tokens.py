@@ -71,13 +71,15 @@ def test_odd_rows_round_trip_and_the_files_are_plain_arrays(spark, tmp_path):
 
     stored = read_token_files(spark, path).orderBy("start").collect()
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
-    assert sorted(found, key=str) == sorted([(i, plain_ids(tokenizer, t)) for i, t in rows], key=str)
+    expected = [(doc_id, plain_ids(tokenizer, text)) for doc_id, text in rows]
+    assert sorted(found, key=str) == sorted(expected, key=str)
     assert [doc_id for doc_id, _ in found] == [None, *sorted(i for i, _ in rows if i is not None)]
 
     flat, starts = [], []
     for shard in read_manifest(spark, path).orderBy("position").collect():
         flat += np.memmap(f"{path}/{shard.shard}.tokens", "<u2", "r").tolist()
-        starts += (np.memmap(f"{path}/{shard.shard}.offsets", "<u8", "r")[:-1] + shard.base).tolist()
+        offsets = np.memmap(f"{path}/{shard.shard}.offsets", "<u8", "r")
+        starts += (offsets[:-1] + shard.base).tolist()
     assert flat == [token for _, ids in found for token in ids]
     assert starts == [row.start for row in stored]
 

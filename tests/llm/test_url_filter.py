@@ -22,10 +22,10 @@ def linking_to(*hosts):
 @pytest.mark.parametrize("max_bytes", [bounded.MAX_BROADCAST_BYTES, 0])
 def test_the_longest_fitting_rule_decides(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", max_bytes)
-    deep = "a." * 50_000 + "com"
+    deep, site = "a." * 50_000 + "com", "www.example.com"
     cases = [
         ("http://A.Example.COM/en/1?x=/y", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("https://m.www.example.com/en/#t", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (f"https://m.{site}/en/#t", f"m.{site}", "/en/", f"{site}/en/", "allow"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("https://example.com?u=http://b.net/es/", "example.com", "", None, "allow"),
@@ -77,10 +77,11 @@ def test_page_rank_solves_the_linear_system(spark):
     expected = np.linalg.solve(np.eye(30) - 0.5 * steps.T, 0.5 * seeds)
 
     edges = [("s", *edge) for edge in np.argwhere(adjacent).tolist()]
+    masses = [("s", 0, 1.0), ("s", 1, 0.5)]
     with Workspace(spark) as workspace:
         scores = personalised_page_rank(
             spark.createDataFrame(edges, "signal STRING, host INT, target INT"),
-            spark.createDataFrame([("s", 0, 1.0), ("s", 1, 0.5)], "signal STRING, host INT, mass DOUBLE"),
+            spark.createDataFrame(masses, "signal STRING, host INT, mass DOUBLE"),
             workspace,
             damping=0.5,
         )
@@ -91,7 +92,8 @@ def test_page_rank_solves_the_linear_system(spark):
 def test_without_pages_or_without_rules(spark):
     pages = spark.createDataFrame([(1, "http://a.org/", linking_to("b.org"))], PAGES)
     assert judge_urls(pages.limit(0), rule_table(spark, queries.URL_RULES)).collect() == []
-    assert_rows(judge_urls(pages, rule_table(spark, [])), [(1, "a.org", "/", None, "allow", 0.0, 0.0)])
+    without_rules = judge_urls(pages, rule_table(spark, []))
+    assert_rows(without_rules, [(1, "a.org", "/", None, "allow", 0.0, 0.0)])
 
 
 def test_the_sample_pages_are_judged_without_a_shuffle_or_their_html(spark, tables):

@@ -71,7 +71,8 @@ def test_top_products_of_odd_rows(spark):
         (10, []),
     ]
     vectors = table(spark, rows + UNUSABLE)
-    assert_rows(top_inner_products(vectors, vectors, 5), brute_force(rows, rows, 5, whole_product, -1))
+    found = top_inner_products(vectors, vectors, 5)
+    assert_rows(found, brute_force(rows, rows, 5, whole_product, -1))
 
 
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
@@ -100,7 +101,8 @@ def test_recall_holds_for_uneven_norms_and_any_partitioning(spark):
     found = nearest_neighbours(asked, corpus, 10, shard_bytes=400_000)
     exact = spark.createDataFrame(brute_force(rows[:60], rows, 10, math.dist, 1), found.schema)
     assert measure_recall(found, exact) >= 0.95
-    again = nearest_neighbours(asked, corpus.coalesce(1), 10, shard_bytes=400_000, max_block_rows=50)
+    in_one = corpus.coalesce(1)
+    again = nearest_neighbours(asked, in_one, 10, shard_bytes=400_000, max_block_rows=50)
     assert_rows(again, found.collect())
 
 
@@ -114,7 +116,8 @@ def test_full_recall_is_exact_on_odd_rows_and_ties(spark):
 
 def test_clustered_vectors_are_searched_only_in_part():
     random = np.random.default_rng(2)
-    points = np.repeat(random.normal(size=(200, 32)), 25, axis=0) + random.normal(0, 0.1, (5000, 32))
+    points = np.repeat(random.normal(size=(200, 32)), 25, axis=0)
+    points += random.normal(0, 0.1, (5000, 32))
     forest, unseen = PrefixForest(points, 32, seed=0), np.arange(5000) != 0
     rows, _ = forest.search(points[0], forest.keys_of(points[:1])[0], unseen, 10, 0.95)
     assert set(rows) < set(range(1, 25))
