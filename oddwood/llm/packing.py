@@ -65,7 +65,7 @@ def pack_by_retrieval(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     doc_counts, topic_bytes, totals = _parts(sum_over_tasks(texts.select("text"), _count_terms))
-    statistics = spark.sparkContext.broadcast(TermStatistics.from_counts(doc_counts, *totals))
+    fields = spark.sparkContext.broadcast(vars(TermStatistics.from_counts(doc_counts, *totals)))
     topic_starts = spark.sparkContext.broadcast(offsets_of(topic_bytes))
 
     @F.arrow_udf("long")
@@ -80,10 +80,10 @@ def pack_by_retrieval(
 
     def pack_shards(batches: Batches) -> Batches:
         # Repeated rows can swell a shard. It is then indexed and packed in several parts.
-        next_sequence = 0
+        statistics, next_sequence = TermStatistics(**fields.value), 0
         for shard in bounded_runs(batches, 2 * shard_bytes, key="shard"):
             next_sequence = max(next_sequence, shard["shard"][0].as_py() << 32)
-            pieces = _pack_shard(shard, encoder, statistics.value, window, next_sequence)
+            pieces = _pack_shard(shard, encoder, statistics, window, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
