@@ -43,9 +43,7 @@ class PrefixForest:
     """The trees over one shard. A key is a tree's number followed by a hash string."""
 
     def __init__(self, vectors: np.ndarray, num_trees: int, seed: int):
-        shape = (num_trees, vectors.shape[1], HASH_BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape)
-        self._vectors = vectors
+        self._vectors, self._num_trees, self._seed = vectors, num_trees, seed
         norms = np.linalg.norm(vectors, axis=1)
         self._norm_range = norms.min(), norms.max()
         keys = self.keys_of(vectors).T
@@ -55,8 +53,10 @@ class PrefixForest:
 
     def keys_of(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector (row) in each tree (column)."""
-        keys = np.empty((len(vectors), len(self._planes), 8), np.uint8)
-        for tree, planes in enumerate(self._planes):
+        keys = np.empty((len(vectors), self._num_trees, 8), np.uint8)
+        random = np.random.default_rng(self._seed)
+        for tree in range(self._num_trees):
+            planes = random.standard_normal((vectors.shape[1], HASH_BITS))
             keys[:, tree, 0] = tree
             keys[:, tree, 1:] = np.packbits(vectors @ planes > 0, axis=1)
         return keys.view(">u8")[:, :, 0].astype(np.uint64)
@@ -96,7 +96,7 @@ class PrefixForest:
         other = np.clip(np.sqrt(max(norm**2 - radius**2, 0)), *self._norm_range)
         cosine = np.clip((norm**2 + other**2 - radius**2) / (2 * norm * other), -1, 1)
         same_bit = 1 - np.arccos(cosine) / np.pi
-        return (1 - same_bit**depth) ** len(self._planes)
+        return (1 - same_bit**depth) ** self._num_trees
 
 
 def _nearest(rows: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
