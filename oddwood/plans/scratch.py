@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="oddwood-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
@@ -38,6 +38,10 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the workspace and its tables."""
         self._folder.remove()
 
     def path(self, purpose: str) -> str:
