@@ -17,7 +17,7 @@ from oddwood.llm.language_id import identify_languages, train_language_model
 from oddwood.llm.mixing import MixtureGoal, mix_sources
 from oddwood.llm.pii import redact_personal_data, train_span_classifier
 from oddwood.llm.queries import checksummed_pieces, word_encoder
-from oddwood.plans.scratch import Workspace, stage
+from oddwood.plans.scratch import Workspace
 from oddwood.session import build_session
 from oddwood.sources.tables import read_table
 
@@ -70,13 +70,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`, with a Parquet table after each."""
+    """Apply all stages to the `documents` in `sf_dir`, with a Parquet table between any two."""
     *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as workspace:
-        for _, function in cleaning:
-            docs = workspace.stage(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir, "documents"), Workspace(spark)
+    for _, function in cleaning:
+        current = Workspace(spark)
+        docs = current.stage(function(spark, docs, sf_dir))
+        previous.remove()
+        previous = current
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
