@@ -4,6 +4,7 @@ Equal sets are known by one `set_id`, so any number of copies counts as one set
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -21,6 +22,7 @@ _HASH_BYTES = 2**19
 _COMBINE_BYTES = 2**23
 _BUCKET_SHINGLES = 2**22
 _SEVERAL_SETS = 0
+_PACKED_SCHEMA = "bucket INT, set_ids BINARY, values BINARY"
 
 
 def row_key() -> Column:
@@ -98,43 +100,56 @@ def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
 
 
 def _private_counts(texts: DataFrame, width: int, num_shingles: int) -> DataFrame:
-    """Partial counts `(set_id, n_private)` of the shingles that only one set has.
+    """`(set_id, n_private)`: how many of its shingles no other set has.
 
-    This is the only shuffle that every shingle takes part in, so it is packed: a row holds a
-    bucket's 32-bit hashes and their sets. A collision makes a shingle look shared, which can keep
-    a set in the search but never remove one. A frequent shingle is sent once per run of texts.
+    This is the only step in which every shingle is shuffled, so entries travel packed, many to a
+    row, and shingles as 32-bit hashes. A collision makes a shingle look shared, which can keep a
+    set in the search but never remove one. A frequent shingle is sent once per run of texts.
     """
     num_buckets = max(1, math.ceil(num_shingles / _BUCKET_SHINGLES))
+    num_tasks = max(num_buckets, parallel_tasks(texts.sparkSession))
+
+    def pack(keys: np.ndarray, set_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        buckets = (keys.view(np.uint64) >> 32) * num_buckets >> 32
+        buckets = buckets.astype(np.min_scalar_type(num_buckets))
+        order = np.argsort(buckets, kind="stable")
+        present, starts = np.unique(buckets[order], return_index=True)
+        bounds = np.append(starts, len(order))
+        return pa.record_batch(
+            {
+                "bucket": present.astype(np.int32),
+                "set_ids": to_binary(set_ids[order], bounds),
+                "values": to_binary(values.astype(np.uint32)[order], bounds),
+            }
+        )
+
+    def per_bucket(packed: DataFrame, reduce: Callable, schema: str) -> DataFrame:
+        def unpack(bucket: pa.Table) -> pa.Table:
+            set_ids = np.frombuffer(b"".join(bucket["set_ids"].to_pylist()), np.int64)
+            values = np.frombuffer(b"".join(bucket["values"].to_pylist()), np.uint32)
+            return pa.table(reduce(set_ids, values))
+
+        buckets = packed.repartition(num_tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(unpack, schema)
 
-    def send(batches: Batches) -> Batches:
+    def send_shingles(batches: Batches) -> Batches:
         for run in bounded_runs(batches, _COMBINE_BYTES):
             shingles, holders = _distinct_shingles(run, width)
-            buckets = ((shingles >> 32) * num_buckets >> 32).astype(np.min_scalar_type(num_buckets))
-            order = np.argsort(buckets, kind="stable")
-            present, starts = np.unique(buckets[order], return_index=True)
-            bounds = np.append(starts, len(order))
-            yield pa.record_batch(
-                {
-                    "bucket": present.astype(np.int32),
-                    "hashes": to_binary(shingles.astype(np.uint32)[order], bounds),
-                    "holders": to_binary(holders[order], bounds),
-                }
-            )
-
-    def count(bucket: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint32)
-        holders = np.frombuffer(b"".join(bucket["holders"].to_pylist()), np.int64)
-        private = _occurs_once(hashes) & (holders != _SEVERAL_SETS)
+            yield pack(shingles, holders, shingles)
+
+    def count_private(holders: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+        private = _occurs_once(shingles) & (holders != _SEVERAL_SETS)
         set_ids, counts = np.unique(holders[private], return_counts=True)
-        return pa.table({"set_id": set_ids, "n_private": counts})
-
-    return (
-        texts.select("text")
-        .mapInArrow(send, "bucket INT, hashes BINARY, holders BINARY")
-        .repartition(max(num_buckets, parallel_tasks(texts.sparkSession)), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count, "set_id BIGINT, n_private BIGINT")
-    )
+        return pack(set_ids, set_ids, counts)
+
+    def add_counts(set_ids: np.ndarray, counts: np.ndarray) -> pa.Table:
+        partial = pa.table({"set_id": set_ids, "count": counts.astype(np.int64)})
+        sums = partial.group_by("set_id", use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "n_private"})
+
+    by_shingle = texts.select("text").mapInArrow(send_shingles, _PACKED_SCHEMA)
+    by_set = per_bucket(by_shingle, count_private, _PACKED_SCHEMA)
+    return per_bucket(by_set, add_counts, "set_id BIGINT, n_private BIGINT")
 
 
 def _distinct_shingles(run: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
