@@ -14,6 +14,7 @@ Shingles and sets are identified by 64-bit hashes. Nothing else is approximate,
 capped: shards and scouts decide the cost, never the result.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddwood.functions.lists import record
 from oddwood.llm.batches import Batches, bounded_runs, from_lists
 from oddwood.llm.components import connected_components, relabel
 from oddwood.llm.divide_skip import InvertedLists
@@ -29,6 +31,7 @@ from oddwood.llm.expressions import ROW, beside_row, unpack_row
 from oddwood.llm.shingles import least_overlap, row_key, shared_sets
 from oddwood.plans.bounded import lookup_table
 from oddwood.plans.scratch import Workspace, stage
+from oddwood.plans.segments import SEGMENT, cut_segments
 
 SHARD_SHINGLES = 2**19
 
@@ -112,7 +115,7 @@ def similar_pairs(
     """
     with Workspace(docs.sparkSession) as workspace:
         members, sets = shared_sets(docs, similarity.width, similarity.fraction, workspace)
-        index = workspace.stage(_sharded(sets, similarity.fraction, shard_shingles))
+        index = _sharded(sets, similarity.fraction, shard_shingles, workspace)
         index = index.withColumns({"group": F.col("set_id"), "rank": F.col("set_id")})
         visits = _visits_to_higher_ranks(index, similarity.fraction, workspace)
         matches = _visit(index, visits, similarity.fraction, shard_shingles, workspace)
@@ -130,7 +133,7 @@ def _with_leaders(
     """Every row's `doc_id`, `row_key` and `size`, and the `leader`: its component's first row."""
     threshold = similarity.fraction
     members, sets = shared_sets(docs, similarity.width, threshold, workspace)
-    index = workspace.stage(_sharded(sets, threshold, shard_shingles))
+    index = _sharded(sets, threshold, shard_shingles, workspace)
 
     def merged_groups(index: DataFrame, visits: DataFrame) -> DataFrame:
         matches = _visit(index, visits, threshold, shard_shingles, workspace)
@@ -167,14 +170,16 @@ def _min_hashes() -> list[Column]:
     return [F.array_min("shingles"), F.array_max("shingles")]
 
 
-def _sharded(sets: DataFrame, threshold: Fraction, shard_shingles: int) -> DataFrame:
+def _sharded(
+    sets: DataFrame, threshold: Fraction, shard_shingles: int, workspace: Workspace
+) -> DataFrame:
     """Add each set's `shard`, and its `group`: a set that stands for its component in the shard."""
 
     def join_within_shards(batches: Batches) -> Batches:
-        for shard in bounded_runs(batches, shard_shingles, _set_cost):
+        for run in bounded_runs(batches, shard_shingles, _set_cost, key=SEGMENT):
             # The sets that share the most come first, since they are the likeliest partners.
-            typicality = shard["shingles"].value_lengths().to_numpy() / shard["size"].to_numpy()
-            shard = shard.take(np.argsort(-typicality, kind="stable"))
+            typicality = run["shingles"].value_lengths().to_numpy() / run["size"].to_numpy()
+            shard = run.drop_columns(SEGMENT).take(np.argsort(-typicality, kind="stable"))
             set_ids, sizes = shard["set_id"].to_numpy(), shard["size"].to_numpy()
             shingles, offsets = from_lists(shard["shingles"])
             lists = InvertedLists(sizes, shingles, offsets, threshold)
@@ -187,9 +192,14 @@ def _sharded(sets: DataFrame, threshold: Fraction, shard_shingles: int) -> DataF
             named = shard.append_column("shard", pa.array(np.full(len(shard), set_ids[0])))
             yield named.append_column("group", pa.array(groups))
 
-    order = [*_min_hashes(), F.col("set_id")]
-    in_order = sets.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.mapInArrow(join_within_shards, _INDEX_SCHEMA)
+    sets = workspace.stage(sets.withColumns(dict(zip(("low", "high"), _min_hashes()))))
+    num_sets, mean_size = sets.agg(F.count("*"), F.zeroifnull(F.avg("size"))).first()
+    # Every cut through a group of similar sets causes visits, so no range is less than a shard.
+    order, sets_per_shard = ["low", "high", "set_id"], shard_shingles / (mean_size + _SET_COST)
+    ranges = cut_segments(sets, (), order, math.ceil(sets_per_shard), num_sets)
+    in_order = ranges.assign(sets).repartition(SEGMENT).sortWithinPartitions(SEGMENT, *order)
+    shards = in_order.drop("low", "high").mapInArrow(join_within_shards, _INDEX_SCHEMA)
+    return workspace.stage(shards)
 
 
 def _scouting_visits(index: DataFrame, workspace: Workspace) -> DataFrame:
@@ -211,27 +221,38 @@ def _visits_to_higher_ranks(
     """`(set_id, home, shard)` wherever the shard could hold a similar set of a higher `rank`.
 
     If two sets share T shingles or more, then the m rarest of those are followed by T - m others
-    in both. So they lie among the first `size - T + m` shingles of each: its short lists.
+    in both. So they lie among the first `size - T + m` shingles of each: its short lists. The later
+    one comes there, the fewer follow it, and the smaller is the largest partner it can lead to.
     """
-    overlap = least_overlap(threshold)
-    num_short = (F.size("shingles") - overlap + _SHORT_LIST_MATCHES).cast("int")
+    overlap, share = least_overlap(threshold), threshold / (1 + threshold)
+    most_overlap = F.size("shingles").cast("long") + _SHORT_LIST_MATCHES - 1
+    short_lists = F.slice("shingles", 1, (most_overlap - overlap + 1).cast("int"))
+    both_sizes = F.expr(f"(most_overlap - place) * {share.denominator} div {share.numerator}")
     entries = workspace.stage(
         index.select(
             "set_id",
             "rank",
+            "size",
             F.col("shard").alias("home"),
             F.least(overlap, F.lit(_SHORT_LIST_MATCHES)).alias("needed"),
-            F.explode(F.slice("shingles", 1, num_short)).alias("shingle"),
+            most_overlap.alias("most_overlap"),
+            F.posexplode(short_lists).alias("place", "shingle"),
         )
+        .withColumn("max_partner", both_sizes - F.col("size"))
+        .drop("most_overlap", "place")
     )
-    by_shard = entries.groupBy("shingle", F.col("home").alias("shard"))
-    holders = workspace.stage(by_shard.agg(F.max("rank").alias("best_there")))
-    best = workspace.stage(holders.groupBy("shingle").agg(F.max("best_there").alias("best")))
-    # Leaving out the highest rank first spares a huge component the join with all its shards.
-    outranked = workspace.stage(entries.join(best, "shingle").where("rank < best").drop("best"))
+
+    def extremes(*by: Column | str) -> DataFrame:
+        found = record(rank=F.max("rank"), size=F.min("size"), max_partner=F.max("max_partner"))
+        return workspace.stage(entries.groupBy(*by).agg(found.alias("best")))
+
+    promising = "rank < best.rank AND max_partner >= best.size AND size <= best.max_partner"
+    # Asking first whether any shard is promising spares a huge component the join with all of them.
+    asking = entries.join(extremes("shingle"), "shingle").where(promising).drop("best")
     return (
-        outranked.join(holders, "shingle")
-        .where("rank < best_there")
+        workspace.stage(asking)
+        .join(extremes("shingle", F.col("home").alias("shard")), "shingle")
+        .where(promising)
         .groupBy("set_id", "home", "needed", "shard")
         .count()
         .where("count >= needed")
@@ -259,9 +280,10 @@ def _visit(
                 host_groups, host_sizes = groups, sizes
                 continue
             for group, size, query in zip(groups, sizes, np.split(shingles, offsets[1:-1])):
+                found = lists.search(size, query, host_groups != group, host_groups)
                 matches = [
                     (group, host_groups[host], overlap, size + host_sizes[host] - overlap)
-                    for host, overlap in lists.search(size, query, host_groups != group, host_groups)
+                    for host, overlap in found
                 ]
                 if matches:
                     yield pa.record_batch(list(np.array(matches).T), _MATCH_COLUMNS)
