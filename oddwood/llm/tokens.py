@@ -22,9 +22,12 @@ ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 2**22
 """A good amount of text to encode in one call."""
 
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_LENGTH = 32
-_FRAGMENTS_PER_CALL = 256
+_FRAGMENTS_PER_CALL = 64
+
+# A word that texts hardly ever have, to put between fragments that are encoded in one call.
+_DIVIDER = " \x01"
 
 # The last but one UTF-8 byte of every whitespace character beyond ASCII.
 _WHITESPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -80,13 +83,12 @@ class _FragmentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._separator = next(((token.content, id_) for id_, token in added.items()), None)
+        self._divider = self._ids(_DIVIDER)
 
         # A tokenizer whose tokens reach across the cuts has to be given whole texts.
-        self._may_cut = True
+        self._may_cut = len(self._divider) > 0
         if self.encode(pa.array([_PROBE]))[0].tobytes() != self._ids(_PROBE).tobytes():
-            self._may_cut, self._separator, self._remembered = False, None, {}
+            self._may_cut, self._remembered = False, {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = from_binary(texts)
@@ -116,16 +118,19 @@ class _FragmentEncoder:
         return found
 
     def _encode_new(self, fragments: list[bytes]) -> list[bytes]:
-        """One call serves all fragments, if a special token that none of them has parts them."""
         texts = [fragment.decode(errors="replace") for fragment in fragments]
-        if self._separator:
-            separator, separator_id = self._separator
-            ids = self._ids(separator.join([*texts, ""]))
-            ends = (np.flatnonzero(ids == separator_id) * ids.itemsize).tolist()
-            if len(ends) == len(texts):
-                content, starts = ids.tobytes(), [0, *(end + ids.itemsize for end in ends)]
-                return [content[start:end] for start, end in zip(starts, ends)]
-        return [self._ids(text).tobytes() for text in texts]
+        words = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
+        encoded = self._encode_together(words) if self._may_cut else {}
+        return [encoded.get(text) or self._ids(text).tobytes() for text in texts]
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of fragments that can stand between dividers; nothing if any has one itself."""
+        ids = self._ids(_DIVIDER.join([*words, ""]))
+        starts = [0, *((np.flatnonzero(ids == self._divider[-1]) + 1) * ids.itemsize).tolist()]
+        if len(starts) != len(words) + 1:
+            return {}
+        content, gap = ids.tobytes(), self._divider.nbytes
+        return {word: content[at : end - gap] for word, at, end in zip(words, starts, starts[1:])}
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
