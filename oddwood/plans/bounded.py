@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from oddwood.plans.scratch import Workspace
 
 MAX_BROADCAST_BYTES = 2**25
+ROWS_PER_SALT = 1_000_000
 
 _FIELD_BYTES = 8
 _ROW_BYTES = 24
@@ -31,6 +32,35 @@ def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFra
     return F.broadcast(staged) if size <= MAX_BROADCAST_BYTES else staged
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Join narrow `rows`, inner or left, with a table that has one row per `key`.
+
+    A small `lookup` is broadcast. Beyond that the keys are counted, and a hot one is salted in
+    proportion to its rows. Unlike adaptive splitting, that holds whatever follows the join.
+    """
+    workspace = workspace or Workspace(rows.sparkSession)
+    lookup, size = workspace.stage_and_sum(lookup, _row_bytes(lookup))
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot_keys = lookup_table(counts.where(F.col("_salts") > 1), workspace)
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oddwood.plans import bounded, scratch
-from oddwood.plans.bounded import collect_if_small, lookup_table
+from oddwood.plans.bounded import collect_if_small, join_lookup, lookup_table
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
 from tests.comparison import assert_rows
 from tests.plans import TINY_SKEW_LIMITS, final_plan
@@ -51,6 +51,18 @@ def test_a_lookup_copes_with_a_hot_key(skewed, configure, monkeypatch, limit, ex
     assert expected in final_plan(joined)
 
 
+def test_a_lookup_too_large_to_broadcast_salts_its_hot_key(skewed, configure, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 400)
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", 200)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = skewed.fillna(-1)
+    counts = rows.where("key < 400").groupBy("key").count()
+    joined = join_lookup(rows, counts, "key", "left")
+    assert_rows(joined, rows.join(counts, "key", "left").collect())
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 30_000 / 4
+
+
 @pytest.mark.parametrize("wide", ["repeat('x', 50000)", "array_repeat(1L, 10000)"])
 def test_a_few_wide_rows_are_not_broadcast(spark, configure, monkeypatch, wide):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 100_000)
