@@ -141,7 +141,7 @@ def _score_in_shards(
     rows: DataFrame, nodes: DataFrame, counts: DataFrame, key: Sequence[str], width: int
 ) -> DataFrame:
     """Cut each name's rows into shards of bounded size, and give every shard its own forest."""
-    kept = rows.drop("features").schema
+    kept = rows.drop("features", "score").schema
 
     def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
         paths = pa.nulls(shard.num_rows, pa.float64())

@@ -1,13 +1,15 @@
 """A fitted isolation forest, whose scores are column expressions."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddwood.forest.arrays import NODE_ORDER, Trees, spread_over, to_matrix
-from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_mean, leaf_positions
+from oddwood.forest.arrays import NODE_ORDER, Trees
+from oddwood.forest.routing import MAX_SHIPPED_NODES, batch_leaf_mean, leaf_mean, leaf_positions
 from oddwood.forest.settings import STANDARD, Profile
 from oddwood.functions.isolation import anomaly_score, node_depth
 from oddwood.functions.numbers import array_literal, is_valid_vector
@@ -79,10 +81,9 @@ class Forest:
         """A row's path length, averaged over the trees; null for an invalid row."""
         return leaf_mean(self.trees, self._path_lengths, features)
 
-    def mean_paths_of(self, lists: pa.Array) -> pa.Array:
+    def mean_path_function(self) -> Callable[[pa.Array], pa.Array]:
         """`mean_path` for use inside a task, on feature lists that are either valid or null."""
-        means = self.trees.mean_at_leaves(to_matrix(lists, self.num_features), self._path_lengths)
-        return spread_over(pa.array(means), lists)
+        return batch_leaf_mean(self.trees, self._path_lengths)
 
     def score(self, features: str = "features") -> Column:
         """A row's anomaly score in (0, 1], higher being more unusual; null for an invalid row."""

@@ -4,7 +4,7 @@ A very small forest becomes nested conditions inside the JVM. A larger one goes
 arrays and is applied to Arrow batches. Either way, a row that is not valid gives null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,18 @@ def leaf_mean(trees: Trees, values: np.ndarray, features: str = "features") -> C
         total = sum(_conditions(trees, features, literals))
         return _if_valid(trees, features, total / len(trees.roots))
 
-    @F.arrow_udf("double")
+    mean_at_leaves = F.arrow_udf(batch_leaf_mean(trees, values), "double")
+    return mean_at_leaves(F.when(is_valid_vector(trees.width, features), F.col(features)))
+
+
+def batch_leaf_mean(trees: Trees, values: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """`leaf_mean` as a function of a batch of feature lists that are either valid or null."""
+
     def mean_at_leaves(lists: pa.Array) -> pa.Array:
         means = trees.mean_at_leaves(to_matrix(lists, trees.width), values)
         return spread_over(pa.array(means), lists)
 
-    return mean_at_leaves(F.when(is_valid_vector(trees.width, features), F.col(features)))
+    return mean_at_leaves
 
 
 def _conditions(trees: Trees, features: str, results: Sequence[str]) -> list[Column]:

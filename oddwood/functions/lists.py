@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 Combine = Callable[[Column, Column], Column]
 
-_SCAN_BLOCK = 128
+_SCAN_BLOCK = 64
 
 
 def record(**fields: Column) -> Column:

@@ -11,7 +11,7 @@ and lets adaptive execution split the join on an ancestor with very many descend
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from oddwood.hierarchies.links import CYCLE, NODE, OK, ORPHAN, PARENT, POOL
@@ -68,17 +68,17 @@ def _climb(nodes: DataFrame, values: Sequence[str]) -> list[DataFrame]:
         "steps": (~is_root).cast("bigint"),
         "status": F.when(is_root, OK),
     }
-    passes = [stage(nodes.withColumns(start))]
-
-    # While any open node has an end above it, a pass settles the open ones nearest to that end.
-    # So what is left after a pass that settles nothing lies on or below a loop.
-    open_before = None
-    while (open_now := passes[-1].where(_IS_OPEN).count()) not in (0, open_before):
+    passes, open_before, table = [], None, nodes.withColumns(start)
+    while True:
+        counted = Observation()
+        passes.append(stage(table.observe(counted, F.count_if(F.expr(_IS_OPEN)).alias("open"))))
+        # While any open node has an end above it, a pass settles the open ones nearest to that
+        # end. So what is left after a pass that settles nothing lies on or below a loop.
+        if (open_now := counted.get["open"]) in (0, open_before):
+            return passes
         climbing = passes[-1].where(_IS_OPEN)
         everything = _union([climbing, _union(passes).where(f"NOT {_IS_OPEN}")])
-        passes.append(stage(_jump(_receive(climbing, values), everything)))
-        open_before = open_now
-    return passes
+        table, open_before = _jump(_receive(climbing, values), everything), open_now
 
 
 def _jump(climbing: DataFrame, everything: DataFrame) -> DataFrame:

@@ -26,11 +26,12 @@ def _by_pool_size(
     for_large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     tasks = nodes.sparkSession.sparkContext.defaultParallelism
-    buckets = max(tasks, nodes.count() // _BUCKET_ROWS)
     sizes = nodes.groupBy(POOL).count()
-    large = lookup_table(sizes.where(F.col("count") > max_small_pool).select(POOL))
-    if large.isEmpty():
+    num_nodes, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+    buckets = max(tasks, num_nodes // _BUCKET_ROWS)
+    if largest <= max_small_pool:
         return for_small(nodes, buckets)
+    large = lookup_table(sizes.where(F.col("count") > max_small_pool).select(POOL))
     in_small = nodes.join(large, POOL, "left_anti").select(*nodes.columns)
     in_large = nodes.join(large, POOL, "left_semi").select(*nodes.columns)
     return for_small(in_small, buckets).unionByName(for_large(in_large))

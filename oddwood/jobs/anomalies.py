@@ -48,7 +48,8 @@ def find_anomalies(
     spark: SparkSession, input_path: str, layout: Layout = CREDIT_LAYOUT
 ) -> DataFrame:
     """Load CSV files, fit a two-tree forest, and give every record's score beside its label."""
-    return _score_records(spark, input_path, layout, read_feature_names(spark, input_path, layout))
+    names = read_feature_names(csv_files.read_lines(spark.read, input_path), layout)
+    return _score_records(spark, input_path, layout, names)
 
 
 def _score_records(

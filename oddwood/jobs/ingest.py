@@ -34,9 +34,9 @@ def read_layout(spark: SparkSession, input_path: str) -> Layout:
     return headers.infer_layout(csv_files.read_first_lines(spark.read, input_path))
 
 
-def read_feature_names(spark: SparkSession, input_path: str, layout: Layout) -> list[str]:
-    """The feature names of the best full header in the files; the layout's if there is none."""
-    found = headers.plain_headers(csv_files.read_lines(spark.read, input_path), layout)
+def read_feature_names(lines: DataFrame, layout: Layout) -> list[str]:
+    """The feature names of the best full header in `lines`; the layout's if there is none."""
+    found = headers.plain_headers(lines, layout)
     return headers.feature_column_names((report.chosen_header(found) or layout.header)[2:])
 
 
@@ -59,7 +59,7 @@ def load_numeric(
 ) -> DataFrame:
     """Write the label and features of every good line as a table, named by the header."""
     lines = csv_files.read_lines(spark.read, input_path)
-    features = numeric_csv.feature_columns(read_feature_names(spark, input_path, layout))
+    features = numeric_csv.feature_columns(read_feature_names(lines, layout))
     tally = report.LineTally(numeric_csv.classify_lines(lines, layout))
     written = write_table(numeric_csv.records(tally.lines).select("label", *features), output_path)
     tally.report()

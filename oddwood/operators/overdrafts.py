@@ -48,7 +48,8 @@ def decline_overdrafts(
     segments = cut_segments(postings, ["key"], ["at"], min_rows=2 * piece_rows)
     entries = F.sort_array(F.collect_list(F.struct("at", "amount"))).alias("entries")
     if segments.count == 1:
-        opened = postings.distinct().groupBy("key").agg(entries).withColumn("opening", F.lit(0))
+        ledgers = postings.repartition(parallel_tasks(rows.sparkSession), "key")
+        opened = ledgers.distinct().groupBy("key").agg(entries).withColumn("opening", F.lit(0))
     else:
         place = {
             "part": F.floor((F.row_number().over(segments.within) - 1) / piece_rows),

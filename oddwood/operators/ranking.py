@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from oddwood.plans.evaluation import for_sketching
-from oddwood.plans.scratch import stage
+from oddwood.plans.scratch import Workspace, stage
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
 
 
@@ -87,8 +87,7 @@ def top_count(num_rows: int, percent: int) -> int:
 
 def flag_top_percent(scored: DataFrame, key: str, percent: int) -> DataFrame:
     """The rows whose `score` reaches the exact `cutoff` of the top `percent`, ties included."""
-    scored = stage(scored)
-    num_rows = scored.count()
+    scored, num_rows = Workspace(scored.sparkSession).stage_and_sum(scored, F.lit(1))
     places = [top_count(num_rows, percent)] if num_rows else []
     marks = scores_at_places(scored, key, places, num_rows)
     cutoff = F.lit(marks[0][0] if marks else None).cast("double")

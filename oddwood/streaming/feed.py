@@ -27,10 +27,11 @@ def _upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter
 
 def _score_once(messages: DataFrame, forest: Forest) -> DataFrame:
     """`drop_replays`, with `score` in place of `features`. One pass through Python does both."""
+    measure = forest.mean_path_function()
 
     def thin_out_and_measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in thin_out_replays(batches):
-            mean_paths = forest.mean_paths_of(batch["features"])
+            mean_paths = measure(batch["features"])
             yield batch.drop_columns("features").append_column("mean_path", mean_paths)
 
     schema = messages.drop("features").withColumn("mean_path", F.lit(None).cast("double")).schema

@@ -88,6 +88,13 @@ def test_places_are_exact_among_heavy_ties(spark):
     assert rows.where(ranking.ranks_no_lower_than(marks[4], "id")).count() == 9_999
 
 
+def test_few_sketches_are_merged_however_many_partitions_there_are(spark):
+    rows = spark.range(10_000, numPartitions=500).selectExpr("0 AS key", "double(id) AS score")
+    cutoffs = ranking.approx_cutoffs(rows, ["key"], [50])
+    assert "Coalesce 32" in final_plan(cutoffs)
+    assert cutoffs.first().cutoff == pytest.approx(5000, abs=10)
+
+
 def test_a_top_list_is_cut_before_the_shuffle(scored):
     plan = final_plan(ranking.top_per_group(scored, ["kind"], [F.desc("score")], 10))
     assert "Partial" in plan.split("Exchange")[1]

@@ -40,12 +40,20 @@ def one_key(spark):
 def test_no_task_gets_most_of_a_key(one_key, configure, monkeypatch, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(many, "_VALUES_PER_SHARD", 500)
+    monkeypatch.setattr(many, "_MAX_SHIPPED_FITTED_NODES", 0)
     per_task = OPERATORS[name](one_key).groupBy(F.spark_partition_id()).count().collect()
     sizes = [size for _, size in per_task]
     assert sum(sizes) > 19_990
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_small_forests_of_a_large_table_are_shipped_to_its_rows(one_key, monkeypatch):
+    shipped = OPERATORS["own forests"](one_key)
+    assert "Exchange" not in final_plan(shipped)
+    monkeypatch.setattr(many, "_MAX_SHIPPED_FITTED_NODES", 0)
+    assert_rows(OPERATORS["own forests"](one_key), shipped.collect())
+
+
 def test_the_children_of_one_parent_are_shared_among_tasks(spark, configure, monkeypatch):
     configure(TINY_SKEW_LIMITS)
     plans = []
