@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from oddwood.functions.draws import DEFAULT_SEED
 from oddwood.llm.expressions import beside_row, unpack_row
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import join_lookup
 from oddwood.plans.scratch import Workspace, stage
 from oddwood.plans.segments import cut_segments, running_totals
 
@@ -96,8 +96,8 @@ def mix_sources(
             .agg(F.max("n_tokens").alias("n_tokens"), F.sum("n_tokens").alias("cost"))
         )
         sizes = workspace.stage(units.groupBy("source_key").agg(F.sum("cost").alias("tokens")))
-        sources = lookup_table(_with_budgets(sizes, goal), workspace)
-        draws = stage(_draw(units.join(sources, "source_key"), block_tokens, seed, workspace))
+        budgeted = join_lookup(units, _with_budgets(sizes, goal), "source_key", workspace=workspace)
+        draws = stage(_draw(budgeted, block_tokens, seed, workspace))
     drawn = beside_row(docs, **keys).join(draws, list(keys))
     return unpack_row(drawn, {name: F.col(name) for name in _ADDED})
 

@@ -5,7 +5,7 @@ Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust flows from blocked hosts a
 the hosts that recommend them (Anti-TrustRank; Krishnan and Raj, 2006).
 
 Only built-in functions are used. Pages are reduced to hosts before any shuffle, and what is known
-about hosts is broadcast to the pages if it is small.
+about hosts is broadcast to the pages if it is small. If not, hosts with many pages are salted.
 """
 
 from collections.abc import Iterable
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddwood.functions.lists import record
 from oddwood.llm.link_graph import host_links, lower_ascii, personalised_page_rank
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import join_lookup, lookup_table
 from oddwood.plans.scratch import Workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -67,19 +67,20 @@ def judge_urls(
     )
     urls = located.drop("html")
     with Workspace(pages.sparkSession) as workspace:
-        host_rules = lookup_table(_rules_per_host(urls, rules, workspace), workspace)
-        seeds = _seeds(urls.join(host_rules, "host"), propagation.min_blocked_share)
+        host_rules = workspace.stage(_rules_per_host(urls, rules, workspace))
+        covered = join_lookup(urls, host_rules, "host", workspace=workspace)
+        seeds = _seeds(covered, propagation.min_blocked_share)
         scores = _host_scores(workspace.stage(host_links(located)), seeds, propagation, workspace)
-        hosts = lookup_table(
+        hosts = (
             host_rules.unionByName(scores, allowMissingColumns=True)
             .groupBy("host")
             .agg(*(F.max(name).alias(name) for name in ("rules", *_SIGNALS)))
         )
+        ruled = join_lookup(urls, hosts, "host", "left").withColumn("decider", _deciding_rule())
 
     trust, distrust = (F.coalesce(signal, F.lit(0.0)) for signal in _SIGNALS)
     suspect = (distrust >= propagation.min_distrust) & (distrust > trust)
     by_links = F.when(suspect, BLOCK).otherwise(ALLOW)
-    ruled = urls.join(hosts, "host", "left").withColumn("decider", _deciding_rule())
     return ruled.select(
         "page_id",
         "host",
