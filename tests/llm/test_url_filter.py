@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from oddwood.llm import queries
+from oddwood.llm.__main__ import main
 from oddwood.llm.link_graph import host_links, personalised_page_rank
 from oddwood.llm.url_filter import judge_urls, rule_table
 from oddwood.plans import bounded
 from oddwood.plans.scratch import Workspace
+from oddwood.sources.tables import read_table
 from tests.comparison import assert_rows
 from tests.llm.corpora import with_clashing_columns
 from tests.plans import final_plan
@@ -103,3 +105,9 @@ def test_the_sample_pages_are_judged_without_a_shuffle_or_their_html(spark, tabl
     for row in judged.collect():
         blocked = ("/en/",) if row.host.endswith(".com") else ("/es/", "/fr/")
         assert (row.verdict == "block") == (row.path.startswith(blocked) and ".org" not in row.host)
+
+
+def test_the_command_line_writes_the_verdicts(spark, tables, tmp_path):
+    main(["url_verdicts", tables, "--output", f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.count() == read_table(spark, tables, "pages").count()
