@@ -44,6 +44,9 @@ IMPERSONAL_CUES = """
     sha256 sku tracking version
 """.split()
 
+_EMAIL_CUES = "contact correo courriel email mail write"
+_PHONE_CUES = "call fax mobile phone tel telefon teléfono téléphone"
+
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _PLACEHOLDER = r"(?i)^(\p{L}++) \1$|^\D*+(\d)(?:\D*+\2)++\D*+$|x{5}|changeme|^your[_-]"
 
@@ -108,7 +111,7 @@ KINDS = (
         well_formed=lambda value: F.lit(True),
         certain=True,
         known=r"(?i)\.(?:com|de|edu|es|fr|gov|net|org|uk)$",
-        cues="contact correo courriel email mail write",
+        cues=_EMAIL_CUES,
     ),
     Kind(
         "ip",
@@ -132,13 +135,20 @@ KINDS = (
         well_formed=lambda value: F.length(_digits(value)).between(9, 15),
         certain=True,
         known=r"^\+(?:1|33|34|44|49|52)",
-        cues="call fax mobile phone tel telefon teléfono téléphone",
+        cues=_PHONE_CUES,
+    ),
+    Kind(
+        "spelled_email",
+        r"(?i)(?<![\w.])[\w.]++ ?[(\[]at[)\]] ?[\w-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]++)++",
+        needs="bracket",
+        well_formed=lambda value: value.rlike(r"[.)\]] ?[A-Za-z]{2,6}$"),
+        cues=_EMAIL_CUES,
     ),
     Kind(
         "local_phone",
         r"(?=[(0-9])(?<![0-9+][ .-]?)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)",
         well_formed=lambda value: value.rlike(r"^\(?[2-9]\d\d(?:\) ?|[.-])[2-9]"),
-        cues="call fax mobile phone tel telefon teléfono téléphone",
+        cues=_PHONE_CUES,
     ),
     Kind(
         "national_id",
@@ -180,7 +190,11 @@ KINDS = (
     ),
 )
 
-_CLUES = {"digit": lambda text: text.rlike("[0-9]"), "at_sign": lambda text: text.contains("@")}
+_CLUES = {
+    "digit": lambda text: text.rlike("[0-9]"),
+    "at_sign": lambda text: text.contains("@"),
+    "bracket": lambda text: text.contains("(") | text.contains("["),
+}
 
 
 def _follows(words: list[str], match: Column) -> Column:

@@ -83,6 +83,7 @@ def test_votes_add_spans_and_leave_harmless_text_alone(spark):
         "Dear Zorba Quill, hello": "Dear [NAME], hello",
         "we met Mary Smith there": "we met [NAME] there",
         "call me at (212) 555-0187.": "call me at [LOCAL_PHONE].",
+        "ask zorba [at] example (dot) org": "ask [SPELLED_EMAIL]",
         "SSN: 078-05-1120": "SSN: [NATIONAL_ID]",
         "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",
         "born on 1980-02-29": "born on [BIRTH_DATE]",
