@@ -118,14 +118,15 @@ def train_language_model(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel | None, min_score: float = 0.65
+    docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5
 ) -> DataFrame:
     """Add `lang_pred`, its calibrated probability `score`, and `rejected`, from `text` alone.
 
-    A text is rejected if it scores below `min_score` or is unfamiliar; it still gets its best
-    language, and of equally good ones the first by name. A text that is null or has no letter is
-    `UNDETERMINED`, scores 0 and is rejected. Without a model all texts are undetermined, but those
-    with a letter are not rejected. Every row is kept, and columns of these names are replaced.
+    A text is rejected if it is unfamiliar or scores below `min_score`, which by default means that
+    its label is more likely wrong than right. It still gets its best language, and of equally good
+    ones the first by name. A text that is null or has no letter is `UNDETERMINED`, scores 0 and is
+    rejected. Without a model all texts are undetermined, but those with a letter are not rejected.
+    Every row is kept, also a repeated one, and columns of these three names are replaced.
     """
     rows = beside_row(docs, text=F.col("text"), lettered=_has_letter())
     lettered, language, score, accepted = F.col("lettered"), UNDETERMINED, 0.0, F.lit(True)
