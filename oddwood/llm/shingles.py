@@ -12,15 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.llm.batches import Batches, bounded_runs, ranges, to_binary
+from oddwood.llm.batches import Batches, bounded_runs, from_binary, ranges, to_binary
 from oddwood.llm.words import mix, shingle_sets
 from oddwood.plans.bounded import lookup_table
-from oddwood.plans.evaluation import parallel_tasks
 from oddwood.plans.scratch import Workspace
 
 _HASH_BYTES = 2**19
-_COMBINE_BYTES = 2**23
-_BUCKET_SHINGLES = 2**22
+_COMBINE_BYTES = 2**22
+_BUCKET_SHINGLES = 2**21
+_MAX_TASKS = 2**17
 _SEVERAL_SETS = 0
 _PACKED_SCHEMA = "bucket INT, set_ids BINARY, values BINARY"
 
@@ -107,7 +107,6 @@ def _private_counts(texts: DataFrame, width: int, num_shingles: int) -> DataFram
     set in the search but never remove one. A frequent shingle is sent once per run of texts.
     """
     num_buckets = max(1, math.ceil(num_shingles / _BUCKET_SHINGLES))
-    num_tasks = max(num_buckets, parallel_tasks(texts.sparkSession))
 
     def pack(keys: np.ndarray, set_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         buckets = (keys.view(np.uint64) >> 32) * num_buckets >> 32
@@ -125,12 +124,12 @@ def _private_counts(texts: DataFrame, width: int, num_shingles: int) -> DataFram
 
     def per_bucket(packed: DataFrame, reduce: Callable, schema: str) -> DataFrame:
         def unpack(bucket: pa.Table) -> pa.Table:
-            set_ids = np.frombuffer(b"".join(bucket["set_ids"].to_pylist()), np.int64)
-            values = np.frombuffer(b"".join(bucket["values"].to_pylist()), np.uint32)
+            set_ids, _ = from_binary(bucket["set_ids"].combine_chunks(), np.int64)
+            values, _ = from_binary(bucket["values"].combine_chunks(), np.uint32)
             return pa.table(reduce(set_ids, values))
 
-        buckets = packed.repartition(num_tasks, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(unpack, schema)
+        buckets = packed.repartitionById(min(num_buckets, _MAX_TASKS), "bucket")
+        return buckets.groupBy("bucket").applyInArrow(unpack, schema)
 
     def send_shingles(batches: Batches) -> Batches:
         for run in bounded_runs(batches, _COMBINE_BYTES):
