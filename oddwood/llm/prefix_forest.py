@@ -37,6 +37,8 @@ MAX_BLOCK_ROWS = 2**16
 
 _ENTRY_BYTES = 12
 _QUERIES_AT_ONCE = 1024
+# Near the leaves a step gains only a few entries. They wait for those of the next steps.
+_MIN_ENTRIES_TO_MEASURE = 256
 
 
 class PrefixForest:
@@ -44,9 +46,9 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, num_trees: int, seed: int):
         self._vectors, self._num_trees, self._seed = vectors, num_trees, seed
-        norms = np.linalg.norm(vectors, axis=1)
-        self._norm_range = norms.min(), norms.max()
-        keys = self.keys_of(vectors).T
+        self._squared_norms = np.square(vectors).sum(axis=1)
+        self._norm_range = np.sqrt([self._squared_norms.min(), self._squared_norms.max()])
+        keys = np.ascontiguousarray(self.keys_of(vectors).T)
         order = np.argsort(keys, axis=1)
         self._keys = np.take_along_axis(keys, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
@@ -74,21 +76,32 @@ class PrefixForest:
             free_bits = np.uint64(2 ** (HASH_BITS - depth) - 1)
             low = np.searchsorted(self._keys, keys & ~free_bits)
             high = np.searchsorted(self._keys, keys | free_bits, side="right")
-            gained = ranges(np.append(low, last), np.append(first - low, high - last))
+            starts, lengths = np.append(low, last), np.append(first - low, high - last)
+            if depth and lengths.sum() < _MIN_ENTRIES_TO_MEASURE:
+                continue
             first, last = low, high
 
             met = np.zeros_like(unseen)
-            met[self._rows[gained]] = True
+            met[self._rows[ranges(starts, lengths)]] = True
             rows = np.flatnonzero(met & unseen)
             unseen[rows] = False
-            measured = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
-            best, distances = _nearest(np.append(best, rows), np.append(distances, measured), k)
+            best, distances = self._nearest(query, np.append(best, rows), k)
             if len(best) == k and self._miss_chance(query, distances[-1], depth) < 1 - recall:
                 break
             if not unseen.any():
                 break
         return best, distances
 
+    def _nearest(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Inner products rule most rows out. They lose digits, so the rest are measured anew."""
+        if len(rows) > k:
+            rough = self._squared_norms[rows] - 2 * (self._vectors.take(rows, axis=0) @ query)
+            margin = 1e-9 * (self._norm_range[1] ** 2 + query @ query)
+            rows = rows[~(rough > np.partition(rough, k - 1)[k - 1] + margin)]
+        distances = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
+        order = np.lexsort((rows, distances))[:k]
+        return rows[order], distances[order]
+
     def _miss_chance(self, query: np.ndarray, radius: float, depth: int) -> float:
         """The most that the chance can be of no tree matching a row within `radius` this deep."""
         norm = np.linalg.norm(query)
@@ -99,14 +112,6 @@ class PrefixForest:
         return (1 - same_bit**depth) ** self._num_trees
 
 
-def _nearest(rows: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        near = distances <= np.partition(distances, k - 1)[k - 1]
-        rows, distances = rows[near], distances[near]
-    order = np.lexsort((rows, distances))[:k]
-    return rows[order], distances[order]
-
-
 def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
