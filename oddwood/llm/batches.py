@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -14,6 +14,17 @@ Batches = Iterator[pa.RecordBatch]
 ROW_BYTES = 256
 
 _SUM_BLOCK = 2**14
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes in an Arrow batch, unless the user has chosen one.
+
+    Texts fill Spark's default of 64 MB, and a task holds several such batches outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
 def text_cost(batch: pa.RecordBatch) -> np.ndarray:

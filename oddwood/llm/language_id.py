@@ -14,11 +14,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddwood.functions.draws import DEFAULT_SEED, uniform
-from oddwood.llm.batches import bounded_runs, offsets_of, owners_of, ranges, to_binary
+from oddwood.llm.batches import (
+    bounded_runs,
+    keep_batches_small,
+    offsets_of,
+    owners_of,
+    ranges,
+    to_binary,
+)
 from oddwood.llm.expressions import beside_row, unpack_row
 from oddwood.llm.words import AT_NON_LETTERS, BLANK, fold, overlapping
 from oddwood.plans.bounded import lookup_table
@@ -131,7 +138,7 @@ def identify_languages(
     rows = beside_row(docs, text=F.col("text"), lettered=_has_letter())
     lettered, language, score, accepted = F.col("lettered"), UNDETERMINED, 0.0, F.lit(True)
     if model is not None:
-        rows = rows.withColumn("guess", _guess(docs, model))
+        rows = rows.withColumn("guess", _guess(docs.sparkSession, model))
         language, score = F.col("guess.language"), F.col("guess.score")
         accepted = F.col("guess.familiar") & (score >= min_score)
     added = {
@@ -142,8 +149,9 @@ def identify_languages(
     return unpack_row(rows, added)
 
 
-def _guess(docs: DataFrame, model: LanguageModel) -> Column:
-    fields = docs.sparkSession.sparkContext.broadcast(vars(model))
+def _guess(spark: SparkSession, model: LanguageModel) -> Column:
+    keep_batches_small(spark)
+    fields = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("language STRING, score DOUBLE, familiar BOOLEAN")
     def guess(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

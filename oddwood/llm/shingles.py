@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.llm.batches import Batches, bounded_runs, from_binary, ranges, to_binary
+from oddwood.llm.batches import (
+    Batches,
+    bounded_runs,
+    from_binary,
+    keep_batches_small,
+    ranges,
+    to_binary,
+)
 from oddwood.llm.words import mix, shingle_sets
 from oddwood.plans.bounded import lookup_table
 from oddwood.plans.scratch import Workspace
@@ -45,6 +52,7 @@ def shared_sets(
     second is `(set_id, size, shingles)`. It lists only the shingles that a second set has as well,
     since no others add to an overlap, and lists the rarest first.
     """
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     sized = _sets(texts, width, with_shingles=False)
     members, num_shingles = workspace.stage_and_sum(sized, F.col("size"))

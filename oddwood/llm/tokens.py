@@ -14,16 +14,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from oddwood.llm.batches import bounded_runs, from_binary, to_binary
-
-ID_TYPE = np.dtype("<u4")
-"""How the ids in a binary column are stored."""
+from oddwood.llm.batches import bounded_runs, from_binary, keep_batches_small, to_binary
+from oddwood.llm.fragment_cache import ID_TYPE, FragmentCache
 
 ENCODE_BYTES = 2**22
 """A good amount of text to encode in one call."""
 
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_LENGTH = 32
 _FRAGMENTS_PER_CALL = 64
 
 # A word that texts hardly ever have, to put between fragments that are encoded in one call.
@@ -47,6 +43,7 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
+        keep_batches_small(spark)
         definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.max_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -82,13 +79,13 @@ class _FragmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._cache = FragmentCache()
         self._divider = self._ids(_DIVIDER)
 
         # A tokenizer whose tokens reach across the cuts has to be given whole texts.
         self._may_cut = len(self._divider) > 0
         if self.encode(pa.array([_PROBE]))[0].tobytes() != self._ids(_PROBE).tobytes():
-            self._may_cut, self._remembered = False, {}
+            self._may_cut, self._cache = False, FragmentCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = from_binary(texts)
@@ -99,29 +96,25 @@ class _FragmentEncoder:
         cuts = np.flatnonzero(is_cut)
 
         fragments = to_binary(content, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary())
-        ids, fragment_offsets = from_binary(encoded.take(fragments.indices), ID_TYPE)
+        known, old_ids = self._cache.recall(fragments.dictionary)
+        new = fragments.dictionary.filter(~known)
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False)), pa.binary())
+        self._cache.remember(new, new_ids)
+
+        places = np.where(known, known.cumsum(), len(old_ids) + (~known).cumsum()) - 1
+        encoded = pa.concat_arrays([old_ids, new_ids]).take(places).take(fragments.indices)
+        ids, fragment_offsets = from_binary(encoded, ID_TYPE)
         return ids, fragment_offsets[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            new = [fragments[place] for place in places]
-            has_room = len(self._remembered) < _MAX_REMEMBERED
-            for place, fragment, ids in zip(places, new, self._encode_new(new)):
-                found[place] = ids
-                if has_room and len(fragment) <= _MAX_REMEMBERED_LENGTH:
-                    self._remembered[fragment] = ids
-        return found
-
-    def _encode_new(self, fragments: list[bytes]) -> list[bytes]:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        words = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
-        encoded = self._encode_together(words) if self._may_cut else {}
-        return [encoded.get(text) or self._ids(text).tobytes() for text in texts]
+    def _encode_new(self, fragments: np.ndarray) -> list[bytes]:
+        encoded = []
+        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+            some = fragments[start : start + _FRAGMENTS_PER_CALL]
+            texts = [fragment.decode(errors="replace") for fragment in some]
+            words = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
+            together = self._encode_together(words) if self._may_cut else {}
+            encoded += [together.get(text) or self._ids(text).tobytes() for text in texts]
+        return encoded
 
     def _encode_together(self, words: list[str]) -> dict[str, bytes]:
         """The ids of fragments that can stand between dividers; nothing if any has one itself."""

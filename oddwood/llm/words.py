@@ -15,7 +15,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# Masks that keep the first 0 to 8 bytes of a little-endian machine word.
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def _folding(separators: str) -> bytes:
@@ -61,14 +62,14 @@ def word_hashes(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray
     starts = np.ascontiguousarray(edges[::2])
     lengths = edges[1::2] - starts
     chunks = overlapping(content, "<u8")
-    hashes = chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = chunks[starts] & LOW_BYTES[np.minimum(lengths, 8)]
 
     # Every further eight bytes of a long word add a term that depends on their place in it.
     long = np.flatnonzero(lengths > 8)
     if len(long):
         counts = (lengths[long] - 1) // 8
         word, place = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
-        rest = chunks[starts[word] + place] & _LOW_BYTES[np.minimum(lengths[word] - place, 8)]
+        rest = chunks[starts[word] + place] & LOW_BYTES[np.minimum(lengths[word] - place, 8)]
         terms = mix(rest + place.view(np.uint64) * _GOLDEN)
         hashes[long] += np.add.reduceat(terms, offsets_of(counts)[:-1])
     return mix(hashes + lengths.view(np.uint64) * _GOLDEN), np.searchsorted(starts, offsets)

@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from oddwood.llm import queries
+from oddwood.llm.fragment_cache import FragmentCache
 from oddwood.llm.token_files import read_manifest, read_token_files, write_token_files
 from oddwood.llm.tokens import Encoder, vocabulary_path
 from oddwood.sources.tables import read_table
@@ -22,6 +23,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 BYTES = vocabulary_path(queries.BYTE_VOCABULARY)
 WORDS = vocabulary_path(queries.WORD_VOCABULARY)
 TRICKY = [*"aZs.,' \n\t\r1é語😀 \u0085́   　", "<|endoftext|>", "'ll"]
+FRAGMENTS = st.lists(st.sampled_from([b"a", b"\0", b"b" * 11]), min_size=1).map(b"".join)
 
 
 def plain_ids(tokenizer, text):
@@ -46,6 +48,20 @@ def test_fragments_give_the_ids_of_whole_texts(spark, path):
     agree()
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sets(FRAGMENTS)))
+def test_a_tiny_cache_never_answers_wrongly(batches):
+    def ids_of(fragments):
+        return [np.full(len(one) % 9, zlib.crc32(one), "<u4").tobytes() for one in fragments]
+
+    cache = FragmentCache(capacity=8)
+    for batch in batches:
+        fragments = pa.array(batch, pa.binary())
+        known, found = cache.recall(fragments)
+        assert found.to_pylist() == ids_of(fragments.filter(known).to_pylist())
+        cache.remember(fragments, pa.array(ids_of(fragments.to_pylist()), pa.binary()))
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts(spark, tmp_path):
     definition = json.loads(Path(BYTES).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
