@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from oddwood.operators.ranking import latest_per_key
 from oddwood.sources.folders import Folder
 
-DEFAULT_BUCKETS = 8
+MAX_BUCKET_BYTES = 2**28
 
 _ADDITION, _SNAPSHOT, _MERGE = "add", "snapshot", "merge"
 _BUCKET = "_bucket"
@@ -89,7 +89,7 @@ class StoredTable:
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
         return rows.write
 
     def _commit(self, rows: DataFrame, kind: str, name: str) -> None:
@@ -98,7 +98,7 @@ class StoredTable:
         if any(commit.name == name for commit in self._commits()):
             return
         commit = _Commit(self._next_number(), kind, name, uuid.uuid4().hex)
-        self._writer(rows).parquet(self._data_path(commit))
+        self._writer(rows, kind).parquet(self._data_path(commit))
         marker, same_number = ".".join(commit), f"{commit.number}.*"
         if not self._log.names(same_number):
             self._log.add_marker(marker)
@@ -114,7 +114,7 @@ class KeyedTable(StoredTable):
     buckets. A bucket that has gathered `compact_after` writes is compacted on its own, and its
     older rows are rewritten only when the changes amount to a fair share of them.
 
-    The number of `buckets` is fixed for the life of the table; aim at a gigabyte or so in each.
+    Whenever the buckets outgrow `MAX_BUCKET_BYTES` on average, a snapshot quadruples their number.
     Upserts may come in any order and hold a key many times, whereas the rows given to `replace`
     must already be unique.
     """
@@ -127,20 +127,22 @@ class KeyedTable(StoredTable):
         key: Sequence[str],
         version: Sequence[str],
         compact_after: int = 24,
-        buckets: int = DEFAULT_BUCKETS,
+        first_buckets: int = 8,
         bucket_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self._key = list(key)
         self._version = list(version)
         self._compact_after = compact_after
-        self._buckets = buckets
+        self._first_buckets = first_buckets
         self._bucket_by = list(bucket_by or key)
         self._sizes: dict[_Commit, dict[str, int]] = {}
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Merge `rows` in. Giving a name lets a rerun skip work that was already done."""
         self.append(rows, name or uuid.uuid4().hex)
+        if self._buckets_needed() > self._num_buckets():
+            self.compact()
         by_oldest = defaultdict(list)
         for runs in self._runs().values():
             if len(runs) >= self._compact_after and (merged := _worth_merging(runs)):
@@ -156,7 +158,7 @@ class KeyedTable(StoredTable):
         """The current rows, or only those whose `bucket_by` columns occur in `matching`."""
         by_bucket = self._runs()
         if matching is not None:
-            wanted = matching.select(self._bucket()).distinct().collect()
+            wanted = matching.select(self._bucket(self._num_buckets())).distinct().collect()
             rows = self._rows_of(run for (bucket,) in wanted for run in by_bucket[bucket])
             matched = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
             return self._latest(matched.repartition(*self._key))
@@ -175,13 +177,26 @@ class KeyedTable(StoredTable):
         contested = snapshot.join(changed, same_key, "left_semi").union(changes)
         return snapshot.join(changed, same_key, "left_anti").union(self._latest(contested))
 
-    def _bucket(self) -> Column:
+    def _num_buckets(self) -> int:
+        counts = (int(bucket.rpartition("-")[2]) for bucket in self._runs())
+        return next(counts, self._first_buckets)
+
+    def _buckets_needed(self) -> int:
+        count = self._num_buckets()
+        size = sum(run.size for runs in self._runs().values() for run in runs)
+        while size > count * MAX_BUCKET_BYTES:
+            count *= 4
+        return count
+
+    def _bucket(self, count: int) -> Column:
+        """A row's bucket, such as '3-of-8'."""
         values = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
-        number = F.pmod(F.xxhash64(*values), F.lit(self._buckets))
-        return F.concat(number.cast("string"), F.lit(f"-of-{self._buckets}"))
+        number = F.pmod(F.xxhash64(*values), F.lit(count))
+        return F.concat(number.cast("string"), F.lit(f"-of-{count}"))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        bucketed = rows.withColumn(_BUCKET, self._bucket())
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        count = self._buckets_needed() if kind == _SNAPSHOT else self._num_buckets()
+        bucketed = rows.withColumn(_BUCKET, self._bucket(count))
         return bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
 
     def _runs(self) -> dict[str, list[_Run]]:
@@ -192,8 +207,6 @@ class KeyedTable(StoredTable):
             if commit not in self._sizes:
                 self._sizes[commit] = Folder(self._spark, folder).sizes(f"{_BUCKET}=*")
             for name, size in self._sizes[commit].items():
-                if not name.endswith(f"-of-{self._buckets}"):
-                    raise ValueError(f"{self._path} does not have {self._buckets} buckets: {name}")
                 own = runs[name.removeprefix(f"{_BUCKET}=")]
                 if commit.kind.startswith(_MERGE):
                     own[:] = [run for run in own if run.number < commit.kind.removeprefix(_MERGE)]

@@ -16,7 +16,7 @@ from oddwood.forest.monitoring import is_alert
 from oddwood.functions.isolation import anomaly_score
 from oddwood.operators.profiling import feature_ranges
 from oddwood.operators.ranking import latest_per_key
-from oddwood.sources.stored import DEFAULT_BUCKETS, KeyedTable
+from oddwood.sources.stored import KeyedTable
 from oddwood.streaming.job import StreamJob, drop_replays, thin_out_replays
 
 
@@ -65,9 +65,7 @@ class CurrentScores(StreamJob):
 
     _VERSION = ("sent_at", "message_id")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, forest: Forest, buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, forest: Forest):
         super().__init__(spark, folder)
         self._forest = forest
         self._scores = KeyedTable(
@@ -76,7 +74,6 @@ class CurrentScores(StreamJob):
             "app_id BIGINT, message_id BIGINT, sent_at TIMESTAMP_NTZ, label DOUBLE, score DOUBLE",
             key=["app_id"],
             version=self._VERSION,
-            buckets=buckets,
         )
 
     def read(self) -> DataFrame:
@@ -105,7 +102,7 @@ class DailyAlerts(StreamJob):
             "n_alerts BIGINT, max_score DOUBLE",
             key=["lender_id", "sent_day"],
             version=["n_messages"],
-            buckets=1,
+            first_buckets=1,
         )
 
     def read(self) -> DataFrame:
@@ -140,7 +137,7 @@ class FeatureRanges(StreamJob):
             "col_mean DOUBLE",
             key=["feature_no"],
             version=["n_rows"],
-            buckets=1,
+            first_buckets=1,
         )
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from oddwood.sources import stored
 from oddwood.sources.stored import KeyedTable, StoredTable
 from tests.comparison import assert_rows
 from tests.plans import final_plan
@@ -71,7 +72,7 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, tmp_path):
 def test_a_second_writer_is_refused(spark, tmp_path, monkeypatch):
     slow, quick = (StoredTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
 
-    def overtaken(rows):
+    def overtaken(rows, kind):
         quick.append(spark.range(1), "quick")
         return rows.write
 
@@ -86,8 +87,8 @@ def test_small_changes_touch_one_bucket_and_leave_its_old_rows_alone(spark, tmp_
         columns = ["int(id) AS key", f"{version} AS version", "md5(string(id)) AS value"]
         return spark.range(count).selectExpr(*columns)
 
-    def opened(**options):
-        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], 3, **options)
+    def opened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], compact_after=3)
 
     def buckets_of(files):
         return {re.search("_bucket=[^/]+", str(file))[0] for file in files}
@@ -107,5 +108,18 @@ def test_small_changes_touch_one_bucket_and_leave_its_old_rows_alone(spark, tmp_
     still_read = "".join(opened().read().inputFiles())
     assert buckets_of(file for file in old_files if str(file) not in still_read) == {written}
     assert_rows(opened().read().groupBy("version").count(), [(0, 20_000), (2, 19_999), (4, 1)])
-    with pytest.raises(ValueError, match="3 buckets"):
-        opened(buckets=3).read()
+
+
+def test_buckets_multiply_as_the_table_grows_even_after_a_crash(
+    spark, tmp_path, monkeypatch, crash_before_commit
+):
+    monkeypatch.setattr(stored, "MAX_BUCKET_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], first_buckets=1)
+    many = spark.range(1000).selectExpr("int(id) AS key", "1 AS version", "md5(string(id)) value")
+    with crash_before_commit(1):
+        table.upsert(many)
+    for version in (2, 3):
+        table.upsert(spark.createDataFrame([(7, version, "new")], SCHEMA))
+    assert all("-of-4/" in file for file in table.read().inputFiles())
+    assert table.read().count() == 1000
+    assert_rows(table.read(matching=spark.range(7, 8).toDF("key")), [(7, 3, "new")])
