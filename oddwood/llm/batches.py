@@ -27,6 +27,12 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand back what the allocators have kept. A worker outlives its tasks, and so would that."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_cost(batch: pa.RecordBatch) -> np.ndarray:
     """The bytes that each row of a batch with a column `text` counts for."""
     return pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
@@ -56,6 +62,15 @@ def bounded_runs(
         yield pa.concat_batches(held)
 
 
+def in_slices(
+    function: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], texts: pa.Array, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `function` gives for `texts`, taking `limit` bytes at a time."""
+    runs = bounded_runs([pa.record_batch({"text": texts})], limit)
+    values, offsets = zip(*(function(run["text"]) for run in runs))
+    return np.concatenate(values), offsets_of(np.concatenate([*map(np.diff, offsets)]))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -33,9 +33,14 @@ class TermStatistics:
 
 def term_counts(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """`(document, term, occurrences)` for each distinct term of each document, by document."""
-    keys = (owners_of(offsets) << TERM_BITS) | (words & (NUM_TERMS - 1)).view(np.int64)
-    keys, occurrences = np.unique(keys, return_counts=True)
-    return keys >> TERM_BITS, keys & (NUM_TERMS - 1), occurrences
+    keys = owners_of(offsets) << TERM_BITS
+    keys |= words.astype(np.uint32) & (NUM_TERMS - 1)
+    keys.sort()
+    is_first = np.ones(len(keys) + 1, bool)
+    is_first[1:-1] = keys[1:] != keys[:-1]
+    occurrences = np.diff(np.flatnonzero(is_first).astype(np.int32))
+    keys = keys[is_first[:-1]]
+    return (keys >> TERM_BITS).astype(np.int32), keys.astype(np.int32) & NUM_TERMS - 1, occurrences
 
 
 class Bm25Index:
@@ -44,21 +49,27 @@ class Bm25Index:
     def __init__(self, words: np.ndarray, offsets: np.ndarray, statistics: TermStatistics):
         self.num_docs = len(offsets) - 1
         docs, terms, occurrences = term_counts(words, offsets)
-        damping = K1 * (1 - B + B * np.diff(offsets) / statistics.mean_length)
+        damping = (K1 * (1 - B + B * np.diff(offsets) / statistics.mean_length)).astype(np.float32)
+        occurrences = occurrences.astype(np.float32)
         weights = statistics.idf[terms] * occurrences * (K1 + 1) / (occurrences + damping[docs])
+
+        # From here on, terms are numbered within the shard.
+        is_present = np.zeros(NUM_TERMS, bool)
+        is_present[terms] = True
+        terms = is_present.cumsum(dtype=np.int32)[terms]
         self._terms = terms
         self._term_offsets = np.searchsorted(docs, np.arange(self.num_docs + 1))
 
-        list_lengths = np.bincount(terms, minlength=NUM_TERMS)
+        list_lengths = np.bincount(terms)
         common = np.flatnonzero(list_lengths > max(1, _DENSE_SHARE * self.num_docs))
-        self._row_of = np.full(NUM_TERMS, -1, np.int32)
+        self._row_of = np.full(len(list_lengths), -1, np.int32)
         self._row_of[common] = np.arange(len(common))
         rows = self._row_of[terms]
         dense, listed = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         self._rows = np.zeros((len(common), self.num_docs), np.float32)
         self._rows[rows[dense], docs[dense]] = weights[dense]
 
-        listed = np.sort((terms[listed] << 32) | listed) & 0xFFFFFFFF
+        listed = np.sort((terms[listed].astype(np.int64) << 32) | listed) & 0xFFFFFFFF
         list_lengths[common] = 0
         self._list_starts = offsets_of(list_lengths)
         self._listed_docs, self._listed_weights = docs[listed], weights[listed]

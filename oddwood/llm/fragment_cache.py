@@ -17,15 +17,15 @@ _IDS_PER_ENTRY = 5
 
 
 class FragmentCache:
-    """Flat arrays of a fixed size, about 70 bytes per entry. A full cache starts again.
+    """Flat arrays of a fixed size, 64 bytes per entry. A full cache starts again.
 
     Keys are compared whole, so a hit is exact. Of two keys that share a slot, the later one stays.
     """
 
-    def __init__(self, capacity: int = 1_500_000):
+    def __init__(self, capacity: int = 1_000_000):
         self._entry_in_slot = np.zeros(_SLOTS_PER_ENTRY * capacity, np.int32)
         self._keys = np.zeros((capacity, _KEY_WORDS), np.uint64)
-        self._offsets = np.zeros(capacity + 1, np.int64)
+        self._offsets = np.zeros(capacity + 1, np.int32)
         self._ids = np.zeros(_IDS_PER_ENTRY * capacity, ID_TYPE)
         # Entry 0 stays empty. Unused slots point to it.
         self._size = 1

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from oddwood.llm.batches import (
     Batches,
     bounded_runs,
+    in_slices,
     offsets_of,
-    ranges,
     sum_over_tasks,
     text_cost,
     to_binary,
 )
 from oddwood.llm.bm25 import NUM_TERMS, Bm25Index, TermStatistics, term_counts
-from oddwood.llm.tokens import Encoder
+from oddwood.llm.tokens import ENCODE_BYTES, Encoder
 from oddwood.llm.words import AT_PUNCTUATION, word_hashes
 from oddwood.plans.evaluation import parallel_tasks
 
@@ -74,7 +74,7 @@ def pack_by_retrieval(
         starts = topic_starts.value
         batches = (pa.record_batch(list(pair), ["text", "draw"]) for pair in columns)
         for run in bounded_runs(batches, _HASH_BYTES):
-            topics = _topics(*word_hashes(run["text"], AT_PUNCTUATION))
+            topics = _topics(*_words(run["text"]))
             within = run["draw"].to_numpy() % np.maximum(starts[topics + 1] - starts[topics], 1)
             yield pa.array((starts[topics] + within) // shard_bytes)
 
@@ -97,6 +97,10 @@ def pack_by_retrieval(
     )
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(texts, AT_PUNCTUATION)
+
+
 def _parts(counts: np.ndarray) -> list[np.ndarray]:
     """Views of the documents per term, the bytes per topic, and the total documents and words."""
     return np.split(counts, [NUM_TERMS, NUM_TERMS + _NUM_TOPICS])
@@ -106,7 +110,7 @@ def _count_terms(batches: Batches) -> np.ndarray:
     counts = np.zeros(NUM_TERMS + _NUM_TOPICS + 2, np.int64)
     doc_counts, topic_bytes, totals = _parts(counts)
     for run in bounded_runs(batches, _HASH_BYTES):
-        words, offsets = word_hashes(run["text"], AT_PUNCTUATION)
+        words, offsets = _words(run["text"])
         np.add.at(doc_counts, term_counts(words, offsets)[1], 1)
         np.add.at(topic_bytes, _topics(words, offsets), text_cost(run))
         totals += (len(run), len(words))
@@ -150,9 +154,9 @@ def _pack_shard(
     first_sequence: int,
 ) -> pa.RecordBatch:
     """Lay a shard's documents end to end in retrieval order, and cut after every `window` ids."""
-    ids, id_offsets = encoder.encode(shard["text"])
-    lengths = np.diff(id_offsets)
-    index = Bm25Index(*word_hashes(shard["text"], AT_PUNCTUATION), statistics)
+    index = Bm25Index(*in_slices(_words, shard["text"], _HASH_BYTES), statistics)
+    ids, id_offsets = in_slices(encoder.encode, shard["text"], ENCODE_BYTES)
+    lengths, ids_of = np.diff(id_offsets), np.split(ids, id_offsets[1:-1])
     order = np.array(_retrieval_order(index, lengths.tolist(), window))
 
     doc_starts = offsets_of(lengths[order])
@@ -166,6 +170,6 @@ def _pack_shard(
             "doc_tokens": lengths[order[place]],
             "sequence_id": first_sequence + cuts[:-1] // window,
             "offset": cuts[:-1] % window,
-            "ids": to_binary(ids[ranges(id_offsets[order], lengths[order])], cuts),
+            "ids": to_binary(np.concatenate([ids_of[doc] for doc in order]), cuts),
         }
     )

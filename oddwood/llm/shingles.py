@@ -18,6 +18,7 @@ from oddwood.llm.batches import (
     from_binary,
     keep_batches_small,
     ranges,
+    release_memory,
     to_binary,
 )
 from oddwood.llm.words import mix, shingle_sets
@@ -26,7 +27,7 @@ from oddwood.plans.scratch import Workspace
 
 _HASH_BYTES = 2**19
 _COMBINE_BYTES = 2**22
-_BUCKET_SHINGLES = 2**21
+_BUCKET_SHINGLES = 2**20
 _MAX_TASKS = 2**17
 _SEVERAL_SETS = 0
 _PACKED_SCHEMA = "bucket INT, set_ids BINARY, values BINARY"
@@ -132,6 +133,7 @@ def _private_counts(texts: DataFrame, width: int, num_shingles: int) -> DataFram
 
     def per_bucket(packed: DataFrame, reduce: Callable, schema: str) -> DataFrame:
         def unpack(bucket: pa.Table) -> pa.Table:
+            release_memory()
             set_ids, _ = from_binary(bucket["set_ids"].combine_chunks(), np.int64)
             values, _ = from_binary(bucket["values"].combine_chunks(), np.uint32)
             return pa.table(reduce(set_ids, values))

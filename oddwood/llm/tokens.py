@@ -14,10 +14,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from oddwood.llm.batches import bounded_runs, from_binary, keep_batches_small, to_binary
+from oddwood.llm.batches import (
+    bounded_runs,
+    from_binary,
+    keep_batches_small,
+    release_memory,
+    to_binary,
+)
 from oddwood.llm.fragment_cache import ID_TYPE, FragmentCache
 
-ENCODE_BYTES = 2**22
+ENCODE_BYTES = 2**20
 """A good amount of text to encode in one call."""
 
 _FRAGMENTS_PER_CALL = 64
@@ -79,6 +85,7 @@ class _FragmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        release_memory()
         self._cache = FragmentCache()
         self._divider = self._ids(_DIVIDER)
 
