@@ -29,7 +29,7 @@ from oddwood.plans.segments import SEGMENT, cut_segments, whole
 PIECE_ROWS = 50_000
 
 # How many consecutive pieces a task replays in the first trials. Later ones keep the last number.
-_STRETCH_PIECES = (1, 1, 8, 64)
+_STRETCH_PIECES = (8, 8, 64)
 # How many stretches of a ledger those later trials replay.
 _LOOKAHEAD = 16
 
@@ -51,10 +51,12 @@ def decline_overdrafts(
         ledgers = postings.repartition(parallel_tasks(rows.sparkSession), "key")
         opened = ledgers.distinct().groupBy("key").agg(entries).withColumn("opening", F.lit(0))
     else:
+        # Pieces are of equal length, since a short remainder would not forget its opening.
+        length = F.count("*").over(whole(segments.within))
+        progress = (F.row_number().over(segments.within) - 1) / length
         place = {
-            "part": F.floor((F.row_number().over(segments.within) - 1) / piece_rows),
-            "is_long": segments.key_is_split
-            | (F.count("*").over(whole(segments.within)) > piece_rows),
+            "part": F.floor(progress * F.ceil(length / piece_rows)),
+            "is_long": segments.key_is_split | (length > piece_rows),
         }
         numbered = segments.assign(postings.distinct()).withColumns(place)
         pieces = stage(numbered.groupBy("key", SEGMENT, *place).agg(entries))
@@ -137,8 +139,7 @@ def _chain(outcomes: DataFrame) -> DataFrame:
 def _due_stretches(links: DataFrame, trial: int) -> DataFrame:
     """The pieces to try next, each with its `opening` and the number of its `stretch`."""
     length = _STRETCH_PIECES[min(trial, len(_STRETCH_PIECES) - 1)]
-    due = links.withColumn("stretch", F.floor(F.col("distance") / length))
-    due = due.where("distance >= 0" if length > 1 else "NOT known")
+    due = links.where("distance >= 0").withColumn("stretch", F.floor(F.col("distance") / length))
     if trial > len(_STRETCH_PIECES):
         due = due.where(F.col("stretch") < _LOOKAHEAD)
     return due.select("piece", "opening", "stretch")
