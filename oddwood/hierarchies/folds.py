@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oddwood.hierarchies.links import NODE, OK, PARENT, POOL
 from oddwood.hierarchies.trees import MAX_SMALL_POOL, locate
+from oddwood.plans.bounded import HotKeys
 from oddwood.plans.scratch import Workspace, stage
 
 _ABOVE = "_above"
@@ -47,14 +48,16 @@ def fold_upward(
     at_leaves = (F.when(F.col("is_leaf"), F.col(name)).alias(name) for name in rules)
     rooted = located.where(F.col("status") == OK)
     with Workspace(nodes.sparkSession) as workspace:
-        own = workspace.stage(rooted.select(NODE, POOL, F.col(PARENT).alias(_ABOVE), *at_leaves))
+        own = rooted.select(NODE, POOL, F.col(PARENT).alias(_ABOVE), *at_leaves)
+        own, num_climbing = workspace.stage_and_sum(own, F.lit(1))
         received, climbing = [own.drop(_ABOVE)], own.where(F.col(_ABOVE).isNotNull())
-        levels, num_climbing = 1, None
-        while num_climbing != 0:
+        levels = 1
+        while num_climbing or levels == 1:
             lifted = (rule.lift(F.col(name), levels).alias(name) for name, rule in rules.items())
             received.append(climbing.select(F.col(_ABOVE).alias(NODE), POOL, *lifted))
             onward = climbing.select(POOL, NODE, _ABOVE).toDF(POOL, _ABOVE, "_further")
-            jumped = climbing.join(onward, [POOL, _ABOVE]).drop(_ABOVE)
+            ancestors = HotKeys(climbing, [POOL, _ABOVE], workspace, num_climbing)
+            jumped = ancestors.join(climbing, onward).drop(_ABOVE)
             arrived = jumped.unionByName(received[-1], allowMissingColumns=True)
             merged = combined(arrived, F.max("_further").alias(_ABOVE))
             unfinished = merged.where(F.col(_ABOVE).isNotNull())

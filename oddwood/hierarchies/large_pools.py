@@ -4,8 +4,8 @@ A node is *open* until it knows where its way up ends. After k passes, an open n
 ancestor 2^k levels `above` it, so a tree of depth d takes about log2(d) passes, each on the nodes
 that are still open. Rows are spread by node, never by pool or root.
 
-Every pass is written to the shared folder. That keeps plans short, survives the loss of executors,
-and lets adaptive execution split the join on an ancestor with very many descendants.
+Every pass is written to the shared folder. That keeps plans short and survives the loss of
+executors. An ancestor that very many nodes point at is salted.
 """
 
 import functools
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from oddwood.hierarchies.links import CYCLE, NODE, OK, ORPHAN, PARENT, POOL
+from oddwood.plans.bounded import HotKeys
 from oddwood.plans.scratch import stage
 
 _IS_OPEN = "status IS NULL"
@@ -78,10 +79,11 @@ def _climb(nodes: DataFrame, values: Sequence[str]) -> list[DataFrame]:
             return passes
         climbing = passes[-1].where(_IS_OPEN)
         everything = _union([climbing, _union(passes).where(f"NOT {_IS_OPEN}")])
-        table, open_before = _jump(_receive(climbing, values), everything), open_now
+        ancestors = HotKeys(climbing, [POOL, "above"], max_rows=open_now)
+        table, open_before = _jump(_receive(climbing, values), everything, ancestors), open_now
 
 
-def _jump(climbing: DataFrame, everything: DataFrame) -> DataFrame:
+def _jump(climbing: DataFrame, everything: DataFrame, ancestors: HotKeys) -> DataFrame:
     """Point each open node at whatever the node above it points at."""
     way_on = F.struct("above", "steps", "sign", "status").alias("onward")
     onward = everything.select(POOL, F.col(NODE).alias("above"), way_on)
@@ -91,7 +93,7 @@ def _jump(climbing: DataFrame, everything: DataFrame) -> DataFrame:
         "sign": F.col("sign") * F.col("onward.sign"),
         "status": F.when(F.col("onward").isNull(), ORPHAN).otherwise(F.col("onward.status")),
     }
-    return climbing.join(onward, [POOL, "above"], "left").withColumns(jumped).drop("onward")
+    return ancestors.join(climbing, onward, "left").withColumns(jumped).drop("onward")
 
 
 def _handed_up(climbing: DataFrame, values: Sequence[str]) -> DataFrame:

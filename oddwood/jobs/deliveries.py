@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddwood.operators import numeric_csv
 from oddwood.operators.numeric_csv import CREDIT_LAYOUT, Layout
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import join_lookup
 from oddwood.plans.scratch import checkpoint
 from oddwood.sources.stored import KeyedTable
 
@@ -30,8 +30,7 @@ class RecordTable:
 
     def load(self, lines: DataFrame, files: DataFrame) -> None:
         """Upsert the good lines of some files. Loads may overlap, repeat and come in any order."""
-        exports = lookup_table(files.select("file_id", "exported_at"))
-        self._upsert(lines.join(exports, "file_id", "left"))
+        self._upsert(join_lookup(lines, files.select("file_id", "exported_at"), "file_id", "left"))
 
     def catch_up(self, lines: DataFrame, files: DataFrame, period: str = "quarter") -> None:
         """Load all files, one calendar `period` of arrivals after another.
@@ -48,7 +47,7 @@ class RecordTable:
             due = schedule.where(F.col("period").eqNullSafe(start)).select("file_id", "exported_at")
             # Redundant beside the join, but it lets the scan skip the data of other periods.
             in_range = lines.where(F.col("file_id").between(first_id, last_id))
-            self._upsert(in_range.join(lookup_table(due), "file_id"), f"{start}-{name}")
+            self._upsert(join_lookup(in_range, due, "file_id"), f"{start}-{name}")
 
     def read(self) -> DataFrame:
         """The current `row_ref`, `file_id`, `label` and named features of every record."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddwood.functions import text
 from oddwood.functions.numbers import all_finite, is_labelled
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import join_lookup
 from oddwood.plans.evaluation import computed_once
 
 
@@ -60,7 +60,7 @@ def pick_fields(lines: DataFrame, headers: DataFrame, wanted: Mapping[str, str |
     layouts = headers.withColumn("_names", header_names()).withColumns(layout)
     same_size = F.octet_length(line) == F.col("_header_size")
     is_header = same_size & (F.sha2(line, 256) == F.col("_header_digest"))
-    with_layout = lines.join(lookup_table(layouts.drop("header", "_names")), "file_id")
+    with_layout = join_lookup(lines, layouts.drop("header", "_names"), "file_id")
     records = with_layout.where(~is_header & ~text.is_blank(line))
     picked = {
         name: text.unquote(F.get("_fields", F.get("_positions", index)))

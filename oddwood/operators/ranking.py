@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from oddwood.plans.bounded import HotKeys
 from oddwood.plans.evaluation import for_sketching
 from oddwood.plans.scratch import Workspace, stage
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
@@ -146,13 +147,13 @@ def _centred_ranks(pairs: DataFrame, column: str, num_pairs: int) -> DataFrame:
 def with_ranks(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Add `<column>_rank` for both columns of a staged `groupBy(first, second).count()`.
 
-    Copies of a pair are one row by then. A value that is still hot is split by adaptive
-    execution, since both sides of each join come straight from a shuffle.
+    Copies of a pair are one row by then. A value that is still hot is salted.
     """
     num_pairs = pairs.count()
     ranked = pairs
     for column in (first, second):
-        ranked = ranked.join(_centred_ranks(pairs, column, num_pairs), column, "left")
+        ties = HotKeys(pairs, [column], max_rows=num_pairs)
+        ranked = ties.join(ranked, _centred_ranks(pairs, column, num_pairs), "left")
     return ranked
 
 

@@ -1,4 +1,6 @@
-"""Size checks for the places where a table is collected or broadcast."""
+"""Size checks before a table is collected or broadcast, and salted joins for larger ones."""
+
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,33 +34,62 @@ def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFra
     return F.broadcast(staged) if size <= MAX_BROADCAST_BYTES else staged
 
 
+class HotKeys:
+    """The keys that have too many of `rows` for one task, null included. They are counted once.
+
+    A caller who knows that there are at most `max_rows` rows may spare that count.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        workspace: Workspace | None = None,
+        max_rows: int | None = None,
+    ):
+        self._keys, self._salts = list(keys), None
+        if max_rows is None or max_rows > ROWS_PER_SALT:
+            hot = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
+            salts = hot.select(F.struct(*keys), F.ceil(F.col("count") / ROWS_PER_SALT))
+            salts = lookup_table(salts.toDF("_hot_key", "_salts"), workspace)
+            self._salts = None if salts.isEmpty() else salts
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the counted rows, or any made from them, with a table that has one row per key.
+
+        The join is inner or left. A hot key is salted in proportion to its rows, by a hash of each
+        row. Unlike adaptive splitting, that holds whatever comes before and after the join.
+        """
+        if self._salts is None:
+            return rows.join(lookup, self._keys, how)
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(self._salts, F.struct(*self._keys) == F.col("_hot_key"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+        salts = F.coalesce("_salts", F.lit(1))
+        spread = salted(rows, F.pmod(F.xxhash64("*"), salts))
+        copies = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+        return spread.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Join narrow `rows`, inner or left, with a table that has one row per `key`.
 
-    A small `lookup` is broadcast. Beyond that the keys are counted, and a hot one is salted in
-    proportion to its rows. Unlike adaptive splitting, that holds whatever follows the join.
+    A small `lookup` is broadcast. Beyond that the keys are counted, and hot ones are salted.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     workspace = workspace or Workspace(rows.sparkSession)
     lookup, size = workspace.stage_and_sum(lookup, _row_bytes(lookup))
     if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key, how)
-
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot_keys = lookup_table(counts.where(F.col("_salts") > 1), workspace)
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
-
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    return HotKeys(rows, keys, workspace).join(rows, lookup, how)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from oddwood.forest.many import score_by_name
 from oddwood.forest.monitoring import rankable
 from oddwood.jobs.rescoring import ScoreTable
 from oddwood.operators import ranking
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import join_lookup
 from oddwood.plans.scratch import scratch_path
 from oddwood.queries import sql_fragments as sql
 from oddwood.queries.applications import INCOME, resolved_income
@@ -60,10 +60,10 @@ def iforest_score_per_lender(spark: SparkSession, folder: str) -> DataFrame:
     """Every application's score under its lender's own forest, or 'main' where there is none."""
     lenders, forests = read_table(spark, folder, "lenders"), read_table(spark, folder, "forests")
     own = lenders.join(forests, "forest_name", "left_semi").select("lender_id", "forest_name")
-    assigned = (
-        read_table(spark, folder, "applications")
-        .join(lookup_table(own), "lender_id", "left")
-        .select("app_id", F.coalesce("forest_name", F.lit("main")).alias("forest_name"), "features")
+    applications = read_table(spark, folder, "applications")
+    rows = applications.select("app_id", "lender_id", "features")
+    assigned = join_lookup(rows, own, "lender_id", "left").select(
+        "app_id", F.coalesce("forest_name", F.lit("main")).alias("forest_name"), "features"
     )
     return score_by_name(assigned, read_models(spark, folder), ["app_id"], NUM_FEATURES)
 

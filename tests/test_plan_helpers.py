@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oddwood.plans import bounded, scratch
-from oddwood.plans.bounded import collect_if_small, join_lookup, lookup_table
+from oddwood.plans.bounded import HotKeys, collect_if_small, join_lookup, lookup_table
 from oddwood.plans.segments import SEGMENT, cut_segments, running_totals, so_far, whole
 from tests.comparison import assert_rows
-from tests.plans import TINY_SKEW_LIMITS, final_plan
+from tests.plans import TINY_SKEW_LIMITS, count_jobs, final_plan
 
 
 @pytest.fixture
@@ -63,6 +64,21 @@ def test_a_lookup_too_large_to_broadcast_salts_its_hot_key(skewed, configure, mo
     assert max(count for _, count in per_task.collect()) < 30_000 / 4
 
 
+def test_a_hot_null_in_a_key_of_two_columns_is_salted(skewed, configure, monkeypatch):
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", 200)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, keys = skewed.withColumns({"kind": F.lit("a"), "a.b": F.lit(0)}), ["kind", "key"]
+    counts = rows.groupBy(*keys).count()
+    joined = HotKeys(rows, keys).join(rows, counts, "left")
+    assert_rows(joined, rows.join(counts, keys, "left").collect())
+    per_task = joined.select(F.spark_partition_id().alias("task"), "count").collect()
+    assert max(Counter(row.task for row in per_task).values()) < 30_000 / 4
+
+
+def test_the_keys_of_a_table_known_to_be_small_are_not_counted(spark, skewed):
+    assert count_jobs(spark, lambda: HotKeys(skewed, ["key"], max_rows=30_000)) == 0
+
+
 @pytest.mark.parametrize("wide", ["repeat('x', 50000)", "array_repeat(1L, 10000)"])
 def test_a_few_wide_rows_are_not_broadcast(spark, configure, monkeypatch, wide):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 100_000)

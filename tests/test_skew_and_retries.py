@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from oddwood import hierarchies
 from oddwood.forest import ForestSettings, fit_model, many
 from oddwood.hierarchies import large_pools
-from oddwood.operators import roc, sequences
+from oddwood.hierarchies.folds import TreeRule, fold_upward
+from oddwood.operators import ranking, roc, sequences
 from oddwood.operators.overdrafts import decline_overdrafts
+from oddwood.plans import bounded
 from oddwood.plans.scratch import stage
 from oddwood.sources import csv_files
 from oddwood.sources.stored import StoredTable
@@ -70,6 +72,25 @@ def test_the_children_of_one_parent_are_shared_among_tasks(spark, configure, mon
     assert "skew=true" in plans[-1]
 
 
+def test_salting_a_parent_of_many_changes_no_fold(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", 50)
+    broom = spark.range(300).selectExpr(
+        "id AS node_id", "1L AS pool_id", "if(id > 0, least(id - 1, 1), NULL) AS parent_id"
+    )
+    folded = fold_upward(broom, {"leaves": TreeRule(F.lit(1), F.sum)}, max_small_pool=100)
+    expected = [(node, 298 if node < 2 else 1) for node in range(300)]
+    assert_rows(folded.select("node_id", "leaves"), expected)
+
+
+def test_salting_a_tied_score_changes_no_rank(spark, monkeypatch):
+    pairs = spark.range(300).selectExpr("greatest(id, 199) / 2 AS x", "id / 3 AS y", "1L AS count")
+    plain = ranking.with_ranks(pairs, "x", "y").collect()
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", 50)
+    salted = ranking.with_ranks(pairs, "x", "y")
+    assert "_salt" in final_plan(salted)
+    assert_rows(salted, plain)
+
+
 def unreliable(rows):
     """The same rows, from tasks whose first attempt fails after handing them all on."""
 
