@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import HotKeys, lookup_table
 from oddwood.plans.scratch import Workspace
 
 # The host in an anchor's absolute or scheme-relative address. Other links stay on their own host.
@@ -44,18 +44,20 @@ def personalised_page_rank(
 
     The mass spreads as a wave, one edge per pass, and a score is the sum of all waves, rescaled.
     Passes end when the wave holds less than `tolerance` of the mass that the first edges carried.
+    A hub, which may have most of the edges, is salted in every pass.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("need a damping from 0 to below 1, and a positive tolerance")
     place, mass = ["signal", "host"], F.col("mass")
-    degrees = workspace.stage(edges.groupBy(*place).count())
-    shares = edges.join(degrees, place).withColumn("share", damping / F.col("count"))
+    degrees, num_edges = workspace.stage_and_sum(edges.groupBy(*place).count(), F.col("count"))
+    hubs = HotKeys(edges, place, workspace, num_edges)
+    shares = hubs.join(edges, degrees).withColumn("share", damping / F.col("count"))
     shares = workspace.stage(shares.drop("count"))
 
     reached = wave = seeds = workspace.stage(seeds)
     moved = []
     while not moved or moved[-1] > tolerance * moved[0]:
-        arriving = wave.join(shares, place).groupBy("signal", F.col("target").alias("host"))
+        arriving = hubs.join(shares, wave).groupBy("signal", F.col("target").alias("host"))
         wave, total = workspace.stage_and_sum(
             arriving.agg(F.sum(mass * F.col("share")).alias("mass")), mass
         )

@@ -6,6 +6,8 @@ the hosts that recommend them (Anti-TrustRank; Krishnan and Raj, 2006).
 
 Only built-in functions are used. Pages are reduced to hosts before any shuffle, and what is known
 about hosts is broadcast to the pages if it is small. If not, hosts with many pages are salted.
+A host carries the rules of its domains in a short list. The rules of a crowded domain, such as a
+video site with a million blocked addresses, are instead joined to the prefixes of its paths.
 """
 
 from collections.abc import Iterable
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 
 from oddwood.functions.lists import record
 from oddwood.llm.link_graph import host_links, lower_ascii, personalised_page_rank
-from oddwood.plans.bounded import join_lookup, lookup_table
+from oddwood.plans.bounded import join_lookup
 from oddwood.plans.scratch import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 
+# A domain with more rules than this is crowded. That changes the plan, and never a verdict.
+MAX_LISTED_RULES = 64
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SIGNALS = ("trust", "distrust")
 
@@ -65,10 +70,11 @@ def judge_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         "html",
     )
-    urls = located.drop("html")
     with Workspace(pages.sparkSession) as workspace:
-        host_rules = workspace.stage(_rules_per_host(urls, rules, workspace))
-        covered = join_lookup(urls, host_rules, "host", workspace=workspace)
+        book = _RuleBook(rules, workspace)
+        host_rules = workspace.stage(book.listed_per_host(located))
+        urls = book.with_crowded_match(located.drop("html"))
+        covered = join_lookup(urls, host_rules, "host", "left", workspace)
         seeds = _seeds(covered, propagation.min_blocked_share)
         scores = _host_scores(workspace.stage(host_links(located)), seeds, propagation, workspace)
         hosts = (
@@ -92,28 +98,62 @@ def judge_urls(
     )
 
 
-def _rules_per_host(urls: DataFrame, rules: DataFrame, workspace: Workspace) -> DataFrame:
-    """`(host, rules)`: the rules for each host of `urls` and for the domains above it."""
-    domain, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
-    length = F.length(domain) + F.length(path)
-    rule = record(length=length, verdict=F.col("verdict"), host=domain, path=path)
-    usable = rules.where((domain != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    by_domain = lookup_table(usable.select(domain.alias("domain"), rule.alias("rule")), workspace)
+class _RuleBook:
+    """The usable rules, one for each domain and path `prefix`, and the two ways to find them."""
 
-    (max_labels,) = by_domain.agg(F.max(F.size(F.split("domain", r"\.")))).first()
-    suffixes = (F.substring_index("host", ".", -n - 1) for n in range(max_labels or 1))
-    return (
-        urls.select("host")
-        .distinct()
-        .withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
-        .join(by_domain, "domain")
-        .groupBy("host")
-        .agg(F.collect_set("rule").alias("rules"))
-    )
+    def __init__(self, rules: DataFrame, workspace: Workspace):
+        domain, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+        length = F.length(domain) + F.length(path)
+        rule = record(length=length, verdict=F.col("verdict"), host=domain, path=path)
+        self._workspace = workspace
+        self._rules = workspace.stage(
+            rules.where((domain != "") & F.col("verdict").isin(ALLOW, BLOCK))
+            .select(domain.alias("domain"), path.alias("prefix"), rule.alias("rule"))
+            .groupBy("domain", "prefix")
+            .agg(F.max("rule").alias("rule"))
+        )
+        # However many paths share n characters, they have about sqrt(2n) distinct lengths at most.
+        domains = self._rules.groupBy("domain").agg(
+            (F.count("*") > MAX_LISTED_RULES).alias("crowded"),
+            F.collect_set(F.length("prefix")).alias("lengths"),
+        )
+        labels = F.size(F.split("domain", r"\."))
+        self._max_labels, self._any_crowded = domains.agg(F.max(labels), F.max("crowded")).first()
+        self._crowded = domains.where("crowded").drop("crowded")
+
+    def listed_per_host(self, urls: DataFrame) -> DataFrame:
+        """`(host, rules)` for each host of `urls`, from those of its domains that have few."""
+        listed = self._rules
+        if self._any_crowded:
+            marked = join_lookup(listed, self._crowded, "domain", "left", self._workspace)
+            listed = marked.where(F.col("lengths").isNull())
+        lists = listed.groupBy("domain").agg(F.collect_list("rule").alias("rules"))
+        found = self._join_domains(urls.select("host").distinct(), lists)
+        return found.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+
+    def with_crowded_match(self, urls: DataFrame) -> DataFrame:
+        """Add `matched`: the longest fitting rule of a crowded domain, or null."""
+        if not self._any_crowded:
+            return urls.withColumn("matched", F.lit(None).cast(self._rules.schema["rule"].dataType))
+        address, path = ["host", "path"], F.col("path")
+        fitting = F.filter("lengths", lambda length: length <= F.length(path))
+        prefixes = F.explode(F.transform(fitting, lambda length: F.left(path, length)))
+        asking = self._join_domains(urls.select(*address), self._crowded).distinct()
+        asking = asking.select(*address, "domain", prefixes.alias("prefix"))
+        found = join_lookup(asking, self._rules, ["domain", "prefix"], workspace=self._workspace)
+        longest = found.groupBy(*address).agg(F.max("rule").alias("matched"))
+        return join_lookup(urls, longest, address, "left")
+
+    def _join_domains(self, rows: DataFrame, domains: DataFrame) -> DataFrame:
+        """Join each row with the `domains` that are its host or lie above it."""
+        suffixes = (F.substring_index("host", ".", -n - 1) for n in range(self._max_labels or 1))
+        within = rows.withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
+        return join_lookup(within, domains, "domain", workspace=self._workspace)
 
 
 def _deciding_rule() -> Column:
-    return F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
+    return F.greatest(F.array_max(fitting), "matched")
 
 
 def _seeds(urls: DataFrame, min_blocked_share: float) -> DataFrame:

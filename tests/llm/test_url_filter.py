@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from oddwood.llm import queries
+from oddwood.llm import queries, url_filter
 from oddwood.llm.__main__ import main
 from oddwood.llm.link_graph import host_links, personalised_page_rank
 from oddwood.llm.url_filter import judge_urls, rule_table
@@ -45,6 +45,28 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, max_bytes):
     assert_rows(judged.select("host", "path", "rule", "verdict"), [case[1:] for case in cases])
 
 
+def test_a_site_with_thousands_of_rules_is_matched_by_prefixes(spark):
+    rules = [("tube.test", f"/v/{number}/", "block") for number in range(5000)]
+    rules += [("tube.test", "/v/7/é", "allow"), ("tube.test", "/v/8/", "allow")]
+    rules += [("test", "/", "allow"), ("kids.tube.test", "/v/", "allow")]
+    assert len(rules) > url_filter.MAX_LISTED_RULES
+    cases = [
+        *[("http://m.tube.test/v/4999/x", "tube.test/v/4999/", "block")] * 2,
+        ("http://tube.test/v/5000/", "test/", "allow"),
+        ("http://tube.test/v/7/éa", "tube.test/v/7/é", "allow"),
+        ("http://tube.test/v/8/", "tube.test/v/8/", "block"),
+        ("http://tube.test/v/8", "test/", "allow"),
+        ("http://kids.tube.test/v/12/", "kids.tube.test/v/", "allow"),
+        ("http://kids.tube.test/v/1234/", "tube.test/v/1234/", "block"),
+        ("http://mytube.test/v/1/", "test/", "allow"),
+        (None, None, "allow"),
+    ]
+    pages = spark.createDataFrame([(n, url, None) for n, (url, *_) in enumerate(cases)], PAGES)
+    listed = spark.createDataFrame(rules, "host STRING, path STRING, verdict STRING")
+    judged = judge_urls(pages, listed).select("page_id", "rule", "verdict")
+    assert_rows(judged, [(n, *case[1:]) for n, case in enumerate(cases)])
+
+
 def test_distrust_flows_back_along_links_and_trust_forwards(spark):
     links = {
         "bad.test": ["victim.org"],
@@ -71,7 +93,9 @@ def test_only_links_to_other_hosts_are_edges(spark):
     assert_rows(host_links(pages), [("self.org", "one.org"), ("self.org", "two.org")])
 
 
-def test_page_rank_solves_the_linear_system(spark):
+@pytest.mark.parametrize("rows_per_salt", [bounded.ROWS_PER_SALT, 2])
+def test_page_rank_solves_the_linear_system(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", rows_per_salt)
     adjacent = np.random.default_rng(0).random((30, 30)) < 0.08
     seeds = np.array([1.0, 0.5] + [0.0] * 28)
     degrees = adjacent.sum(axis=1, keepdims=True)
