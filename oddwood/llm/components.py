@@ -5,12 +5,19 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddwood.plans.bounded import HotKeys
 from oddwood.plans.scratch import Workspace
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` that `labels`, a table `(node, label)`, has a label for."""
-    labelled = rows.join(labels.toDF(column, "_label"), column, "left")
+def relabel(
+    rows: DataFrame, column: str, labels: DataFrame, workspace: Workspace, max_rows: int
+) -> DataFrame:
+    """Replace the nodes in `column` that `labels`, a table `(node, label)`, has a label for.
+
+    There are at most `max_rows` rows. A node that has very many of them is salted.
+    """
+    hubs = HotKeys(rows, [column], workspace, max_rows)
+    labelled = hubs.join(rows, labels.toDF(column, "_label"), "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -37,11 +44,12 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
             .groupBy("node")
             .agg(F.min_by("first", _draw(step, "first")).alias("label"))
         )
-        merges.append(merged)
-        edges = relabel(relabel(edges, "node", merged), "other", merged)
+        merges.append((merged, 2 * remaining))
+        for end in ("node", "other"):
+            edges = relabel(edges, end, merged, workspace, remaining)
 
-    for merged in reversed(merges):
-        labels = relabel(merged, "label", labels)
+    for merged, max_nodes in reversed(merges):
+        labels = relabel(merged, "label", labels, workspace, max_nodes)
     return workspace.stage(labels) if len(merges) > 1 else labels
 
 

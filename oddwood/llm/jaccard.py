@@ -29,7 +29,7 @@ from oddwood.llm.components import connected_components, relabel
 from oddwood.llm.divide_skip import InvertedLists
 from oddwood.llm.expressions import ROW, beside_row, unpack_row
 from oddwood.llm.shingles import least_overlap, row_key, shared_sets
-from oddwood.plans.bounded import lookup_table
+from oddwood.plans.bounded import HotKeys, lookup_table
 from oddwood.plans.scratch import Workspace, stage
 from oddwood.plans.segments import SEGMENT, cut_segments
 
@@ -134,14 +134,18 @@ def _with_leaders(
     threshold = similarity.fraction
     members, sets = shared_sets(docs, similarity.width, threshold, workspace)
     index = _sharded(sets, threshold, shard_shingles, workspace)
+    num_rows = members.count()
+
+    def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return HotKeys(rows, [key], workspace, num_rows).join(rows, lookup, how)
 
     def merged_groups(index: DataFrame, visits: DataFrame) -> DataFrame:
         matches = _visit(index, visits, threshold, shard_shingles, workspace)
         labels = connected_components(matches.select("group", "other_group"), workspace)
-        return relabel(index.select("set_id", "group"), "group", labels)
+        return relabel(index.select("set_id", "group"), "group", labels, workspace, num_rows)
 
     groups = merged_groups(index, _scouting_visits(index, workspace))
-    ranks = groups.join(workspace.stage(groups.groupBy("group").count()), "group")
+    ranks = join_salted(groups, workspace.stage(groups.groupBy("group").count()), "group")
     ranks = workspace.stage(ranks.select("*", F.struct("count", "group").alias("rank")))
     index = index.drop("group").join(ranks.drop("count"), "set_id")
     visits = _visits_to_higher_ranks(index, threshold, workspace).where("shard != home")
@@ -157,8 +161,8 @@ def _with_leaders(
         .withColumn("group", F.coalesce("group", "set_id"))
     )
     leaders = workspace.stage(firsts.groupBy("group").agg(F.min("first").alias("leader")))
-    set_leaders = firsts.join(leaders, "group").select("set_id", "leader")
-    led = members.join(set_leaders, "set_id", "left")
+    set_leaders = join_salted(firsts, leaders, "group").select("set_id", "leader")
+    led = join_salted(members, set_leaders, "set_id", "left")
     return led.withColumn("leader", F.coalesce("leader", itself))
 
 

@@ -14,6 +14,7 @@ from oddwood.llm.batches import offsets_of
 from oddwood.llm.components import connected_components
 from oddwood.llm.divide_skip import InvertedLists
 from oddwood.llm.jaccard import Similarity
+from oddwood.plans import bounded
 from oddwood.plans.scratch import Workspace
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -68,6 +69,15 @@ def test_components_across_tiny_shards_match_brute_force(spark, monkeypatch, sim
     assert_rows(found, brute_force_components(rows, similarity))
 
 
+def test_salting_large_groups_changes_no_component(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", 10)
+    rows, similarity = drifting_texts(2), Similarity(3, 0.9)
+    rows += [(1000 + number, rows[0][1]) for number in range(150)]
+    rows += [(2000 + number, None) for number in range(30)]
+    found = jaccard.near_duplicate_components(documents(spark, rows), similarity, 1000)
+    assert_rows(found, brute_force_components(rows, similarity))
+
+
 def test_every_link_between_sets_is_listed_once(spark):
     rows, similarity = drifting_texts(7), Similarity(3, 0.9)
     links, members = jaccard.similar_pairs(documents(spark, rows), similarity, 1000)
@@ -132,7 +142,9 @@ def test_divide_skip_finds_exactly_the_similar_sets(sets, tenths):
     assert list(found) == [(number, len(query & sets[number])) for number in similar]
 
 
-def test_components_of_a_chain_and_a_star(spark):
+@pytest.mark.parametrize("rows_per_salt", [bounded.ROWS_PER_SALT, 20])
+def test_components_of_a_chain_and_a_star(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(bounded, "ROWS_PER_SALT", rows_per_salt)
     edges = [(n, n + 1) for n in range(100)] + [(500, n) for n in range(501, 700)] + [(900, 900)]
     with Workspace(spark) as workspace:
         graph = spark.createDataFrame(edges, "a BIGINT, b BIGINT")
