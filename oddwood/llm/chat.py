@@ -12,7 +12,7 @@ import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddwood.functions.lists import let, record
@@ -157,11 +157,14 @@ def format_conversations(
     """Format rows `(conv_id, turn, role, parts)`, where `parts` is a list of `part` structs.
 
     A conversation is cut into segments of `turns_per_segment` turn numbers, so that a huge one is
-    spread over many tasks. Each segment gives a row with `conv_id`, `segment` and:
+    spread over many tasks. Where tied or null numbers put more turns than that into a segment, it
+    goes on in a further `page`, counted from 0. Each gives a row with `conv_id`, `segment`,
+    `page` and:
 
     - `formatted`: its turns in order.
     - `loss_spans`: the `(start, end)`, in code points, of the text parts of `loss_role`.
     - `attachments`: `(number, type, uri, turn, start, tokens)` for each placeholder, in order.
+      A row is a training example of its own, so its numbers start from 1.
     - `attachment_tokens`: the sum of those tokens.
 
     A null role or text is empty, and so is a null list of parts. Rows with a null `conv_id` form
@@ -170,14 +173,17 @@ def format_conversations(
     rows. Other columns are ignored.
     """
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
+    place = F.row_number().over(Window.partitionBy("conv_id", "segment").orderBy("turn")) - 1
+    keys = ["conv_id", "segment", "page"]
     gathered = (
         turns.select("conv_id", segment, F.struct("turn", "role", "parts").alias("turn"))
-        .groupBy("conv_id", "segment")
+        .withColumn("page", F.floor(place / turns_per_segment))
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     slots = F.flatten(F.transform("turns", lambda turn: _slots(turn, loss_role)))
     pieces = let(slots, lambda bound: _pieces(bound, expansion))
-    return gathered.select("conv_id", "segment", F.inline(F.array(let(pieces, _assemble))))
+    return gathered.select(*keys, F.inline(F.array(let(pieces, _assemble))))
 
 
 def _slots(turn: Column, loss_role: str) -> Column:
@@ -264,25 +270,34 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     `loss_text`. SHA-256 cannot be put together from parts, so this check, unlike the formatting,
     needs each conversation in one row.
     """
-    formatted = F.col("formatted")
-    read_back = record(
-        is_last=F.col("segment").isNull(),
-        segment=F.col("segment"),
-        turns=parse_turns(formatted),
-        learnt=loss_text(formatted, F.col("loss_spans")),
-        chars=F.length(formatted),
-    )
-    whole = segments.groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)).alias("read"))
-    turns, learnt = F.flatten("read.turns"), F.array_join("read.learnt", "")
-    lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
-    chars = F.aggregate("read.chars", F.lit(0).cast("long"), lambda total, more: total + more)
+
+    def line(turn: Column) -> Column:
+        return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+
+    def read_back(turns: Column) -> Column:
+        return record(
+            is_last=F.col("segment").isNull(),
+            segment=F.col("segment"),
+            page=F.col("page"),
+            n_turns=F.size(turns),
+            lines=F.array_join(F.transform(turns, line), ""),
+            learnt=loss_text(F.col("formatted"), F.col("loss_spans")),
+            chars=F.length("formatted"),
+        )
+
+    def total(counts: str) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+
+    read = F.collect_list(let(parse_turns(F.col("formatted")), read_back))
+    whole = segments.groupBy("conv_id").agg(F.sort_array(read).alias("read"))
+    learnt = F.array_join("read.learnt", "")
     return whole.select(
         "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        total("read.n_turns").alias("n_turns"),
+        F.sha2(F.array_join("read.lines", ""), 256).alias("turns_sha256"),
         F.length(learnt).cast("long").alias("loss_chars"),
         F.sha2(learnt, 256).alias("loss_sha256"),
-        chars.alias("formatted_chars"),
+        total("read.chars").alias("formatted_chars"),
     )
 
 

@@ -104,3 +104,14 @@ def test_a_long_conversation_is_cut_into_segments(spark):
     segments = chat.format_conversations(turns.select("*", parts), turns_per_segment=100)
     sizes = segments.select("segment", F.size(chat.parse_turns(F.col("formatted"))))
     assert_rows(sizes, [(0, 100), (1, 100), (2, 50)])
+
+
+def test_tied_and_null_turn_numbers_cannot_swell_a_row(spark):
+    rows = [(None, turn, "assistant", f"{n % 200:03d}") for turn in (0, None) for n in range(250)]
+    parts = F.array(chat.part("text", text=F.col("text")))
+    turns = spark.createDataFrame(rows, PLAIN).withColumn("parts", parts)
+    segments = chat.format_conversations(turns, turns_per_segment=100)
+    sizes = segments.select("segment", "page", F.size(chat.parse_turns(F.col("formatted"))))
+    pages = [(0, 100), (1, 100), (2, 50)]
+    assert_rows(sizes, [(segment, *page) for segment in (0, None) for page in pages])
+    assert_rows(chat.audit_conversations(segments).drop("formatted_chars"), expected_digests(rows))
