@@ -28,6 +28,7 @@ MAX_LISTED_RULES = 64
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SIGNALS = ("trust", "distrust")
+_SCORE_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,7 @@ class Propagation:
     """A host seeds distrust if rules block more than this share of its pages."""
     damping: float = 0.85
     tolerance: float = 1e-3
+    """The mass that may be left unspread in the whole graph, as a share of `min_distrust`."""
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -181,10 +183,12 @@ def _host_scores(
         links.select(F.lit(signal), *ends).toDF("signal", "host", "target")
         for signal, ends in directions
     )
+    edges = forwards.union(backwards)
+    tolerance = propagation.tolerance * max(propagation.min_distrust, 10**-_SCORE_DIGITS)
     scores = personalised_page_rank(
-        forwards.union(backwards), seeds, workspace, propagation.damping, propagation.tolerance
+        edges, seeds, workspace, propagation.damping, tolerance, independent_seeds=True
     )
     # Rounding keeps the order of additions from deciding between equal trust and distrust.
-    score = F.round("score", 9)
+    score = F.round("score", _SCORE_DIGITS)
     columns = (F.when(F.col("signal") == signal, score).alias(signal) for signal in _SIGNALS)
     return scores.select("host", *columns)

@@ -84,6 +84,48 @@ def test_distrust_flows_back_along_links_and_trust_forwards(spark):
     assert_rows(blocked, [("bad.test", "bad.test"), ("farm.org", None), ("feeder.org", None)])
 
 
+@pytest.mark.parametrize("unrelated", ["http://shop{}.com/", "http://spam{}.net/es/"])
+def test_unrelated_seed_hosts_change_no_score_or_verdict(spark, unrelated):
+    links = {
+        "http://x.net/es/1": [],
+        "http://a.org/": ["x.net"],
+        "http://b.org/": ["a.org"],
+        "http://c.org/": ["b.org"],
+    }
+    crowd = {unrelated.format(number): ["outside.org"] for number in range(3000)}
+
+    def judged(links):
+        rows = [(0, url, linking_to(*targets)) for url, targets in links.items()]
+        pages = judge_urls(spark.createDataFrame(rows, PAGES), rule_table(spark, queries.URL_RULES))
+        return pages.where("host LIKE '%.org'").orderBy("host").collect()
+
+    alone = judged(links)
+    assert [row.verdict for row in alone] == ["block"] * 3
+    assert alone[-1].distrust == pytest.approx(0.85**3 / sum(0.85**step for step in range(4)))
+    assert judged(links | crowd) == alone
+
+
+def test_independent_seeds_add_up_within_the_tolerance_beside_a_heavy_signal(spark):
+    edges = [("s", 0, 1), ("s", 1, 0), ("s", 1, 2), ("s", 3, 2), ("heavy", 0, 1)]
+    masses = [("s", 0, 1.0), ("s", 3, 0.5), ("heavy", 0, 1e6)]
+    expected = np.zeros(4)
+    for _, seed, mass in masses[:2]:
+        home = np.eye(4)[seed]
+        steps = np.array([[0, 1, 0, 0], [0.5, 0, 0.5, 0], home, [0, 0, 1, 0]])
+        expected += np.linalg.solve(np.eye(4) - 0.5 * steps.T, 0.5 * mass * home)
+
+    with Workspace(spark) as workspace:
+        scores = personalised_page_rank(
+            spark.createDataFrame(edges, "signal STRING, host INT, target INT"),
+            spark.createDataFrame(masses, "signal STRING, host INT, mass DOUBLE"),
+            workspace,
+            damping=0.5,
+            independent_seeds=True,
+        )
+        found = dict(scores.where("signal = 's'").drop("signal").collect())
+    assert [found.get(host, 0) for host in range(4)] == pytest.approx(expected, abs=1e-3)
+
+
 def test_only_links_to_other_hosts_are_edges(spark):
     html = (
         "<A class=x HREF='HTTP://One.org/a'><a href=//two.org?x><a href=\"/own\">"
