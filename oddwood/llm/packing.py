@@ -6,11 +6,14 @@ on Language Model Pre-Training"):
 1. One scan counts in how many documents each term occurs.
 2. Documents are dealt to shards of about equal size by the MinHash of their words. The more words
    two of them have in common, the likelier they are to meet. A frequent MinHash spans many shards.
-3. Each shard builds a BM25 index. The document that opens a window is its seed, and the unused
+3. Any document may become a seed, so each looks up its rarest words in an index over all shards.
+   It and its best match there are then moved to one shard.
+4. Each shard builds a BM25 index. The document that opens a window is its seed, and the unused
    documents that score best for it fill the window. The one that overflows is cut, and its rest
    opens the next window.
 
-Texts are shuffled once, and only the last window of a shard needs padding.
+Texts are shuffled twice, to learn their shard and to reach it. Only the last window of a shard
+needs padding.
 """
 
 from collections.abc import Iterator
@@ -30,9 +33,12 @@ from oddwood.llm.batches import (
     to_binary,
 )
 from oddwood.llm.bm25 import NUM_TERMS, Bm25Index, TermStatistics, term_counts
+from oddwood.llm.rare_words import rarest_words, related_groups
 from oddwood.llm.tokens import ENCODE_BYTES, Encoder
 from oddwood.llm.words import AT_PUNCTUATION, word_hashes
+from oddwood.plans.bounded import HotKeys
 from oddwood.plans.evaluation import parallel_tasks
+from oddwood.plans.scratch import Workspace, stage
 
 SHARD_BYTES = 2**22
 
@@ -41,6 +47,7 @@ PIECE_SCHEMA = (
     "offset BIGINT, ids BINARY"
 )
 
+_DESCRIPTION_SCHEMA = "doc BIGINT, shard BIGINT, bytes BIGINT, words ARRAY<BIGINT>"
 _NUM_TOPICS = 2**16
 _HASH_BYTES = 2**19
 _TASK_BYTES = 2**28
@@ -67,16 +74,24 @@ def pack_by_retrieval(
     doc_counts, topic_bytes, totals = _parts(sum_over_tasks(texts.select("text"), _count_terms))
     fields = spark.sparkContext.broadcast(vars(TermStatistics.from_counts(doc_counts, *totals)))
     topic_starts = spark.sparkContext.broadcast(offsets_of(topic_bytes))
+    holders = spark.sparkContext.broadcast(doc_counts)
 
-    @F.arrow_udf("long")
-    def shard_of(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def describe(batches: Batches) -> Batches:
         """Topics lie end to end, and a document takes a random place within its topic."""
         starts = topic_starts.value
-        batches = (pa.record_batch(list(pair), ["text", "draw"]) for pair in columns)
         for run in bounded_runs(batches, _HASH_BYTES):
-            topics = _topics(*_words(run["text"]))
-            within = run["draw"].to_numpy() % np.maximum(starts[topics + 1] - starts[topics], 1)
-            yield pa.array((starts[topics] + within) // shard_bytes)
+            words, offsets = _words(run["text"])
+            topics = _topics(words, offsets)
+            within = run["doc"].to_numpy() % np.maximum(starts[topics + 1] - starts[topics], 1)
+            rare, rare_offsets = rarest_words(words, offsets, holders.value)
+            yield pa.record_batch(
+                {
+                    "doc": run["doc"],
+                    "shard": (starts[topics] + within) // shard_bytes,
+                    "bytes": text_cost(run),
+                    "words": pa.ListArray.from_arrays(rare_offsets, rare.view(np.int64)),
+                }
+            )
 
     def pack_shards(batches: Batches) -> Batches:
         # Repeated rows can swell a shard. It is then indexed and packed in several parts.
@@ -87,16 +102,43 @@ def pack_by_retrieval(
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
-    draw = F.xxhash64("doc_id", "text")
+    keyed = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
+    with Workspace(spark) as workspace:
+        described = keyed.select("doc", "text").mapInArrow(describe, _DESCRIPTION_SCHEMA)
+        shards = stage(_gather_groups(described, int(totals[0]), shard_bytes, workspace))
     num_tasks = max(parallel_tasks(spark), int(topic_bytes.sum()) // _TASK_BYTES)
     return (
-        texts.withColumn("shard", shard_of("text", draw))
+        keyed.join(shards.hint("shuffle_hash"), "doc")
         .repartitionById(num_tasks, (F.col("shard") % num_tasks).cast("int"))
-        .sortWithinPartitions("shard", "doc_id", draw)
+        .sortWithinPartitions("shard", "doc_id", "doc")
         .mapInArrow(pack_shards, PIECE_SCHEMA)
     )
 
 
+def _gather_groups(
+    described: DataFrame, num_docs: int, shard_bytes: int, workspace: Workspace
+) -> DataFrame:
+    """`(doc, shard)`, with each group of related documents moved to the shard of one of them.
+
+    A group that no shard could hold, such as the copies of one text, stays dealt by MinHash.
+    """
+    docs = workspace.stage(
+        described.groupBy("doc").agg(
+            *(F.min(name).alias(name) for name in ("shard", "words")), F.sum("bytes").alias("bytes")
+        )
+    )
+    groups = related_groups(docs, num_docs, workspace)
+    members = workspace.stage(docs.drop("words").join(groups, "doc"))
+    meetings = members.groupBy("group").agg(
+        F.max(F.when(F.col("doc") == F.col("group"), F.col("shard"))).alias("meeting"),
+        F.sum("bytes").alias("group_bytes"),
+    )
+    meetings = workspace.stage(meetings.where(F.col("group_bytes") <= shard_bytes))
+    moves = HotKeys(members, ["group"], workspace, num_docs).join(members, meetings)
+    placed = docs.join(moves.select("doc", "meeting"), "doc", "left")
+    return placed.select("doc", F.coalesce("meeting", "shard").alias("shard"))
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(texts, AT_PUNCTUATION)
 

@@ -88,6 +88,20 @@ def test_a_window_is_filled_with_documents_on_its_topic(spark):
     assert all(len({doc_id % 4 for doc_id in held}) == 1 for held in windows.values())
 
 
+@pytest.mark.parametrize("num_pairs", [100, 1000])
+def test_documents_that_share_rare_words_meet_however_many_shards_there_are(spark, num_pairs):
+    def text(number):
+        common = np.random.default_rng(number).choice(100, 30, replace=False)
+        return " ".join([f"rare{number // 2}", *(f"common{word}" for word in common)])
+
+    rows = [(number, text(number)) for number in range(2 * num_pairs)]
+    pieces = pack(documents(spark, rows), 256, shard_bytes=20_000).collect()
+    assert_packs(pieces, dict(rows), 256)
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) > num_pairs / 25
+    assert sum(shards[2 * pair] == shards[2 * pair + 1] for pair in range(num_pairs)) == num_pairs
+
+
 def test_index_scores_follow_the_formula():
     docs = [words(5 + 3 * number, number) for number in range(60)] + [[]]
     hashes, offsets = word_hashes(pa.array([", ".join(doc) for doc in docs]), AT_PUNCTUATION)
