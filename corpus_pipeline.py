@@ -24,8 +24,8 @@ from oddwood.sources.tables import read_table
 NEAR_DUPLICATES = Similarity(width=5, threshold=0.8)
 
 # A second epoch would bring back the copies that were just removed. So sources are evened out only
-# as far as leaving out a tenth of the tokens allows.
-MIXTURE = MixtureGoal(budget=0.9, entropy=1.0, max_epochs=1.0)
+# as far as leaving out a tenth of the tokens allows, and no more is left out than that takes.
+MIXTURE = MixtureGoal(budget=0.9, entropy=1.0, max_epochs=1.0, budget_is_floor=True)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

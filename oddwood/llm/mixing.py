@@ -36,6 +36,8 @@ class MixtureGoal:
     """The entropy wanted of the weights, as a share of that of equal weights."""
     max_epochs: float = 4.0
     """How often any source may be gone through. This overrides the entropy."""
+    budget_is_floor: bool = False
+    """Whether to draw beyond the budget, as far as the chosen weights stay within `max_epochs`."""
 
     def __post_init__(self):
         if not (0 < self.budget <= self.max_epochs and 0 <= self.entropy <= 1):
@@ -112,8 +114,11 @@ def _with_budgets(sizes: DataFrame, goal: MixtureGoal) -> DataFrame:
     tokens, num_sources = np.array(histogram, np.float64).T
     exponent = choose_exponent(tokens, num_sources, goal)
     weight = F.pow("tokens", exponent) / float(num_sources @ tokens**exponent)
-    budget = weight * float(goal.budget * (num_sources @ tokens))
-    return sizes.withColumns({"weight": weight, "budget": budget})
+    total = goal.budget * (num_sources @ tokens)
+    if goal.budget_is_floor:
+        # The smallest source is the first to use up its epochs.
+        total = goal.max_epochs * tokens.min() ** (1 - exponent) * (num_sources @ tokens**exponent)
+    return sizes.withColumns({"weight": weight, "budget": weight * float(total)})
 
 
 def _draw(units: DataFrame, block_tokens: int, seed: int, workspace: Workspace) -> DataFrame:

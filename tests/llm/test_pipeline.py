@@ -45,6 +45,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tables):
     assert_packs(corpus_pipeline.pack(spark, docs, tables).collect(), mixed, 4096)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [([100], [100]), ([70] * 3, [70] * 3), ([100, 110], [100, 100]), ([20, 180], [20, 160])],
+)
+def test_mixing_leaves_out_only_what_evens_out_the_sources(spark, tables, sizes, expected):
+    sources = [f"src{number}" for number, size in enumerate(sizes) for _ in range(size)]
+    docs = documents(spark, [(n, "a b c", "en", source) for n, source in enumerate(sources)])
+    kept = corpus_pipeline.even_out_sources(spark, docs, tables).collect()
+    assert [sum(row.source == name for row in kept) for name in sorted(set(sources))] == expected
+    assert len({row.doc_id for row in kept}) == len(kept)
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
