@@ -10,6 +10,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,10 +22,12 @@ from oddwood.sources.folders import Folder
 
 MAX_BUCKET_BYTES = 2**28
 
-_ADDITION, _SNAPSHOT, _MERGE = "add", "snapshot", "merge"
+_ADDITION, _SNAPSHOT, _COMPACTION = "add", "snapshot", "compaction"
 _BUCKET = "_bucket"
-# Older rows are rewritten only once the newer ones of their bucket reach this share of their size.
-_MERGE_SHARE = 0.25
+# A compaction puts this before the name of a bucket whose base it has rewritten.
+_NEW_BASE = "base-"
+# A base is rewritten only once its changes reach this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -34,13 +37,20 @@ class _Commit(NamedTuple):
     data: str
 
 
-class _Run(NamedTuple):
-    """What one commit wrote into one bucket."""
+@dataclass
+class _Bucket:
+    """The bytes by path of a bucket's one base, if it has any, and of the changes since."""
 
-    number: str
-    path: str
-    size: int
-    is_unique: bool
+    base: dict[str, int] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def paths(self) -> list[str]:
+        return [*self.base, *self.changes]
+
+    @property
+    def needs_new_base(self) -> bool:
+        return sum(self.changes.values()) >= _REWRITE_SHARE * sum(self.base.values())
 
 
 class StoredTable:
@@ -111,8 +121,8 @@ class KeyedTable(StoredTable):
 
     An upsert writes only the changed rows, and reading picks each key's winner. Rows lie in hash
     buckets of `bucket_by`, by default the whole key, so that looking up some keys reads only their
-    buckets. A bucket that has gathered `compact_after` writes is compacted on its own, and its
-    older rows are rewritten only when the changes amount to a fair share of them.
+    buckets. A bucket is one base and its changes. Those that have gathered `compact_after` writes
+    are compacted in one job, which rewrites a base only if its changes are a fair share of it.
 
     Whenever the buckets outgrow `MAX_BUCKET_BYTES` on average, a snapshot quadruples their number.
     Upserts may come in any order and hold a key many times, whereas the rows given to `replace`
@@ -143,12 +153,13 @@ class KeyedTable(StoredTable):
         self.append(rows, name or uuid.uuid4().hex)
         if self._buckets_needed() > self._num_buckets():
             self.compact()
-        by_oldest = defaultdict(list)
-        for runs in self._runs().values():
-            if len(runs) >= self._compact_after and (merged := _worth_merging(runs)):
-                by_oldest[merged[0].number] += merged
-        for oldest, runs in by_oldest.items():
-            self._commit(self._latest(self._rows_of(runs)), _MERGE + oldest, uuid.uuid4().hex)
+        due = []
+        for bucket in self._buckets().values():
+            paths = bucket.paths if bucket.needs_new_base else list(bucket.changes)
+            if len(bucket.paths) >= self._compact_after and len(paths) > 1:
+                due += paths
+        if due:
+            self._commit(self._latest(self._scan(due)), _COMPACTION, uuid.uuid4().hex)
 
     def compact(self) -> None:
         """Write all current rows as a snapshot, which is then read without a shuffle."""
@@ -156,16 +167,16 @@ class KeyedTable(StoredTable):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose `bucket_by` columns occur in `matching`."""
-        by_bucket = self._runs()
+        buckets = self._buckets()
         if matching is not None:
             wanted = matching.select(self._bucket(self._num_buckets())).distinct().collect()
-            rows = self._rows_of(run for (bucket,) in wanted for run in by_bucket[bucket])
+            rows = self._scan(path for (name,) in wanted for path in buckets[name].paths)
             matched = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
             return self._latest(matched.repartition(*self._key))
 
-        settled = {runs[0] for runs in by_bucket.values() if runs[0].is_unique}
-        upserts = [run for runs in by_bucket.values() for run in runs if run not in settled]
-        snapshot, changes = self._rows_of(settled), self._rows_of(upserts)
+        settled = [path for bucket in buckets.values() for path in bucket.base]
+        upserts = [path for bucket in buckets.values() for path in bucket.changes]
+        snapshot, changes = self._scan(settled), self._scan(upserts)
         if not upserts:
             return snapshot
         if not settled:
@@ -178,12 +189,12 @@ class KeyedTable(StoredTable):
         return snapshot.join(changed, same_key, "left_anti").union(self._latest(contested))
 
     def _num_buckets(self) -> int:
-        counts = (int(bucket.rpartition("-")[2]) for bucket in self._runs())
+        counts = (int(bucket.rpartition("-")[2]) for bucket in self._buckets())
         return next(counts, self._first_buckets)
 
     def _buckets_needed(self) -> int:
         count = self._num_buckets()
-        size = sum(run.size for runs in self._runs().values() for run in runs)
+        size = sum(sum((it.base | it.changes).values()) for it in self._buckets().values())
         while size > count * MAX_BUCKET_BYTES:
             count *= 4
         return count
@@ -196,33 +207,28 @@ class KeyedTable(StoredTable):
 
     def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
         count = self._buckets_needed() if kind == _SNAPSHOT else self._num_buckets()
-        bucketed = rows.withColumn(_BUCKET, self._bucket(count))
-        return bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-
-    def _runs(self) -> dict[str, list[_Run]]:
-        """Each bucket's runs, oldest first. A merge replaces those from the number it names."""
-        runs = defaultdict(list)
+        label = self._bucket(count)
+        if kind == _COMPACTION:
+            renewed = [name for name, bucket in self._buckets().items() if bucket.needs_new_base]
+            label = F.when(label.isin(renewed), F.concat(F.lit(_NEW_BASE), label)).otherwise(label)
+        return rows.withColumn(_BUCKET, label).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+
+    def _buckets(self) -> dict[str, _Bucket]:
+        """Each bucket by its name. A compaction leaves it a new base, or its changes in one."""
+        buckets = defaultdict(_Bucket)
         for commit in self._live_commits():
             folder = self._data_path(commit)
             if commit not in self._sizes:
                 self._sizes[commit] = Folder(self._spark, folder).sizes(f"{_BUCKET}=*")
-            for name, size in self._sizes[commit].items():
-                own = runs[name.removeprefix(f"{_BUCKET}=")]
-                if commit.kind.startswith(_MERGE):
-                    own[:] = [run for run in own if run.number < commit.kind.removeprefix(_MERGE)]
-                own.append(_Run(commit.number, f"{folder}/{name}", size, commit.kind != _ADDITION))
-        return runs
-
-    def _rows_of(self, runs: Iterable[_Run]) -> DataFrame:
-        return self._scan(run.path for run in runs)
+            for entry, size in self._sizes[commit].items():
+                label, written = entry.removeprefix(f"{_BUCKET}="), {f"{folder}/{entry}": size}
+                if commit.kind == _SNAPSHOT or label.startswith(_NEW_BASE):
+                    buckets[label.removeprefix(_NEW_BASE)] = _Bucket(base=written)
+                elif commit.kind == _COMPACTION:
+                    buckets[label].changes = written
+                else:
+                    buckets[label].changes |= written
+        return buckets
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._version)
-
-
-def _worth_merging(runs: list[_Run]) -> list[_Run]:
-    """The runs from the oldest one that is not much larger than all later ones together."""
-    for first, run in enumerate(runs):
-        if sum(later.size for later in runs[first + 1 :]) >= _MERGE_SHARE * run.size:
-            return runs[first:]
-    return []

@@ -110,6 +110,26 @@ def test_small_changes_touch_one_bucket_and_leave_its_old_rows_alone(spark, tmp_
     assert_rows(opened().read().groupBy("version").count(), [(0, 20_000), (2, 19_999), (4, 1)])
 
 
+def test_all_due_buckets_are_compacted_in_one_write(spark, tmp_path):
+    def rows(keys, version):
+        return keys.selectExpr("key", f"{version} AS version", "md5(string(key)) AS value")
+
+    def opened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], 3, first_buckets=2)
+
+    keys = spark.range(10_000).selectExpr("int(id) AS key")
+    changed = keys.where("pmod(xxhash64(key), 2) = 0 OR key < 20")
+    opened().replace(rows(keys, 0), "start")
+    bases = set(opened().read().inputFiles())
+    for version in (2, 1):
+        opened().upsert(rows(changed, version))
+
+    assert len(list(tmp_path.glob("commits/[0-9]*"))) == 4
+    files = set(opened().read().inputFiles())
+    assert len(files) == 3 and len(files & bases) == 1
+    assert_rows(opened().read(), rows(changed, 2).union(rows(keys.subtract(changed), 0)).collect())
+
+
 def test_buckets_multiply_as_the_table_grows_even_after_a_crash(
     spark, tmp_path, monkeypatch, crash_before_commit
 ):
