@@ -1,7 +1,7 @@
-"""The supervised baseline: MLlib's random forest on `features` and a `label` of 0 or 1."""
+"""The supervised baseline: a random forest on `features` and a `label` of 0 or 1."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -13,12 +13,17 @@ from oddwood.forest.routing import MAX_SHIPPED_NODES, leaf_mean
 from oddwood.functions.draws import DEFAULT_SEED
 from oddwood.functions.isolation import node_depth
 from oddwood.plans.scratch import checkpoint, scratch_path
+from oddwood.random_forest.growth import grow_forest
+from oddwood.random_forest.storage import save_forest
 
 # MLlib keeps a weight per row and tree, so its partitions are far larger than the input's.
 _MAX_ROWS_PER_TASK = 200_000
 _MIN_ROWS_PER_TASK = 2_000
 _SMALL_TABLE_TASKS = 8
 
+# Rows times trees, beyond which MLlib's training takes too much time and memory.
+_MAX_MLLIB_WEIGHTS = 50_000_000
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -97,9 +102,12 @@ def train_classifier(
 ) -> Classifier:
     """Train on all of `rows`, and save the model at `path` or else in the shared folder.
 
-    MLlib draws its bootstrap samples by partition and position. So the rows are arranged by `key`,
+    Bootstrap samples are drawn by partition and position. So the rows are arranged by `key`,
     in a number of partitions that only their count decides. That gives the same model on any
     cluster and however the input was stored, and spreads a skewed input evenly.
+
+    MLlib trains on a small table. On a large one, `grow_forest` follows the same rules with draws
+    of its own, and keeps a byte per feature of a row where MLlib keeps several per tree.
     """
     spark = rows.sparkSession
     num_rows = rows.count()
@@ -108,12 +116,7 @@ def train_classifier(
     busy_tasks = min(_SMALL_TABLE_TASKS, num_rows // _MIN_ROWS_PER_TASK)
     tasks = max(1, busy_tasks, num_rows // _MAX_ROWS_PER_TASK)
 
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-    examples = arranged.select(
-        F.col("label").alias("label", metadata=two_classes),
-        array_to_vector("features").alias("_vector"),
-    )
+    examples = rows.repartition(tasks, *key).sortWithinPartitions(*key).select("label", "features")
     estimator = RandomForestClassifier(
         featuresCol="_vector",
         numTrees=settings.num_trees,
@@ -125,6 +128,22 @@ def train_classifier(
         seed=settings.seed,
     )
     path = path or scratch_path(spark, "classifier")
-    model = estimator.fit(checkpoint(examples))
-    model.save(path)
-    return Classifier(path, num_rows, model.numFeatures, settings)
+    if num_rows * settings.num_trees <= _MAX_MLLIB_WEIGHTS:
+        model = estimator.fit(checkpoint(_as_vectors(examples)))
+        model.save(path)
+        return Classifier(path, num_rows, model.numFeatures, settings)
+
+    examples = checkpoint(examples)
+    (width,) = examples.select(F.size("features")).first()
+    trees = grow_forest(examples, num_rows, width, **asdict(settings))
+    params = {param.name: value for param, value in estimator.extractParamMap().items()}
+    save_forest(spark, trees, width, params, path)
+    return Classifier(path, num_rows, width, settings)
+
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return examples.select(
+        F.col("label").alias("label", metadata=two_classes),
+        array_to_vector("features").alias("_vector"),
+    )
