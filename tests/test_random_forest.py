@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from oddwood import classifier
 from oddwood.classifier import ClassifierSettings, train_classifier
+from oddwood.forest import ForestSettings
 from oddwood.jobs import baseline
 from oddwood.random_forest import bins, growth
 
@@ -52,6 +53,12 @@ def test_a_large_table_is_predicted_without_stored_weights(large, no_weights_per
     assert predicted.where("probability = label").count() == 260_000
 
 
+def test_a_large_table_is_compared_without_stored_weights(large, no_weights_per_row_and_tree):
+    compared = baseline.compare_with_detector(large, ["id"], ForestSettings(2), STUMPS)
+    detector, forest = sorted(compared.collect())
+    assert forest == ("random_forest", 260_000, detector.n_test, 1.0)
+
+
 @pytest.mark.parametrize("max_bins", [32, 200])
 def test_without_draws_a_tree_equals_mllibs(noisy, treated_as_large, monkeypatch, max_bins):
     monkeypatch.setattr(growth, "_poisson_quantiles", lambda: np.ones(2**16, np.uint8))
