@@ -6,10 +6,11 @@ identified by a hash of its path.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,6 +24,10 @@ Reader = DataFrameReader | DataStreamReader
 
 _NUMBERED_FILE = r"\A(-?[0-9]+)(?:\.part([0-9]+))?\.csv(?:\.\w+)?\z"
 
+# Spark counts opening a file as reading 4 MB, and so starts a task for every 32 small files.
+# Parsing that much text takes far longer than opening a file.
+_OPEN_COST_SETTING, _OPEN_COST = "spark.sql.files.openCostInBytes", "32k"
+
 
 def _number_in_name(group: int) -> Column:
     return text.extract_integer("_metadata.file_name", _NUMBERED_FILE, group)
@@ -56,7 +61,21 @@ def stage_in_file_order(rows: DataFrame) -> DataFrame:
     `rows` must come from `read_line_blocks` by projections and filters alone. Spark's row ids are
     then consecutive within a block. They are stored, since a second scan might give other ones.
     """
-    return stage(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+    with _small_files_packed(rows.sparkSession):
+        return stage(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+
+
+@contextmanager
+def _small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Let scans divide files among tasks mainly by size, unless the session has its own rule."""
+    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST_SETTING, _OPEN_COST)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST_SETTING)
 
 
 def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:

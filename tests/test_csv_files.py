@@ -56,3 +56,17 @@ def test_quoted_fields_are_taken_by_position(spark, tmp_path):
         csv_files.to_fields(csv_files.read_later_lines(spark.read, str(tmp_path)), list("abcd")),
         [("1", "2", None, None), ("1", '2,"3', "4", "5")],
     )
+
+
+@pytest.mark.parametrize("open_cost", [None, "4m"])
+def test_small_files_share_tasks_unless_the_session_objects(spark, tmp_path, configure, open_cost):
+    setting = "spark.sql.files.openCostInBytes"
+    configure({setting: open_cost} if open_cost else {})
+    for file_id in range(640):
+        (tmp_path / f"{file_id}.csv").write_text("first\nsecond\n")
+    staged = csv_files.stage_in_file_order(csv_files.read_line_blocks(spark.read, str(tmp_path)))
+    assert len(staged.inputFiles()) == (20 if open_cost else 8)
+    assert spark.conf.get(setting, None) == open_cost
+    lines = [("first", 1), ("second", 2)]
+    expected = [(file_id, *line) for file_id in range(640) for line in lines]
+    assert_rows(csv_files.number_in_file_order(staged, "line_no"), expected)
