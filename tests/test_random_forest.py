@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import (
@@ -12,7 +14,10 @@ from oddwood import classifier
 from oddwood.classifier import ClassifierSettings, train_classifier
 from oddwood.forest import ForestSettings
 from oddwood.jobs import baseline
+from oddwood.queries.baseline import rf_train
 from oddwood.random_forest import bins, growth
+from tests.brute_force import area_under_roc
+from tests.test_classifier import mean_leaf_shares
 
 SMALL = ClassifierSettings(num_trees=5, max_depth=2)
 STUMPS = ClassifierSettings(max_depth=1)
@@ -59,6 +64,22 @@ def test_a_large_table_is_compared_without_stored_weights(large, no_weights_per_
     assert forest == ("random_forest", 260_000, detector.n_test, 1.0)
 
 
+def test_the_full_model_grows_on_a_large_table(spark, tmp_path, no_weights_per_row_and_tree):
+    features = "transform(sequence(0, 9), feature -> hash(id, feature) / 1000) AS features"
+    rows = spark.range(200_001).selectExpr("id AS app_id", features)
+    rows = rows.selectExpr("*", "double(features[2] + features[7] > 0) AS label")
+    rows.write.parquet(f"{tmp_path}/applications.parquet")
+    nodes = rf_train(spark, str(tmp_path)).collect()
+    assert {node.tree_no for node in nodes} == set(range(250))
+    assert {node.num_rows for node in nodes} == {200_001}
+    assert max(node.node_no for node in nodes).bit_length() - 1 == 5
+    thresholds = {(node.split_column, node.split_value) for node in nodes}
+    assert max(Counter(column for column, _ in thresholds).values()) == 31
+    some = rows.take(1000)
+    shares = mean_leaf_shares(nodes, [row.features for row in some])
+    assert area_under_roc([(share, row.label) for share, row in zip(shares, some)]) > 0.99
+
+
 @pytest.mark.parametrize("max_bins", [32, 200])
 def test_without_draws_a_tree_equals_mllibs(noisy, treated_as_large, monkeypatch, max_bins):
     monkeypatch.setattr(growth, "_poisson_quantiles", lambda: np.ones(2**16, np.uint8))
