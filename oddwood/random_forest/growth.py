@@ -1,29 +1,41 @@
 """Growing all trees together, with one pass over the binned rows per level.
 
-Tasks count the labels in each bin of each open node. Spark adds up those counts and picks every
-node's best split, so only the model reaches the driver. Bootstrap weights are drawn again from
-their seed in each pass, which is why nothing has to be stored per row and tree.
+Tasks count the labels in each bin of each open node. Those counts are grouped by parent to add them
+up and pick every node's best split, so only the model reaches the driver. Bootstrap weights are
+drawn again from their seed in each pass, which is why nothing has to be stored per row and tree.
+
+With few features, only the lighter child of a branch is counted, and the other is what remains of
+the parent. That needs the counts of all features, not just those of a node's candidates.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddwood.plans.segments import so_far
-from oddwood.random_forest import bins
+from oddwood.plans.scratch import Workspace
+from oddwood.random_forest import bins, tallies
 
 # The counts that a task holds at a time: 32 MB. A level with more takes several passes.
 _MAX_COUNTS = 2**22
 
+# Beyond these sizes, counting every feature can cost more than subtracting saves.
+_MAX_NARROW_FEATURES = 16
+_MAX_NARROW_BINS = 256
+
+# The trees whose draws a task holds at a time, at two bytes for each row of a block.
+_TREES_AT_ONCE = 256
+
 _BOOTSTRAP, _CANDIDATES = range(2)
-_NODE = ("tree_no", "node_no")
-_BIN_COUNTS = (*_NODE, "feature", "bin_no", "negatives", "positives")
+_PARENT = ("tree_no", "parent_no")
+_COUNTED = "tree_no BIGINT, node_no BIGINT, counts BINARY"
+_SPLIT = ("negatives", "positives", "left_negatives", "left_positives", "feature", "bin_no")
 
 
 @dataclass
@@ -36,6 +48,10 @@ class Node:
     threshold: float | None = None
     gain: float | None = None
 
+    @property
+    def weight(self) -> int:
+        return self.negatives + self.positives
+
     @property
     def prediction(self) -> float:
         return float(self.positives > self.negatives)
@@ -44,8 +60,11 @@ class Node:
 # A tree's nodes by number: the root is 1, and node i has the children 2i and 2i + 1.
 Tree = dict[int, Node]
 
-# The feature that each branch of a tree tests, and the last bin that it sends to the left.
-_Splits = dict[int, tuple[int, int]]
+# The open nodes of one depth by tree and number, and whether each is found by subtraction.
+_Level = dict[tuple[int, int], bool]
+
+# Adds to (nodes x features x codes) counts, given a block's number and its codes.
+_Counter = Callable[[np.ndarray, int, np.ndarray], None]
 
 
 def grow_forest(
@@ -67,14 +86,13 @@ def grow_forest(
     examples = bins.checked(examples, width)
     edges = bins.bin_edges(examples, num_rows, width, max_bins, seed)
     blocks = bins.binned_blocks(examples, num_rows, edges)
-    nodes_per_pass = max(1, _MAX_COUNTS // math.prod(_counts_shape(edges)))
 
     trees: list[Tree] = [{1: Node()} for _ in range(num_trees)]
-    splits: list[_Splits] = [{} for _ in trees]
-    waiting = [(tree_no, 1) for tree_no in range(num_trees)]
-    while waiting:
-        due, waiting = waiting[:nodes_per_pass], waiting[nodes_per_pass:]
-        for best in sorted(_best_splits(_bin_counts(blocks, edges, splits, due, seed)).collect()):
+    splits: list[tallies.Splits] = [{} for _ in trees]
+
+    def split_nodes(rated: DataFrame) -> _Level:
+        opened = {}
+        for best in sorted(rated.drop("counts").collect()):
             tree, node_no = trees[best.tree_no], best.node_no
             node = tree[node_no] = Node(best.negatives, best.positives)
             if not best.gain or not max_depth:
@@ -84,10 +102,19 @@ def grow_forest(
             splits[best.tree_no][node_no] = (best.feature, best.bin_no)
             left = Node(best.left_negatives, best.left_positives)
             right = Node(node.negatives - left.negatives, node.positives - left.positives)
+            heavier_no = 2 * node_no + (right.weight > left.weight)
             for child_no, child in enumerate((left, right), 2 * node_no):
                 tree[child_no] = child
                 if child.negatives and child.positives and child_no < 2**max_depth:
-                    waiting.append((best.tree_no, child_no))
+                    opened[best.tree_no, child_no] = child_no == heavier_no and _is_narrow(edges)
+        return opened
+
+    level, rated = {(tree_no, 1): False for tree_no in range(num_trees)}, None
+    with Workspace(examples.sparkSession) as workspace:
+        while level:
+            counted = _level_counts(blocks, edges, splits, level, rated, seed)
+            rated = workspace.stage(_best_splits(counted, edges, level, seed))
+            level = split_nodes(rated)
     return [_pruned(tree) for tree in trees]
 
 
@@ -101,91 +128,173 @@ def _poisson_quantiles() -> np.ndarray:
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
+def _draws(seed: int, tree_no: int, block_no: int, num_rows: int) -> np.ndarray:
+    """A tree's 16-bit draw for each row of a block."""
+    bits = _generator(seed, _BOOTSTRAP, tree_no, block_no).bit_generator
+    return bits.random_raw(math.ceil(num_rows / 4)).view(np.uint16)[:num_rows]
+
+
+def _num_candidates(width: int) -> int:
+    return math.ceil(math.sqrt(width))
+
+
+def _candidates(seed: int, node: tuple[int, int], width: int) -> np.ndarray:
+    """The features on which a node may be split, in rising order."""
+    generator = _generator(seed, _CANDIDATES, *node)
+    return np.sort(generator.choice(width, _num_candidates(width), False))
+
+
+def _is_narrow(edges: list[np.ndarray]) -> bool:
+    return len(edges) <= _MAX_NARROW_FEATURES and max(map(len, edges)) < _MAX_NARROW_BINS
+
+
 def _counts_shape(edges: list[np.ndarray]) -> tuple[int, int, int]:
-    """The numbers of candidate features, bins and labels that are counted at a node."""
-    return math.ceil(math.sqrt(len(edges))), max(map(len, edges)) + 1, 2
+    """The numbers of features, bins and labels that are counted at a node."""
+    num_features = len(edges) if _is_narrow(edges) else _num_candidates(len(edges))
+    return num_features, max(map(len, edges)) + 1, 2
+
+
+def _level_counts(
+    blocks: DataFrame,
+    edges: list[np.ndarray],
+    splits: Sequence[tallies.Splits],
+    level: _Level,
+    parents: DataFrame | None,
+    seed: int,
+) -> DataFrame:
+    """By `parent_no`, the counts from which those of a level's nodes follow."""
+    nodes = sorted({(tree, node ^ 1 if level[tree, node] else node) for tree, node in level})
+    per_pass = max(1, _MAX_COUNTS // math.prod(_counts_shape(edges)))
+    passes = [
+        _bin_counts(blocks, edges, splits, nodes[start : start + per_pass], seed)
+        for start in range(0, len(nodes), per_pass)
+    ]
+    counted = reduce(DataFrame.union, passes).withColumn("parent_no", F.shiftright("node_no", 1))
+    if not any(level.values()):
+        return counted
+    return counted.union(parents.selectExpr("tree_no", "node_no", "counts", "node_no AS parent_no"))
 
 
 def _bin_counts(
     blocks: DataFrame,
     edges: list[np.ndarray],
-    splits: Sequence[_Splits],
+    splits: Sequence[tallies.Splits],
     nodes: Sequence[tuple[int, int]],
     seed: int,
 ) -> DataFrame:
-    """Per task, each label's weight in the filled bins of the candidate features of `nodes`."""
+    """Per task and node, each label's weight in each bin, as an array of `_counts_shape`."""
     width, dtype, shape = len(edges), bins.code_type(edges), _counts_shape(edges)
-    candidates = np.array(
-        [_generator(seed, _CANDIDATES, *node).choice(width, shape[0], False) for node in nodes]
-    )
+    counter = _counter_of_all_features if _is_narrow(edges) else _counter_of_candidates
+    add_block = counter(splits, nodes, width, seed)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(nodes), *shape), np.int64)
+        by_code = counts.reshape(len(nodes), shape[0], -1)
+        for batch in batches:
+            for block_no, packed in zip(batch["block_no"].to_pylist(), batch["codes"]):
+                codes = np.frombuffer(packed.as_buffer(), dtype).reshape(width, -1)
+                add_block(by_code, block_no, codes)
+        filled = np.flatnonzero(by_code.any(axis=(1, 2)))
+        tree_nos, node_nos = np.array(nodes)[filled].T
+        packed = pa.array([counts[slot].tobytes() for slot in filled], pa.binary())
+        yield pa.record_batch({"tree_no": tree_nos, "node_no": node_nos, "counts": packed})
+
+    return blocks.mapInArrow(count, _COUNTED)
+
+
+def _counter_of_candidates(
+    splits: Sequence[tallies.Splits], nodes: Sequence[tuple[int, int]], width: int, seed: int
+) -> _Counter:
+    """Counts tree by tree, and at each node only the features on which it may be split."""
+    candidates = np.array([_candidates(seed, node, width) for node in nodes])
     slots = defaultdict(dict)
     for slot, (tree_no, node_no) in enumerate(nodes):
         slots[tree_no][node_no] = slot
+    splits_of = {tree_no: splits[tree_no] for tree_no in slots}
     times_drawn = _poisson_quantiles()
 
     def add_block(counts: np.ndarray, block_no: int, codes: np.ndarray) -> None:
         for tree_no, slot_of in slots.items():
-            generator = _generator(seed, _BOOTSTRAP, tree_no, block_no)
-            weights = times_drawn.take(generator.integers(0, 2**16, codes.shape[1], np.uint16))
-            for node_no, rows in _route(codes, splits[tree_no], np.flatnonzero(weights > 0)):
+            weights = times_drawn.take(_draws(seed, tree_no, block_no, codes.shape[1]))
+            drawn = np.flatnonzero(weights > 0)
+            for node_no, rows in tallies.route(codes, splits_of[tree_no], drawn):
                 if (slot := slot_of.get(node_no)) is None:
                     continue
                 reached = weights.take(rows).astype(np.float64)
                 for tally, feature in zip(counts[slot], candidates[slot]):
-                    tally += np.bincount(codes[feature].take(rows), reached, len(tally))
+                    tally += np.bincount(codes[feature].take(rows), reached, len(tally)).astype(int)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(nodes), *shape))
-        by_code = counts.reshape(*candidates.shape, -1)
-        for batch in batches:
-            for block_no, packed in zip(batch["block_no"].to_pylist(), batch["codes"]):
-                codes = np.frombuffer(packed.as_buffer(), dtype).reshape(width, -1)
-                add_block(by_code, block_no, codes)
-        slot, candidate, bin_no = filled = np.nonzero(counts.any(axis=-1))
-        place = (*np.array(nodes)[slot].T, candidates[slot, candidate], bin_no)
-        yield pa.record_batch([*place, *counts[filled].astype(np.int64).T], names=_BIN_COUNTS)
-
-    return blocks.mapInArrow(count, ", ".join(f"{name} BIGINT" for name in _BIN_COUNTS))
-
-
-def _route(
-    codes: np.ndarray, splits: Mapping[int, tuple[int, int]], rows: np.ndarray, node_no: int = 1
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each unsplit node that some of a block's `rows` reach, with the positions of those rows."""
-    if node_no not in splits:
-        yield node_no, rows
-        return
-    feature, last_bin = splits[node_no]
-    goes_right = codes[feature].take(rows) > 2 * last_bin + 1
-    for child_no, taken in enumerate((~goes_right, goes_right), 2 * node_no):
-        if len(reached := rows.compress(taken)):
-            yield from _route(codes, splits, reached, child_no)
-
-
-def _best_splits(bin_counts: DataFrame) -> DataFrame:
-    """Per node, its label weights and the split with the highest Gini `gain`, which may be 0."""
-    labels = ("negatives", "positives")
-    summed = (
-        bin_counts.repartition(*_NODE)
-        .groupBy(*_NODE, "feature", "bin_no")
-        .agg(*(F.sum(label).alias(label) for label in labels))
-    )
-    feature = Window.partitionBy(*_NODE, "feature")
-    up_to_bin = so_far(feature.orderBy("bin_no"))
-    sides = summed.select(
-        *_NODE,
-        "feature",
-        "bin_no",
-        *(F.sum(label).over(up_to_bin).alias(f"left_{label}") for label in labels),
-        *(F.sum(label).over(feature).alias(label) for label in labels),
-    )
-    total = F.col("negatives") + F.col("positives")
-    left = F.col("left_negatives") + F.col("left_positives")
-    right_share = F.try_divide(F.col("positives") - F.col("left_positives"), total - left)
-    contrast = F.coalesce(F.col("left_positives") / left - right_share, F.lit(0.0))
-    rated = sides.withColumn("gain", 2 * (left / total) * (1 - left / total) * contrast**2)
-    by_gain = Window.partitionBy(*_NODE).orderBy(F.desc("gain"), "feature", "bin_no")
-    return rated.withColumn("rank", F.row_number().over(by_gain)).where("rank = 1").drop("rank")
+    return add_block
+
+
+def _counter_of_all_features(
+    splits: Sequence[tallies.Splits], nodes: Sequence[tuple[int, int]], width: int, seed: int
+) -> _Counter:
+    """Counts the nodes of many trees together. With few features, most share their way."""
+    batches = defaultdict(lambda: defaultdict(dict))
+    for slot, (tree_no, node_no) in enumerate(nodes):
+        batches[tree_no // _TREES_AT_ONCE][tallies.way_to(node_no, splits[tree_no])][tree_no] = slot
+    times_drawn = _poisson_quantiles()
+
+    def add_at_roots(counts: np.ndarray, block_no: int, codes: np.ndarray) -> None:
+        for ways in batches.values():
+            (slot_of,) = ways.values()
+            draws = (_draws(seed, tree_no, block_no, codes.shape[1]) for tree_no in slot_of)
+            weights = [times_drawn.take(of_tree) for of_tree in draws]
+            counts[list(slot_of.values())] += tallies.at_roots(codes, weights, counts.shape[2])
+
+    def add_below_roots(counts: np.ndarray, block_no: int, codes: np.ndarray) -> None:
+        by_cell = counts.reshape(len(counts), -1)
+        cells = np.ascontiguousarray(codes.T + np.arange(width, dtype=np.uint16) * counts.shape[2])
+        for ways in batches.values():
+            trees = set().union(*ways.values())
+            draws = {tree_no: _draws(seed, tree_no, block_no, len(cells)) for tree_no in trees}
+            for slot_of, rows in zip(ways.values(), tallies.rows_on(ways, codes)):
+                weights = [times_drawn.take(draws[tree_no].take(rows)) for tree_no in slot_of]
+                sums = tallies.by_cell(cells.take(rows, axis=0), weights, by_cell.shape[1])
+                for slot, of_tree in zip(slot_of.values(), sums):
+                    by_cell[slot] += of_tree
+
+    return add_below_roots if any(splits) else add_at_roots
+
+
+def _best_splits(
+    counted: DataFrame, edges: list[np.ndarray], level: _Level, seed: int
+) -> DataFrame:
+    """Per node of a level, its summed `counts`, its label weights and its best split."""
+    width, shape, is_narrow = len(edges), _counts_shape(edges), _is_narrow(edges)
+    columns = ", ".join([_COUNTED, *(f"{name} BIGINT" for name in _SPLIT), "gain DOUBLE"])
+
+    def rate_children(parent: tuple[pa.Scalar, ...], family: pa.Table) -> pa.Table:
+        tree_no, parent_no = (key.as_py() for key in parent)
+        summed, rated = defaultdict(int), []
+        for node_no, packed in zip(family["node_no"].to_pylist(), family["counts"]):
+            summed[node_no] += np.frombuffer(packed.as_buffer(), np.int64).reshape(shape)
+        for node_no in (2 * parent_no, 2 * parent_no + 1):
+            if level.get((tree_no, node_no)):
+                summed[node_no] = summed[parent_no] - summed[node_no ^ 1]
+            if (tree_no, node_no) in level and node_no in summed:
+                counts, candidates = summed[node_no], _candidates(seed, (tree_no, node_no), width)
+                node = {"tree_no": tree_no, "node_no": node_no, "counts": counts.tobytes()}
+                best = _best_split(counts[candidates] if is_narrow else counts, candidates)
+                rated.append(node | best)
+        return pa.Table.from_pylist(rated)
+
+    # Counts are few bytes but much work, so Spark must not merge their partitions.
+    families = counted.repartition(counted.sparkSession.sparkContext.defaultParallelism, *_PARENT)
+    return families.groupBy(*_PARENT).applyInArrow(rate_children, columns)
+
+
+def _best_split(counts: np.ndarray, features: np.ndarray) -> dict[str, int | float]:
+    """The first split with the highest Gini `gain`, which may be 0, given `features`' counts."""
+    labels, left_labels = counts[0].sum(axis=0), counts.cumsum(axis=1)
+    total, left, left_positives = labels.sum(), left_labels.sum(axis=2), left_labels[..., 1]
+    right_share = (labels[1] - left_positives) / np.maximum(total - left, 1)
+    contrast = left_positives / np.maximum(left, 1) - right_share
+    gain = 2 * (left / total) * (1 - left / total) * contrast**2
+    position, bin_no = best = np.unravel_index(gain.argmax(), gain.shape)
+    split = (*labels, *left_labels[best], features[position], bin_no)
+    return dict(zip(_SPLIT, map(int, split)), gain=float(gain[best]))
 
 
 def _pruned(tree: Tree) -> Tree:

@@ -132,3 +132,38 @@ def test_an_unusable_row_is_refused(noisy, treated_as_large, label, features):
     unusable = noisy.where("id = 4999").selectExpr("id", label, features)
     with pytest.raises(Exception, match="a training row needs"):
         train_classifier(noisy.union(unusable), ["id"], SMALL)
+
+
+def test_only_the_lighter_child_of_a_branch_is_counted(noisy, treated_as_large, monkeypatch):
+    counted, trees, bin_counts = set(), [], growth._bin_counts
+
+    def recording(blocks, edges, splits, nodes, seed):
+        counted.update(nodes)
+        return bin_counts(blocks, edges, splits, nodes, seed)
+
+    def unpruned(tree):
+        trees.append({no: node.negatives + node.positives for no, node in tree.items()})
+        return tree
+
+    monkeypatch.setattr(growth, "_bin_counts", recording)
+    monkeypatch.setattr(growth, "_pruned", unpruned)
+    baseline.compare_with_detector(noisy, ["id"], ForestSettings(5), ClassifierSettings(5, 3))
+    children = {(tree_no, node_no) for tree_no, node_no in counted if node_no > 1}
+    assert len(children) > 5
+    for tree_no, node_no in children:
+        assert (tree_no, node_no ^ 1) not in children
+        assert trees[tree_no][node_no] <= trees[tree_no][node_no ^ 1]
+
+
+@pytest.mark.parametrize("max_bins", [32, 200])
+def test_subtracted_counts_give_the_same_model(
+    spark, noisy, treated_as_large, monkeypatch, max_bins
+):
+    def saved_nodes():
+        trained = train_classifier(noisy, ["id"], ClassifierSettings(30, 5, max_bins))
+        return spark.read.parquet(f"{trained.path}/data").collect()
+
+    monkeypatch.setattr(growth, "_TREES_AT_ONCE", 17)
+    subtracted = saved_nodes()
+    monkeypatch.setattr(growth, "_MAX_NARROW_FEATURES", 0)
+    assert subtracted == saved_nodes()
