@@ -15,7 +15,7 @@ from oddwood.classifier import ClassifierSettings, train_classifier
 from oddwood.forest import ForestSettings
 from oddwood.jobs import baseline
 from oddwood.queries.baseline import rf_train
-from oddwood.random_forest import bins, growth
+from oddwood.random_forest import bins, growth, tallies
 from tests.brute_force import area_under_roc
 from tests.test_classifier import mean_leaf_shares
 
@@ -167,3 +167,26 @@ def test_subtracted_counts_give_the_same_model(
     subtracted = saved_nodes()
     monkeypatch.setattr(growth, "_MAX_NARROW_FEATURES", 0)
     assert subtracted == saved_nodes()
+
+
+def test_trees_that_split_alike_share_their_rows(monkeypatch):
+    codes = np.random.default_rng(0).integers(0, 64, (10, 1001), np.uint8)
+    splits = [{1: (0, 9), 3: (4, 20)}, {1: (4, 20), 2: (0, 9)}, {1: (0, 9), 3: (0, 5)}] * 83
+    nodes = list(enumerate([6, 5, 6] * 83))
+    picked, by_cell = [], tallies.by_cell
+
+    def recording(cells, weights, size):
+        picked.append(len(cells))
+        return by_cell(cells, weights, size)
+
+    monkeypatch.setattr(tallies, "by_cell", recording)
+    counts = np.zeros((len(nodes), 10, 64), np.int64)
+    growth._counter_of_all_features(splits, nodes, 10, seed=7)(counts, 3, codes)
+
+    reached = (codes[0] // 2 > 9) & (codes[4] // 2 <= 20)
+    assert picked == [reached.sum(), 0]
+    times_drawn = growth._poisson_quantiles()
+    for tree_no, found in enumerate(counts):
+        draws = np.random.default_rng([7, 0, tree_no, 3]).integers(0, 2**16, 1001, np.uint16)
+        weights = times_drawn[draws] * reached * (tree_no % 3 < 2)
+        assert np.array_equal(found, [np.bincount(column, weights, 64) for column in codes])
