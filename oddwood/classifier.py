@@ -110,7 +110,8 @@ def train_classifier(
     of its own, and keeps a byte per feature of a row where MLlib keeps several per tree.
     """
     spark = rows.sparkSession
-    num_rows = rows.count()
+    widest = F.greatest(F.max(F.size("features")), F.lit(1))
+    num_rows, width = rows.agg(F.count("*"), widest).first()
     if not num_rows:
         raise ValueError("there are no rows to train a classifier on")
     busy_tasks = min(_SMALL_TABLE_TASKS, num_rows // _MIN_ROWS_PER_TASK)
@@ -133,8 +134,6 @@ def train_classifier(
         model.save(path)
         return Classifier(path, num_rows, model.numFeatures, settings)
 
-    examples = checkpoint(examples)
-    (width,) = examples.select(F.size("features")).first()
     trees = grow_forest(examples, num_rows, width, **asdict(settings))
     params = {param.name: value for param, value in estimator.extractParamMap().items()}
     save_forest(spark, trees, width, params, path)

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddwood.forest.arrays import to_matrix
@@ -21,6 +23,18 @@ _MAX_BLOCK_ROWS = 70_000
 _MAX_BLOCK_CELLS = 2**24
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# Up to this many edges, comparing values with all of them is faster than a binary search.
+_MAX_COMPARED_EDGES = 64
+
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNMEASURED = 2**31 - 1
+
+_PACKED = "part_no BIGINT, position BIGINT, codes BINARY, edges ARRAY<ARRAY<DOUBLE>>"
+
 
 def checked(examples: DataFrame, width: int) -> DataFrame:
     """`(label, features)`; reading a row fails unless a model can learn from it."""
@@ -29,10 +43,8 @@ def checked(examples: DataFrame, width: int) -> DataFrame:
     return examples.select("label", features.cast("array<double>").alias("features"))
 
 
-def bin_edges(
-    examples: DataFrame, num_rows: int, width: int, max_bins: int, seed: int
-) -> list[np.ndarray]:
-    """Per feature, the rising thresholds that cut it into at most `max_bins` similar parts."""
+def _bin_edges(examples: DataFrame, num_rows: int, max_bins: int, seed: int) -> Column:
+    """A subquery: per feature, the rising thresholds that cut it into at most `max_bins` parts."""
 
     def edges_of(counted: pa.Table) -> pa.Table:
         counted = counted.sort_by("value")
@@ -42,8 +54,8 @@ def bin_edges(
     share = min(1.0, max(_MIN_EDGE_SAMPLE, max_bins**2) / num_rows)
     cells = examples.sample(share, seed).select(F.posexplode("features").alias("feature", "value"))
     by_feature = cells.groupBy("feature", "value").count().groupBy("feature")
-    found = dict(by_feature.applyInArrow(edges_of, "feature INT, edges ARRAY<DOUBLE>").collect())
-    return [np.array(found[feature]) for feature in range(width)]
+    found = by_feature.applyInArrow(edges_of, "feature INT, edges ARRAY<DOUBLE>")
+    return found.agg(F.sort_array(F.collect_list(F.struct("feature", "edges")))["edges"]).scalar()
 
 
 def _even_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
@@ -63,29 +75,71 @@ def code_type(edges: list[np.ndarray]) -> np.dtype:
     return np.min_scalar_type(2 * max(map(len, edges)) + 1)
 
 
-def binned_blocks(examples: DataFrame, num_rows: int, edges: list[np.ndarray]) -> DataFrame:
-    """`(block_no, codes)`: all rows as (features x rows) matrices of 2 * bin + label.
+def binned_blocks(
+    examples: DataFrame, num_rows: int, width: int, max_bins: int, seed: int
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """All rows as `(block_no, codes)`, and each feature's bin edges.
 
-    A block's number and content depend only on the partitions of `examples` and their order. The
-    blocks are then dealt out evenly, also those of one very large partition.
-    """
-    num_parts, dtype = examples.rdd.getNumPartitions(), code_type(edges)
-    block_rows = min(_MAX_BLOCK_ROWS, math.ceil(_MAX_BLOCK_CELLS / len(edges)))
+    Codes are (features x rows) matrices of 2 * bin + label. One query finds edges and codes, so
+    both read the same shuffle of `examples`, and only the codes have to be stored.
 
-    def encode(batch: pa.RecordBatch) -> np.ndarray:
-        axes = to_matrix(batch["features"], len(edges)).T
-        bins = np.array([np.searchsorted(cuts, axis) for cuts, axis in zip(edges, axes)], dtype)
-        return 2 * bins + batch["label"].to_numpy(zero_copy_only=False).astype(dtype)
+    A block's number and content depend only on the partitions of `examples` and their order, which
+    a retry may change. So the blocks are stored before they are dealt out evenly.
+    """
+    spark = examples.sparkSession
+    block_rows = min(_MAX_BLOCK_ROWS, math.ceil(_MAX_BLOCK_CELLS / width))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, codes in enumerate(_regrouped(map(encode, batches), block_rows)):
-            block_no = position * num_parts + TaskContext.get().partitionId()
-            yield pa.record_batch({"block_no": [block_no], "codes": [codes.tobytes()]})
-
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+        if (first := next(batches, None)) is None:
+            return
+        edges = [np.array(cuts) for cuts in first["edges"][0].as_py()]
+        encoded = (_encoded(batch, edges) for batch in chain([first], batches))
+        for position, codes in enumerate(_regrouped(encoded, block_rows)):
+            place = {"part_no": [TaskContext.get().partitionId()], "position": [position]}
+            yield pa.record_batch(place | {"codes": [codes.tobytes()], "edges": first["edges"][:1]})
+
+    opens_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    edges_once = F.when(opens_partition, _bin_edges(examples, num_rows, max_bins, seed))
+    with _batches_by_rows(spark, block_rows):
+        packed = checkpoint(examples.withColumn("edges", edges_once).mapInArrow(pack, _PACKED))
+
+    cores = spark.sparkContext.defaultParallelism
     tasks = cores * math.ceil(num_rows / _MAX_ROWS_PER_TASK / cores)
-    blocks = examples.mapInArrow(pack, "block_no BIGINT, codes BINARY")
-    return checkpoint(blocks.repartitionById(tasks, (F.col("block_no") % tasks).cast("int")))
+    block_no = F.col("position") * packed.rdd.getNumPartitions() + F.col("part_no")
+    blocks = packed.select(block_no.alias("block_no"), "codes")
+    dealt = checkpoint(blocks.repartitionById(tasks, (F.col("block_no") % tasks).cast("int")))
+    return dealt, [np.array(cuts) for cuts in packed.select("edges").first().edges]
+
+
+@contextmanager
+def _batches_by_rows(spark: SparkSession, max_rows: int) -> Iterator[None]:
+    """Spare Spark measuring an Arrow batch after every row, if it ends within `max_rows` anyway.
+
+    A session's own limit on the bytes of a batch is kept.
+    """
+    is_bounded = 0 < int(spark.conf.get(_BATCH_ROWS)) <= max_rows
+    if not is_bounded or spark.conf.get(_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, _UNMEASURED)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
+
+
+def _encoded(batch: pa.RecordBatch, edges: list[np.ndarray]) -> np.ndarray:
+    """The (features x rows) codes of a batch. A value's bin is the number of edges below it."""
+    dtype = code_type(edges)
+
+    def bins_of(cuts: np.ndarray, axis: np.ndarray) -> np.ndarray:
+        if len(cuts) > _MAX_COMPARED_EDGES:
+            return np.searchsorted(cuts, axis)
+        return (axis > cuts[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+    axes = np.ascontiguousarray(to_matrix(batch["features"], len(edges)).T)
+    bins = np.array([bins_of(cuts, axis) for cuts, axis in zip(edges, axes)], dtype)
+    return 2 * bins + batch["label"].to_numpy(zero_copy_only=False).astype(dtype)
 
 
 def _regrouped(matrices: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:

@@ -9,10 +9,11 @@ the parent. That needs the counts of all features, not just those of a node's ca
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ _MAX_COUNTS = 2**22
 _MAX_NARROW_FEATURES = 16
 _MAX_NARROW_BINS = 256
 
-# The trees whose draws a task holds at a time, at two bytes for each row of a block.
+# The trees whose weights a task holds at a time, at up to a byte for each row of a block.
 _TREES_AT_ONCE = 256
 
 _BOOTSTRAP, _CANDIDATES = range(2)
@@ -79,13 +80,12 @@ def grow_forest(
 ) -> list[Tree]:
     """Gini trees on bootstrap samples of all `examples`, split and pruned by MLlib's rules.
 
-    The draws depend on the partition and position of a row, so `examples` must be a checkpoint.
+    The draws depend on the partition and position of a row in `examples`.
     """
     if num_trees < 1 or max_depth < 0 or max_bins < 2:
         raise ValueError("a forest needs at least one tree and two bins, and no negative depth")
     examples = bins.checked(examples, width)
-    edges = bins.bin_edges(examples, num_rows, width, max_bins, seed)
-    blocks = bins.binned_blocks(examples, num_rows, edges)
+    blocks, edges = bins.binned_blocks(examples, num_rows, width, max_bins, seed)
 
     trees: list[Tree] = [{1: Node()} for _ in range(num_trees)]
     splits: list[tallies.Splits] = [{} for _ in trees]
@@ -230,34 +230,53 @@ def _counter_of_candidates(
 def _counter_of_all_features(
     splits: Sequence[tallies.Splits], nodes: Sequence[tuple[int, int]], width: int, seed: int
 ) -> _Counter:
-    """Counts the nodes of many trees together. With few features, most share their way."""
+    """Counts the nodes of many trees together. With few features, most share their way.
+
+    A tree's draws are used up before the next tree's are made, so they stay in the processor's
+    cache. On a way that no other tree shares, only the rows that the tree drew are visited.
+    """
     batches = defaultdict(lambda: defaultdict(dict))
     for slot, (tree_no, node_no) in enumerate(nodes):
-        batches[tree_no // _TREES_AT_ONCE][tallies.way_to(node_no, splits[tree_no])][tree_no] = slot
+        batches[tree_no // _TREES_AT_ONCE][tree_no][tallies.way_to(node_no, splits[tree_no])] = slot
+    shared_ways = [_repeated(chain(*trees.values())) for trees in batches.values()]
     times_drawn = _poisson_quantiles()
+    least_drawn = int(np.searchsorted(times_drawn, 1))
 
     def add_at_roots(counts: np.ndarray, block_no: int, codes: np.ndarray) -> None:
-        for ways in batches.values():
-            (slot_of,) = ways.values()
-            draws = (_draws(seed, tree_no, block_no, codes.shape[1]) for tree_no in slot_of)
-            weights = [times_drawn.take(of_tree) for of_tree in draws]
-            counts[list(slot_of.values())] += tallies.at_roots(codes, weights, counts.shape[2])
+        for trees in batches.values():
+            draws = (_draws(seed, tree_no, block_no, codes.shape[1]) for tree_no in trees)
+            one_tree = np.dtype((np.uint8, (codes.shape[1],)))
+            by_row = np.fromiter(map(times_drawn.take, draws), one_tree, len(trees)).T.copy()
+            slots = [slot for slot_of in trees.values() for slot in slot_of.values()]
+            counts[slots] += tallies.at_roots(codes, by_row, counts.shape[2])
 
     def add_below_roots(counts: np.ndarray, block_no: int, codes: np.ndarray) -> None:
-        by_cell = counts.reshape(len(counts), -1)
+        by_cell, mask_of = counts.reshape(len(counts), -1), tallies.mask_maker(codes)
         cells = np.ascontiguousarray(codes.T + np.arange(width, dtype=np.uint16) * counts.shape[2])
-        for ways in batches.values():
-            trees = set().union(*ways.values())
-            draws = {tree_no: _draws(seed, tree_no, block_no, len(cells)) for tree_no in trees}
-            for slot_of, rows in zip(ways.values(), tallies.rows_on(ways, codes)):
-                weights = [times_drawn.take(draws[tree_no].take(rows)) for tree_no in slot_of]
-                sums = tallies.by_cell(cells.take(rows, axis=0), weights, by_cell.shape[1])
-                for slot, of_tree in zip(slot_of.values(), sums):
-                    by_cell[slot] += of_tree
+        for trees, ways in zip(batches.values(), shared_ways):
+            shared = {way: tallies.rows_in(mask_of(way)) for way in ways}
+            weights = defaultdict(dict)
+            for tree_no, slot_of in trees.items():
+                draws = _draws(seed, tree_no, block_no, len(cells))
+                drawn = np.packbits(draws >= least_drawn)
+                for way, slot in slot_of.items():
+                    if way in shared:
+                        weights[way][slot] = times_drawn.take(draws.take(shared[way]))
+                        continue
+                    rows = tallies.rows_in(mask_of(way) & drawn)
+                    reached = times_drawn.take(draws.take(rows))
+                    tallies.add_by_cell(by_cell[slot], cells.take(rows, axis=0), reached)
+            for way, rows in shared.items():
+                picked, of_trees = cells.take(rows, axis=0), list(weights[way].values())
+                by_cell[list(weights[way])] += tallies.by_cell(picked, of_trees, by_cell.shape[1])
 
     return add_below_roots if any(splits) else add_at_roots
 
 
+def _repeated(ways: Iterable[tallies.Way]) -> list[tallies.Way]:
+    return [way for way, times in Counter(ways).items() if times > 1]
+
+
 def _best_splits(
     counted: DataFrame, edges: list[np.ndarray], level: _Level, seed: int
 ) -> DataFrame:

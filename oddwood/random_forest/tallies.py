@@ -1,6 +1,6 @@
 """Adding up bootstrap weights by code, within one (features x rows) block of codes."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, reduce
 from itertools import starmap
 
@@ -15,8 +15,8 @@ Way = frozenset[tuple[int, int, bool]]
 # No row is drawn 16 times, so the weights of this many rows can be added within a byte.
 _WEIGHTS_PER_BYTE = 16
 
-# A double holds whole numbers of this many bits exactly.
-_EXACT_BITS = 53
+# The bits of a 64-bit count, without its sign.
+_EXACT_BITS = 63
 
 
 def way_to(node_no: int, splits: Splits) -> Way:
@@ -25,18 +25,23 @@ def way_to(node_no: int, splits: Splits) -> Way:
     return frozenset((*splits[step // 2], step % 2 == 1) for step in steps)
 
 
-def rows_on(ways: Iterable[Way], codes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each way, the positions of the rows that take it. Every test is made only once."""
+def mask_maker(codes: np.ndarray) -> Callable[[Way], np.ndarray]:
+    """Gives the rows that take a way, as packed bits. Every test is made only once."""
 
     @cache
     def passing(feature: int, last_bin: int, goes_right: bool) -> np.ndarray:
         return np.packbits((codes[feature] > 2 * last_bin + 1) == goes_right)
 
-    for way in ways:
-        passed = reduce(np.bitwise_and, starmap(passing, way))
-        (octets,) = (passed > 0).nonzero()
-        (bits,) = np.unpackbits(passed.take(octets)).view(bool).nonzero()
-        yield octets.take(bits >> 3) * 8 + (bits & 7)
+    return lambda way: reduce(np.bitwise_and, starmap(passing, way))
+
+
+def rows_in(mask: np.ndarray) -> np.ndarray:
+    """The positions of the set bits of a packed mask."""
+    (octets,) = mask.astype(bool).nonzero()
+    if 2 * len(octets) > len(mask):
+        return np.unpackbits(mask).view(bool).nonzero()[0]
+    (bits,) = np.unpackbits(mask.take(octets)).view(bool).nonzero()
+    return (octets << 3).take(bits >> 3) + (bits & 7)
 
 
 def route(
@@ -53,34 +58,49 @@ def route(
             yield from route(codes, splits, reached, child_no)
 
 
-def at_roots(codes: np.ndarray, weights: Sequence[np.ndarray], num_codes: int) -> np.ndarray:
-    """The (trees x features x codes) sums of each tree's `weights` for all rows of a block."""
-    by_row = np.ascontiguousarray(np.array(weights).T)
-    sums = np.zeros((len(weights), len(codes), num_codes), np.uint32)
+def at_roots(codes: np.ndarray, by_row: np.ndarray, num_codes: int) -> np.ndarray:
+    """The (trees x features x codes) sums of a block's (rows x trees) weights.
+
+    After the first feature, the commonest code of each gets what the others leave of the total.
+    """
+    num_trees = by_row.shape[1]
+    sums = np.zeros((len(codes), num_codes, num_trees), np.uint32)
     for feature, column in enumerate(codes):
-        ends = np.bincount(column).cumsum()
-        for code, rows in enumerate(np.split(column.argsort(kind="stable"), ends[:-1])):
-            picked, spare = by_row.take(rows, axis=0), len(rows) % _WEIGHTS_PER_BYTE
-            layers = picked[spare:].reshape(_WEIGHTS_PER_BYTE, -1, len(weights))
-            subtotals = np.vstack([picked[:spare], layers.sum(axis=0, dtype=np.uint8)])
-            sums[:, feature, code] = subtotals.sum(axis=0, dtype=np.uint32)
-    return sums
+        sizes, order = np.bincount(column), column.argsort(kind="stable")
+        commonest = sizes.argmax() if feature else None
+        for code, (size, end) in enumerate(zip(sizes.tolist(), sizes.cumsum().tolist())):
+            if size and code != commonest:
+                sums[feature, code] = _column_sums(by_row.take(order[end - size : end], axis=0))
+        if feature:
+            sums[feature, commonest] = sums[0].sum(axis=0) - sums[feature].sum(axis=0)
+    return sums.transpose(2, 0, 1)
 
 
-def by_cell(cells: np.ndarray, weights: Sequence[np.ndarray], size: int) -> Iterator[np.ndarray]:
+def _column_sums(weights: np.ndarray) -> np.ndarray:
+    spare = len(weights) % _WEIGHTS_PER_BYTE
+    layers = weights[spare:].reshape(_WEIGHTS_PER_BYTE, -1, weights.shape[1])
+    subtotals = np.concatenate([weights[:spare], layers.sum(axis=0, dtype=np.uint8)])
+    return subtotals.sum(axis=0, dtype=np.uint32)
+
+
+def add_by_cell(tally: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> None:
+    """Add each row's weight to `tally` at every one of its (rows x features) `cells`."""
+    per_cell = weights.astype(tally.dtype, copy=False).repeat(cells.shape[1])
+    np.add.at(tally, cells.ravel(), per_cell)
+
+
+def by_cell(cells: np.ndarray, weights: Sequence[np.ndarray], size: int) -> np.ndarray:
     """For each tree's `weights`, their sums by the (rows x features) `cells`, all below `size`.
 
     Several trees are added at once, each in bits of its own that can hold its whole weight.
     """
-    keys = cells.ravel().astype(np.intp)
-    bits = max(1, *(int(of_tree.sum(dtype=np.uint32)) for of_tree in weights)).bit_length()
-    at_once = _EXACT_BITS // bits
-    for start in range(0, len(weights), at_once):
-        together, packed = weights[start : start + at_once], np.zeros(len(cells))
-        for of_tree in reversed(together):
-            packed *= 2**bits
-            packed += of_tree
-        sums = np.bincount(keys, packed.repeat(cells.shape[1]), size).astype(np.int64)
-        for _ in together:
-            yield sums & (2**bits - 1)
-            sums >>= bits
+    by_tree = np.array(weights)
+    bits = max(1, int(by_tree.sum(axis=1, dtype=np.uint32).max())).bit_length()
+    shifts = np.arange(_EXACT_BITS // bits)[:, None] * bits
+    sums = np.empty((len(by_tree), size), np.int64)
+    for start in range(0, len(by_tree), len(shifts)):
+        together, tally = by_tree[start : start + len(shifts)], np.zeros(size, np.int64)
+        own_bits = shifts[: len(together)]
+        add_by_cell(tally, cells, (together.astype(np.int64) << own_bits).sum(axis=0))
+        sums[start : start + len(shifts)] = (tally >> own_bits) & (2**bits - 1)
+    return sums

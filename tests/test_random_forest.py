@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -190,3 +191,63 @@ def test_trees_that_split_alike_share_their_rows(monkeypatch):
         draws = np.random.default_rng([7, 0, tree_no, 3]).integers(0, 2**16, 1001, np.uint16)
         weights = times_drawn[draws] * reached * (tree_no % 3 < 2)
         assert np.array_equal(found, [np.bincount(column, weights, 64) for column in codes])
+
+
+def test_features_are_shuffled_once_and_never_stored(spark, noisy, treated_as_large, monkeypatch):
+    rows_read, stored, checkpoint = spark.sparkContext.accumulator(0), set(), type(noisy).checkpoint
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def recording(rows):
+        stored.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(noisy), "checkpoint", recording)
+    train_classifier(noisy.mapInArrow(counting, noisy.schema), ["id"], SMALL)
+    assert "codes" in stored and "features" not in stored
+    # Once to count the rows, and once to shuffle them.
+    assert rows_read.value == 2 * 5000
+
+
+def test_counting_holds_the_draws_of_one_tree_at_a_time():
+    codes = np.random.default_rng(0).integers(0, 64, (10, 40_001), np.uint8)
+    splits = [{1: divmod(tree_no, 25)} for tree_no in range(250)]
+    nodes = [(tree_no, 2) for tree_no in range(250)]
+    counts = np.zeros((250, 10, 64), np.int64)
+    add_block = growth._counter_of_all_features(splits, nodes, 10, seed=7)
+    tracemalloc.start()
+    try:
+        add_block(counts, 3, codes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 250 * 40_001
+    times_drawn = growth._poisson_quantiles()
+    for tree_no, found in enumerate(counts):
+        feature, last_bin = splits[tree_no][1]
+        reached = codes[feature] // 2 <= last_bin
+        weights = times_drawn[growth._draws(7, tree_no, 3, 40_001)] * reached
+        assert np.array_equal(found, [np.bincount(column, weights, 64) for column in codes])
+
+
+@pytest.mark.parametrize("num_rows", [1, 17, 1001])
+def test_roots_count_every_code(num_rows):
+    codes = np.random.default_rng(0).geometric(0.4, (10, num_rows)).astype(np.uint8)
+    counts, nodes = np.zeros((3, 10, 64), np.int64), [(0, 1), (1, 1), (2, 1)]
+    growth._counter_of_all_features([{}] * 3, nodes, 10, seed=7)(counts, 3, codes)
+    for tree_no, found in enumerate(counts):
+        weights = growth._poisson_quantiles()[growth._draws(7, tree_no, 3, num_rows)]
+        assert np.array_equal(found, [np.bincount(column, weights, 64) for column in codes])
+
+
+@pytest.mark.parametrize("features", ["null", "array()"])
+def test_a_refused_table_leaves_the_session_as_it_was(spark, noisy, treated_as_large, features):
+    rows = noisy.selectExpr("id", "label", f"cast({features} AS ARRAY<DOUBLE>) AS features")
+    before = spark.conf.getAll
+    with pytest.raises(Exception, match="a training row needs"):
+        train_classifier(rows, ["id"], SMALL)
+    assert spark.conf.getAll == before
